@@ -39,7 +39,8 @@ def trip_cost_quantiles(
 ) -> DataFrame:
     """Estimated percentiles of whole-trip cost per year in which the trip starts.
 
-    An estimate's rank among the year's trips is off by at most one part in ``accuracy``.
+    An estimate's rank among the year's trips is off by at most one part in ``accuracy``. The
+    sketch holds doubles, so a cost is exact to the cent up to 13 digits before the point.
     """
     fractions = [percentile / 100 for percentile in percentiles]
     return (

@@ -22,23 +22,16 @@ def route_statistics(flights: DataFrame) -> DataFrame:
     A missing flight type is a type of its own. The fare per km is over flights with a distance.
     """
     measured = F.col("distance_km") > 0
-    fares = materialize(
-        flights.where("origin IS NOT NULL AND destination IS NOT NULL AND price > 0")
-        .groupBy(*MARKET, "price")
-        .agg(
-            F.count("*").alias("flights"),
-            F.count_if(measured).alias("measured"),
-            total("distance_km", measured).alias("km"),
-        )
-    )
-    summary = fares.groupBy(*MARKET).agg(
-        F.sum("flights").alias("flights"),
+    priced = flights.where("origin IS NOT NULL AND destination IS NOT NULL AND price > 0")
+    spend, km = (total(name, measured).cast("double") for name in ("price", "distance_km"))
+    summary = priced.groupBy(*MARKET).agg(
+        F.count("*").alias("flights"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.expr("double(sum(price * flights)) / sum(flights) AS mean_price"),
-        F.expr("try_divide(double(sum(price * measured)), double(sum(km))) AS price_per_km"),
+        (F.sum("price").cast("double") / F.count("*")).alias("mean_price"),
+        F.try_divide(spend, km).alias("price_per_km"),
     )
-    medians = exact_medians(fares, MARKET, "price", "flights")
+    medians = exact_medians(priced, MARKET, "price")
     return join_on(summary, medians, MARKET, null_safe=True).selectExpr(
         *summary.columns[:-1], "double(median) AS median_price", "price_per_km"
     )
@@ -47,8 +40,7 @@ def route_statistics(flights: DataFrame) -> DataFrame:
 def outliers(flights: DataFrame, factor: int = 2) -> DataFrame:
     """The tickets priced over ``factor`` times, or under one ``factor``-th of, their market's median."""
     priced = _priced(flights).select("travel_code", *MARKET, "agency", "date_text", "price")
-    fares = materialize(priced.groupBy(*MARKET, "price").count())
-    medians = exact_medians(fares, MARKET, "price", "count").selectExpr(
+    medians = exact_medians(priced, MARKET, "price").selectExpr(
         *MARKET, "CAST(median AS decimal(19,3)) AS median_price"
     )
     price, median = F.col("price"), F.col("median_price")

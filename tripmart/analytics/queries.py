@@ -16,18 +16,15 @@ from tripmart.analytics import (
 from tripmart.analytics.itineraries import itineraries
 from tripmart.analytics.measures import FeedMeasures
 from tripmart.plans.bookings import all_bookings, flight_bookings, flight_period, with_defect
-from tripmart.plans.publish import Load, load_feeds
+from tripmart.plans.publish import Load, load_in_scratch
 from tripmart.plans.queries import LOAD_TIME
 from tripmart.sources.feeds import read_feeds, read_flights, read_hotels, read_users
-from tripmart.sources.store import Store
 
 
 def dashboard_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a warehouse in the scratch folder and answer the five business questions from it."""
-    normalized, warehouse = Store.scratch(spark, "normalized"), Store.scratch(spark, "warehouse")
     load = Load(LOAD_TIME)
-    load_feeds(read_feeds(spark, data_dir), normalized, warehouse, load)
-    return questions.write_dashboard(warehouse, load.name)
+    return questions.write_dashboard(load_in_scratch(read_feeds(spark, data_dir), load), load.name)
 
 
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:

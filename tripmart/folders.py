@@ -8,6 +8,12 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as the catalog needs it."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is at ``path``."""
     file_system, location = _open(spark, path)

@@ -1,8 +1,11 @@
 """The expected fare of a ticket.
 
-Class, airline, airports and season each scale a fare by a factor, so the model is linear in the
-logarithm of the price. That also keeps the odd tenfold price from pulling the fit. The normal
-equations are solved in one pass over the tickets.
+Class, airline and season each scale a fare by a factor, so the model is linear in the logarithm
+of the price. That also keeps the odd tenfold price from pulling the fit.
+
+Tickets of one class, airline, month and narrow band of distance form a *cell*. Least squares on
+the cells' weighted means gives the same fit as on their tickets, so only the aggregation into
+cells and the final lookup grow with the feed.
 """
 
 from datetime import date
@@ -14,22 +17,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import parse_feed_date
+from tripmart.operators.joins import lookup
+from tripmart.session import materialize
 
-# The logarithms of the lowest and the highest amount that a feed can hold.
+# The logarithms of the lowest and the highest price that a feed can hold.
 LOG_PRICE_RANGE = (-4.6, 36.8)
 
+CELL = {
+    "class_name": "lower(trim(coalesce(flight_type, '')))",
+    "airline_name": "lower(trim(coalesce(agency, '')))",
+    "month_start": "trunc(departure_date, 'month')",
+    "log_distance": "rint(16 * ln(double(distance_km) / 1000)) / 16",
+}
+# Naming class and airline together as well lets the fit tell apart names whose hashes collide.
 CATEGORIES = {
-    "class_name": "lower(trim(flight_type))",
-    "airline_name": "lower(trim(agency))",
-    "product_name": "lower(concat_ws('|', trim(agency), trim(flight_type)))",
-    "origin_name": "lower(trim(origin))",
-    "destination_name": "lower(trim(destination))",
-    "month_name": "monthname(departure_date)",
+    "fare_class": "class_name",
+    "airline": "airline_name",
+    "product": "concat_ws('|', airline_name, class_name)",
+    "season": "monthname(month_start)",
 }
 MEASURES = {
-    "log_distance": "ln(distance_km / 1000)",
-    "log_distance_squared": "pow(ln(distance_km / 1000), 2)",
-    "years": "unix_date(departure_date) / 365.25D",
+    "length": "log_distance",
+    "length_squared": "log_distance * log_distance",
+    "years": "unix_date(month_start) / 365.25D",
 }
 
 _SHOWN = [
@@ -51,22 +61,32 @@ def priced_tickets(flights: DataFrame) -> DataFrame:
     )
 
 
-def fit(tickets: DataFrame) -> PipelineModel:
-    """Learn fares from :func:`priced_tickets`. Hashing fixes the model's size, whatever they name."""
+def fit(tickets: DataFrame) -> PipelineModel | None:
+    """Learn fares from :func:`priced_tickets`; None if there are none."""
+    cells = materialize(
+        _derive(tickets, CELL)
+        .groupBy(*CELL)
+        .agg(F.avg(F.ln("price")).alias("label"), F.count("*").alias("tickets"))
+    )
+    if cells.isEmpty():
+        return None
     stages = [
-        FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=1024),
+        FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=512),
         VectorAssembler(inputCols=[*MEASURES, "categories"], outputCol="features"),
-        # Without standardization the penalty falls mostly on rare categories, such as misspellings.
-        LinearRegression(labelCol="log_price", solver="normal", regParam=1e-4, standardization=False),
+        # Without standardization the penalty falls mostly on rare names, such as misspellings.
+        LinearRegression(weightCol="tickets", solver="normal", regParam=1e-4, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(_with_inputs(tickets).withColumn("log_price", F.ln("price")))
+    return Pipeline(stages=stages).fit(_derive(cells, CATEGORIES | MEASURES))
 
 
 def predict(model: PipelineModel, tickets: DataFrame) -> DataFrame:
     """Add ``predicted_price``, which is finite for missing and unseen categories too."""
     lowest, highest = map(F.lit, LOG_PRICE_RANGE)
     price = F.exp(F.least(F.greatest("prediction", lowest), highest)).alias("predicted_price")
-    return model.transform(_with_inputs(tickets)).select(*tickets.columns, price)
+    in_cells = _derive(tickets, CELL)
+    cells = _derive(in_cells.select(*CELL).distinct(), CATEGORIES | MEASURES)
+    prices = materialize(model.transform(cells).select(*CELL, price))
+    return lookup(in_cells, prices, list(CELL)).drop(*CELL)
 
 
 def price_later_tickets(flights: DataFrame, cutoff: date) -> DataFrame:
@@ -74,13 +94,13 @@ def price_later_tickets(flights: DataFrame, cutoff: date) -> DataFrame:
 
     With nothing to learn from, there are no rows.
     """
-    tickets = priced_tickets(flights)
+    tickets = priced_tickets(flights).select(*_SHOWN)
     is_past = F.col("departure_date") < cutoff
-    if tickets.where(is_past).isEmpty():
-        return tickets.limit(0).selectExpr(*_SHOWN, "double(NULL) AS predicted_price")
     model = fit(tickets.where(is_past))
-    return predict(model, tickets.where(~is_past)).select(*_SHOWN, "predicted_price")
+    if model is None:
+        return tickets.limit(0).withColumn("predicted_price", F.lit(None).cast("double"))
+    return predict(model, tickets.where(~is_past))
 
 
-def _with_inputs(tickets: DataFrame) -> DataFrame:
-    return tickets.withColumns({name: F.expr(sql) for name, sql in (CATEGORIES | MEASURES).items()})
+def _derive(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripmart.analytics.demand import daily_flights
 from tripmart.functions.amounts import tally
+from tripmart.operators.joins import join_broadcast
 from tripmart.session import materialize
 
 LEVEL_DAYS = 364
@@ -25,6 +26,10 @@ NETWORK_PRIOR_FLIGHTS = 30
 # tickets with a mistyped year do not make it look decades long.
 STRAY_SHARE = 0.002
 
+# A past day with more than this many times the flights of a busy day is a flood of re-sent or
+# misdated rows, not a season, and is scaled down to that limit.
+FLOOD_FACTOR = 3
+
 
 def forecast_arrivals(flights: DataFrame, first_monday: date, weeks: int = 12) -> DataFrame:
     """Per city and week from ``first_monday``, the forecast beside the ``actual_flights``.
@@ -36,21 +41,23 @@ def forecast_arrivals(flights: DataFrame, first_monday: date, weeks: int = 12) -
     start = F.lit(first_monday)
     daily = daily_flights(flights.where("destination IS NOT NULL"), "destination")
     daily = daily.withColumn("age", F.datediff(start, "day"))
-    history_days = _history_days(daily)
+    history_days, busy_day = _measure_history(daily)
+    day_total = F.sum("flights").over(Window.partitionBy("day"))
+    demand = F.col("flights") * F.least(F.lit(1), FLOOD_FACTOR * busy_day / day_total)
 
     age, week, city = F.col("age"), F.col("week"), Window.partitionBy("destination")
     # Every city gets a row for each week. Days in no forecast week still add to its totals.
     all_weeks = daily.where(age > 0).select("destination").distinct()
     all_weeks = all_weeks.withColumn("week", F.explode(F.lit(list(range(weeks)))))
     cells = materialize(
-        daily.withColumn("week", _week_since_anniversary(F.col("day"), start))
+        daily.withColumns({"week": _week_since_anniversary(F.col("day"), start), "demand": demand})
         .unionByName(all_weeks, allowMissingColumns=True)
         .groupBy("destination", "week")
         .agg(
             tally("flights", age.between(1 - 7 * weeks, 0)).alias("actual_flights"),
-            tally("flights", age.between(1, history_days)).alias("seen"),
-            F.sum(tally("flights", age > 0)).over(city).alias("ever"),
-            F.sum(tally("flights", age.between(1, LEVEL_DAYS))).over(city).alias("recent"),
+            tally("demand", age.between(1, history_days)).alias("seen"),
+            F.sum(tally("demand", age > 0)).over(city).alias("ever"),
+            F.sum(tally("demand", age.between(1, LEVEL_DAYS))).over(city).alias("recent"),
         )
         .where((week < weeks) & (F.col("ever") > 0))
     )
@@ -64,7 +71,7 @@ def forecast_arrivals(flights: DataFrame, first_monday: date, weeks: int = 12) -
     season = _shrunk(F.col("seen"), F.col("expected"), F.col("shared"), CITY_PRIOR_FLIGHTS)
     level = F.col("recent") * 7 / min(history_days, LEVEL_DAYS)
     # The network has one row per forecast week.
-    return cells.join(F.broadcast(network), "week").select(
+    return join_broadcast(cells, network, ["week"]).select(
         "destination",
         F.date_add(start, week * 7).alias("week_begin_date"),
         "actual_flights",
@@ -72,10 +79,13 @@ def forecast_arrivals(flights: DataFrame, first_monday: date, weeks: int = 12) -
     )
 
 
-def _history_days(daily: DataFrame) -> int:
-    oldest = F.percentile("age", 1 - STRAY_SHARE, F.col("flights"))
-    [(days,)] = daily.where("age > 0").select(F.ceil(oldest)).collect()
-    return max(days or 0, 7)
+def _measure_history(daily: DataFrame) -> tuple[int, float]:
+    """The history's length in days, and the flights of a day that is busier than nine in ten."""
+    days = daily.where("age > 0").groupBy("age").agg(F.sum("flights").alias("flights"))
+    [(length, busy_day)] = days.select(
+        F.ceil(F.percentile("age", 1 - STRAY_SHARE, F.col("flights"))), F.percentile("flights", 0.9)
+    ).collect()
+    return max(length or 0, 7), busy_day or 0
 
 
 def _week_since_anniversary(day: Column, start: Column) -> Column:

@@ -2,10 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,20 +43,23 @@ def describe_trips(flights: DataFrame, hotels: DataFrame) -> DataFrame:
     )
 
 
-def fit(trips: DataFrame) -> PipelineModel:
+def fit(trips: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to :func:`describe_trips`."""
     kinds = trips.groupBy(F.col("has_stay").cast("double").alias("label"), *FEATURES).count()
-    stages = [
-        VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(weightCol="count", family="binomial", regParam=1e-3, tol=1e-4),
-    ]
-    return Pipeline(stages=stages).fit(materialize(kinds))
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    regression = LogisticRegression(weightCol="count", family="binomial", regParam=1e-3, tol=1e-4)
+    return regression.fit(assembler.transform(materialize(kinds)))
 
 
-def predict(model: PipelineModel, trips: DataFrame) -> DataFrame:
-    """Each trip's ``probability`` of booking a hotel."""
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return model.transform(trips).select("travel_code", "start_date", "has_stay", probability)
+def predict(model: LogisticRegressionModel, trips: DataFrame) -> DataFrame:
+    """Each trip's ``probability`` of booking a hotel.
+
+    The model is applied as a column expression, which builds no vector per row and keeps the
+    model's training summary out of the tasks.
+    """
+    terms = [F.col(name) * weight for name, weight in zip(FEATURES, model.coefficients.toArray())]
+    probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return trips.withColumn("probability", probability).drop(*FEATURES)
 
 
 def score_later_trips(flights: DataFrame, hotels: DataFrame, cutoff: date) -> DataFrame:

@@ -1,19 +1,21 @@
-"""Graph algorithms as iterated joins. Every iteration is stored, so plans and lineage stay short."""
+"""Graph algorithms as iterated joins. Their steps are stored, so plans and lineage stay short."""
 
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import lookup
+from tripmart.operators.joins import choose_join, join_spread, lookup
 from tripmart.session import materialize
 
+PAGE_RANK_STEPS_PER_PLAN = 4
 
-def _store_and_measure(rows: DataFrame, measure: Column):
-    """Store ``rows`` and return them with an aggregate that was taken during the write."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"]
+
+def _store_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Store ``rows``, and count during the write how many of them meet the condition."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.expr(f"count_if({condition}) AS matches")))
+    return stored, seen.get["matches"]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,28 +29,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of iterations.
     """
     merges = []
+    join = join_spread
     for iteration in count():
-        pairs = edges.where("src != dst").select(
-            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+        pairs = edges.where("src != dst").selectExpr(
+            "least(src, dst) AS src", "greatest(src, dst) AS dst"
         )
-        edges, remaining = _store_and_measure(pairs.distinct(), F.count("*"))
+        edges, remaining = _store_and_count(pairs.distinct())
         if not remaining:
             break
         merged = materialize(_lowest_neighbours(edges, seed=iteration))
-        merges.append(merged)
+        # The graph only shrinks, so once its nodes can be broadcast they need no more measuring.
+        join = choose_join(merged) if join is join_spread else join
+        merges.append((merged, join))
         for end in ("src", "dst"):
-            edges = lookup(edges, merged.withColumnRenamed("node", end), [end])
+            edges = join(edges, merged.withColumnRenamed("node", end), [end])
             edges = edges.drop(end).withColumnRenamed("component", end)
 
     if not merges:
-        return edges.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+        return edges.toDF("node", "component")
     # Following the merges from the last back to the first keeps all joins but one small.
-    labels = merges.pop()
-    for merged in reversed(merges):
-        followed = lookup(merged, labels.toDF("component", "final"), ["component"], "left")
-        labels = materialize(
-            followed.select("node", F.coalesce("final", "component").alias("component"))
-        )
+    labels, join = merges.pop()
+    for merged, next_join in reversed(merges):
+        followed = join(merged, labels.toDF("component", "final"), ["component"], "left")
+        labels = followed.selectExpr("node", "coalesce(final, component) AS component")
+        labels, join = materialize(labels), next_join
     return labels
 
 
@@ -78,7 +82,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     direct = edges.where("src != dst").selectExpr(
         "src", "dst", "cost", "1 AS hops", "1 AS fewest_hops"
     )
-    direct, edge_count = _store_and_measure(direct, F.count("*"))
+    direct, edge_count = _store_and_count(direct)
     known, improved, improved_count = direct, direct, edge_count
     while improved_count:
         onward = known if improved_count <= edge_count else direct
@@ -94,9 +98,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
                 F.expr("fewest_hops + next_fewest AS fewest_hops"),
             )
         )
-        best, improved_count = _store_and_measure(
-            _keep_best(known, extended), F.count_if("improved")
-        )
+        best, improved_count = _store_and_count(_keep_best(known, extended), "improved")
         known, improved = best.drop("improved"), best.where("improved").drop("improved")
     return known
 
@@ -132,22 +134,32 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     weights; one without outgoing edges spreads it evenly over all nodes.
     """
     edges = materialize(edges)
-    ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, outflow)")
-    nodes, node_count = _store_and_measure(
-        ends.groupBy("node").agg(F.sum("outflow").alias("outflow")), F.count("*")
-    )
-    scores = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
-    for _ in range(iterations if node_count else 0):
-        scores, stranded = _store_and_measure(scores, F.expr("sum(if(outflow IS NULL, score, 0))"))
-        rates = scores.selectExpr("node AS src", "score / outflow AS rate")
-        passed = lookup(edges, rates, ["src"]).selectExpr("dst AS node", "rate * weight AS share")
-        spread = nodes.withColumn("share", F.lit(stranded / node_count))
-        scores = (
-            spread.unionByName(passed, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("outflow").alias("outflow"),
-                ((1 - damping) / node_count + damping * F.sum("share")).alias("score"),
-            )
-        )
-    return scores.select("node", "score")
+    ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (src, outflow)")
+    nodes, node_count = _store_and_count(ends.groupBy("src").agg(F.sum("outflow").alias("outflow")))
+    links = _links_with_pool(edges, nodes, even_share=1 / max(node_count, 1))
+    join = choose_join(nodes)
+
+    # The pool also hands out the share of all scores that damping holds back.
+    given = F.expr(f"share * ({damping}D * score + if(src IS NULL, 1 - {damping}D, 0))")
+    scores = links.where("src IS NULL").selectExpr("dst AS src", "share AS score")
+    for step in range(1, iterations + 1):
+        received = join(links, scores, ["src"], null_safe=True).groupBy("dst").agg(F.sum(given))
+        scores = received.toDF("src", "score")
+        if step % PAGE_RANK_STEPS_PER_PLAN == 0:
+            scores = materialize(scores)
+    return scores.where("src IS NOT NULL").toDF("node", "score")
+
+
+def _links_with_pool(edges: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
+    """The ``share`` of its score that each ``src`` gives each ``dst``, with null as an extra node.
+
+    That node is the pool. It receives a copy of all that dead ends receive, so it always holds
+    their total score, and it gives evenly to everyone. An iteration is then one join and one
+    sum, with no total to fetch in between.
+    """
+    passed = lookup(edges, nodes, ["src"]).selectExpr("src", "dst", "weight / outflow AS share")
+    spread = nodes.select(F.col("src").alias("dst"), F.lit(even_share).alias("share"))
+    links = passed.unionByName(spread, allowMissingColumns=True)
+    dead_ends = nodes.where("outflow IS NULL").selectExpr("src AS dst")
+    pooled = lookup(links, dead_ends, ["dst"]).groupBy("src").agg(F.sum("share").alias("share"))
+    return materialize(links.unionByName(pooled, allowMissingColumns=True))

@@ -3,11 +3,13 @@
 import math
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.session import shuffle_partitions
+
 SAMPLE_FRACTION = 0.01
 # A key seen less often than this in the sample is too rare to matter or to measure.
 MIN_SAMPLED_ROWS = 10
@@ -22,14 +24,32 @@ def lookup(
     how: str = "inner",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a stored ``table``, without shuffling them if the table is small.
+    """Join ``rows`` to a ``table`` with few rows per key, without shuffling them if it is small.
+
+    The table is measured first, so it should be stored or otherwise cheap to scan.
+    """
+    return choose_join(table)(rows, table, on, how, null_safe)
+
 
-    The table is measured first, so it should be cheap to scan. It is broadcast if it fits
-    ``spark.sql.autoBroadcastJoinThreshold``, and goes through :func:`join_spread` otherwise.
+def choose_join(table: DataFrame) -> Callable[..., DataFrame]:
+    """Measure a lookup table, and return the join that suits it and any table that is no larger.
+
+    That is :func:`join_broadcast` if its uncompressed rows fit the session's
+    ``spark.sql.autoBroadcastJoinThreshold``, and :func:`join_spread` otherwise.
     """
-    if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), on, how, null_safe)
-    return join_spread(rows, table, on, how, null_safe)
+    limit = _to_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return join_broadcast if limit > 0 and _size_in_bytes(table) <= limit else join_spread
+
+
+def join_broadcast(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+) -> DataFrame:
+    """Join by sending ``table`` to every executor. Its size must be measured or have a bound."""
+    return join_on(rows, F.broadcast(table), on, how, null_safe)
 
 
 def join_spread(
@@ -73,17 +93,15 @@ def join_on(
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the table's uncompressed size and compare it with the session's broadcast limit."""
-    limit = _to_bytes(table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    if limit <= 0:
-        return False
-    row_bytes = F.lit(8 + 8 * len(table.columns))
-    for name, kind in table.dtypes:
-        if kind.startswith(("string", "binary", "array", "struct", "map")):
-            row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-    [(size,)] = table.select(F.sum(row_bytes)).collect()
-    return (size or 0) <= limit
+def _size_in_bytes(table: DataFrame) -> int:
+    fixed_part = str(8 + 8 * len(table.columns))
+    variable_parts = [
+        f"coalesce(octet_length(string(`{name}`)), 0)"
+        for name, kind in table.dtypes
+        if kind.startswith(("string", "binary", "array", "struct", "map"))
+    ]
+    [(size,)] = table.selectExpr(f"sum({' + '.join([fixed_part, *variable_parts])})").collect()
+    return size or 0
 
 
 def _to_bytes(setting: str) -> int:
@@ -93,8 +111,7 @@ def _to_bytes(setting: str) -> int:
 
 def _pieces_per_key(rows: DataFrame, key: Column) -> Column | None:
     """An expression for the number of pieces to cut each key into, or None if no key is hot."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most_pieces = math.ceil(partitions / PIECE_SHARE)
+    most_pieces = math.ceil(shuffle_partitions(rows.sparkSession) / PIECE_SHARE)
     # No more than ``most_pieces`` keys can exceed one piece; the extra row is the grand total.
     sampled = dict(
         rows.select(key.alias("key"))

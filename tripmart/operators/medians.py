@@ -10,39 +10,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import join_on
+from tripmart.operators.joins import lookup
+from tripmart.session import materialize
 
-# Bands are 0.07% wide, so all positive 18-digit decimals fit in about 61,000 of them.
-BANDS_PER_DOUBLING = 1024
+# Bands are about 2% wide, so all positive 18-digit decimals fit in fewer than 2,000 of them.
+BANDS_PER_DOUBLING = 32
 
 
-def exact_medians(counts: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
-    """One row per group with the ``median`` of its positive values; null is a group of its own.
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """One row per group with the ``median`` of ``value``, which must be above 0 in every row.
 
-    ``counts`` has one row per group and distinct ``value``, with its frequency in ``weight``.
-    It is read twice, so it should be stored. An even number of values gives the mean of the
-    middle two.
+    An even number of values gives the mean of the middle two. Null is a group of its own.
     """
-    banded = counts.select(
-        *group, value, weight, F.floor(F.log2(value) * BANDS_PER_DOUBLING).alias("_band")
-    )
-    # Counted from 0, the middle positions of n values are (n - 1) div 2 and n div 2. A run of
-    # ``weight`` values that ends before position ``_end`` holds one of them if this is true.
-    holds_middle = F.col("_size").between((F.col("_end") - F.col(weight)) * 2, F.col("_end") * 2)
+    band = F.floor(F.log2(value) * BANDS_PER_DOUBLING)
+    banded = rows.select(*group, value, band.alias("_band"))
+    # A run of ``count`` sorted values, the last of which is number ``_end``, holds a middle value
+    # if it reaches the halfway point of the group and does not begin beyond it.
+    holds_middle = F.expr("_size BETWEEN 2 * (_end - count) AND 2 * _end")
 
     whole_group = Window.partitionBy(*group)
     middle_bands = (
         banded.groupBy(*group, "_band")
-        .agg(F.sum(weight).alias(weight))
-        .withColumn("_size", F.sum(weight).over(whole_group))
-        .withColumn("_end", F.sum(weight).over(whole_group.orderBy("_band")))
+        .count()
+        .withColumn("_end", F.sum("count").over(whole_group.orderBy("_band")))
+        .withColumn("_size", F.sum("count").over(whole_group))
         .where(holds_middle)
-        .select(*group, "_band", "_size", (F.col("_end") - F.col(weight)).alias("_before"))
+        .selectExpr(*group, "_band", "_size", "_end - count AS _before")
     )
-    in_band = Window.partitionBy(*group, "_band").orderBy(value)
+    in_band = Window.partitionBy(*group).orderBy(value)
     return (
-        join_on(banded, middle_bands, [*group, "_band"], null_safe=True)
-        .withColumn("_end", F.col("_before") + F.sum(weight).over(in_band))
+        lookup(banded, materialize(middle_bands), [*group, "_band"], null_safe=True)
+        .groupBy(*group, "_size", "_before", value)
+        .count()
+        .withColumn("_end", F.min("_before").over(in_band) + F.sum("count").over(in_band))
         .where(holds_middle)
         .groupBy(*group)
         .agg(F.avg(value).alias("median"))

@@ -5,17 +5,24 @@ operators range-partition the rows instead, work inside each range, and correct
 with a summary of the other ranges that has a row or two per range.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripmart.operators.joins import join_on
-from tripmart.session import materialize
+from tripmart.operators.joins import join_broadcast
+from tripmart.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
+# A range of this many rows is no burden to a task, whatever share of the table it is.
+SMALL_RANGE_ROWS = 2_000
+_RANGES_PER_PARTITION = 256
+_MOST_RANGE_BITS = 20
+
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = (1 << 33) - 1
 
@@ -33,11 +40,39 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     """
     ranges = _sorted_ranges(rows, order)
     sizes = dict(ranges.groupBy("_range").count().collect())
-    firsts = [start]
-    for index in range(max(sizes, default=0)):
-        firsts.append(firsts[-1] + sizes.get(index, 0))
-    first = F.from_json(F.lit(str(firsts)), "array<bigint>")[F.col("_range")]
-    return ranges.select(*rows.columns, (first + F.col("_row")).alias(name))
+    number = _first_numbers(sizes, start)[F.col("_range")] + F.col("_row")
+    return ranges.select(*rows.columns, number.alias(name))
+
+
+def assign_ids(
+    rows: DataFrame, cluster_by: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
+    """Add the column ``name``, which numbers the rows without gaps in an order of their content.
+
+    Use this rather than :func:`number_rows` where any repeatable order will do. Rows are ordered
+    by a hash of ``cluster_by`` and then by all their columns, so the hash's leading bits cut
+    them into ranges without sampling. One scan of ``cluster_by`` alone counts the ranges, and
+    the rows are shuffled once and never stored. If a hot value overfills a range,
+    :func:`number_rows` gives the same numbers instead.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    bits = min((partitions * _RANGES_PER_PARTITION - 1).bit_length(), _MOST_RANGE_BITS)
+    hashed = rows.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(*cluster_by), 1))
+    order = ["_hash", *nulls_last(*rows.columns)]
+
+    ranges = hashed.withColumn("_range", F.shiftright("_hash", 63 - bits).cast("int"))
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    if max(sizes.values(), default=0) > max(sum(sizes.values()) / partitions, SMALL_RANGE_ROWS):
+        return number_rows(hashed, order, name, start).drop("_hash")
+    in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    number = _first_numbers(sizes, start)[F.col("_range")] + in_range
+    return ranges.select(*rows.columns, number.alias(name))
+
+
+def _first_numbers(sizes: Mapping[int, int], start: int) -> Column:
+    """An array of each range's first number. It is passed as text, which takes a single call."""
+    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
+    return F.from_json(F.lit(json.dumps(list(accumulate(in_order, initial=start)))), "array<bigint>")
 
 
 def next_key(rows: DataFrame, key: str) -> int:
@@ -110,8 +145,8 @@ def with_running(
     # the number of ranges: one row each for the openers, and at most two for what is carried.
     crossing = ranges
     if group:
-        openers = F.broadcast(ranges.where("_row = 0").select(*group))
-        crossing = join_on(ranges, openers, group, "left_semi", null_safe=True)
+        openers = ranges.where("_row = 0").select(*group)
+        crossing = join_broadcast(ranges, openers, group, "left_semi", null_safe=True)
     pieces = crossing.groupBy("_range", *group).agg(
         *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
     )
@@ -126,7 +161,7 @@ def with_running(
     )
 
     piece = Window.partitionBy("_range", *group)
-    return join_on(ranges, F.broadcast(carried), ["_range", *group], "left", null_safe=True).select(
+    return join_broadcast(ranges, carried, ["_range", *group], "left", null_safe=True).select(
         *rows.columns,
         *[
             measure.combine(

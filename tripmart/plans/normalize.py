@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.amounts import AMOUNT
 from tripmart.functions.dates import parse_feed_date
 from tripmart.operators.joins import lookup
-from tripmart.operators.ordering import nulls_last, number_rows
+from tripmart.operators.ordering import assign_ids, number_rows
 from tripmart.plans.bookings import per_trip
 from tripmart.sources.tables import Table
 
@@ -124,5 +124,6 @@ def unreadable_dates(rows: DataFrame, feed: str) -> DataFrame:
 
 
 def _with_ids(rows: DataFrame, first_id: int = 1) -> DataFrame:
-    # Ordering by every column leaves ties between identical rows only, which makes ids repeatable.
-    return number_rows(rows, nulls_last(*rows.columns), "id", first_id)
+    # A trip's rows get neighbouring ids. Rows without a trip are many, so their price spreads them.
+    loose_price = F.when(F.isnull("travel_id"), F.col("price"))
+    return assign_ids(rows, ["travel_id", loose_price], "id", first_id)

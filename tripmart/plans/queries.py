@@ -157,8 +157,7 @@ def publish_warehouse(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load both layers and return the control totals of the nine warehouse tables."""
-    normalized, warehouse = Store.scratch(spark, "normalized"), Store.scratch(spark, "warehouse")
-    publish.load_feeds(read_feeds(spark, data_dir), normalized, warehouse, Load(load_time))
+    warehouse = publish.load_in_scratch(read_feeds(spark, data_dir), Load(load_time))
     return publish.control_totals(warehouse, star.STAR_TABLES)
 
 
@@ -179,7 +178,8 @@ def export_flight_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, owners = _flight_dimensions(spark, data_dir, LOAD_TIME)
     # The extract shows neither ids nor fact keys, so the flights need not be numbered.
     tables[normalize.FLIGHTS] = normalize.flight_rows(read_flights(spark, data_dir))
-    extract = facts.flights_spelled_out(facts.keyed_flights(tables, owners), tables)
+    flights = facts.with_description_keys(facts.counted_flights(tables, owners), tables)
+    extract = facts.flights_spelled_out(flights, tables)
     folder = scratch_path(spark, "flight-extract")
     write_extract(extract, folder, partition_by="Year_")
     return read_extract(spark, folder, extract.schema)

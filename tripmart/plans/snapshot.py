@@ -15,7 +15,6 @@ from tripmart.plans import star
 from tripmart.plans.bookings import per_trip
 from tripmart.plans.dimensions import stamped
 from tripmart.plans.facts import Tables
-from tripmart.session import materialize
 
 
 def snapshot_from_facts(
@@ -60,7 +59,7 @@ def snapshot_from_bookings(
 ) -> DataFrame:
     """Travels_snap from bookings with ``defect``, when the fact tables are not wanted."""
     keys = users_dim.selectExpr("id AS owner_code", "Users_SK")
-    trips = lookup(materialize(trip_measures(bookings)), keys, ["owner_code"]).drop("owner_code")
+    trips = lookup(trip_measures(bookings), keys, ["owner_code"]).drop("owner_code")
     return _snapshot(trips, load_time, keep_flightless)
 
 

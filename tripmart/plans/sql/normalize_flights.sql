@@ -1,3 +1,4 @@
-SELECT id, travel_code AS travel_id, origin, destination, flight_type, agency, day AS departure_date,
+-- Without id, whose order is open.
+SELECT travel_code AS travel_id, origin, destination, flight_type, agency, day AS departure_date,
        price, flight_hours AS time_, distance_km AS distance
-FROM numbered_flights
+FROM dated_flights

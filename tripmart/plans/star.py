@@ -107,3 +107,20 @@ FLIGHT_ROLES = {
     "flight_type": ("Flight_type_SK", FLIGHT_TYPE_DIM),
     "agency": ("Agency_SK", AGENCY_DIM),
 }
+
+PRIMARY_KEYS = {
+    TIME_DIM: "Date_key",
+    HOTELS_DIM: "Hotels_SK",
+    USERS_DIM: "Users_SK",
+    AIRPORTS_DIM: "Airport_SK",
+    FLIGHT_TYPE_DIM: "Flight_type_SK",
+    AGENCY_DIM: "Agency_SK",
+    STAYS_FACTS: "Stays_SK",
+    FLIGHTS_FACTS: "Flights_SK",
+    TRAVELS_SNAP: "Travels_ID",
+}
+FOREIGN_KEYS = {
+    STAYS_FACTS: {"Users_SK": USERS_DIM, "hotel_SK": HOTELS_DIM, "check_in": TIME_DIM},
+    FLIGHTS_FACTS: {"Users_SK": USERS_DIM, "departure_date": TIME_DIM} | dict(FLIGHT_ROLES.values()),
+    TRAVELS_SNAP: {"Users_SK": USERS_DIM, "Start_Date_key": TIME_DIM, "End_Date_key": TIME_DIM},
+}

@@ -2,7 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.plans.publish import Load, load_in_scratch, read_layer
+from tripmart.plans.queries import LOAD_TIME
+from tripmart.plans.star import STAR_TABLES
 from tripmart.quality import billing, names, reconciliation
+from tripmart.quality.integrity import check_keys
 from tripmart.quality.profile import profile_tables
 from tripmart.sources.feeds import read_feeds, read_flights, read_hotels, read_users
 
@@ -18,6 +22,12 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile(read_feeds(spark, data_dir))
 
 
+def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a warehouse in the scratch folder and count the rows that break each of its keys."""
+    warehouse = load_in_scratch(read_feeds(spark, data_dir), Load(LOAD_TIME))
+    return check_keys(read_layer(warehouse, STAR_TABLES))
+
+
 def trip_owner_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose rows name different travellers, and the spend moved to the owner."""
     flights, hotels = read_flights(spark, data_dir), read_hotels(spark, data_dir)

@@ -31,6 +31,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Return an unused path under ``spark.checkpoint.dir``, which every executor can reach."""
     return f"{_run_folder(spark)}/{purpose}-{uuid4().hex}"

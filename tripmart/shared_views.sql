@@ -56,25 +56,19 @@ agency_keys AS (
     SELECT agency, row_number() OVER (ORDER BY agency NULLS LAST) AS Agency_SK
     FROM (SELECT DISTINCT agency FROM flights_feed)
 ),
-numbered_flights AS (
-    SELECT *, row_number() OVER (ORDER BY travel_code, day, origin, destination, flight_type, agency,
-                                          price, flight_hours, distance_km) AS id
-    FROM dated_flights
-),
-numbered_stays AS (
-    SELECT *, row_number() OVER (ORDER BY travel_code, day, hotel_id, stay_days, price, total) AS id
-    FROM dated_stays LEFT JOIN hotel_ids USING (hotel_name, place)
-),
 -- The rows that become facts.
 counted_flights AS (
     SELECT *
-    FROM numbered_flights JOIN flown_trips USING (travel_code) JOIN known_owners USING (owner_code)
+    FROM dated_flights JOIN flown_trips USING (travel_code) JOIN known_owners USING (owner_code)
     WHERE day IS NOT NULL
 ),
 owned_stays AS (
     SELECT *
-    FROM numbered_stays JOIN trip_owners USING (travel_code) JOIN known_owners USING (owner_code)
-    WHERE day IS NOT NULL AND hotel_id IS NOT NULL
+    FROM dated_stays
+    JOIN hotel_ids USING (hotel_name, place)
+    JOIN trip_owners USING (travel_code)
+    JOIN known_owners USING (owner_code)
+    WHERE day IS NOT NULL
 ),
 counted_stays AS (
     SELECT * FROM owned_stays SEMI JOIN calendar USING (day)

@@ -100,43 +100,37 @@ class Store:
         load: str,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> int:
-        """Replace the partitions that ``changes`` touch by ``combine(stored rows, changes)``.
+        """Store ``combine(stored rows, changes)``, given only the partitions that ``changes`` touch.
 
-        Other partitions are neither read nor written. ``combine`` must leave at least one row
-        in each touched partition. Returns the number of rows written.
+        Other partitions are neither read nor written. Where loads replace partitions, ``combine``
+        must leave a row in each touched one. Returns the number of rows written.
         """
         if self.has_load(table, load):
             return 0
-        changes = changes.persist()
-        try:
-            # One value per partition folder, which reading the table lists anyway.
-            touched = [row[0] for row in changes.select(table.partition_by).distinct().collect()]
-            stored = self.read(table).where(F.col(table.partition_by).isin(touched))
-            return self.write(table, combine(stored, changes), load)
-        finally:
-            changes.unpersist()
+        # One value per partition folder, which reading the table lists anyway.
+        touched = [value for (value,) in changes.select(table.partition_by).distinct().collect()]
+        stored = self.read(table).where(F.col(table.partition_by).isin(touched))
+        return self.write(table, combine(stored, changes), load)
 
     def create_database(self) -> None:
         """Create the store's database in the Spark catalog, unless it is there or unnamed."""
         if self.database:
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", self._names())
+            statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?"
+            self.spark.sql(statement, [self.database, folders.absolute(self.spark, self.location)])
 
     def register(self, table: Table) -> None:
         """Point the catalog's entry for a wholly replaced table at its newest load."""
         if self.database:
-            [path] = self._sort_out(table, self._complete_folders(table).values())[0]
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW `{self.database}`.`{table.name}` "
-                f"AS SELECT * FROM parquet.`{path}`"
-            )
+            path = folders.absolute(self.spark, [*self._complete_folders(table).values()][-1])
+            name = f"`{self.database}`.`{table.name}`"
+            create = f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet LOCATION ?"
+            self.spark.sql(create, [path])
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [path])
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that later loads have replaced, for a retention job to expire."""
         return self._sort_out(table, self._complete_folders(table).values())[1]
 
-    def _names(self) -> list[str]:
-        return [self.database, self.location]
-
     def _path(self, table: Table) -> str:
         return f"{self.location.rstrip('/')}/{table.name}"
 

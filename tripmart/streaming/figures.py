@@ -70,7 +70,13 @@ def track_arrivals(flights: DataFrame, store: Store, every: str | None = None) -
     def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
         return stored.join(changed, ["destination", "flight_date"], "left_anti").unionByName(changed)
 
-    upsert = partial(store.merge, DAILY_ARRIVALS, combine=replace_changed)
+    def upsert(changed: DataFrame, load: str) -> None:
+        # Cached, because every further use of the batch would update the state again.
+        try:
+            store.merge(DAILY_ARRIVALS, changed.persist(), load, replace_changed)
+        finally:
+            changed.unpersist()
+
     return start(figures, store, DAILY_ARRIVALS, upsert, every, output_mode="update")
 
 

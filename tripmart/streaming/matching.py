@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,11 +56,11 @@ def match_stays(
     arrivals = _visits(flight_rows, disorder).withColumn("lane", lane).alias("flight")
     stays = _visits(hotels, disorder).withColumn("lane", F.explode(F.lit(list(range(lanes)))))
 
-    reach = f"INTERVAL {MATCH_HOURS} HOURS"
     conditions = [
         *[F.col(f"stay.{name}") == F.col(f"flight.{name}") for name in (*_VISIT, "lane")],
-        F.expr(f"stay.event_time >= flight.event_time - {reach}"),
-        F.expr(f"stay.event_time <= flight.event_time + {reach}"),
+        _within("received_at", MATCH_HOURS),
+        # Only this bound lets Spark drop state. It has a day to spare for changes of the clock.
+        _within("event_time", MATCH_HOURS + 24),
     ]
     pairs = (
         stays.alias("stay")
@@ -77,11 +77,16 @@ def match_stays(
 
 
 def _visits(rows: DataFrame, disorder: str) -> DataFrame:
-    # A watermark needs an instant. Counting from the epoch keeps daylight saving out of it.
-    since_epoch = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"
+    # A watermark needs an instant, which ``received_at`` is not, as it has no time zone.
     return (
         rows.withColumn("check_in", parse_feed_date())
         .dropna(subset=_VISIT)
-        .withColumn("event_time", F.timestamp_micros(F.expr(since_epoch)))
+        .withColumn("event_time", F.col("received_at").cast("timestamp_ltz"))
         .withWatermark("event_time", disorder)
     )
+
+
+def _within(time: str, hours: int) -> Column:
+    stay, flight = F.col(f"stay.{time}"), F.col(f"flight.{time}")
+    reach = F.expr(f"INTERVAL {hours} HOURS")
+    return stay.between(flight - reach, flight + reach)
