@@ -1,8 +1,7 @@
 """Text expressions: fields of a feed line, and keys under which spellings are compared."""
 
-import unicodedata
-
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,16 +38,13 @@ def null_if_missing(text: Column) -> Column:
 def spelling_key(text: Column | str) -> Column:
     """The text without accents, case and surplus spaces, so that its variants compare equal.
 
-    Spark has no Unicode normalization, so accents are removed in Python. Apply this to
+    Spark has no Unicode normalization, so accents are removed by Arrow. Apply this to
     distinct spellings, not to every row.
     """
 
     # Defined here so that it travels by value and executors need not have the package.
-    @F.pandas_udf("string")
-    def without_accents(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFD").map(
-            lambda letters: "".join(c for c in letters if unicodedata.category(c) != "Mn"),
-            na_action="ignore",
-        )
+    @F.arrow_udf("string")
+    def without_accents(texts: pa.Array) -> pa.Array:
+        return pc.replace_substring_regex(pc.utf8_normalize(texts, "NFD"), r"\p{Mn}", "")
 
     return F.trim(F.regexp_replace(F.lower(without_accents(text)), " +", " "))

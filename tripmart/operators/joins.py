@@ -3,12 +3,13 @@
 import math
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.session import shuffle_partitions
+from tripmart.session import run_together, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 # A key seen less often than this in the sample is too rare to matter or to measure.
@@ -31,6 +32,29 @@ def lookup(
     return choose_join(table)(rows, table, on, how, null_safe)
 
 
+def lookup_all(
+    rows: DataFrame,
+    tables: Mapping[str, DataFrame],
+    null_safe: bool = False,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Inner-join ``rows`` to several tables, each given under the name of its key column.
+
+    A chain of :func:`lookup` calls would run every earlier join again to sample for the next.
+    Here the tables are measured side by side, and all hot keys are found before the first join:
+    in ``rows``, or in a table ``like`` them that is cheaper to scan.
+    """
+
+    def prepare(key: str, table: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        join = choose_join(table)
+        if join is join_spread:
+            join = partial(_join_salted, pieces=_pieces_per_key(like or rows, [key]))
+        return partial(join, table=table, on=[key], how="inner", null_safe=null_safe)
+
+    joins = run_together(rows.sparkSession, *[partial(prepare, *item) for item in tables.items()])
+    return reduce(lambda joined, join: join(joined), joins, rows)
+
+
 def choose_join(table: DataFrame) -> Callable[..., DataFrame]:
     """Measure a lookup table, and return the join that suits it and any table that is no larger.
 
@@ -67,15 +91,7 @@ def join_spread(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of a replicated table.")
-    key = F.xxhash64(*on)
-    pieces = _pieces_per_key(rows, key)
-    if pieces is None:
-        return join_on(rows, table, on, how, null_safe)
-    # The partition number separates exact copies, and is the same when a lost task runs again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces)
-    salted = rows.withColumn("_salt", salt)
-    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return join_on(salted, replicated, [*on, "_salt"], how, null_safe).drop("_salt")
+    return _join_salted(rows, table, on, how, null_safe, _pieces_per_key(rows, on))
 
 
 def join_on(
@@ -93,6 +109,22 @@ def join_on(
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def _join_salted(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    null_safe: bool,
+    pieces: Column | None,
+) -> DataFrame:
+    if pieces is None:
+        return join_on(rows, table, on, how, null_safe)
+    # The partition number separates exact copies, and is the same when a lost task runs again.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), pieces))
+    replicated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return join_on(salted, replicated, [*on, "_salt"], how, null_safe).drop("_salt")
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     fixed_part = str(8 + 8 * len(table.columns))
     variable_parts = [
@@ -109,8 +141,9 @@ def _to_bytes(setting: str) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def _pieces_per_key(rows: DataFrame, key: Column) -> Column | None:
+def _pieces_per_key(rows: DataFrame, on: Sequence[str]) -> Column | None:
     """An expression for the number of pieces to cut each key into, or None if no key is hot."""
+    key = F.xxhash64(*on)
     most_pieces = math.ceil(shuffle_partitions(rows.sparkSession) / PIECE_SHARE)
     # No more than ``most_pieces`` keys can exceed one piece; the extra row is the grand total.
     sampled = dict(

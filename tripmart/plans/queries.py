@@ -179,7 +179,7 @@ def export_flight_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     # The extract shows neither ids nor fact keys, so the flights need not be numbered.
     tables[normalize.FLIGHTS] = normalize.flight_rows(read_flights(spark, data_dir))
     flights = facts.with_description_keys(facts.counted_flights(tables, owners), tables)
-    extract = facts.flights_spelled_out(flights, tables)
+    extract = facts.flights_spelled_out(materialize(flights), tables)
     folder = scratch_path(spark, "flight-extract")
     write_extract(extract, folder, partition_by="Year_")
     return read_extract(spark, folder, extract.schema)

@@ -84,8 +84,9 @@ class Store:
 
         rows = table.conform(rows)
         if table.partition_by:
-            # Gathers a small partition in one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", table.partition_by)
+            # Ranges gather a small partition in one file and spread a large one over many tasks.
+            rows = rows.withColumn("_source", F.spark_partition_id())
+            rows = rows.repartitionByRange(table.partition_by, "_source").drop("_source")
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.option(
             "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
