@@ -15,13 +15,12 @@ LARGEST_AMOUNT = "9999999999999999.99"
 KNOWN_CODES = [-(2**63), -1, *range(30), 2**63 - 1]
 CITIES = ["São Luís", "Sul", "Norte"]
 ODD_PLACES = [None, "", " ", "SAO  LUIS ", "São Luís", "sul", 'a;"b"', "～", "𠀋"]
-ODD_TEXT = [None, "", "NA", " padded ", '"', "#x", "back\\slash", "two\nlines", "cr\r\nlf", "x" * 3000]
+ODD_TEXT = [None, "", "NA", " padded ", '"', "#x", "a\\b", "two\nlines", "cr\r\nlf", "x" * 3000]
 NAMES = ["ana", "Ana ", "anna", "annna", "anja", "an", "aná", "a", "", " ", "an𠀋", "nana", None]
 DAYS = ["2/27/2023", "3/1/2023", "03/01/2023", "12/31/2023", "1/1/2024", "2/29/2024", "3/2/2024"]
-ODD_DAYS = [
-    *[None, "", "pending", "2/29/2023", "13/1/2023", "0/1/2023", "2023-03-01", "3/1/23", "1/1/0000"],
-    *[" 3/1/2023", "3/1/2023\n", "3/1/2023 00:00", "003/1/2023", "3/1/02023", "٣/١/٢٠٢٣"],
-]
+ODD_DAYS = [None, "", "pending", "2023-03-01", "3/1/23", "003/1/2023", "3/1/02023", "٣/١/٢٠٢٣"]
+ODD_DAYS += ["2/29/2023", "13/1/2023", "0/1/2023", "1/1/0000"]
+ODD_DAYS += [" 3/1/2023", "3/1/2023\n", "3/1/2023 00:00"]
 ODD_NUMBERS = ["1,5", "+1", " 1", "1e3", "1.", ".5", "1.234", "1.5", "-0", "007", "٣", "9" * 17]
 
 VALUES = {
@@ -75,7 +74,8 @@ def tables(seed=1):
     # An update always names its traveller.
     codes = random.choices([code for code in VALUES["user_code"] if code is not None], k=70)
     updates = [draw(USER_UPDATES, update_id=n, user_code=code) for n, code in enumerate(codes)]
-    updates += [updates[n] | {"update_id": 70 + n, "changed_at": datetime(2025, 1, 1)} for n in range(9)]
+    much_later = datetime(2025, 1, 1)
+    updates += [updates[n] | {"update_id": 70 + n, "changed_at": much_later} for n in range(9)]
     return {
         USERS_FEED: [draw(USERS_FEED, user_code=code) for code in KNOWN_CODES],
         FLIGHTS_FEED: with_copies([draw(FLIGHTS_FEED) for _ in range(300)]),

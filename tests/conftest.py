@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
         },
     ) as session:
         session._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tripmart.cli import build_parser
 from tripmart.sources.feeds import FEED_LINES, FLIGHTS_FEED, HOTELS_FEED, USER_UPDATES, USERS_FEED
 
 FEED_TABLES = (USERS_FEED, FLIGHTS_FEED, HOTELS_FEED, USER_UPDATES, FEED_LINES)
@@ -93,7 +94,7 @@ def run_sql(statement, data_dir):
 
 
 def assert_matches_sql(result, statement, data_dir):
-    """Compare names, types and rows with DuckDB's, in any row order and with floats nearly equal."""
+    """Compare names, types and rows with DuckDB's, in any row order; floats need only be close."""
     actual, expected = result.toArrow(), run_sql(statement, data_dir)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
@@ -108,6 +109,11 @@ def _same(got, wanted):
     return math.isclose(got, wanted, rel_tol=1e-9) if floats else got == wanted
 
 
+def run_command(spark, *arguments):
+    options = build_parser().parse_args(list(map(str, arguments)))
+    options.run(spark, options)
+
+
 def plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -16,7 +16,8 @@ from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, USERS_FEED
 
 
 def exact(statement, data_dir):
-    return [tuple(row.values()) for row in run_sql(with_shared_views(statement), data_dir).to_pylist()]
+    result = run_sql(with_shared_views(statement), data_dir)
+    return [tuple(row.values()) for row in result.to_pylist()]
 
 
 def legs(travel_code, day, routes):
@@ -46,7 +47,8 @@ def test_itineraries_chain_the_legs_of_each_day(spark):
     )
     travelled = {}
     for step in steps.orderBy("step_no").collect():
-        travelled.setdefault(step.travel_code, []).append(f"{step.origin or step.copies}{step.place}")
+        label = f"{step.origin or step.copies}{step.place}"
+        travelled.setdefault(step.travel_code, []).append(label)
     assert {code: " ".join(route) for code, route in travelled.items()} == {
         1: "AB BC CD 2D DB BA XY",
         2: "AH HB BH HA",
@@ -61,7 +63,8 @@ def test_itineraries_account_for_every_row_of_a_trip(spark, request, data):
     steps = queries.trip_itineraries(spark, data_dir)
     summary = spark.sql(
         """SELECT travel_code, sum(copies), sum(amount * copies),
-                  min(step_no) = 1 AND max(step_no) = count(*) AND count(DISTINCT step_no) = count(*)
+                  min(step_no) = 1 AND max(step_no) = count(*)
+                  AND count(DISTINCT step_no) = count(*)
            FROM {steps} GROUP BY travel_code""",
         steps=steps,
     )
@@ -110,12 +113,13 @@ def test_duplicates_equal_brute_force_on_all_short_names(spark):
         short, long = sorted((a, b), key=len)
         return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
-    matches = [[i for i in range(code) if is_near(names[i], name)] for code, name in enumerate(names)]
-    users = frame(spark, USERS_FEED, [user(code, user_name=name) for code, name in enumerate(names)])
+    matches = [[i for i in range(n) if is_near(names[i], name)] for n, name in enumerate(names)]
+    users = frame(spark, USERS_FEED, [user(n, user_name=name) for n, name in enumerate(names)])
     expected = [(code, found[0], len(found)) for code, found in enumerate(matches) if found]
     assert_rows(duplicate_registrations(users), expected)
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, sample_dir):
-    scans = [line for line in plan(queries.trips_by_quarter(spark, sample_dir)).splitlines() if "Scan" in line]
-    assert scans and not any(name in scan for scan in scans for name in ("price", "agency", "company"))
+    text = plan(queries.trips_by_quarter(spark, sample_dir))
+    assert "date_text" in text
+    assert not any(name in text for name in ("price", "agency", "company"))

@@ -57,5 +57,6 @@ def test_page_rank_follows_the_power_method(spark):
             received[dst] += scores[src] * weight / outflow
         scores = {node: 0.15 / 5 + 0.85 * value for node, value in received.items()}
 
-    edges = spark.createDataFrame([(*ends, w) for ends, w in weights.items()], ["src", "dst", "weight"])
+    weighted = [(*ends, weight) for ends, weight in weights.items()]
+    edges = spark.createDataFrame(weighted, ["src", "dst", "weight"])
     assert dict(graphs.page_rank(edges, iterations=6).collect()) == pytest.approx(scores)

@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, flight, frame, rows, stay, update, user
+from tests.support import assert_rows, flight, frame, rows, run_command, stay, update, user
+from tripmart.cli import DELIVERIES
 from tripmart.incremental import backfill, hotels, tickets, travellers, trips
 from tripmart.plans.bookings import flight_bookings, stay_bookings
 from tripmart.plans.dimensions import users_dimension
@@ -84,10 +85,23 @@ def test_a_release_that_is_cut_short_moves_each_flight_once(spark, store, retry)
 
     backfill.release_flights(store, arrived, "news")
     # As if the job had died after storing the facts.
-    next(Path(store.location).glob("held_flights/*-news/_SUCCESS")).unlink()
+    next(Path(store.location).glob("held_flights/*-news.release/_SUCCESS")).unlink()
     backfill.release_flights(store, arrived, retry)
 
     facts = store.read(backfill.OWNED_FLIGHTS)
     assert first_files <= set(facts.inputFiles())
     assert rows(facts, "owner_code") == {(1,): 1, (2,): 2}
     assert_rows(backfill.holding_report(store), [(2, True, 2, 200), (3, False, 1, 100)])
+
+
+def test_the_deliver_command_applies_each_job_once(spark, store, awkward_dir):
+    def deliver_all():
+        for job in DELIVERIES:
+            folders = ["--data", awkward_dir, "--store", store.location]
+            run_command(spark, "deliver", job, *folders, "--name", "monday")
+        return set(Path(store.location).glob("*/*monday*/_SUCCESS"))
+
+    store.write(USERS_DIM, USERS_DIM.empty(spark), "initial")
+    written = deliver_all()
+    assert len(written) == 11
+    assert deliver_all() == written

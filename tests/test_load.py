@@ -13,14 +13,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, flight, frame, rows, stay, user
+from tests.support import assert_rows, flight, frame, rows, run_command, stay, user
 from tripmart.analytics.measures import FeedMeasures, WarehouseMeasures
 from tripmart.analytics.questions import answer_all
-from tripmart.cli import build_parser
 from tripmart.plans import publish, star
 from tripmart.plans.bookings import all_bookings, flight_period, with_defect
+from tripmart.plans.layers import Load, TableExistsError, read_layer
 from tripmart.plans.normalize import NORMALIZED_TABLES, UNREADABLE_DATES
-from tripmart.plans.publish import Load, load_files, read_layer
 from tripmart.plans.relational import export_layer, import_layer
 from tripmart.quality.integrity import check_keys
 from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, USERS_FEED, Feeds
@@ -81,7 +80,7 @@ def feeds(spark, landed):
 def loaded(spark, landed):
     """The normalized store and the warehouse after one load. Tests must not change their tables."""
     stores = Store.scratch(spark, "normalized"), Store.scratch(spark, "warehouse")
-    assert load_files(landed, *stores, Load(NOON)) == ROW_COUNTS
+    assert publish.load_files(landed, *stores, Load(NOON)) == ROW_COUNTS
     return stores
 
 
@@ -90,11 +89,6 @@ def stores(spark):
     return Store.scratch(spark, "normalized"), Store.scratch(spark, "warehouse")
 
 
-def run_command(spark, *arguments):
-    options = build_parser().parse_args(list(map(str, arguments)))
-    options.run(spark, options)
-
-
 def contents(warehouse):
     return {table: rows(data) for table, data in read_layer(warehouse, star.STAR_TABLES).items()}
 
@@ -136,8 +130,8 @@ def test_options_keep_late_stays_and_flightless_trips(loaded, store):
 
 
 def test_another_load_is_refused_before_it_writes_anything(landed, loaded, store):
-    with pytest.raises(publish.TableExistsError, match="Travels_snap"):
-        load_files(landed, store, loaded[1], Load(NOON))
+    with pytest.raises(TableExistsError, match="Travels_snap"):
+        publish.load_files(landed, store, loaded[1], Load(NOON))
     assert not Path(store.location).exists()
 
 
@@ -206,7 +200,7 @@ def test_the_key_check_finds_repeated_and_dangling_keys(loaded):
 def test_the_warehouse_can_be_built_from_a_relational_database(loaded, stores, database):
     inserted = export_layer(loaded[0], NORMALIZED_TABLES, database)
     assert inserted == {table.name: ROW_COUNTS[table.name] for table in NORMALIZED_TABLES}
-    with pytest.raises(publish.TableExistsError):
+    with pytest.raises(TableExistsError):
         export_layer(loaded[0], NORMALIZED_TABLES, database)
 
     import_layer(database, NORMALIZED_TABLES, stores[0], Load(NOON))

@@ -1,5 +1,6 @@
 """The operators give what the plain Spark construct gives, but spread a hot key over many tasks."""
 
+from decimal import Decimal
 from statistics import median
 
 import pytest
@@ -116,13 +117,14 @@ def test_first_per_group_filters_before_the_shuffle(skewed):
 
 
 def test_medians_are_exact_within_and_across_bands(spark, at_scale):
+    cents = "pmod(hash(id), pow(10, 1 + int(sqrt(id)) % 6))"
     prices = spark.range(4000).selectExpr(
         "nullif(int(sqrt(id)), 9) AS market",
-        "CAST(1000 + pmod(hash(id), pow(10, 1 + int(sqrt(id)) % 6)) / 100 AS decimal(18,2)) AS price",
+        f"CAST(1000 + {cents} / 100 AS decimal(18,2)) AS price",
     )
     by_market = prices.groupBy("market").agg(F.collect_list("price")).collect()
     expected = [(market, median(values)) for market, values in by_market]
     assert_rows(exact_medians(prices, ["market"], "price"), expected)
 
     far_apart = spark.sql("SELECT 1 AS market, explode(array(1.00, 1.01, 900.00, 900.01)) AS price")
-    assert_rows(exact_medians(far_apart, ["market"], "price").selectExpr("median = 450.505"), [(True,)])
+    assert_rows(exact_medians(far_apart, ["market"], "price"), [(1, Decimal("450.505"))])

@@ -46,7 +46,8 @@ def test_what_a_second_load_does(spark, store, table, expected, superseded):
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     store.write(WHOLE, sales(spark, "('a', 1)"), "first")
-    failing = spark.range(100).selectExpr("if(id < 99, 'b', raise_error('lost')) AS item", "1 AS month")
+    item = "if(id < 99, 'b', raise_error('lost')) AS item"
+    failing = spark.range(100).selectExpr(item, "1 AS month")
     with pytest.raises(Exception, match="lost"):
         store.write(WHOLE, failing, "second")
     assert_rows(store.read(WHOLE), [("a", 1)])

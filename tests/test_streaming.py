@@ -7,8 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, flight, frame, settings, stay, to_arrow, user
-from tripmart.cli import build_parser
+from tests.support import assert_rows, flight, frame, run_command, settings, stay, to_arrow, user
 from tripmart.incremental.tickets import UNDATED_FLIGHTS
 from tripmart.incremental.trips import read_totals
 from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, USERS_FEED
@@ -84,7 +83,11 @@ def test_client_spend_adds_up_both_feeds(spark, store, deliver):
     )
     assert_rows(
         store.read(figures.CLIENT_SPEND),
-        [("Alfa", 202203, 1, 1, 100, 40), (None, 202203, 2, 1, 200, 100), ("Alfa", 202001, 1, 0, 100, 0)],
+        [
+            ("Alfa", 202203, 1, 1, 100, 40),
+            (None, 202203, 2, 1, 200, 100),
+            ("Alfa", 202001, 1, 0, 100, 0),
+        ],
     )
 
 
@@ -112,7 +115,8 @@ def test_stays_match_flights_received_within_a_week_and_are_then_forgotten(spark
             [[flight(travel_code=2, **week), flight(travel_code=2, **too_late)], [stay(**week)]],
             [[flight(**much_later)], [stay(**too_late), stay(place="Ilha", **much_later)]],
         )
-    pairs = store.read(matching.STAY_ARRIVALS).select("travel_code", "stay_received", "flight_received")
+    stored = store.read(matching.STAY_ARRIVALS)
+    pairs = stored.select("travel_code", "stay_received", "flight_received")
     assert_rows(pairs, [(1, week["received_at"], START)] * 2 + [(2, START, week["received_at"])])
     assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
 
@@ -123,7 +127,6 @@ def test_the_stream_command_works_off_a_folder(spark, store, tmp_path):
     for number in range(2):
         pq.write_table(to_arrow(FLIGHTS_FEED, [flight()]), inbox / f"{number}.parquet")
     folders = ["--data", str(tmp_path), "--store", store.location]
-    options = build_parser().parse_args(["stream", "land-flights", *folders, "--files-per-batch=1"])
-    options.run(spark, options)
+    run_command(spark, "stream", "land-flights", *folders, "--files-per-batch=1")
     assert len(store.loads(landing.LANDED_FLIGHTS)) == 2
     assert landing.read_landed(store).count() == 1

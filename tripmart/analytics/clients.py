@@ -68,7 +68,8 @@ def monthly_statement(users: DataFrame, bookings: DataFrame) -> DataFrame:
         .withColumn("month", F.add_months("period", "step"))
         .withColumn("spend", F.expr("if(step = 0, spend, 0)"))
     )
-    year_to_date = F.sum("spend").over(Window.partitionBy("company", F.year("month")).orderBy("month"))
+    company_year = Window.partitionBy("company", F.year("month"))
+    year_to_date = F.sum("spend").over(company_year.orderBy("month"))
     change = F.col("spend") - F.lag("spend").over(company.orderBy("month"))
     return months.select(
         "company",

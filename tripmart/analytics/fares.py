@@ -38,7 +38,7 @@ def route_statistics(flights: DataFrame) -> DataFrame:
 
 
 def outliers(flights: DataFrame, factor: int = 2) -> DataFrame:
-    """The tickets priced over ``factor`` times, or under one ``factor``-th of, their market's median."""
+    """The tickets whose price is more than a ``factor`` above or below their market's median."""
     priced = _priced(flights).select("travel_code", *MARKET, "agency", "date_text", "price")
     medians = exact_medians(priced, MARKET, "price").selectExpr(
         *MARKET, "CAST(median AS decimal(19,3)) AS median_price"

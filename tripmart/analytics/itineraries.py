@@ -85,9 +85,9 @@ def _leg_numbers(steps: DataFrame) -> DataFrame:
 
     # A day that ends where it began shows no start of its own. It began where the traveller last
     # landed or, on a trip's first day, at an airport that is not passed through.
-    earlier = Window.partitionBy("travel_code").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("travel_code").orderBy("day")
     left_once = F.filter(origins, lambda airport: _occurrences(origins, airport) == 1)
-    start = F.coalesce("start", F.last("end", ignorenulls=True).over(earlier), F.get(left_once, 0))
+    start = F.coalesce("start", F.last("end", ignorenulls=True).over(so_far), F.get(left_once, 0))
     return (
         days.withColumn("start", start)
         .where("size(legs) > 1")
@@ -102,7 +102,8 @@ def _occurrences(airports: Column, airport: Column) -> Column:
 
 def _surplus(airports: Column, others: Column) -> Column:
     """The first airport that is more often among ``airports`` than among ``others``."""
-    return F.get(F.filter(airports, lambda a: _occurrences(airports, a) > _occurrences(others, a)), 0)
+    unmatched = F.filter(airports, lambda a: _occurrences(airports, a) > _occurrences(others, a))
+    return F.get(unmatched, 0)
 
 
 def _chain(legs: Column, start: Column) -> Column:
@@ -113,6 +114,6 @@ def _chain(legs: Column, start: Column) -> Column:
         left = F.array_except(legs, taken)
         from_here = F.filter(left, lambda leg: leg.origin == here)
         leads_on = F.filter(from_here, lambda leg: F.array_contains(left.origin, leg.place))
-        return F.array_append(taken, F.coalesce(*[F.get(c, 0) for c in (leads_on, from_here, left)]))
+        return F.array_append(taken, F.coalesce(F.get(leads_on, 0), F.get(from_here, 0), left[0]))
 
     return F.aggregate(legs, F.slice(legs, 1, 0), take_next)

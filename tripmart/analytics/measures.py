@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.amounts import total
 from tripmart.plans import star
 from tripmart.plans.bookings import join_owners, per_trip
-from tripmart.plans.facts import Tables
+from tripmart.plans.layers import Tables
 from tripmart.plans.snapshot import trip_measures
 from tripmart.sources.tables import Table
 

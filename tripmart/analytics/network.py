@@ -1,4 +1,4 @@
-"""The network of routes that the agency has sold. Flights are reduced to routes before any iteration."""
+"""The network of routes that the agency has sold. Only finding the routes reads all flights."""
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F

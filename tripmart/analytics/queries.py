@@ -16,15 +16,16 @@ from tripmart.analytics import (
 from tripmart.analytics.itineraries import itineraries
 from tripmart.analytics.measures import FeedMeasures
 from tripmart.plans.bookings import all_bookings, flight_bookings, flight_period, with_defect
-from tripmart.plans.publish import Load, load_in_scratch
+from tripmart.plans.layers import Load
+from tripmart.plans.publish import scratch_warehouse
 from tripmart.plans.queries import LOAD_TIME
 from tripmart.sources.feeds import read_feeds, read_flights, read_hotels, read_users
 
 
 def dashboard_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a warehouse in the scratch folder and answer the five business questions from it."""
-    load = Load(LOAD_TIME)
-    return questions.write_dashboard(load_in_scratch(read_feeds(spark, data_dir), load), load.name)
+    warehouse = scratch_warehouse(read_feeds(spark, data_dir), Load(LOAD_TIME))
+    return questions.write_dashboard(warehouse, edition="first")
 
 
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tripmart.functions.amounts import TOTAL
 from tripmart.functions.dates import quarter_label
 from tripmart.operators.joins import join_spread
 from tripmart.operators.ordering import descending_ranks, first_per_group, top_rows
-from tripmart.plans.publish import read_layer
+from tripmart.plans.layers import read_layer
 from tripmart.plans.star import STAR_TABLES
 from tripmart.session import materialize, run_together
 from tripmart.sources.store import Store

@@ -5,22 +5,19 @@ WITH RECURSIVE routes AS (
     GROUP BY origin, destination
 ),
 airports AS (
-    SELECT airport, count(*) OVER () AS n
+    SELECT airport, count(*) OVER () AS n, airport NOT IN (SELECT origin FROM routes) AS is_dead_end
     FROM (SELECT origin AS airport FROM routes UNION SELECT destination FROM routes)
 ),
-transfers AS (
-    SELECT a.airport, b.airport AS target, a.n,
-           if(a.airport IN (SELECT origin FROM routes), coalesce(share, 0), 1 / a.n) AS share
-    FROM airports a
-    CROSS JOIN airports b
-    LEFT JOIN routes ON origin = a.airport AND destination = b.airport
-),
 scores(iteration, airport, score) AS (
     SELECT 0, airport, 1 / n FROM airports
     UNION ALL
-    SELECT iteration + 1, target, 0.15::DOUBLE / n + 0.85 * sum(score * share)
-    FROM scores JOIN transfers USING (airport)
+    SELECT iteration + 1, airport,
+           0.15::DOUBLE / n + 0.85 * (coalesce(received, 0) + sum(if(is_dead_end, score, 0)) OVER () / n)
+    FROM scores
+    JOIN airports USING (airport)
+    LEFT JOIN (SELECT destination AS airport, sum(score * share) AS received
+               FROM scores JOIN routes ON origin = airport
+               GROUP BY destination) USING (airport)
     WHERE iteration < 20
-    GROUP BY iteration, target, n
 )
 SELECT airport, score FROM scores WHERE iteration = 20

@@ -12,16 +12,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.analytics.questions import write_dashboard
 from tripmart.catalog import QUERIES
+from tripmart.incremental import backfill, hotels, tickets, travellers, trips
 from tripmart.plans import publish
+from tripmart.plans.bookings import all_bookings
 from tripmart.plans.facts import flights_spelled_out
+from tripmart.plans.layers import Load, read_layer
 from tripmart.plans.normalize import NORMALIZED_TABLES
-from tripmart.plans.relational import export_layer
+from tripmart.plans.relational import export_layer, import_layer
 from tripmart.plans.star import FLIGHTS_FACTS, STAR_TABLES
 from tripmart.quality.integrity import check_keys
 from tripmart.session import build_session, clear_scratch
 from tripmart.sources.database import Database
 from tripmart.sources.extracts import write_extract
-from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, read_feeds, read_users
+from tripmart.sources.feeds import (
+    FLIGHTS_FEED,
+    HOTELS_FEED,
+    read_feeds,
+    read_flights,
+    read_hotels,
+    read_user_updates,
+    read_users,
+)
 from tripmart.sources.store import Store
 from tripmart.streaming import figures, landing, matching
 from tripmart.streaming.runner import read_stream
@@ -33,6 +44,7 @@ LOAD_OPTIONS = {
     "calendar_covers_stays": "keep stays dated before the first or after the last flight",
     "keep_flightless": "keep trips without a flight in the snapshot",
 }
+DELIVERIES = ("tickets", "stays", "trip-totals", "travellers", "hold-flights", "release-flights")
 # Each streaming job with the feeds that it takes.
 STREAMS = {
     "land-flights": (landing.land_flights, ["flights"]),
@@ -59,16 +71,20 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the normalized store and the warehouse from the feeds."""
     choices = {name: getattr(options, name) for name in LOAD_OPTIONS}
     if options.resume:
-        run = publish.Load.resume(options.resume, **choices)
+        run = Load.resume(options.resume, **choices)
     else:
-        run = publish.Load(options.load_time or datetime.now(), **choices)
+        run = Load(options.load_time or datetime.now(), **choices)
     print(f"If this load stops, run it again with --resume {run.name}")
 
-    stores = Store(spark, options.normalized, "travel"), Store(spark, options.warehouse, "travel_dw")
+    normalized = Store(spark, options.normalized, database="tripmart_normalized")
+    warehouse = Store(spark, options.warehouse, database="tripmart_warehouse")
     if options.files:
-        written = publish.load_files(options.files, *stores, run)
+        written = publish.load_files(options.files, normalized, warehouse, run)
+    elif options.data:
+        written = publish.load_feeds(read_feeds(spark, options.data), normalized, warehouse, run)
     else:
-        written = publish.load_feeds(read_feeds(spark, options.data), *stores, run)
+        written = import_layer(_database(spark, options), NORMALIZED_TABLES, normalized, run)
+        written |= publish.load_warehouse(normalized, warehouse, run)
     _print_counts(written)
 
 
@@ -79,7 +95,7 @@ def dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check the warehouse's primary and foreign keys, and fail if any is broken."""
-    tables = publish.read_layer(Store(spark, options.warehouse), STAR_TABLES)
+    tables = read_layer(Store(spark, options.warehouse), STAR_TABLES)
     if broken := check_keys(tables).where("broken_rows > 0").collect():
         raise SystemExit("\n".join("{}.{} ({}): {} rows".format(*key) for key in broken))
     print("All keys hold.")
@@ -87,14 +103,13 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the flight facts with their dimensions spelled out, as text files by year."""
-    tables = publish.read_layer(Store(spark, options.warehouse), STAR_TABLES)
+    tables = read_layer(Store(spark, options.warehouse), STAR_TABLES)
     write_extract(flights_spelled_out(tables[FLIGHTS_FACTS], tables), options.out, "Year_")
 
 
 def to_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a stored layer into a relational database."""
-    properties = json.loads(options.properties.read_text()) if options.properties else {}
-    database = Database(spark, options.url, properties)
+    database = _database(spark, options)
     _print_counts(export_layer(Store(spark, options.store), LAYERS[options.layer], database))
 
 
@@ -107,6 +122,26 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
         _show(result)
 
 
+def deliver(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge one delivery of feed tables into stored tables; a repeated delivery changes nothing."""
+    store, data, name = Store(spark, options.store), options.data, options.name
+    match options.job:
+        case "tickets":
+            tickets.load_delivery(store, read_flights(spark, data), name)
+        case "stays":
+            hotels.add_stays(store, read_hotels(spark, data), name)
+        case "trip-totals":
+            bookings = all_bookings(read_flights(spark, data), read_hotels(spark, data))
+            trips.merge_bookings(store, bookings, name)
+        case "travellers":
+            now = datetime.now().replace(microsecond=0)
+            travellers.merge_updates(store, read_user_updates(spark, data), name, now)
+        case "hold-flights":
+            backfill.load_flights(store, read_flights(spark, data), read_users(spark, data), name)
+        case "release-flights":
+            backfill.release_flights(store, read_user_updates(spark, data), name)
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in the feed tables' folders."""
 
@@ -125,6 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The command line; parsed options carry their command as ``run(spark, options)``."""
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    jdbc_properties = {"type": Path, "help": "JSON file of JDBC properties, such as the user"}
 
     def command(run: Callable, *folders: str, **settings) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
@@ -138,6 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", metavar="FOLDER", help="users.csv, hotels.csv and flights.csv")
     source.add_argument("--data", metavar="FOLDER", help="the feeds as Parquet tables")
+    source.add_argument("--url", help="JDBC URL of a database that holds the normalized tables")
+    sub.add_argument("--properties", **jdbc_properties)
     start = sub.add_mutually_exclusive_group()
     start.add_argument("--load-time", type=datetime.fromisoformat, help="default: now")
     start.add_argument("--resume", metavar="LOAD", help="finish the load of this name")
@@ -151,7 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(to_database, "store")
     sub.add_argument("layer", choices=LAYERS)
     sub.add_argument("--url", required=True, help="JDBC URL")
-    sub.add_argument("--properties", type=Path, help="JSON file of JDBC properties, such as user")
+    sub.add_argument("--properties", **jdbc_properties)
 
     listing = "\n".join(f"  {name:31} {inspect.getdoc(run)}" for name, run in QUERIES.items())
     sub = command(
@@ -160,6 +198,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("name", choices=QUERIES, metavar="name")
     sub.add_argument("--out", metavar="FOLDER", help="write Parquet here instead of showing rows")
 
+    sub = command(deliver, "data", "store")
+    sub.add_argument("job", choices=DELIVERIES)
+    sub.add_argument("--name", required=True, help="the name by which a repeat is recognized")
+
     sub = command(stream, "data", "store")
     sub.add_argument("job", choices=STREAMS)
     sub.add_argument("--every", metavar="INTERVAL", help="keep running, as in '5 minutes'")
@@ -167,6 +209,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
+    properties = json.loads(options.properties.read_text()) if options.properties else {}
+    return Database(spark, options.url, properties)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(50, truncate=60)
 

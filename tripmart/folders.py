@@ -1,34 +1,30 @@
 """Folder access through Spark's Hadoop client, so that any URI Spark can read also works here."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path or URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme, as the catalog needs it."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is at ``path``."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def names_in(spark: SparkSession, path: str) -> list[str]:
     """List the entries of a folder in name order; a missing folder has none."""
-    file_system, location = _open(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
-
-
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this process made, with its content."""
-    file_system, location = _open(spark, path)
-    file_system.delete(location, True)

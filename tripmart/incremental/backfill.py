@@ -1,4 +1,4 @@
-"""Flights that arrive before their traveller's record wait in a holding table instead of being lost."""
+"""Flights that arrive before their traveller's record wait in a holding table until it comes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,35 +24,41 @@ def load_flights(store: Store, flights: DataFrame, travellers: DataFrame, delive
     A delivery must hold whole trips. Flights without a valid date or an owner are left out.
     """
     owners = materialize(per_trip(flight_bookings(flights)).dropna())
-    dated = flights.select(*TICKET, parse_feed_date().alias("departure_date"))
-    routed = materialize(
-        lookup(
-            dated.where("departure_date IS NOT NULL").withColumn("delivery", F.lit(delivery)),
-            materialize(_mark_known(owners, travellers)),
-            ["travel_code"],
-        )
-    )
-    held = _still_held(store).unionByName(routed.where("NOT is_known").drop("is_known"))
-    run_together(
-        store.spark,
-        lambda: store.write(OWNED_FLIGHTS, _facts(routed, was_held=False), delivery),
-        lambda: store.write(HELD_FLIGHTS, held, delivery),
-    )
+    trips = materialize(_mark_known(owners, travellers))
+    dated = flights.select(
+        *TICKET, parse_feed_date().alias("departure_date"), F.lit(delivery).alias("delivery")
+    ).where("departure_date IS NOT NULL")
+
+    def flights_of(condition: str) -> DataFrame:
+        return lookup(dated, trips.where(condition).drop("is_known"), ["travel_code"])
+
+    def append_facts() -> None:
+        facts = flights_of("is_known").withColumn("was_held", F.lit(False))
+        store.write(OWNED_FLIGHTS, facts, delivery)
+
+    def hold() -> None:
+        held = _still_held(store).unionByName(flights_of("NOT is_known"))
+        store.write(HELD_FLIGHTS, held, delivery)
+
+    run_together(store.spark, append_facts, hold)
 
 
 def release_flights(store: Store, travellers: DataFrame, delivery: str) -> None:
-    """Move the held flights whose owner is in ``travellers`` to the facts, and keep the rest held."""
-    routed = _mark_known(materialize(_still_held(store)), travellers)
-    store.write(OWNED_FLIGHTS, _facts(routed, was_held=True), delivery)
-    store.write(HELD_FLIGHTS, _still_held(store), delivery)
+    """Move the held flights whose owner is in ``travellers`` to the facts; keep the rest held."""
+    # One delivery can bring both flights and travellers, so the release has a name of its own.
+    load = f"{delivery}.release"
+    released = _mark_known(_still_held(store), travellers).where("is_known")
+    store.write(OWNED_FLIGHTS, released.withColumnRenamed("is_known", "was_held"), load)
+    store.write(HELD_FLIGHTS, _still_held(store), load)
 
 
 def holding_report(store: Store) -> DataFrame:
-    """Per owner whose flights were ever held: whether they are now loaded, their number and spend."""
-    released = store.read(OWNED_FLIGHTS).where("was_held").withColumnRenamed("was_held", "is_loaded")
-    waiting = store.read(HELD_FLIGHTS).withColumn("is_loaded", F.lit(False))
+    """Per owner whose flights were ever held: their number, their spend, and if they are loaded."""
+    released = store.read(OWNED_FLIGHTS).where("was_held").drop("was_held")
+    waiting = store.read(HELD_FLIGHTS)
     return (
-        released.unionByName(waiting)
+        released.withColumn("is_loaded", F.lit(True))
+        .unionByName(waiting.withColumn("is_loaded", F.lit(False)))
         .groupBy(F.col("owner_code").alias("user_code"), "is_loaded")
         .agg(F.count("*").alias("flights"), total("price").alias("spend"))
     )
@@ -63,10 +69,6 @@ def _mark_known(rows: DataFrame, travellers: DataFrame) -> DataFrame:
     return join_spread(rows, known, ["owner_code"], "left").fillna({"is_known": False})
 
 
-def _facts(routed: DataFrame, was_held: bool) -> DataFrame:
-    return routed.where("is_known").drop("is_known").withColumn("was_held", F.lit(was_held))
-
-
 def _still_held(store: Store) -> DataFrame:
     # The facts decide what has been released, so a job that dies between writing them and
     # rewriting the holding table cannot cause a flight to be released twice.

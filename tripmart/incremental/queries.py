@@ -1,4 +1,4 @@
-"""The incremental jobs, run on a data folder whose feeds are divided into deliveries by arrival time.
+"""The incremental jobs, run on a data folder whose feeds are cut into deliveries by arrival.
 
 Each works on a new store under ``spark.checkpoint.dir`` and returns what that holds at the end.
 """
@@ -78,7 +78,7 @@ def extend_hotel_keys(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF)
 
 
 def backfill_late_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold the flights of unknown owners, release those whom the updates name, and report on them."""
+    """Hold the flights of unknown owners, release those whom the updates name, and report."""
     store = Store.scratch(spark, "flights")
     flights, users = read_flights(spark, data_dir), read_users(spark, data_dir)
     backfill.load_flights(store, flights, users, "flights")

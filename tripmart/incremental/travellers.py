@@ -73,6 +73,8 @@ def merge_updates(store: Store, updates: DataFrame, delivery: str, load_time: da
     newcomers = latest.join(stored, "id", "left_anti")
     added = users_dimension(newcomers, load_time, first_key=next_key(stored, "Users_SK"))
     store.write(USERS_DIM, kept.unionByName(added), delivery)
+    store.create_database()
+    store.register(USERS_DIM)
 
 
 def dimension_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ def total_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     earlier = before.select("travel_code", rows.alias("rows_before"))
-    return after.join(earlier, "travel_code", "left").select(*after.columns, outcome.alias("outcome"))
+    compared = after.join(earlier, "travel_code", "left")
+    return compared.select(*after.columns, outcome.alias("outcome"))
 
 
 def _combined(parts: DataFrame) -> DataFrame:

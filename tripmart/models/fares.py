@@ -74,7 +74,9 @@ def fit(tickets: DataFrame) -> PipelineModel | None:
         FeatureHasher(inputCols=list(CATEGORIES), outputCol="categories", numFeatures=512),
         VectorAssembler(inputCols=[*MEASURES, "categories"], outputCol="features"),
         # Without standardization the penalty falls mostly on rare names, such as misspellings.
-        LinearRegression(weightCol="tickets", solver="normal", regParam=1e-4, standardization=False),
+        LinearRegression(
+            weightCol="tickets", solver="normal", regParam=1e-4, standardization=False
+        ),
     ]
     return Pipeline(stages=stages).fit(_derive(cells, CATEGORIES | MEASURES))
 

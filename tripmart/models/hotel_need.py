@@ -1,4 +1,4 @@
-"""The probability that a trip books a hotel, from its flights alone, to decide who gets an offer."""
+"""The probability that a trip books a hotel, from its flights alone, to target offers."""
 
 from datetime import date
 
@@ -25,7 +25,7 @@ FEATURES = {
 
 
 def describe_trips(flights: DataFrame, hotels: DataFrame) -> DataFrame:
-    """Per trip with a dated flight: its ``start_date``, its features, and whether it ``has_stay``."""
+    """Per trip with a dated flight: its ``start_date``, its features, and ``has_stay``."""
     flight_day = F.when(F.col("is_flight"), F.col("day"))
     return (
         all_bookings(flights, hotels)

@@ -5,11 +5,11 @@ operators range-partition the rows instead, work inside each range, and correct
 with a summary of the other ranges that has a row or two per range.
 """
 
-import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,7 +20,7 @@ Order = Sequence[Column | str]
 
 # A range of this many rows is no burden to a task, whatever share of the table it is.
 SMALL_RANGE_ROWS = 2_000
-_RANGES_PER_PARTITION = 256
+_RANGES_PER_PARTITION = 64
 _MOST_RANGE_BITS = 20
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -39,9 +39,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     tie in ``order`` are identical.
     """
     ranges = _sorted_ranges(rows, order)
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    number = _first_numbers(sizes, start)[F.col("_range")] + F.col("_row")
-    return ranges.select(*rows.columns, number.alias(name))
+    return _numbered(ranges, _range_sizes(ranges), name, start)
 
 
 def assign_ids(
@@ -61,18 +59,11 @@ def assign_ids(
     order = ["_hash", *nulls_last(*rows.columns)]
 
     ranges = hashed.withColumn("_range", F.shiftright("_hash", 63 - bits).cast("int"))
-    sizes = dict(ranges.groupBy("_range").count().collect())
+    sizes = _range_sizes(ranges)
     if max(sizes.values(), default=0) > max(sum(sizes.values()) / partitions, SMALL_RANGE_ROWS):
         return number_rows(hashed, order, name, start).drop("_hash")
     in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
-    number = _first_numbers(sizes, start)[F.col("_range")] + in_range
-    return ranges.select(*rows.columns, number.alias(name))
-
-
-def _first_numbers(sizes: Mapping[int, int], start: int) -> Column:
-    """An array of each range's first number. It is passed as text, which takes a single call."""
-    in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    return F.from_json(F.lit(json.dumps(list(accumulate(in_order, initial=start)))), "array<bigint>")
+    return _numbered(ranges.withColumn("_row", in_range), sizes, name, start).drop("_hash")
 
 
 def next_key(rows: DataFrame, key: str) -> int:
@@ -81,6 +72,20 @@ def next_key(rows: DataFrame, key: str) -> int:
     return (highest or 0) + 1
 
 
+def _range_sizes(ranges: DataFrame) -> dict[int, int]:
+    return dict(sorted(ranges.groupBy("_range").count().collect()))
+
+
+def _numbered(ranges: DataFrame, sizes: dict[int, int], name: str, start: int) -> DataFrame:
+    """Turn ``_range`` and ``_row`` into one number, through a table with a row per range."""
+    firsts = list(accumulate(sizes.values(), initial=start))[:-1]
+    offsets = ranges.sparkSession.createDataFrame(
+        pa.table({"_range": pa.array(list(sizes), "int32"), "_first": pa.array(firsts, "int64")})
+    )
+    numbered = join_broadcast(ranges, offsets, ["_range"], "left")
+    return numbered.withColumn(name, F.expr("_first + _row")).drop("_range", "_row", "_first")
+
+
 def _sorted_ranges(rows: DataFrame, order: Order) -> DataFrame:
     """Sort the rows into ranges, noting each one's ``_range`` and its ``_row`` there, from 0.
 

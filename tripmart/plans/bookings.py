@@ -112,4 +112,4 @@ def join_owners(rows: DataFrame, users: DataFrame, *attributes: str) -> DataFram
 
     Aggregate ``rows`` by owner first, so that a pooled account brings few rows to the join.
     """
-    return rows.join(users.select(F.col("user_code").alias("owner_code"), *attributes), "owner_code")
+    return rows.join(users.selectExpr("user_code AS owner_code", *attributes), "owner_code")

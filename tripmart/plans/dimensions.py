@@ -53,7 +53,7 @@ def time_dimension(span: DataFrame, load_time: datetime) -> DataFrame:
 
 
 def hotels_dimension(hotels: DataFrame, load_time: datetime) -> DataFrame:
-    """One row per hotel of HOTELS. Its ids already run from 1 without gaps, so they are the keys."""
+    """One row per hotel of HOTELS. Its ids are generated ones already, so they serve as keys."""
     rows = hotels.selectExpr("id AS hotels_id", "name_", "place AS Place", "id AS Hotels_SK")
     return stamped(star.HOTELS_DIM, rows, load_time)
 

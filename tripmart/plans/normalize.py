@@ -57,11 +57,11 @@ UNREADABLE_DATES = Table(
 
 def users_table(users: DataFrame) -> DataFrame:
     """USERS: the traveller feed under the store's column names."""
-    return users.withColumnsRenamed({"user_code": "id", "user_name": "name_"}).select(*USERS.columns)
+    return users.selectExpr("user_code AS id", "user_name AS name_", "company", "age", "gender")
 
 
 def hotel_names(hotels: DataFrame) -> DataFrame:
-    """The distinct hotels of the stay feed. Chains reuse names, so a hotel is a name and a place."""
+    """The feed's distinct hotels. Chains reuse names, so a hotel is a name and a place."""
     return hotels.selectExpr("hotel_name AS name_", "place").dropna().distinct()
 
 

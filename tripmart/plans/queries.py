@@ -8,9 +8,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.plans import dimensions, events, facts, normalize, publish, star
+from tripmart.plans import control, dimensions, events, facts, normalize, publish, star
 from tripmart.plans.bookings import all_bookings, flight_bookings, flight_period, with_defect
-from tripmart.plans.publish import Load
+from tripmart.plans.layers import Load
 from tripmart.plans.snapshot import snapshot_from_bookings
 from tripmart.session import materialize, run_together, scratch_path
 from tripmart.sources.extracts import read_extract, write_extract
@@ -150,15 +150,15 @@ def publish_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the normalized store and return the control totals of its five tables."""
     store = Store.scratch(spark, "normalized")
     publish.load_normalized(read_feeds(spark, data_dir), store, Load(LOAD_TIME))
-    return publish.control_totals(store, normalize.NORMALIZED_TABLES)
+    return control.totals_per_table(store, normalize.NORMALIZED_TABLES)
 
 
 def publish_warehouse(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """Load both layers and return the control totals of the nine warehouse tables."""
-    warehouse = publish.load_in_scratch(read_feeds(spark, data_dir), Load(load_time))
-    return publish.control_totals(warehouse, star.STAR_TABLES)
+    warehouse = publish.scratch_warehouse(read_feeds(spark, data_dir), Load(load_time))
+    return control.totals_per_table(warehouse, star.STAR_TABLES)
 
 
 def resume_stopped_load(
@@ -170,7 +170,7 @@ def resume_stopped_load(
     publish.load_feeds(feeds, normalized, warehouse, load, stop_after=star.STAYS_FACTS)
     for _ in range(2):
         publish.load_feeds(feeds, normalized, warehouse, Load.resume(load.name))
-    return publish.monthly_control_totals(warehouse)
+    return control.totals_per_month(warehouse)
 
 
 def export_flight_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tripmart.operators.joins import lookup
 from tripmart.plans import star
 from tripmart.plans.bookings import per_trip
 from tripmart.plans.dimensions import stamped
-from tripmart.plans.facts import Tables
+from tripmart.plans.layers import Tables
 
 
 def snapshot_from_facts(
@@ -64,7 +64,7 @@ def snapshot_from_bookings(
 
 
 def snapshot_by_traveller_code(tables: Tables) -> DataFrame:
-    """A warehouse's snapshot with the owner's ``user_code``, for systems that do not know its keys."""
+    """The stored snapshot with the owner's ``user_code``, for systems that lack the keys."""
     codes = tables[star.USERS_DIM].selectExpr("Users_SK", "id AS user_code")
     trips = tables[star.TRAVELS_SNAP].drop("Timestamp")
     shown = ["user_code" if name == "Users_SK" else name for name in trips.columns]

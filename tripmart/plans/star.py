@@ -121,6 +121,10 @@ PRIMARY_KEYS = {
 }
 FOREIGN_KEYS = {
     STAYS_FACTS: {"Users_SK": USERS_DIM, "hotel_SK": HOTELS_DIM, "check_in": TIME_DIM},
-    FLIGHTS_FACTS: {"Users_SK": USERS_DIM, "departure_date": TIME_DIM} | dict(FLIGHT_ROLES.values()),
+    FLIGHTS_FACTS: {
+        "Users_SK": USERS_DIM,
+        "departure_date": TIME_DIM,
+        **dict(FLIGHT_ROLES.values()),
+    },
     TRAVELS_SNAP: {"Users_SK": USERS_DIM, "Start_Date_key": TIME_DIM, "End_Date_key": TIME_DIM},
 }

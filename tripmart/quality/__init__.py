@@ -1 +1 @@
-"""Data quality: what the feeds hold, what the warehouse drops, and what is billed or named wrongly."""
+"""Data quality: what the feeds hold, what the warehouse drops, and wrong bills and names."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import tally
 from tripmart.plans import star
-from tripmart.plans.facts import Tables
+from tripmart.plans.layers import Tables
 from tripmart.sources.tables import Table
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.plans.publish import Load, load_in_scratch, read_layer
+from tripmart.plans.layers import Load, read_layer
+from tripmart.plans.publish import scratch_warehouse
 from tripmart.plans.queries import LOAD_TIME
 from tripmart.plans.star import STAR_TABLES
 from tripmart.quality import billing, names, reconciliation
@@ -24,7 +25,7 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a warehouse in the scratch folder and count the rows that break each of its keys."""
-    warehouse = load_in_scratch(read_feeds(spark, data_dir), Load(LOAD_TIME))
+    warehouse = scratch_warehouse(read_feeds(spark, data_dir), Load(LOAD_TIME))
     return check_keys(read_layer(warehouse, STAR_TABLES))
 
 

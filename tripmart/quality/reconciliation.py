@@ -16,7 +16,8 @@ def reconcile(feeds: Feeds) -> DataFrame:
     the snapshot omits it) and ``in_snapshot``.
     """
     bookings = with_defect(all_bookings(feeds.flights, feeds.hotels), flight_period(feeds.flights))
-    bookings = bookings.selectExpr("*", "if(is_flight, 'flights', 'hotels') AS feed", "1 AS row_count")
+    feed = F.when(F.col("is_flight"), "flights").otherwise("hotels")
+    bookings = bookings.withColumns({"feed": feed, "row_count": F.lit(1)})
     sums = F.sum("row_count").alias("row_count"), total("amount").alias("amount")
 
     flown = F.expr("bool_or(feed = 'flights' AND defect IS NULL)").over(

@@ -18,8 +18,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles several hundred small classes, and an iteration reuses those of the last.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Isolating sessions' classes slows down every compilation, and a job has only one session.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# No other process knows this name, so all that lies under it was written by this one.
 _RUN_FOLDER = f"tripmart-{uuid4().hex}"
 
 
@@ -43,7 +48,8 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def clear_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. Results that still read it are lost."""
-    folders.remove(spark, _run_folder(spark))
+    file_system, own_folder = folders.locate(spark, _run_folder(spark))
+    file_system.delete(own_folder, True)
 
 
 def _run_folder(spark: SparkSession) -> str:

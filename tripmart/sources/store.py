@@ -101,7 +101,7 @@ class Store:
         load: str,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
     ) -> int:
-        """Store ``combine(stored rows, changes)``, given only the partitions that ``changes`` touch.
+        """Store ``combine(stored rows, changes)`` for the partitions that ``changes`` touch.
 
         Other partitions are neither read nor written. Where loads replace partitions, ``combine``
         must leave a row in each touched one. Returns the number of rows written.

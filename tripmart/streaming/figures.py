@@ -68,7 +68,8 @@ def track_arrivals(flights: DataFrame, store: Store, every: str | None = None) -
     )
 
     def replace_changed(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return stored.join(changed, ["destination", "flight_date"], "left_anti").unionByName(changed)
+        kept = stored.join(changed, ["destination", "flight_date"], "left_anti")
+        return kept.unionByName(changed)
 
     def upsert(changed: DataFrame, load: str) -> None:
         # Cached, because every further use of the batch would update the state again.
@@ -95,11 +96,12 @@ def track_client_spend(
         amounts = [total(name).alias(name) for name in ("flight_spend", "hotel_spend")]
         return rows.groupBy(key, "yearmo").agg(*counts, *amounts)
 
+    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
+        return summed(stored.unionByName(added), "company")
+
     def add(batch: DataFrame, load: str) -> None:
         added = summed(summed(batch, "user_code").join(users, "user_code", "left"), "company")
-        store.merge(
-            CLIENT_SPEND, added, load, lambda stored, new: summed(stored.unionByName(new), "company")
-        )
+        store.merge(CLIENT_SPEND, added, load, add_up)
 
     bookings = (
         all_bookings(flights, hotels)

@@ -1,10 +1,10 @@
 """Land the flight feed in the normalized store as it arrives, each ticket once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.incremental.tickets import dated_flights, quarantine_undated
-from tripmart.operators.joins import join_on
 from tripmart.sources.feeds import TICKET
 from tripmart.sources.store import Store
 from tripmart.sources.tables import EachLoad, Table
@@ -27,7 +27,7 @@ def land_flights(flights: DataFrame, store: Store, every: str | None = None) ->
 
     def append_new(batch: DataFrame, load: str) -> None:
         quarantine_undated(store, batch, load)
-        tickets = dated_flights(batch).select(*LANDED_FLIGHTS.columns).distinct()
+        tickets = dated_flights(batch).select(*LANDED_FLIGHTS.columns)
         store.merge(LANDED_FLIGHTS, tickets, load, _unseen)
 
     return start(flights, store, LANDED_FLIGHTS, append_new, every)
@@ -50,4 +50,12 @@ def read_landed(store: Store) -> DataFrame:
 
 
 def _unseen(stored: DataFrame, tickets: DataFrame) -> DataFrame:
-    return join_on(tickets, stored, tickets.columns, "left_anti", null_safe=True)
+    # One aggregation removes both the batch's own copies and the tickets already stored.
+    return (
+        tickets.selectExpr("*", "false AS is_stored")
+        .unionByName(stored.selectExpr("*", "true AS is_stored"))
+        .groupBy(*tickets.columns)
+        .agg(F.bool_or("is_stored").alias("is_stored"))
+        .where("NOT is_stored")
+        .drop("is_stored")
+    )
