@@ -16,7 +16,7 @@ from tripmart.incremental import backfill, hotels, tickets, travellers, trips
 from tripmart.plans import publish
 from tripmart.plans.bookings import all_bookings
 from tripmart.plans.facts import flights_spelled_out
-from tripmart.plans.layers import Load, read_layer
+from tripmart.plans.layers import Load, TableExistsError, read_layer
 from tripmart.plans.normalize import NORMALIZED_TABLES
 from tripmart.plans.relational import export_layer, import_layer
 from tripmart.plans.star import FLIGHTS_FACTS, STAR_TABLES
@@ -33,7 +33,7 @@ from tripmart.sources.feeds import (
     read_user_updates,
     read_users,
 )
-from tripmart.sources.store import Store
+from tripmart.sources.store import MissingTableError, Store
 from tripmart.streaming import figures, landing, matching
 from tripmart.streaming.runner import read_stream
 
@@ -63,6 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with build_session() as spark:
         try:
             options.run(spark, options)
+        except (MissingTableError, TableExistsError, publish.UnreadableDateError) as refusal:
+            raise SystemExit(refusal) from None
         finally:
             clear_scratch(spark)
 
@@ -90,7 +92,8 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer the five business questions from the warehouse, and store the answers in it."""
-    _show(write_dashboard(Store(spark, options.warehouse), f"{datetime.now():%Y%m%dT%H%M%S.%f}"))
+    answers = write_dashboard(Store(spark, options.warehouse), f"{datetime.now():%Y%m%dT%H%M%S.%f}")
+    _show(answers.orderBy(["question", "measure"], ascending=[True, False]))
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> None:

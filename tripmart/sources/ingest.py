@@ -103,9 +103,8 @@ def check_lines(lines: DataFrame, feed: FeedFile) -> DataFrame:
     ``bad_number``. Only rejected lines keep their ``line_text``. Dates stay text.
     """
     lines = lines.where((F.col("file_name") == feed.name) & (F.col("line_text") != ""))
-    fields = lookup(lines, materialize(_header_positions(lines, feed)), _FILE, "left").withColumn(
-        "fields", split_fields(F.col("line_text"))
-    )
+    laid_out = lookup(lines, _header_positions(lines, feed), _FILE, "left")
+    fields = laid_out.withColumn("fields", split_fields(F.col("line_text")))
     texts = (
         fields.withColumns(
             {name: F.expr(f"get(fields, positions[{i}])") for i, name in enumerate(feed.columns)}
@@ -137,7 +136,7 @@ def _header_positions(lines: DataFrame, feed: FeedFile) -> DataFrame:
     names = F.col("names")
     positions = F.transform(F.lit(list(feed.headers)), lambda h: F.array_position(names, h) - 1)
     return (
-        lines.where("line_no = 1")
+        materialize(lines.where("line_no = 1"))
         .withColumn("names", F.transform(split_fields(F.col("line_text")), unquote))
         .where(F.sort_array(names) == F.lit(sorted(feed.headers)))
         .select(*_FILE, positions.cast("array<int>").alias("positions"))
