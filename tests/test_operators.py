@@ -43,6 +43,11 @@ def test_spread_join_splits_the_hot_key(spark, at_scale, skewed):
     assert largest_share(join_spread(skewed, table, ["key"], "left"), task) < 1 / 4
 
 
+def test_spread_join_matches_keys_of_different_widths(spark, at_scale, skewed):
+    table = spark.range(1).selectExpr("int(id) AS key")
+    assert join_spread(skewed, table, ["key"]).count() == skewed.where("key = 0").count()
+
+
 def test_spread_join_refuses_joins_that_keep_the_table(skewed):
     with pytest.raises(ValueError, match="full"):
         join_spread(skewed, skewed, ["key"], "full")
@@ -78,10 +83,11 @@ def test_ids_are_dense_and_do_not_depend_on_layout_or_method(spark, skewed, monk
         assert rows(through_hash) == rows(through_sort)
 
 
-@pytest.mark.parametrize("group", [["key"], []])
-def test_running_aggregates_equal_windows(spark, at_scale, group):
-    data = spark.range(3000).selectExpr(
+@pytest.mark.parametrize(("group", "has_hot"), [(["key"], True), (["small"], False), ([], True)])
+def test_running_aggregates_equal_windows(spark, at_scale, group, has_hot):
+    data = spark.range(9000).selectExpr(
         "id",
+        "id % 500 AS small",
         "CASE WHEN id % 3 = 0 THEN 20 WHEN id % 3 = 1 THEN id % 50 END AS key",
         "nullif(hash(id) % 1000, 0) AS value",
     )
@@ -94,6 +100,7 @@ def test_running_aggregates_equal_windows(spark, at_scale, group):
         highest=ordering.max_before("value"),
         lowest=ordering.min_after("value"),
     )
+    assert ("_range" in plan(result)) == has_hot
     window = Window.partitionBy(*group).orderBy(F.desc("id"))
     before = window.rowsBetween(Window.unboundedPreceding, -1)
     expected = data.select(

@@ -40,7 +40,7 @@ def gaps_and_overlaps(flights: DataFrame) -> DataFrame:
     A negative gap is an overlap.
     """
     trips = with_running(
-        _trip_spans(flights),
+        materialize(_trip_spans(flights)),
         group=["owner_code"],
         order=["start_date", "end_date", "travel_code"],
         earlier_trips=count_before(),

@@ -46,13 +46,9 @@ def merge_bookings(store: Store, bookings: DataFrame, delivery: str) -> None:
         "if(is_flight, amount, NULL) AS flights_cost",
         "int(NOT is_flight) AS hotels_count",
         "if(is_flight, NULL, amount) AS hotels_cost",
+        f"int(pmod(travel_code DIV {CODES_PER_RUN}, {BUCKETS})) AS bucket",
     )
-    store.merge(
-        TRIP_TOTALS,
-        _combined(single_rows),
-        delivery,
-        lambda stored, changes: _combined(stored.unionByName(changes)),
-    )
+    store.merge(TRIP_TOTALS, single_rows, delivery, _combined)
 
 
 def read_totals(store: Store) -> DataFrame:
@@ -73,10 +69,11 @@ def total_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.select(*after.columns, outcome.alias("outcome"))
 
 
-def _combined(parts: DataFrame) -> DataFrame:
+def _combined(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return (
-        parts.selectExpr("*", "flights_count > 0 AS is_flight", "owner_code AS user_code")
-        .groupBy("travel_code")
+        stored.unionByName(delivered)
+        .selectExpr("*", "flights_count > 0 AS is_flight", "owner_code AS user_code")
+        .groupBy("travel_code", "bucket")
         .agg(
             trip_owner(),
             F.min("start_date").alias("start_date"),
@@ -86,5 +83,4 @@ def _combined(parts: DataFrame) -> DataFrame:
             tally("hotels_count").alias("hotels_count"),
             total("hotels_cost").alias("hotels_cost"),
         )
-        .withColumn("bucket", F.expr(f"int(pmod(travel_code DIV {CODES_PER_RUN}, {BUCKETS}))"))
     )

@@ -24,16 +24,16 @@ from tripmart.session import materialize
 LOG_PRICE_RANGE = (-4.6, 36.8)
 
 CELL = {
-    "class_name": "lower(trim(coalesce(flight_type, '')))",
-    "airline_name": "lower(trim(coalesce(agency, '')))",
+    "class_name": "coalesce(flight_type, '')",
+    "airline_name": "coalesce(agency, '')",
     "month_start": "trunc(departure_date, 'month')",
     "log_distance": "rint(16 * ln(double(distance_km) / 1000)) / 16",
 }
 # Naming class and airline together as well lets the fit tell apart names whose hashes collide.
 CATEGORIES = {
-    "fare_class": "class_name",
-    "airline": "airline_name",
-    "product": "concat_ws('|', airline_name, class_name)",
+    "fare_class": "lower(trim(class_name))",
+    "airline": "lower(trim(airline_name))",
+    "product": "lower(concat_ws('|', trim(airline_name), trim(class_name)))",
     "season": "monthname(month_start)",
 }
 MEASURES = {

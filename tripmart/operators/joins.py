@@ -1,21 +1,14 @@
 """Many-to-one joins that keep a hot key, such as a pooled account or a hub, out of one task."""
 
-import math
 import re
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.session import run_together, shuffle_partitions
-
-SAMPLE_FRACTION = 0.01
-# A key seen less often than this in the sample is too rare to matter or to measure.
-MIN_SAMPLED_ROWS = 10
-# A hot key is cut into pieces of at most this share of an average shuffle partition.
-PIECE_SHARE = 0.25
+from tripmart.operators.skew import pieces_per_key
+from tripmart.session import run_together
 
 
 def lookup(
@@ -48,7 +41,7 @@ def lookup_all(
     def prepare(key: str, table: DataFrame) -> Callable[[DataFrame], DataFrame]:
         join = choose_join(table)
         if join is join_spread:
-            join = partial(_join_salted, pieces=_pieces_per_key(like or rows, [key]))
+            join = partial(_join_salted, pieces=pieces_per_key(like or rows, [key]))
         return partial(join, table=table, on=[key], how="inner", null_safe=null_safe)
 
     joins = run_together(rows.sparkSession, *[partial(prepare, *item) for item in tables.items()])
@@ -91,7 +84,7 @@ def join_spread(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched rows of a replicated table.")
-    return _join_salted(rows, table, on, how, null_safe, _pieces_per_key(rows, on))
+    return _join_salted(rows, table, on, how, null_safe, pieces_per_key(rows, on))
 
 
 def join_on(
@@ -139,29 +132,3 @@ def _size_in_bytes(table: DataFrame) -> int:
 def _to_bytes(setting: str) -> int:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
-
-
-def _pieces_per_key(rows: DataFrame, on: Sequence[str]) -> Column | None:
-    """An expression for the number of pieces to cut each key into, or None if no key is hot."""
-    key = F.xxhash64(*on)
-    most_pieces = math.ceil(shuffle_partitions(rows.sparkSession) / PIECE_SHARE)
-    # No more than ``most_pieces`` keys can exceed one piece; the extra row is the grand total.
-    sampled = dict(
-        rows.select(key.alias("key"))
-        .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("key")
-        .count()
-        .orderBy(F.desc("count"))
-        .limit(most_pieces + 1)
-        .collect()
-    )
-    piece_rows = sampled.pop(None, 0) / most_pieces
-    # Rounding up to powers of two leaves a few hash-set tests per row, however many keys are hot.
-    keys_by_pieces = defaultdict(list)
-    for value, count in sampled.items():
-        if count > max(piece_rows, MIN_SAMPLED_ROWS):
-            keys_by_pieces[2 ** math.ceil(math.log2(count / piece_rows))].append(value)
-    if not keys_by_pieces:
-        return None
-    hot = [F.when(key.isin(values), pieces) for pieces, values in keys_by_pieces.items()]
-    return F.coalesce(*hot, F.lit(1))

@@ -5,7 +5,7 @@ operators range-partition the rows instead, work inside each range, and correct
 with a summary of the other ranges that has a row or two per range.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_broadcast
+from tripmart.operators.skew import pieces_per_key
 from tripmart.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
@@ -142,8 +143,34 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates per ``group`` in ``order``, as a window would, for groups of any size.
 
-    With an empty ``group`` they run over the whole table.
+    With an empty ``group`` they run over the whole table. Otherwise only the hot groups are cut
+    into ranges, and the others go through a plain window. The rows are read more than once.
     """
+    if not group:
+        return _running_over_ranges(rows, group, order, measures)
+    pieces = pieces_per_key(rows, group)
+    if pieces is None:
+        return _running_in_windows(rows, group, order, measures)
+    ordinary = _running_in_windows(rows.where(pieces == 1), group, order, measures)
+    hot = _running_over_ranges(rows.where(pieces > 1), group, order, measures)
+    return ordinary.unionByName(hot)
+
+
+def _running_in_windows(
+    rows: DataFrame, group: Sequence[str], order: Order, measures: Mapping[str, Running]
+) -> DataFrame:
+    whole_group = Window.partitionBy(*group)
+    values = {
+        name: measure.combine(F.lit(None), measure.over(measure.value, whole_group, "_row"))
+        for name, measure in measures.items()
+    }
+    numbered = rows.withColumn("_row", F.row_number().over(whole_group.orderBy(*order)))
+    return numbered.withColumns(values).drop("_row")
+
+
+def _running_over_ranges(
+    rows: DataFrame, group: Sequence[str], order: Order, measures: Mapping[str, Running]
+) -> DataFrame:
     ranges = _sorted_ranges(rows, [*group, *order])
 
     # A group that crosses ranges holds the first row of one. So both broadcasts are bounded by

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.plans import control, dimensions, events, facts, normalize, publish, star
 from tripmart.plans.bookings import all_bookings, flight_bookings, flight_period, with_defect
-from tripmart.plans.layers import Load
+from tripmart.plans.layers import Builders, Load
 from tripmart.plans.snapshot import snapshot_from_bookings
 from tripmart.session import materialize, run_together, scratch_path
 from tripmart.sources.extracts import read_extract, write_extract
 from tripmart.sources.feeds import read_feeds, read_flights, read_hotels, read_users
 from tripmart.sources.store import Store
+from tripmart.sources.tables import Table
 
 # A fixed default, so that the same feeds always give the same rows.
 LOAD_TIME = datetime(2025, 3, 1)
@@ -103,19 +104,17 @@ def agency_dim(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TI
 
 def stays_facts(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The stay facts."""
-    hotel_list = normalize_hotels(spark, data_dir)
-    stays, travellers = run_together(
+    hotels, hotel_list = read_hotels(spark, data_dir), normalize_hotels(spark, data_dir)
+    tables = _build_together(
         spark,
-        lambda: normalize.stays_table(read_hotels(spark, data_dir), hotel_list),
-        lambda: users_dim(spark, data_dir, load_time),
+        {
+            normalize.HOTELS_STAYS: lambda: materialize(normalize.stays_table(hotels, hotel_list)),
+            normalize.TRAVELS: lambda: materialize(normalize_travels(spark, data_dir)),
+            star.TIME_DIM: lambda: materialize(time_dim(spark, data_dir, load_time)),
+            star.USERS_DIM: lambda: users_dim(spark, data_dir, load_time),
+            star.HOTELS_DIM: lambda: dimensions.hotels_dimension(hotel_list, load_time),
+        },
     )
-    tables = {
-        normalize.HOTELS_STAYS: stays,
-        normalize.TRAVELS: normalize_travels(spark, data_dir),
-        star.USERS_DIM: travellers,
-        star.HOTELS_DIM: dimensions.hotels_dimension(hotel_list, load_time),
-        star.TIME_DIM: time_dim(spark, data_dir, load_time),
-    }
     return facts.stay_facts(tables, facts.trip_keys(tables), load_time)
 
 
@@ -123,7 +122,7 @@ def flights_facts(spark: SparkSession, data_dir: str, load_time: datetime = LOAD
     """The flight facts."""
     flights, (tables, owners) = run_together(
         spark,
-        lambda: normalize.flights_table(read_flights(spark, data_dir)),
+        lambda: materialize(normalize.flights_table(read_flights(spark, data_dir))),
         lambda: _flight_dimensions(spark, data_dir, load_time),
     )
     return facts.flight_facts({**tables, normalize.FLIGHTS: flights}, owners, load_time)
@@ -190,9 +189,13 @@ def _report_unreadable_dates(rows: DataFrame, feed: str) -> None:
     report.write(normalize.UNREADABLE_DATES, normalize.unreadable_dates(rows, feed), feed)
 
 
+def _build_together(spark: SparkSession, builders: Builders) -> dict[Table, DataFrame]:
+    return dict(zip(builders, run_together(spark, *builders.values())))
+
+
 def _flight_dimensions(
     spark: SparkSession, data_dir: str, load_time: datetime
-) -> tuple[dict, DataFrame]:
+) -> tuple[dict[Table, DataFrame], DataFrame]:
     """The five dimensions of the flight facts, and the owner's key of every trip with a flight."""
     travels = normalize.travels_table(flight_bookings(read_flights(spark, data_dir)))
     builders = {
@@ -203,5 +206,5 @@ def _flight_dimensions(
         star.FLIGHT_TYPE_DIM: lambda: flight_type_dim(spark, data_dir, load_time),
         star.AGENCY_DIM: lambda: agency_dim(spark, data_dir, load_time),
     }
-    tables = dict(zip(builders, run_together(spark, *builders.values())))
+    tables = _build_together(spark, builders)
     return tables, facts.trip_keys(tables)
