@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, plan
+from tests.support import assert_matches_sql, flight, plan, stay, user, write_data_folder
 from tripmart.catalog import QUERIES
 from tripmart.definitions import sql_definition
+from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, USERS_FEED
 
 # Each of these has tests of its own.
 WITHOUT_SQL = {
@@ -53,3 +54,9 @@ def test_on_awkward_feeds_without_broadcasts(spark, name, awkward_dir, at_scale)
 @each_query
 def test_on_empty_feeds(spark, name, empty_dir):
     check(spark, name, empty_dir)
+
+
+@pytest.mark.parametrize("name", ["stays_facts", "top_hotels", "fact_reconciliation"])
+def test_without_a_dated_flight_no_stay_is_in_the_calendar(spark, name, tmp_path):
+    feeds = {USERS_FEED: [user(1)], FLIGHTS_FEED: [flight(date_text=None)], HOTELS_FEED: [stay()]}
+    check(spark, name, write_data_folder(tmp_path, feeds))

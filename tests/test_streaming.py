@@ -121,6 +121,12 @@ def test_stays_match_flights_received_within_a_week_and_are_then_forgotten(spark
     assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
 
 
+def test_rows_stamped_with_the_epoch_are_not_taken_for_late(store, deliver):
+    epoch = {"received_at": datetime(1970, 1, 1)}
+    deliver(matching.match_stays, [[flight(**epoch)], [stay(**epoch)]])
+    assert store.read(matching.STAY_ARRIVALS).count() == 1
+
+
 def test_the_stream_command_works_off_a_folder(spark, store, tmp_path):
     inbox = tmp_path / "flights_feed.parquet"
     inbox.mkdir()

@@ -84,7 +84,8 @@ def with_defect(bookings: DataFrame, calendar: DataFrame | None = None) -> DataF
     )
     if calendar is not None:
         span = span_value(calendar)
-        inside = F.col("day").between(span.first_date, span.last_date)
+        # Without a dated flight the span is null and the calendar holds no day.
+        inside = F.col("day").between(span.first_date, span.last_date).eqNullSafe(True)
         defect = defect.when(is_stay & ~inside, "outside_calendar")
     return bookings.withColumn("defect", defect)
 

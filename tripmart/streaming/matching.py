@@ -78,10 +78,12 @@ def match_stays(
 
 def _visits(rows: DataFrame, disorder: str) -> DataFrame:
     # A watermark needs an instant, which ``received_at`` is not, as it has no time zone.
+    # It starts at the epoch and would drop anything up to then, so such times are moved past it.
+    instant = F.greatest(F.col("received_at").cast("timestamp_ltz"), F.timestamp_seconds(F.lit(1)))
     return (
         rows.withColumn("check_in", parse_feed_date())
         .dropna(subset=_VISIT)
-        .withColumn("event_time", F.col("received_at").cast("timestamp_ltz"))
+        .withColumn("event_time", instant)
         .withWatermark("event_time", disorder)
     )
 
