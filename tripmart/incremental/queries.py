@@ -13,6 +13,7 @@ from tripmart.plans.bookings import all_bookings
 from tripmart.plans.queries import LOAD_TIME, users_dim
 from tripmart.plans.star import USERS_DIM
 from tripmart.sources.feeds import (
+    CUTOFF,
     deliveries,
     read_flights,
     read_hotels,
@@ -21,9 +22,6 @@ from tripmart.sources.feeds import (
 )
 from tripmart.sources.store import Store
 
-# Rows received before this day are taken as already loaded, and the rest as newly delivered.
-CUTOFF = date(2024, 1, 1)
-
 
 def upsert_users_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the traveller dimension, merge the updates into it, and show each row's outcome."""

@@ -51,6 +51,9 @@ FEED_LINES = Table(
     {"file_id": "bigint", "file_name": "string", "line_no": "int", "line_text": "string"},
 )
 
+# Unless told otherwise, queries that divide a feed into deliveries begin the last one on this day.
+CUTOFF = date(2024, 1, 1)
+
 
 class Feeds(NamedTuple):
     """The three feeds that the warehouse is built from."""

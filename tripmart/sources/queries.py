@@ -1,20 +1,50 @@
-"""Checks of feed files, run on the ``feed_lines`` table of a data folder."""
+"""Checks of the feed files, and a load into a relational database, run on a data folder."""
+
+from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.sources.feeds import read_feed_lines
+from tripmart.sources.database import Database, append_in_turn
+from tripmart.sources.feeds import CUTOFF, HOTELS_FEED, deliveries, read_feed_lines, read_hotels
 from tripmart.sources.inference import infer_column_types
-from tripmart.sources.ingest import REJECTED_LINES, ingest_feeds
+from tripmart.sources.ingest import FILE_REPORT, REJECTED_LINES, ingest_feeds
 from tripmart.sources.store import Store
+from tripmart.sources.tables import Table
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that cannot be loaded, with its reason, as stored in the quarantine table."""
-    store = Store.scratch(spark, "quarantine")
-    ingest_feeds(read_feed_lines(spark, data_dir), store, "validation")
-    return store.read(REJECTED_LINES)
+    return _validate_files(spark, data_dir).read(REJECTED_LINES)
+
+
+def ingest_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted and rejected lines of each file, to tell which files must be sent again."""
+    return _validate_files(spark, data_dir).read(FILE_REPORT)
 
 
 def infer_feed_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each file, inferred from all its values."""
     return infer_column_types(read_feed_lines(spark, data_dir))
+
+
+def database_append(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    table_name: str | None = None,
+    cutoff: date = CUTOFF,
+) -> DataFrame:
+    """Append the earlier and then the later stays to a database table, and report both loads."""
+    database = database or Database.of_session(spark)
+    columns = dict(sorted(HOTELS_FEED.columns.items()))
+    table = Table(table_name or f"STAYS_{uuid4().hex[:12]}", columns)
+    database.create(table)
+    stays = deliveries(read_hotels(spark, data_dir), cutoff)
+    return append_in_turn(database, table.name, stays, amount="total")
+
+
+def _validate_files(spark: SparkSession, data_dir: str) -> Store:
+    store = Store.scratch(spark, "quarantine")
+    ingest_feeds(read_feed_lines(spark, data_dir), store, "validation")
+    return store

@@ -129,7 +129,11 @@ class Store:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [path])
 
     def superseded(self, table: Table) -> list[str]:
-        """The folders that later loads have replaced, for a retention job to expire."""
+        """The folders that later loads have replaced, whose Parquet files may be expired.
+
+        Their ``_SUCCESS`` markers must stay as the record of those loads. While a full load is
+        unfinished, readers still use the one before it.
+        """
         return self._sort_out(table, self._complete_folders(table).values())[1]
 
     def _path(self, table: Table) -> str:
