@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 from tripmart.operators import graphs
 
 
@@ -20,13 +20,16 @@ def iterations(monkeypatch):
     return counts
 
 
-def test_components_of_a_long_chain_and_a_star(spark, iterations):
+@pytest.mark.parametrize("batch_size", ["3", "10000"])
+def test_components_of_a_long_chain_and_a_star(spark, iterations, batch_size):
     chain = spark.range(1000).selectExpr("id AS src", "id + 1 AS dst")
     star = spark.range(2001, 5000).selectExpr("id AS src", "2000L AS dst")
     loop = spark.sql("SELECT 9000L, 9000L")
 
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size}):
+        labels = graphs.connected_components(chain.union(star).union(loop)).collect()
     members = {}
-    for node, component in graphs.connected_components(chain.union(star).union(loop)).collect():
+    for node, component in labels:
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [list(range(1001)), list(range(2000, 5000))]
     assert len(iterations) < 25

@@ -105,8 +105,9 @@ def test_steady_demand_is_forecast_as_steady_whatever_happens_next(spark, days):
     assert [week.forecast_flights for week in weeks] == pytest.approx([7] * 12, rel=0.01)
 
 
-def test_a_flood_of_copies_on_one_day_is_not_taken_for_a_season(spark):
-    past = [FORECAST_MONDAY - timedelta(days=age) for age in [*range(1, 1100), *[360] * 500]]
+@pytest.mark.parametrize("flooded", [360, 40_000])
+def test_a_flood_of_copies_on_one_day_is_not_taken_for_a_season(spark, flooded):
+    past = [FORECAST_MONDAY - timedelta(days=age) for age in [*range(1, 1100), *[flooded] * 500]]
     flights = frame(spark, FLIGHTS_FEED, [flight(date_text=f"{day:%m/%d/%Y}") for day in past])
     weeks = forecast_arrivals(flights, FORECAST_MONDAY).collect()
     assert [week.forecast_flights for week in weeks] == pytest.approx([7] * 12, rel=0.1)

@@ -48,6 +48,10 @@ def test_spread_join_matches_keys_of_different_widths(spark, at_scale, skewed):
     assert join_spread(skewed, table, ["key"]).count() == skewed.where("key = 0").count()
 
 
+def test_spread_join_broadcasts_neither_side(spark, skewed):
+    assert "Broadcast" not in plan(join_spread(skewed, spark.range(9).toDF("key"), ["key"]))
+
+
 def test_spread_join_refuses_joins_that_keep_the_table(skewed):
     with pytest.raises(ValueError, match="full"):
         join_spread(skewed, skewed, ["key"], "full")

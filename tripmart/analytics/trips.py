@@ -52,7 +52,7 @@ def overnight_visits(flights: DataFrame) -> DataFrame:
     )
     return (
         balances.where("balance < 0")
-        .join(pauses, ["travel_code", "day"])
+        .join(pauses.hint("merge"), ["travel_code", "day"])
         .groupBy("airport")
         .agg(
             F.count("*").alias("visits"),

@@ -65,7 +65,7 @@ def total_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     earlier = before.select("travel_code", rows.alias("rows_before"))
-    compared = after.join(earlier, "travel_code", "left")
+    compared = after.join(earlier.hint("merge"), "travel_code", "left")
     return compared.select(*after.columns, outcome.alias("outcome"))
 
 

@@ -22,10 +22,6 @@ LEVEL_DAYS = 364
 CITY_PRIOR_FLIGHTS = 1000
 NETWORK_PRIOR_FLIGHTS = 30
 
-# The history is taken to begin where this share of its flights has gone by, so that a few
-# tickets with a mistyped year do not make it look decades long.
-STRAY_SHARE = 0.002
-
 # A past day with more than this many times the flights of a busy day is a flood of re-sent or
 # misdated rows, not a season, and is scaled down to that limit.
 FLOOD_FACTOR = 3
@@ -39,53 +35,57 @@ def forecast_arrivals(flights: DataFrame, first_monday: date, weeks: int = 12) -
     if not 1 <= weeks <= 52:
         raise ValueError("A forecast reaches from 1 to 52 weeks ahead.")
     start = F.lit(first_monday)
-    daily = daily_flights(flights.where("destination IS NOT NULL"), "destination")
-    daily = daily.withColumn("age", F.datediff(start, "day"))
-    history_days, busy_day = _measure_history(daily)
-    day_total = F.sum("flights").over(Window.partitionBy("day"))
-    demand = F.col("flights") * F.least(F.lit(1), FLOOD_FACTOR * busy_day / day_total)
-
-    age, week, city = F.col("age"), F.col("week"), Window.partitionBy("destination")
-    # Every city gets a row for each week. Days in no forecast week still add to its totals.
-    all_weeks = daily.where(age > 0).select("destination").distinct()
-    all_weeks = all_weeks.withColumn("week", F.explode(F.lit(list(range(weeks)))))
-    cells = materialize(
-        daily.withColumns({"week": _week_since_anniversary(F.col("day"), start), "demand": demand})
-        .unionByName(all_weeks, allowMissingColumns=True)
-        .groupBy("destination", "week")
-        .agg(
-            tally("flights", age.between(1 - 7 * weeks, 0)).alias("actual_flights"),
-            tally("demand", age.between(1, history_days)).alias("seen"),
-            F.sum(tally("demand", age > 0)).over(city).alias("ever"),
-            F.sum(tally("demand", age.between(1, LEVEL_DAYS))).over(city).alias("recent"),
-        )
-        .where((week < weeks) & (F.col("ever") > 0))
+    daily = daily_flights(flights.where("destination IS NOT NULL"), "destination").withColumns(
+        {"age": F.datediff(start, "day"), "week": _week_since_anniversary(F.col("day"), start)}
     )
+    past_days = daily.where("age > 0").groupBy("age", "week").agg(F.sum("flights").alias("flights"))
+    [(day_count, oldest, busy_day)] = past_days.selectExpr(
+        "count(*)", "coalesce(max(age), 1)", "coalesce(percentile(flights, 0.9), 0)"
+    ).collect()
 
-    # What a city would have seen in this week of past years if its flights had no season.
-    past_weeks = F.floor((history_days + 7 * week + 3) / 365.25)
-    cells = cells.withColumn("expected", F.col("ever") * past_weeks * 7 / history_days)
+    # What a city would have seen in a week of past years if its flights had no season. Both
+    # tables that are broadcast here have one row per week of the year at most.
+    days_per_week = past_days.groupBy("week").count()
+    cells = join_broadcast(_city_weeks(daily, weeks, busy_day), days_per_week, ["week"], "left")
+    expected = F.col("ever") * F.coalesce("count", F.lit(0)) / max(day_count, 1)
+    cells = materialize(cells.withColumn("expected", expected))
     network = cells.groupBy("week").agg(
         _shrunk(F.sum("seen"), F.sum("expected"), F.lit(1), NETWORK_PRIOR_FLIGHTS).alias("shared")
     )
+
     season = _shrunk(F.col("seen"), F.col("expected"), F.col("shared"), CITY_PRIOR_FLIGHTS)
-    level = F.col("recent") * 7 / min(history_days, LEVEL_DAYS)
-    # The network has one row per forecast week.
+    level = F.col("recent") * 7 / min(oldest, LEVEL_DAYS)
     return join_broadcast(cells, network, ["week"]).select(
         "destination",
-        F.date_add(start, week * 7).alias("week_begin_date"),
+        F.date_add(start, F.col("week") * 7).alias("week_begin_date"),
         "actual_flights",
         (level * season).alias("forecast_flights"),
     )
 
 
-def _measure_history(daily: DataFrame) -> tuple[int, float]:
-    """The history's length in days, and the flights of a day that is busier than nine in ten."""
-    days = daily.where("age > 0").groupBy("age").agg(F.sum("flights").alias("flights"))
-    [(length, busy_day)] = days.select(
-        F.ceil(F.percentile("age", 1 - STRAY_SHARE, F.col("flights"))), F.percentile("flights", 0.9)
-    ).collect()
-    return max(length or 0, 7), busy_day or 0
+def _city_weeks(daily: DataFrame, weeks: int, busy_day: float) -> DataFrame:
+    """One row per city of the history and forecast week.
+
+    It holds the ``actual_flights``, the demand ``seen`` in that week of past years, and the
+    city's demand ``ever`` and in the most ``recent`` year.
+    """
+    age, city = F.col("age"), Window.partitionBy("destination")
+    day_total = F.sum("flights").over(Window.partitionBy("day"))
+    demand = F.col("flights") * F.least(F.lit(1), FLOOD_FACTOR * busy_day / day_total)
+    cities = daily.select("destination").distinct()
+    all_weeks = cities.withColumn("week", F.explode(F.lit(list(range(weeks)))))
+    return (
+        daily.withColumn("demand", demand)
+        .unionByName(all_weeks, allowMissingColumns=True)
+        .groupBy("destination", "week")
+        .agg(
+            tally("flights", age.between(1 - 7 * weeks, 0)).alias("actual_flights"),
+            tally("demand", age > 0).alias("seen"),
+            tally("demand", age.between(1, LEVEL_DAYS)).alias("recent"),
+        )
+        .withColumns({"ever": F.sum("seen").over(city), "recent": F.sum("recent").over(city)})
+        .where((F.col("week") < weeks) & (F.col("ever") > 0))
+    )
 
 
 def _week_since_anniversary(day: Column, start: Column) -> Column:

@@ -54,7 +54,7 @@ def recommend_hotels(hotels: DataFrame, k: int = 5) -> DataFrame:
         local.unionByName(anywhere)
         .groupBy("user_code", *HOTEL)
         .agg(F.max(F.expr(score)).alias("score"))
-        .join(used, ["user_code", *HOTEL], "left_anti")
+        .join(used.hint("merge"), ["user_code", *HOTEL], "left_anti")
         .withColumn("ranking", F.row_number().over(best_first))
         .where(F.col("ranking") <= k)
         .select("user_code", "ranking", *HOTEL, "score")

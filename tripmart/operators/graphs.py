@@ -1,12 +1,15 @@
 """Graph algorithms as iterated joins. Their steps are stored, so plans and lineage stay short."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import choose_join, join_spread, lookup
-from tripmart.session import materialize
+from tripmart.session import materialize, shuffle_partitions
 
 PAGE_RANK_STEPS_PER_PLAN = 4
 
@@ -21,10 +24,11 @@ def _store_and_count(rows: DataFrame, condition: str = "true") -> tuple[DataFram
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected ``edges`` (src, dst) with its ``component``.
 
-    The label is one of the component's nodes; a node linked only to itself is not listed.
+    Nodes are 64-bit integers, and the label is one of the component's nodes. A node that is
+    linked only to itself is not listed.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020): every node merges into whichever neighbour, itself included, hashes
+    analysis", 2020): every node merges into the nearby node, itself included, that hashes
     lowest. The graph shrinks by a constant factor each time, so even a long chain takes a
     logarithmic number of iterations.
     """
@@ -37,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, remaining = _store_and_count(pairs.distinct())
         if not remaining:
             break
-        merged = materialize(_lowest_neighbours(edges, seed=iteration))
+        merged = materialize(_merge_targets(edges, seed=iteration))
         # The graph only shrinks, so once its nodes can be broadcast they need no more measuring.
         join = choose_join(merged) if join is join_spread else join
         merges.append((merged, join))
@@ -56,13 +60,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Per ``node``, the lowest-hashing node that any one Arrow batch of edges connects it to.
+
+    That is at least its lowest neighbour. Looking as far as a batch reaches spares the many
+    last iterations in which hardly any edges are left.
+    """
+
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    lower_end = F.when(priority("src") < priority("dst"), F.col("src")).otherwise(F.col("dst"))
+    # Defined here so that it travels by value and executors need not have the package.
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, priorities = np.concatenate(batch.columns[:2]), np.concatenate(batch.columns[2:])
+            nodes, first_seen, end_numbers = np.unique(ends, return_index=True, return_inverse=True)
+            lowest_first = np.argsort(priorities[first_seen])
+            src, dst = np.argsort(lowest_first)[end_numbers].reshape(2, -1)
+            nodes, root = nodes[lowest_first], np.arange(len(nodes))
+            while (root[src] != root[dst]).any():
+                lower, higher = np.sort([root[src], root[dst]], axis=0)
+                np.minimum.at(root, higher, lower)
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "candidate": nodes[root]})
+
     return (
-        edges.select(F.explode(F.array("src", "dst")).alias("node"), lower_end.alias("candidate"))
+        edges.select("src", "dst", priority("src"), priority("dst"))
+        .mapInArrow(contract, "node bigint, candidate bigint")
         .groupBy("node")
         .agg(F.min_by("candidate", priority("candidate")).alias("component"))
     )
@@ -87,8 +112,11 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     while improved_count:
         onward = known if improved_count <= edge_count else direct
         onward = onward.toDF("dst", "next", "next_cost", "next_hops", "next_fewest")
+        # Each path fans out many times, so the work is spread by start, however few its bytes.
+        # All candidates for a pair then arise in one task and are reduced before the shuffle.
+        frontier = improved.repartition(shuffle_partitions(edges.sparkSession), "src")
         extended = (
-            lookup(improved, onward, ["dst"])
+            lookup(frontier, onward, ["dst"])
             .where("src != next")
             .select(
                 "src",

@@ -110,6 +110,8 @@ def _join_salted(
     null_safe: bool,
     pieces: Column | None,
 ) -> DataFrame:
+    # Spark judges a stored table by its compressed size and might broadcast millions of rows.
+    table = table.hint("merge")
     if pieces is None:
         return join_on(rows, table, on, how, null_safe)
     # The partition number separates exact copies, and is the same when a lost task runs again.
