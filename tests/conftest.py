@@ -6,7 +6,7 @@ from uuid import uuid4
 import pytest
 
 from tests import awkward
-from tests.support import settings, write_data_folder
+from tests.support import AT_SCALE, settings, write_data_folder
 from tripmart.session import build_session
 from tripmart.sources.database import Database
 from tripmart.sources.store import Store
@@ -33,12 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def at_scale(spark):
-    """Plan small tables like large ones: broadcast nothing, and keep every shuffle partition."""
-    changed = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, changed):
+    with settings(spark, AT_SCALE):
         yield
 
 

@@ -15,6 +15,12 @@ from tripmart.sources.feeds import FEED_LINES, FLIGHTS_FEED, HOTELS_FEED, USER_U
 
 FEED_TABLES = (USERS_FEED, FLIGHTS_FEED, HOTELS_FEED, USER_UPDATES, FEED_LINES)
 
+# Plans small tables like large ones: nothing fits a broadcast, and no partitions are merged.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),

@@ -1,8 +1,19 @@
 """Every exact query returns what its SQL definition does, on ordinary, awkward and empty feeds."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql, flight, plan, stay, user, write_data_folder
+from tests.support import (
+    AT_SCALE,
+    assert_matches_sql,
+    flight,
+    plan,
+    settings,
+    stay,
+    user,
+    write_data_folder,
+)
 from tripmart.catalog import QUERIES
 from tripmart.definitions import sql_definition
 from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, USERS_FEED
@@ -27,8 +38,6 @@ NUMBERED = {
     "stays_facts": ["Stays_SK", "stays_id"],
 }
 
-each_query = pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-
 
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
@@ -41,19 +50,34 @@ def check(spark, name, data_dir):
     assert_matches_sql(result.drop(*NUMBERED.get(name, [])), sql_definition(name), data_dir)
 
 
-@each_query
-def test_on_sample_feeds(spark, name, sample_dir):
-    check(spark, name, sample_dir)
-
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, checked side by side because each mostly waits for small jobs.
 
-@each_query
-def test_on_awkward_feeds_without_broadcasts(spark, name, awkward_dir, at_scale):
-    check(spark, name, awkward_dir)
+    The awkward feeds are planned as if they were large.
+    """
+    at_scale = spark.newSession()
+    cases = [
+        (test.callspec.params["name"], test.callspec.params["data"])
+        for test in request.session.items
+        if "checks" in test.fixturenames
+    ]
+    with settings(at_scale, AT_SCALE), ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            (name, data): pool.submit(
+                check,
+                at_scale if data == "awkward_dir" else spark,
+                name,
+                request.getfixturevalue(data),
+            )
+            for name, data in cases
+        }
 
 
-@each_query
-def test_on_empty_feeds(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
+def test_query_matches_its_definition(checks, name, data):
+    checks[name, data].result()
 
 
 @pytest.mark.parametrize("name", ["stays_facts", "top_hotels", "fact_reconciliation"])

@@ -39,7 +39,9 @@ def deliver(spark, store, tmp_path):
                 forget_last_commit(store)
         return query
 
-    return run
+    # Every partition opens its state anew at each of the many restarts.
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield run
 
 
 def forget_last_commit(store):
