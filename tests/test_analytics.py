@@ -7,9 +7,10 @@ from random import Random
 
 import pytest
 
-from tests.support import assert_rows, flight, frame, plan, rows, run_sql, stay, user
+from tests.support import assert_rows, flight, frame, plan, rows, run_command, run_sql, stay, user
 from tripmart.analytics import queries
 from tripmart.analytics.itineraries import MOST_LEGS_IN_A_DAY, itineraries
+from tripmart.catalog import QUERIES
 from tripmart.definitions import with_shared_views
 from tripmart.quality.names import duplicate_registrations
 from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, USERS_FEED
@@ -102,7 +103,8 @@ def test_cost_quantiles_have_nearly_the_right_rank(spark, request, data):
         assert bisect_right(costs[year], float(cost)) >= (percentile / 100 - 0.001) * trips
 
 
-def test_duplicates_equal_brute_force_on_all_short_names(spark):
+@pytest.mark.parametrize("ages", [1, 30])
+def test_duplicates_equal_brute_force_on_all_short_names(spark, ages):
     names = ["".join(name) for length in range(5) for name in product("ab𠀋", repeat=length)]
     names += ["ab"] * 40 + ["aab"] * 3
     Random(0).shuffle(names)
@@ -113,12 +115,35 @@ def test_duplicates_equal_brute_force_on_all_short_names(spark):
         short, long = sorted((a, b), key=len)
         return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
 
-    matches = [[i for i in range(n) if is_near(names[i], name)] for n, name in enumerate(names)]
-    users = frame(spark, USERS_FEED, [user(n, user_name=name) for n, name in enumerate(names)])
+    matches = [
+        [i for i in range(n % ages, n, ages) if is_near(names[i], name)]
+        for n, name in enumerate(names)
+    ]
+    people = [user(n, user_name=name, age=n % ages) for n, name in enumerate(names)]
+    users = frame(spark, USERS_FEED, people)
     expected = [(code, found[0], len(found)) for code, found in enumerate(matches) if found]
     assert_rows(duplicate_registrations(users), expected)
 
 
+def test_a_duplicate_is_found_wherever_its_one_edit_is(spark):
+    name = "abcdefg"
+    edits = [
+        name[:cut] + letter + name[cut + covered :]
+        for cut, letter, covered in product(range(len(name) + 1), ("", "x"), (0, 1))
+    ]
+    people = [user(n, user_name=name, age=n) for n in range(len(edits))]
+    people += [user(100 + n, user_name=edited, age=n) for n, edited in enumerate(edits)]
+    people.append(user(999, user_name="long " * 200_000))
+    found = duplicate_registrations(frame(spark, USERS_FEED, people))
+    assert_rows(found, [(100 + n, n, 1) for n in range(len(edits))])
+
+
+def test_the_query_command_writes_its_result(spark, sample_dir, tmp_path):
+    run_command(spark, "query", "date_bounds", "--data", sample_dir, "--out", tmp_path / "out")
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert rows(written) == rows(QUERIES["date_bounds"](spark, sample_dir))
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, sample_dir):
     text = plan(queries.trips_by_quarter(spark, sample_dir))
     assert "date_text" in text

@@ -20,7 +20,7 @@ from tripmart.plans import publish, star
 from tripmart.plans.bookings import all_bookings, flight_period, with_defect
 from tripmart.plans.layers import Load, TableExistsError, read_layer
 from tripmart.plans.normalize import NORMALIZED_TABLES, UNREADABLE_DATES
-from tripmart.plans.relational import export_layer, import_layer
+from tripmart.plans.relational import export_layer
 from tripmart.quality.integrity import check_keys
 from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, USERS_FEED, Feeds
 from tripmart.sources.ingest import ingest_feeds
@@ -197,14 +197,14 @@ def test_the_key_check_finds_repeated_and_dangling_keys(loaded):
     )
 
 
-def test_the_warehouse_can_be_built_from_a_relational_database(loaded, stores, database):
+def test_the_warehouse_can_be_built_from_a_relational_database(spark, loaded, stores, database):
     inserted = export_layer(loaded[0], NORMALIZED_TABLES, database)
     assert inserted == {table.name: ROW_COUNTS[table.name] for table in NORMALIZED_TABLES}
     with pytest.raises(TableExistsError):
         export_layer(loaded[0], NORMALIZED_TABLES, database)
 
-    import_layer(database, NORMALIZED_TABLES, stores[0], Load(NOON))
-    publish.load_warehouse(*stores, Load(NOON))
+    folders = ["--normalized", stores[0].location, "--warehouse", stores[1].location]
+    run_command(spark, "load", "--url", database.url, *folders, "--load-time", NOON)
     assert contents(stores[1]) == contents(loaded[1])
 
 

@@ -71,7 +71,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(F.lit(seed), node)
 
     # Defined here so that it travels by value and executors need not have the package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends, priorities = np.concatenate(batch.columns[:2]), np.concatenate(batch.columns[2:])
             nodes, first_seen, end_numbers = np.unique(ends, return_index=True, return_inverse=True)
@@ -87,7 +87,7 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
     return (
         edges.select("src", "dst", priority("src"), priority("dst"))
-        .mapInArrow(contract, "node bigint, candidate bigint")
+        .mapInArrow(link_to_lowest, "node bigint, candidate bigint")
         .groupBy("node")
         .agg(F.min_by("candidate", priority("candidate")).alias("component"))
     )

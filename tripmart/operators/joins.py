@@ -110,7 +110,7 @@ def _join_salted(
     null_safe: bool,
     pieces: Column | None,
 ) -> DataFrame:
-    # Spark judges a stored table by its compressed size and might broadcast millions of rows.
+    # Spark estimates a stored table by its compressed size and may broadcast millions of rows.
     table = table.hint("merge")
     if pieces is None:
         return join_on(rows, table, on, how, null_safe)

@@ -79,7 +79,8 @@ def _shared_patterns(people: DataFrame) -> DataFrame:
     # A pattern has at most one name per letter of the alphabet, so this window stays small.
     pattern = Window.partitionBy("pattern")
     near = (
-        names.withColumn("step", F.explode(F.expr("sequence(0, 2 * length(name))")))
+        _possibly_near(names)
+        .withColumn("step", F.explode(F.expr("sequence(0, 2 * length(name))")))
         .selectExpr("*", "int(step DIV 2) AS cut", "step % 2 AS covered")
         .selectExpr(
             "name_key",
@@ -99,6 +100,29 @@ def _shared_patterns(people: DataFrame) -> DataFrame:
     return materialize(near.unionByName(same))
 
 
+def _possibly_near(names: DataFrame) -> DataFrame:
+    """The names that begin or end like another, which spares most the cost of their patterns.
+
+    One edit cannot touch both halves of a name. So two near names agree in the first or the last
+    half of the shorter one, whose length is a name's own or one less: four keys to share in all.
+    """
+    halves = """explode(array(
+        xxhash64(company, age, shorter, 'first', left(name, shorter DIV 2)),
+        xxhash64(company, age, shorter, 'last', right(name, shorter - shorter DIV 2))
+    )) AS half"""
+    loners = (
+        names.selectExpr("*", "explode(array(length(name), length(name) - 1)) AS shorter")
+        .selectExpr("lowest_code", halves)
+        .groupBy("half")
+        .agg(F.min("lowest_code").alias("lowest_code"), F.count("*").alias("names"))
+        .where("names = 1")
+        .groupBy("lowest_code")
+        .count()
+        .where("count = 4")
+    )
+    return names.join(loners.hint("merge"), "lowest_code", "left_anti")
+
+
 def _digest(position: str, text: str) -> str:
     """SQL for a 128-bit key of a pattern within its company and age, however long the text."""
     return f"unhex(md5(concat_ws(':', age, {position}, length(company), company, {text})))"
