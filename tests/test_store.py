@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_rows
-from tripmart.session import materialize, run_together, scratch_path
+from tripmart.session import clear_scratch, materialize, run_together, scratch_path
 from tripmart.sources.store import MissingTableError, Store
 from tripmart.sources.tables import EachLoad, Table
 
@@ -81,6 +81,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(5)).inputFiles())
 
 
+def test_clearing_scratch_spares_all_that_is_not_scratch(spark):
+    scratch = Store.scratch(spark, "trial")
+    neighbour = Store(spark, spark.conf.get("spark.checkpoint.dir") + "/neighbour", "neighbour")
+    for store in (scratch, neighbour):
+        store.create_database()
+        store.write(WHOLE, sales(spark, "('a', 1)"), "first")
+        store.register(WHOLE)
+
+    clear_scratch(spark)
+
+    assert not Path(scratch.location).parent.exists()
+    assert not spark.catalog.databaseExists(scratch.database)
+    assert_rows(spark.table("neighbour.sales"), [("a", 1)])
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

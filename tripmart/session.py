@@ -29,8 +29,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# No other process knows this name, so all that lies under it was written by this one.
-_RUN_FOLDER = f"tripmart-{uuid4().hex}"
+# No other process knows this name, so all that bears it was made by this one.
+_RUN = f"tripmart_{uuid4().hex}"
 
 
 def build_session(
@@ -56,8 +56,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def scratch_database(purpose: str) -> str:
+    """Return an unused name for a catalog database whose tables lie in the scratch folder."""
+    return f"{_RUN}_{purpose}_{uuid4().hex[:8]}"
+
+
 def clear_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. Results that still read it are lost."""
+    """Remove the scratch folder and databases that this process made, and any results in them."""
+    for database in spark.catalog.listDatabases(f"{_RUN}_*"):
+        spark.sql("DROP DATABASE IDENTIFIER(?) CASCADE", [database.name])
     file_system, own_folder = folders.locate(spark, _run_folder(spark))
     file_system.delete(own_folder, True)
 
@@ -70,7 +77,7 @@ def _run_folder(spark: SparkSession) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tripmart-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+    return f"{shared.rstrip('/')}/{_RUN}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,13 +10,12 @@ import logging
 import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import folders
-from tripmart.session import scratch_path
+from tripmart.session import scratch_database, scratch_path
 from tripmart.sources.tables import EachLoad, Table
 
 log = logging.getLogger(__name__)
@@ -39,7 +38,7 @@ class Store:
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Store":
         """A new, empty store in the shared scratch folder."""
-        return cls(spark, scratch_path(spark, purpose), f"{purpose}_{uuid4().hex[:12]}")
+        return cls(spark, scratch_path(spark, purpose), scratch_database(purpose))
 
     def loads(self, table: Table) -> list[str]:
         """The names of the table's complete loads, oldest first."""
