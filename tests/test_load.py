@@ -198,10 +198,12 @@ def test_the_key_check_finds_repeated_and_dangling_keys(loaded):
 
 
 def test_the_warehouse_can_be_built_from_a_relational_database(spark, loaded, stores, database):
-    inserted = export_layer(loaded[0], NORMALIZED_TABLES, database)
-    assert inserted == {table.name: ROW_COUNTS[table.name] for table in NORMALIZED_TABLES}
+    # As if the first export had stopped after two tables.
+    assert export_layer(loaded[0], NORMALIZED_TABLES[:2], database) == {"USERS": 4, "HOTELS": 4}
     with pytest.raises(TableExistsError):
         export_layer(loaded[0], NORMALIZED_TABLES, database)
+    inserted = export_layer(loaded[0], NORMALIZED_TABLES, database, resume=True)
+    assert inserted == {table.name: ROW_COUNTS[table.name] for table in NORMALIZED_TABLES[2:]}
 
     folders = ["--normalized", stores[0].location, "--warehouse", stores[1].location]
     run_command(spark, "load", "--url", database.url, *folders, "--load-time", NOON)

@@ -112,8 +112,8 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def to_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a stored layer into a relational database."""
-    database = _database(spark, options)
-    _print_counts(export_layer(Store(spark, options.store), LAYERS[options.layer], database))
+    store, database = Store(spark, options.store), _database(spark, options)
+    _print_counts(export_layer(store, LAYERS[options.layer], database, options.resume))
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -191,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     sub = command(to_database, "store")
     sub.add_argument("layer", choices=LAYERS)
+    sub.add_argument("--resume", action="store_true", help="finish a copy that stopped")
     sub.add_argument("--url", required=True, help="JDBC URL")
     sub.add_argument("--properties", **jdbc_properties)
 
