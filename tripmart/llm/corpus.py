@@ -42,7 +42,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def row_key() -> Column:
     """What identifies a document even if its id is null or shared. It joins null to null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # With the very type that it has once stored, a join on it needs no cast and no second shuffle.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: long, text_hash: long>")
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:

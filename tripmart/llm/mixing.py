@@ -185,7 +185,8 @@ def _tokens_before(order: WindowSpec) -> Column:
 
 
 def _document_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), "lang", "source")
+    stored_type = "struct<doc_id: long, text_hash: long, lang: string, source: string>"
+    return F.struct("doc_id", F.xxhash64("text"), "lang", "source").cast(stored_type)
 
 
 def _weight(mixture: Mixture, level: str) -> Column:
