@@ -1,17 +1,17 @@
 """Rebuild the order in which each trip's flights and stays took place."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import parse_feed_date
 from tripmart.operators.joins import lookup
 from tripmart.operators.ordering import count_before, nulls_last, with_running
+from tripmart.operators.trails import trail_runs
 from tripmart.session import materialize
 from tripmart.sources.feeds import STAY, TICKET
 
-# More routes than this on one day are several people under one code, not one person's journey.
-MOST_LEGS_IN_A_DAY = 12
-
 _ROUTE = ["travel_code", "day", "origin", "place"]
 
 
@@ -21,8 +21,8 @@ def itineraries(flights: DataFrame, hotels: DataFrame) -> DataFrame:
     ``place`` is where the step ends: a flight's destination or a hotel's city. A row delivered
     several times is one step with that many ``copies``. Steps follow their dates, undated ones
     last, and a day's check-ins follow its flights. Tickets carry no time of day, so a day's
-    flights are chained such that each leaves from where the last one landed; those that cannot
-    be chained follow in the order they were received.
+    flights are chained such that each leaves from where the last one landed, with as few breaks as
+    they allow. Flights that lack an airport follow in the order they were received.
 
     The list is kept as rows, not as an array, because commuters use one code for years.
     """
@@ -50,11 +50,15 @@ def itineraries(flights: DataFrame, hotels: DataFrame) -> DataFrame:
         "received_at",
     )
     steps = materialize(legs.unionByName(stays, allowMissingColumns=True))
-    order = dict.fromkeys(["day", "kind", "leg_no", "received_at", *steps.columns[1:]])
+    by_arrival = list(dict.fromkeys(["received_at", *steps.columns]))
+    uses = materialize(with_running(steps, _ROUTE, nulls_last(*by_arrival), use=count_before()))
+    run = F.array_max(F.filter("runs", lambda run: run.first_use <= F.col("use")))
     numbered = with_running(
-        lookup(steps, materialize(_leg_numbers(steps)), _ROUTE, "left"),
+        lookup(uses, materialize(_route_runs(steps)), _ROUTE, "left")
+        .withColumn("run", run)
+        .selectExpr(*steps.columns, "run.position + (use - run.first_use) * run.stride AS leg_no"),
         group=["travel_code"],
-        order=nulls_last(*order),
+        order=nulls_last(*dict.fromkeys(["day", "kind", "leg_no", *by_arrival])),
         earlier=count_before(),
     )
     return numbered.selectExpr("travel_code", "earlier + 1 AS step_no", *steps.columns[1:-1])
@@ -69,51 +73,39 @@ def _distinct(feed: DataFrame, content: list[str]) -> DataFrame:
     )
 
 
-def _leg_numbers(steps: DataFrame) -> DataFrame:
-    """The place ``leg_no`` of each route in its trip's day, for days with several routes."""
+def _route_runs(steps: DataFrame) -> DataFrame:
+    """The ``runs`` in which each route is flown, for the days of a trip with several routes.
+
+    Tickets are counted per route first, so a day holds no more than one entry per pair of airports.
+    """
+    route = F.expr("struct(received_at, origin AS src, place AS dst, count)")
     days = (
         steps.dropna(subset=_ROUTE)
         .groupBy(*_ROUTE)
-        .agg(F.min("received_at").alias("received_at"))
-        .withColumn("routes", F.count("*").over(Window.partitionBy("travel_code", "day")))
-        .where(F.col("routes") <= MOST_LEGS_IN_A_DAY)
+        .agg(F.min("received_at").alias("received_at"), F.count("*").alias("count"))
         .groupBy("travel_code", "day")
-        .agg(F.sort_array(F.collect_list(F.struct("received_at", "origin", "place"))).alias("legs"))
+        .agg(F.sort_array(F.collect_list(route)).alias("routes"))
+        .withColumn("end", _first_airport("dst", lambda at: _flights("dst", at) > _flights("src", at)))
     )
-    origins, places = F.col("legs.origin"), F.col("legs.place")
-    days = days.withColumns({"start": _surplus(origins, places), "end": _surplus(places, origins)})
-
     # A day that ends where it began shows no start of its own. It began where the traveller last
     # landed or, on a trip's first day, at an airport that is not passed through.
     so_far = Window.partitionBy("travel_code").orderBy("day")
-    left_once = F.filter(origins, lambda airport: _occurrences(origins, airport) == 1)
-    start = F.coalesce("start", F.last("end", ignorenulls=True).over(so_far), F.get(left_once, 0))
+    left_once = _first_airport("src", lambda at: _flights("src", at) == 1)
     return (
-        days.withColumn("start", start)
-        .where("size(legs) > 1")
-        .select("travel_code", "day", F.posexplode(_chain(F.col("legs"), F.col("start"))))
-        .selectExpr("travel_code", "day", "col.origin", "col.place", "pos AS leg_no")
+        days.withColumn("start", F.coalesce(F.last("end", ignorenulls=True).over(so_far), left_once))
+        .where("size(routes) > 1")
+        .select("travel_code", "day", F.inline(trail_runs(F.col("routes"), F.col("start"))))
+        .withColumnsRenamed({"src": "origin", "dst": "place"})
+        .groupBy(*_ROUTE)
+        .agg(F.collect_list(F.struct("first_use", "position", "stride")).alias("runs"))
     )
 
 
-def _occurrences(airports: Column, airport: Column) -> Column:
-    return F.size(airports) - F.size(F.array_remove(airports, airport))
-
-
-def _surplus(airports: Column, others: Column) -> Column:
-    """The first airport that is more often among ``airports`` than among ``others``."""
-    unmatched = F.filter(airports, lambda a: _occurrences(airports, a) > _occurrences(others, a))
-    return F.get(unmatched, 0)
-
-
-def _chain(legs: Column, start: Column) -> Column:
-    """The legs in the order of a walk from ``start`` that avoids dead ends while it can."""
+def _flights(end: str, airport: Column) -> Column:
+    """The day's number of flights that have the airport at this end."""
+    matching = F.filter("routes", lambda route: route[end] == airport)
+    return F.aggregate(matching, F.lit(0).cast("long"), lambda n, route: n + route["count"])
 
-    def take_next(taken: Column, _: Column) -> Column:
-        here = F.coalesce(F.try_element_at(taken, F.lit(-1)).place, start)
-        left = F.array_except(legs, taken)
-        from_here = F.filter(left, lambda leg: leg.origin == here)
-        leads_on = F.filter(from_here, lambda leg: F.array_contains(left.origin, leg.place))
-        return F.array_append(taken, F.coalesce(F.get(leads_on, 0), F.get(from_here, 0), left[0]))
 
-    return F.aggregate(legs, F.slice(legs, 1, 0), take_next)
+def _first_airport(end: str, fits: Callable[[Column], Column]) -> Column:
+    return F.get(F.filter(F.array_distinct(F.col("routes")[end]), fits), 0)
