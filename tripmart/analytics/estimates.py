@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import total
 from tripmart.functions.dates import parse_feed_date, quarter_label
+from tripmart.operators.joins import join_broadcast
 from tripmart.plans.bookings import all_bookings
 from tripmart.session import materialize
 
@@ -39,23 +40,39 @@ def trip_cost_quantiles(
 ) -> DataFrame:
     """Estimated percentiles of whole-trip cost per year in which the trip starts.
 
-    An estimate's rank among the year's trips is off by at most one part in ``accuracy``. The
-    sketch holds doubles, so a cost is exact to the cent up to 13 digits before the point.
+    An estimate is the exact cost of some trip, whose rank in its year is off by at most one part
+    in ``accuracy``. The sketch holds doubles, and several large costs can round to the same one.
+    So it only finds a narrow band, and the cost is picked from the decimals in that band.
     """
-    fractions = [percentile / 100 for percentile in percentiles]
-    return (
+    costs = materialize(
         all_bookings(flights, hotels)
         .dropna(subset=["travel_code", "day"])
         .groupBy("travel_code")
         .agg(F.year(F.min("day")).alias("start_year"), total("amount").alias("cost"))
-        .groupBy("start_year")
+        .selectExpr("start_year", "cost", "double(cost) AS rounded")
+    )
+    fractions = [percentile / 100 for percentile in percentiles]
+    # A row per year and percentile.
+    bands = (
+        costs.groupBy("start_year")
         .agg(
             F.count("*").alias("trips"),
-            F.percentile_approx("cost", fractions, accuracy).alias("trip_cost"),
+            F.percentile_approx("rounded", fractions, accuracy).alias("band"),
         )
         .withColumn("percentile_no", F.lit(list(percentiles)))
-        .selectExpr("start_year", "trips", "inline(arrays_zip(percentile_no, trip_cost))")
-        .select("start_year", "percentile_no", "trips", "trip_cost")
+        .selectExpr("start_year", "trips", "inline(arrays_zip(percentile_no, band))")
+    )
+    estimate = ["start_year", "percentile_no", "trips"]
+    rank = F.sum("count").over(Window.partitionBy(*estimate).orderBy(F.asc_nulls_first("cost")))
+    high_enough = F.expr("if(100 * rank >= percentile_no * trips, cost, NULL)")
+    return (
+        join_broadcast(costs, bands, ["start_year"])
+        .where("rounded <= band")
+        .groupBy(*estimate, F.expr("if(rounded = band, cost, NULL) AS cost"))
+        .count()
+        .withColumn("rank", rank)
+        .groupBy(*estimate)
+        .agg(F.coalesce(F.min(high_enough), F.max("cost")).alias("trip_cost"))
     )
 
 
