@@ -1,17 +1,21 @@
 """Reports that SQL cannot state, checked by hand or by brute force."""
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from datetime import datetime, timedelta
-from itertools import product
+from decimal import Decimal
+from itertools import pairwise, permutations, product
 from random import Random
 
 import pytest
 
 from tests.support import assert_rows, flight, frame, plan, rows, run_command, run_sql, stay, user
 from tripmart.analytics import queries
-from tripmart.analytics.itineraries import MOST_LEGS_IN_A_DAY, itineraries
+from tripmart.analytics.estimates import trip_cost_quantiles
+from tripmart.analytics.itineraries import itineraries
 from tripmart.catalog import QUERIES
 from tripmart.definitions import with_shared_views
+from tripmart.operators.trails import walk
 from tripmart.quality.names import duplicate_registrations
 from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, USERS_FEED
 
@@ -29,6 +33,7 @@ def legs(travel_code, day, routes):
             origin=origin,
             destination=destination,
             date_text=f"3/{day}/2022",
+            price=number,
             received_at=datetime(2022, 4, 1) + timedelta(hours=number),
         )
         for number, (origin, destination) in enumerate(routes.split())
@@ -36,12 +41,18 @@ def legs(travel_code, day, routes):
 
 
 def test_itineraries_chain_the_legs_of_each_day(spark):
-    crowd = " ".join(f"{chr(ord('Z') - n)}A" for n in range(MOST_LEGS_IN_A_DAY + 1))
+    crowd = " ".join(f"{chr(ord('Z') - n)}A" for n in range(13))
+    chain = [chr(1000 + n) + chr(1001 + n) for n in range(200)]
     flights = [
         *legs(1, 7, "CD AB BC") + legs(1, 9, "BA DB") + legs(1, 99, "XY"),
         *legs(2, 7, "HA AH BH HB"),
         *legs(3, 7, "AB") + legs(3, 8, "CB BC"),
         *legs(4, 7, crowd),
+        *legs(5, 7, " ".join(reversed(chain[:13]))),
+        *legs(6, 7, " ".join(reversed(chain))),
+        *legs(7, 7, "AB BC CD BE EB"),
+        *legs(8, 7, "AB AB BA"),
+        *legs(9, 7, "BA " * 300 + "AB " * 301 + "BC"),
     ]
     steps = itineraries(
         frame(spark, FLIGHTS_FEED, flights), frame(spark, HOTELS_FEED, [stay(place="D")] * 2)
@@ -55,9 +66,35 @@ def test_itineraries_chain_the_legs_of_each_day(spark):
         2: "AH HB BH HA",
         3: "AB BC CB",
         4: crowd,
+        5: " ".join(chain[:13]),
+        6: " ".join(chain),
+        7: "AB BE EB BC CD",
+        8: "AB BA AB",
+        9: "AB BA " * 300 + "AB BC",
     }
 
 
+def test_a_walk_has_no_more_breaks_than_the_best_of_all_orders():
+    def breaks(order):
+        return sum(one[1] != other[0] for one, other in pairwise(order))
+
+    generator = Random(0)
+    for _ in range(400):
+        edges = [tuple(generator.choices("ABCD", k=2)) for _ in range(generator.randint(1, 5))]
+        counts = Counter(generator.choices(edges, k=6))
+        runs = sorted(walk(dict(counts), generator.choice("ABCD")))
+        taken = {}
+        for edge, use in ((edge, use) for edge in counts for use in range(counts[edge])):
+            *_, first, position, stride = [r for r in runs if r[:2] == edge and r[2] <= use][-1]
+            taken[position + (use - first) * stride] = edge
+        order = [taken[position] for position in range(6)]
+        assert breaks(order) == min(map(breaks, permutations(order)))
+
+
+def test_a_walk_does_not_grow_with_its_repeats():
+    assert len(list(walk({("A", "B"): 10**12, ("B", "A"): 10**11, ("B", "C"): 1}, None))) < 10
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_itineraries_account_for_every_row_of_a_trip(spark, request, data):
     data_dir = request.getfixturevalue(data)
@@ -90,7 +127,7 @@ def test_distinct_visitors_are_close_to_the_truth(spark, request, data):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_cost_quantiles_have_nearly_the_right_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    truth = """SELECT start_year, list(cost::VARCHAR::DOUBLE ORDER BY cost)
+    truth = """SELECT start_year, list(cost ORDER BY cost)
         FROM (SELECT year(min(day)) AS start_year, coalesce(sum(amount), 0) AS cost
               FROM bookings WHERE travel_code IS NOT NULL AND day IS NOT NULL GROUP BY travel_code)
         GROUP BY start_year"""
@@ -99,8 +136,19 @@ def test_cost_quantiles_have_nearly_the_right_rank(spark, request, data):
     assert sorted(row[:2] for row in found) == sorted(product(costs, (50, 90, 99)))
     for year, percentile, trips, cost in found:
         assert trips == len(costs[year])
-        assert bisect_left(costs[year], float(cost)) <= (percentile / 100 + 0.001) * trips
-        assert bisect_right(costs[year], float(cost)) >= (percentile / 100 - 0.001) * trips
+        assert bisect_left(costs[year], cost) <= (percentile / 100 + 0.001) * trips
+        assert bisect_right(costs[year], cost) >= (percentile / 100 - 0.001) * trips
+
+
+def test_cost_quantiles_tell_apart_costs_that_a_double_cannot(spark):
+    costs = [Decimal("1234567890123456.00") + Decimal(cents) / 100 for cents in range(100)]
+    flights = [flight(travel_code=code, price=cost) for code, cost in enumerate(costs)]
+    flights.append(flight(travel_code=-1, price="1234567890123456.78", date_text="1/1/2020"))
+    assert_rows(
+        trip_cost_quantiles(frame(spark, FLIGHTS_FEED, flights), frame(spark, HOTELS_FEED, [])),
+        [(2022, percentile, 100, costs[percentile - 1]) for percentile in (50, 90, 99)]
+        + [(2020, percentile, 1, Decimal("1234567890123456.78")) for percentile in (50, 90, 99)],
+    )
 
 
 @pytest.mark.parametrize("ages", [1, 30])
@@ -138,6 +186,13 @@ def test_a_duplicate_is_found_wherever_its_one_edit_is(spark):
     assert_rows(found, [(100 + n, n, 1) for n in range(len(edits))])
 
 
+def test_very_long_names_match_by_one_edit_and_not_by_two(spark):
+    name = "".join(Random(0).choices("abcé", k=100_000))
+    names = [name, f"{name[:70_000]}x{name[70_000:]}", f"{name[:-9]}yy{name[-7:]}"]
+    users = frame(spark, USERS_FEED, [user(n, user_name=text) for n, text in enumerate(names)])
+    assert_rows(duplicate_registrations(users), [(1, 0, 1)])
+
+
 def test_the_query_command_writes_its_result(spark, sample_dir, tmp_path):
     run_command(spark, "query", "date_bounds", "--data", sample_dir, "--out", tmp_path / "out")
     written = spark.read.parquet(str(tmp_path / "out"))

@@ -40,7 +40,7 @@ def duplicate_registrations(users: DataFrame) -> DataFrame:
     people = materialize(
         users.dropna(subset=["company", "age", "user_name"])
         .selectExpr("user_code", "company", "age", "trim(lower(user_name)) AS name")
-        .withColumn("name_key", F.expr(_digest("-1", "name")))
+        .withColumn("name_key", F.expr(_digest("name")))
     )
     members = with_running(
         lookup(people.select("name_key", "user_code"), _shared_patterns(people), ["name_key"]),
@@ -75,19 +75,10 @@ def _shared_patterns(people: DataFrame) -> DataFrame:
     names = people.groupBy("name_key", "company", "age", "name").agg(
         F.min("user_code").alias("lowest_code"), F.count("*").alias("people")
     )
-    rest = "concat(left(name, cut), substring(name, cut + 1 + covered))"
     # A pattern has at most one name per letter of the alphabet, so this window stays small.
     pattern = Window.partitionBy("pattern")
     near = (
-        _possibly_near(names)
-        .withColumn("step", F.explode(F.expr("sequence(0, 2 * length(name))")))
-        .selectExpr("*", "int(step DIV 2) AS cut", "step % 2 AS covered")
-        .selectExpr(
-            "name_key",
-            f"{_digest('cut', rest)} AS pattern",
-            "covered = 1 AND right(left(name, cut), 1) != substring(name, cut + 1, 1) AS is_anchor",
-            "lowest_code",
-        )
+        _wildcard_patterns(_possibly_near(names))
         .withColumns(
             {"lowest_code": F.min("lowest_code").over(pattern), "names": F.count("*").over(pattern)}
         )
@@ -100,6 +91,44 @@ def _shared_patterns(people: DataFrame) -> DataFrame:
     return materialize(near.unionByName(same))
 
 
+def _wildcard_patterns(names: DataFrame) -> DataFrame:
+    """The key of every ``pattern`` of each name, in time linear in the name's length.
+
+    A pattern hashes each letter before its wildcard with its distance from the start, and each
+    after it with its distance from the end. These hashes are combined by exclusive or, so moving
+    the wildcard on by a letter takes one step of a running total. Two seeds give 128 bits.
+    """
+    ended = "array_append(array_remove(split(name, ''), ''), '')"
+    letters = names.selectExpr(
+        "name_key", "lowest_code", f"{_digest('NULL')} AS peers", f"{ended} AS letters"
+    ).selectExpr("name_key", "lowest_code", "peers", "posexplode(letters) AS (cut, letter)")
+    whole = Window.partitionBy("name_key")
+    before = whole.orderBy("cut").rowsBetween(Window.unboundedPreceding, -1)
+    letters = letters.withColumns(
+        {
+            "to_end": F.max("cut").over(whole) - F.col("cut"),
+            "previous": F.lag("letter", 1, "").over(whole.orderBy("cut")),
+        }
+    )
+    halves = []
+    for seed in (1, 2):
+        head = F.xxhash64(F.lit(seed), "cut", "letter")
+        tail = F.xxhash64(F.lit(-seed), "to_end", "letter")
+        moved = F.coalesce(F.bit_xor(head.bitwiseXOR(tail)).over(before), F.lit(0))
+        letters = letters.withColumn(f"hash{seed}", F.bit_xor(tail).over(whole).bitwiseXOR(moved))
+        halves.append(F.col(f"hash{seed}").bitwiseXOR(F.when(F.col("covered"), tail).otherwise(0)))
+    return (
+        letters.withColumn("covered", F.explode(F.lit([False, True])))
+        .where("to_end > 0 OR NOT covered")
+        .select(
+            "name_key",
+            F.unhex(F.md5(F.concat_ws(":", F.hex("peers"), *halves))).alias("pattern"),
+            F.expr("covered AND previous != letter AS is_anchor"),
+            "lowest_code",
+        )
+    )
+
+
 def _possibly_near(names: DataFrame) -> DataFrame:
     """The names that begin or end like another, which spares most the cost of their patterns.
 
@@ -123,6 +152,6 @@ def _possibly_near(names: DataFrame) -> DataFrame:
     return names.join(loners.hint("merge"), "lowest_code", "left_anti")
 
 
-def _digest(position: str, text: str) -> str:
-    """SQL for a 128-bit key of a pattern within its company and age, however long the text."""
-    return f"unhex(md5(concat_ws(':', age, {position}, length(company), company, {text})))"
+def _digest(text: str) -> str:
+    """SQL for a 128-bit key of a text within its company and age, however long the text."""
+    return f"unhex(md5(concat_ws(':', age, length(company), company, {text})))"
