@@ -4,6 +4,9 @@ The forecast is a city's level, its weekly mean over the last year, times a seas
 A small city's own past weeks are mostly noise, so its factor is pulled towards that of the
 whole network, and the network's towards 1. For weeks that the history has never seen, the
 forecast is flat.
+
+Every row counts. The network's season is the median of the years' seasons, so a peak of any height
+is foreseen if it recurs, and what happened in only one year of several is not.
 """
 
 from datetime import date
@@ -22,10 +25,6 @@ LEVEL_DAYS = 364
 CITY_PRIOR_FLIGHTS = 1000
 NETWORK_PRIOR_FLIGHTS = 30
 
-# A past day with more than this many times the flights of a busy day is a flood of re-sent or
-# misdated rows, not a season, and is scaled down to that limit.
-FLOOD_FACTOR = 3
-
 
 def forecast_arrivals(flights: DataFrame, first_monday: date, weeks: int = 12) -> DataFrame:
     """Per city and week from ``first_monday``, the forecast beside the ``actual_flights``.
@@ -36,17 +35,19 @@ def forecast_arrivals(flights: DataFrame, first_monday: date, weeks: int = 12) -
         raise ValueError("A forecast reaches from 1 to 52 weeks ahead.")
     start = F.lit(first_monday)
     daily = daily_flights(flights.where("destination IS NOT NULL"), "destination").withColumns(
-        {"age": F.datediff(start, "day"), "week": _week_since_anniversary(F.col("day"), start)}
+        {"age": F.datediff(start, "day"), **_since_anniversary(F.col("day"), start)}
     )
-    past_days = daily.where("age > 0").groupBy("age", "week").agg(F.sum("flights").alias("flights"))
-    [(day_count, oldest, busy_day)] = past_days.selectExpr(
-        "count(*)", "coalesce(max(age), 1)", "coalesce(percentile(flights, 0.9), 0)"
+    past_weeks = _past_weeks(daily)
+    [(day_count, oldest)] = past_weeks.selectExpr(
+        "coalesce(sum(days), 0)", "coalesce(max(age), 1)"
     ).collect()
 
-    # What a city would have seen in a week of past years if its flights had no season. Both
-    # tables that are broadcast here have one row per week of the year at most.
-    days_per_week = past_days.groupBy("week").count()
-    cells = join_broadcast(_city_weeks(daily, weeks, busy_day), days_per_week, ["week"], "left")
+    # What a city would have seen in a week of past years if its flights had no season. The tables
+    # that are broadcast here have one row per week of the calendar at most.
+    scales = past_weeks.select("year", "week", "scale")
+    scaled = join_broadcast(daily, scales, ["year", "week"], "left")
+    days_per_week = past_weeks.groupBy("week").agg(F.sum("days").alias("count"))
+    cells = join_broadcast(_city_weeks(scaled, weeks), days_per_week, ["week"], "left")
     expected = F.col("ever") * F.coalesce("count", F.lit(0)) / max(day_count, 1)
     cells = materialize(cells.withColumn("expected", expected))
     network = cells.groupBy("week").agg(
@@ -63,19 +64,39 @@ def forecast_arrivals(flights: DataFrame, first_monday: date, weeks: int = 12) -
     )
 
 
-def _city_weeks(daily: DataFrame, weeks: int, busy_day: float) -> DataFrame:
+def _past_weeks(daily: DataFrame) -> DataFrame:
+    """Per past ``year`` and ``week``, the ``scale`` that gives the network its usual volume.
+
+    That volume is the latest year's level, the median of its weeks' flights per day, times the
+    median over all years of the week's ratio to its own year's level.
+    """
+    weeks = (
+        daily.where("age > 0")
+        .groupBy("year", "week")
+        .agg(F.sum("flights").alias("flights"), F.collect_set("age").alias("ages"))
+        .selectExpr("year", "week", "flights / size(ages) AS rate", "ages")
+        .withColumn("level", F.median("rate").over(Window.partitionBy("year")))
+    )
+    season = F.median(F.col("rate") / F.col("level")).over(Window.partitionBy("week"))
+    latest_level = F.max_by("level", "year").over(Window.partitionBy())
+    return materialize(
+        weeks.withColumn("scale", latest_level * season / F.col("rate")).selectExpr(
+            "year", "week", "scale", "size(ages) AS days", "array_max(ages) AS age"
+        )
+    )
+
+
+def _city_weeks(daily: DataFrame, weeks: int) -> DataFrame:
     """One row per city of the history and forecast week.
 
     It holds the ``actual_flights``, the demand ``seen`` in that week of past years, and the
     city's demand ``ever`` and in the most ``recent`` year.
     """
     age, city = F.col("age"), Window.partitionBy("destination")
-    day_total = F.sum("flights").over(Window.partitionBy("day"))
-    demand = F.col("flights") * F.least(F.lit(1), FLOOD_FACTOR * busy_day / day_total)
     cities = daily.select("destination").distinct()
     all_weeks = cities.withColumn("week", F.explode(F.lit(list(range(weeks)))))
     return (
-        daily.withColumn("demand", demand)
+        daily.withColumn("demand", F.col("flights") * F.col("scale"))
         .unionByName(all_weeks, allowMissingColumns=True)
         .groupBy("destination", "week")
         .agg(
@@ -88,11 +109,12 @@ def _city_weeks(daily: DataFrame, weeks: int, busy_day: float) -> DataFrame:
     )
 
 
-def _week_since_anniversary(day: Column, start: Column) -> Column:
-    """Whole weeks from the last anniversary of ``start`` on or before the day."""
+def _since_anniversary(day: Column, start: Column) -> dict[str, Column]:
+    """The ``year`` of the last anniversary of ``start`` up to the day, and the ``week`` since."""
     years = F.year(day) - F.year(start)
     years = years - (day < F.add_months(start, years * 12)).cast("int")
-    return F.floor(F.datediff(day, F.add_months(start, years * 12)) / 7).cast("int")
+    week = F.floor(F.datediff(day, F.add_months(start, years * 12)) / 7).cast("int")
+    return {"year": years, "week": week}
 
 
 def _shrunk(seen: Column, expected: Column, fallback: Column, weight: int) -> Column:
