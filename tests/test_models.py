@@ -1,7 +1,8 @@
 """The models beat simple guesses on data they have not seen, and cope with too little data."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -14,7 +15,12 @@ from tripmart.models.fares import price_later_tickets
 from tripmart.models.forecast import forecast_arrivals
 from tripmart.models.hotel_need import score_later_trips
 from tripmart.models.queries import CUTOFF, FORECAST_MONDAY
-from tripmart.models.recommendations import PRIOR_STAYS, recommend_hotels
+from tripmart.models.recommendations import (
+    PRIOR_STAYS,
+    RULE_CONFIDENCE,
+    RULE_GUESTS,
+    recommend_hotels,
+)
 from tripmart.models.segments import HABITS, segment_travellers
 from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, read_flights, read_hotels
 
@@ -84,13 +90,32 @@ def test_identical_travellers_share_one_segment(spark):
     assert rows(segment_travellers(flights), "segment") == {(1,): 7}
 
 
-def test_the_forecast_beats_a_flat_one(spark, sample_dir):
+def error_against_flat(flights):
+    """The forecast's summed error as a share of a flat forecast's, and the actual flights."""
     age = F.datediff(F.lit(FORECAST_MONDAY), parse_feed_date())
-    last_year = rows(read_flights(spark, sample_dir).where(age.between(1, 364)), "destination")
-    weeks = queries.demand_forecast(spark, sample_dir).collect()
+    last_year = rows(flights.where(age.between(1, 364)), "destination")
+    weeks = forecast_arrivals(flights, FORECAST_MONDAY).collect()
     error = sum(abs(week.forecast_flights - week.actual_flights) for week in weeks)
     flat_error = sum(abs(last_year[week.destination,] / 52 - week.actual_flights) for week in weeks)
-    assert error < 0.95 * flat_error
+    return error / flat_error, sum(week.actual_flights for week in weeks)
+
+
+def test_the_forecast_beats_a_flat_one(spark, sample_dir):
+    assert error_against_flat(read_flights(spark, sample_dir))[0] < 0.95
+
+
+def test_with_many_flights_the_forecast_beats_a_flat_one_clearly(spark, large_sample_dir):
+    share, actual_flights = error_against_flat(read_flights(spark, large_sample_dir))
+    assert actual_flights >= 10_000 and share <= 0.9
+
+
+def test_a_yearly_peak_of_any_height_is_foreseen(spark):
+    past = [FORECAST_MONDAY - timedelta(days=age) for age in range(1, 1097)]
+    past += [date(year, 6, 12) for year in (2021, 2022, 2023)] * 700
+    flights = frame(spark, FLIGHTS_FEED, [flight(date_text=f"{day:%m/%d/%Y}") for day in past])
+    weeks = forecast_arrivals(flights, FORECAST_MONDAY).orderBy("week_begin_date").collect()
+    assert weeks[2].forecast_flights == pytest.approx(707, rel=0.35)
+    assert max(week.forecast_flights for week in weeks[3:]) < 15
 
 
 @pytest.mark.parametrize("days", [30, 1100])
@@ -120,9 +145,23 @@ def test_recommendations_equal_scoring_every_hotel(spark, request, data):
     guests, city_guests = Counter(row[1:] for row in used), Counter(row[2] for row in used)
     own, own_here = Counter(row[0] for row in used), Counter(row[::2] for row in used)
 
+    dated = rows(stays, parse_feed_date(), "user_code", "hotel_name", "place")
+    first_stays = {row[1:]: row[0] for row in sorted(r for r in dated if None not in r)[::-1]}
+    in_turn, links = defaultdict(list), Counter()
+    for row in sorted(used, key=lambda row: (first_stays.get(row, date.min), row)):
+        in_turn[row[0]].append(row[1:])
+    for taken_up in in_turn.values():
+        links.update([*pairwise(taken_up), *pairwise(reversed(taken_up))])
+    all_links, votes = Counter(known for known, _ in links.elements()), Counter()
+    for (known, other), count in links.items():
+        if count >= RULE_GUESTS and count / all_links[known] >= RULE_CONFIDENCE:
+            for code in (code for code in own if known in in_turn[code]):
+                votes[code, other] += count / all_links[known]
+
     def score(code, hotel):
         nearby = own_here[code, hotel[1]] / city_guests[hotel[1]]
-        return guests[hotel] * (nearby + PRIOR_STAYS / len(used)) / (own[code] + PRIOR_STAYS)
+        by_city = guests[hotel] * (nearby + PRIOR_STAYS / len(used))
+        return (votes[code, hotel] + by_city) / (own[code] + PRIOR_STAYS)
 
     found = {code: [] for code in own}
     for code, _, *hotel, value in recommend_hotels(stays).orderBy("ranking").collect():
@@ -133,6 +172,14 @@ def test_recommendations_equal_scoring_every_hotel(spark, request, data):
         assert values == pytest.approx(sorted(scores, reverse=True)[:5])
 
 
+def test_what_fellow_guests_book_beats_more_popular_hotels(spark):
+    stays = [stay(user_code=code, hotel_name="A") for code in range(21)]
+    stays += [stay(user_code=code, hotel_name="B", place="Ilha") for code in range(1, 21)]
+    stays += [stay(user_code=100 + code, hotel_name=f"Other {code % 6}") for code in range(6 * 21)]
+    best = recommend_hotels(frame(spark, HOTELS_FEED, stays)).where("user_code = 0 AND ranking = 1")
+    assert best.first().hotel_name == "B"
+
+
 def test_recommendations_foresee_more_new_stays_than_popularity(spark, sample_dir):
     stays = read_hotels(spark, sample_dir).dropna(subset=["user_code", "hotel_name", "place"])
     is_past = F.col("received_at") < date(2023, 1, 1)

@@ -1,34 +1,49 @@
-"""Hotels to recommend to each traveller, learned from travellers who go to the same cities.
+"""Hotels to recommend to each traveller, learned from the guests of the same hotels and cities.
 
-A hotel is only of use in a city that the traveller visits. So its score is the chance that a
-three-step walk ends there: from the traveller to one of their cities, on to one of that city's
-guests, and to the hotel that guest chose. The walk sometimes starts at any guest at all, which
-matters most for travellers with few stays. Guests count once per hotel, so a pooled account or
-a repeated row weighs no more than anyone.
+Two kinds of similar travellers vote. *Fellow guests* of a hotel vote for the hotels that they
+took up just before and after it; a link that enough of them share is a rule, "guests of this hotel
+also use that one". And since a hotel is only of use in a city that the traveller visits, the guests
+of each of their cities vote for the hotels there. Everyone's taste starts as the average taste,
+which matters most for travellers with few stays.
+
+Guests count once per hotel and link it to two others, not to all that they used. So a pooled
+account counts in full, yet neither outvotes the others nor brings pairs of all its hotels.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.functions.dates import parse_feed_date
 from tripmart.operators.joins import join_spread, lookup
 from tripmart.operators.ordering import count_before, number_rows, with_running
-from tripmart.session import materialize
+from tripmart.session import materialize, run_together
 
 HOTEL = ["hotel_name", "place"]
+_KNOWN = ["known_name", "known_place"]
 
-# Everyone's taste starts as the average taste, with the weight of this many stays.
+# The average taste weighs as much as this many of a traveller's own hotels.
 PRIOR_STAYS = 6
+# A link is a rule if this many guests share it and it has this share of the hotel's links.
+RULE_GUESTS = 3
+RULE_CONFIDENCE = 0.05
 
 
 def recommend_hotels(hotels: DataFrame, k: int = 5) -> DataFrame:
     """Each traveller's ``k`` best-scoring hotels among those they have not used.
 
-    Travellers are never paired with all hotels. Within a city, and among all the cities that a
-    traveller has not been to, the more popular hotel always scores higher. The exact best ``k``
-    therefore lie in the first few places of those lists: ``k`` more than the hotels used there.
+    Travellers are never paired with all hotels. Where no rule speaks for a hotel, the more popular
+    one scores higher, both within a city and among the cities that a traveller has not been to.
+    The exact best ``k`` are therefore named by a rule or lie in the first few places of those
+    lists: ``k`` more than the hotels used there.
     """
-    used = materialize(hotels.select("user_code", *HOTEL).dropna().distinct())
-    catalogue = _catalogue(used)
+    used = materialize(
+        hotels.dropna(subset=["user_code", *HOTEL])
+        .groupBy("user_code", *HOTEL)
+        .agg(F.min(parse_feed_date()).alias("first_stay"))
+    )
+    catalogue, rules = run_together(
+        used.sparkSession, lambda: _catalogue(used), lambda: _rules(used)
+    )
     cities = materialize(
         used.groupBy("user_code", "place")
         .agg(F.count("*").alias("used_here"))
@@ -46,21 +61,61 @@ def recommend_hotels(hotels: DataFrame, k: int = 5) -> DataFrame:
         .withColumn("overall_rank", F.explode(F.expr(f"sequence(1, used + {k})"))),
         catalogue,
         ["overall_rank"],
-    ).withColumn("used_here", F.lit(0))
+    )
+    by_rule = lookup(
+        used.toDF("user_code", *_KNOWN, "first_stay"),
+        materialize(lookup(rules, catalogue, HOTEL)),
+        _KNOWN,
+    )
 
-    score = f"(used_here * city_share + {PRIOR_STAYS} * overall_share) / (used + {PRIOR_STAYS})"
-    best_first = Window.partitionBy("user_code").orderBy(F.desc("score"), *HOTEL)
+    # A candidate that only a rule names learns the traveller's counts from the others.
+    traveller = Window.partitionBy("user_code")
+    counts = {
+        "used": F.max("used").over(traveller),
+        "used_here": F.max("used_here").over(Window.partitionBy("user_code", "place")),
+    }
+    votes = "coalesce(confidence, 0) + coalesce(used_here, 0) * city_share"
+    score = f"({votes} + {PRIOR_STAYS} * overall_share) / (used + {PRIOR_STAYS})"
     return (
-        local.unionByName(anywhere)
+        local.unionByName(anywhere, allowMissingColumns=True)
+        .unionByName(by_rule, allowMissingColumns=True)
         .groupBy("user_code", *HOTEL)
-        .agg(F.max(F.expr(score)).alias("score"))
+        .agg(
+            F.sum("confidence").alias("confidence"),
+            *[F.max(name).alias(name) for name in (*counts, "city_share", "overall_share")],
+        )
+        .withColumns(counts)
         .join(used.hint("merge"), ["user_code", *HOTEL], "left_anti")
-        .withColumn("ranking", F.row_number().over(best_first))
+        .withColumn("score", F.expr(score))
+        .withColumn("ranking", F.row_number().over(traveller.orderBy(F.desc("score"), *HOTEL)))
         .where(F.col("ranking") <= k)
         .select("user_code", "ranking", *HOTEL, "score")
     )
 
 
+def _rules(used: DataFrame) -> DataFrame:
+    """From a known hotel to another, with the ``confidence``: that link's share of the first's.
+
+    Shares add up to 1, so a hotel cannot have more than ``1 / RULE_CONFIDENCE`` rules. They are
+    decimals, whose sums do not depend on their order.
+    """
+    in_turn = Window.partitionBy("user_code").orderBy("first_stay", *HOTEL)
+    hotel = F.struct(*HOTEL)
+    beside = F.array_compact(F.array(F.lag(hotel).over(in_turn), F.lead(hotel).over(in_turn)))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(*_KNOWN))
+    return (
+        used.select(*HOTEL, beside)
+        .toDF(*_KNOWN, "beside")
+        .select(*_KNOWN, F.inline("beside"))
+        .groupBy(*_KNOWN, *HOTEL)
+        .count()
+        .withColumn("confidence", share.cast("decimal(13,12)"))
+        .where((F.col("count") >= RULE_GUESTS) & (F.col("confidence") >= RULE_CONFIDENCE))
+        .drop("count")
+        .transform(materialize)
+    )
+
+
 def _catalogue(used: DataFrame) -> DataFrame:
     """Every hotel with its rank and its share of guests, in its city and overall."""
     guests = used.groupBy(*HOTEL).agg(F.count("*").alias("guests"))
