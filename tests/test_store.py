@@ -44,6 +44,23 @@ def test_what_a_second_load_does(spark, store, table, expected, superseded):
     assert [Path(folder).name for folder in store.superseded(table)] == superseded
 
 
+def test_changes_are_laid_over_a_table_until_it_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripmart.sources.store.CHANGES_PER_COMPACTION", 2)
+    store, keyed = Store(spark, str(tmp_path), "keyed"), replace(WHOLE, key="item")
+    store.create_database()
+    store.write(keyed, sales(spark, "('a', 1), ('b', 1), ('c', 1)"), "first")
+    for load, values in (("second", "('a', 2), ('b', 0), ('d', 2)"), ("third", "('d', 0), ('b', 3)")):
+        store.change(keyed, sales(spark, values).selectExpr("*", "month = 0 AS is_removed"), load)
+        store.register(keyed)
+        store.compact(keyed)
+
+    assert store.loads(keyed)[1:] == ["second.changes", "third.changes", "third.changes.compacted"]
+    assert_rows(store.read(keyed, "second.changes"), [("a", 2), ("c", 1), ("d", 2)])
+    for current in (store.read(keyed), spark.table("keyed.sales")):
+        assert_rows(current, [("a", 2), ("b", 3), ("c", 1)])
+    assert len(store.superseded(keyed)) == 3
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     store.write(WHOLE, sales(spark, "('a', 1)"), "first")
     item = "if(id < 99, 'b', raise_error('lost')) AS item"

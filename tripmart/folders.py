@@ -28,3 +28,9 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it, unless it is there."""
+    file_system, location = locate(spark, path)
+    file_system.createNewFile(location)

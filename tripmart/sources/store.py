@@ -4,12 +4,18 @@ A load of a table is written to ``<store>/<table>/load=<number>-<load name>`` an
 Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten or removed, so a job that
 dies leaves the table as it was, a job can merge into the table it is reading, and a load that
 is run again is recognized by its name. A table must have one writer at a time.
+
+A load whose name ends in ``.changes`` holds only the rows that it adds, alters or removes. They are
+laid over the last whole load when the table is read, until a compaction stores it whole again.
 """
 
 import logging
 import re
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
+from urllib.parse import quote
+from zlib import crc32
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +26,9 @@ from tripmart.sources.tables import EachLoad, Table
 
 log = logging.getLogger(__name__)
 
+CHANGES = ".changes"
+CHANGES_PER_COMPACTION = 16
+
 _LOAD_FOLDER = re.compile(r"load=(?P<number>\d{9})-(?P<name>[A-Za-z0-9_.-]+)")
 
 
@@ -27,6 +36,10 @@ class MissingTableError(LookupError):
     """A table was read before any load of it was complete."""
 
 
+class ConflictingLoadError(RuntimeError):
+    """A load does not fit what is stored: its name was used for other rows, or another is open."""
+
+
 @dataclass(frozen=True)
 class Store:
     """The tables under ``location``, which Spark SQL sees as ``database`` if one is named."""
@@ -52,28 +65,47 @@ class Store:
             if folder["name"] == load
         )
 
-    def read(self, table: Table, load: str | None = None) -> DataFrame:
-        """The table's current rows, or only those that the named load wrote.
+    def read(
+        self, table: Table, load: str | None = None, partitions: Sequence[int] | None = None
+    ) -> DataFrame:
+        """The table's current rows, or those of the named load; maybe only of some ``partitions``.
 
-        A table that grows load by load is empty before its first; any other is missing.
+        A table that grows load by load is empty before its first, and a named load of it gives
+        what that one wrote. Any other table is missing, and is given as the named load left it.
         """
         complete = self._complete_folders(table)
         if load is not None and load not in complete:
             raise MissingTableError(f"{self._path(table)} has no complete load {load}.")
-        if not complete and table.each_load is EachLoad.REPLACES_TABLE:
+        if table.each_load is not EachLoad.REPLACES_TABLE:
+            paths = [complete[load]] if load else self._sort_out(table, complete.values())[0]
+            return self._scan(table, paths, partitions)
+        if not complete:
             raise MissingTableError(f"{self._path(table)} has no complete load.")
-        paths = [complete[load]] if load else self._sort_out(table, complete.values())[0]
-        if not paths:
-            return table.empty(self.spark)
-        reader = self.spark.read.schema(table.schema).option("basePath", self._path(table))
-        return reader.parquet(*paths).select(*table.columns)
+        history = list(complete.values())[: list(complete).index(load) + 1 if load else None]
+        whole, *changes = self._sort_out(table, history)[0]
+        rows = self._scan(table, [whole], partitions)
+        if not changes:
+            return rows
+        parts = [rows, *(self._scan(_changes_of(table), [path]) for path in changes)]
+        named = {f"part{number}": part for number, part in enumerate(parts)}
+        rows = self.spark.sql(_overlay(table, [f"{{{name}}}" for name in named]), **named)
+        if partitions is None:
+            return rows
+        return rows.where(F.expr(table.partition_value or table.partition_by).isin(*partitions))
+
+    def read_changes(self, table: Table, load: str) -> DataFrame:
+        """The rows that :meth:`change` stored under this name."""
+        return self._scan(_changes_of(table), [self._complete_folders(table)[load + CHANGES]])
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The table's current rows; none if it has not been loaded yet."""
         return self.read(table) if self.loads(table) else table.empty(self.spark)
 
-    def write(self, table: Table, rows: DataFrame, load: str) -> int:
-        """Store ``rows`` as the named load and return their number; 0 if it is stored already."""
+    def write(self, table: Table, rows: DataFrame, load: str, gathered: bool = False) -> int:
+        """Store ``rows`` as the named load and return their number; 0 if it is stored already.
+
+        ``gathered`` says that each partition's rows lie in few tasks, which spares a shuffle.
+        """
         if self.has_load(table, load):
             return 0
         number = 1 + max((int(folder["number"]) for folder in self._load_folders(table)), default=0)
@@ -82,7 +114,9 @@ class Store:
             raise ValueError(f"A load name takes letters, digits, '_', '.' and '-', not {load!r}.")
 
         rows = table.conform(rows)
-        if table.partition_by:
+        if table.partition_value:
+            rows = rows.withColumn(table.partition_by, F.expr(table.partition_value))
+        if table.partition_by and not gathered:
             # Ranges gather a small partition in one file and spread a large one over many tasks.
             rows = rows.withColumn("_source", F.spark_partition_id())
             rows = rows.repartitionByRange(table.partition_by, "_source").drop("_source")
@@ -93,6 +127,21 @@ class Store:
         log.info("Load %s wrote %d rows to %s", load, written.get["rows"], self._path(table))
         return written.get["rows"]
 
+    def change(self, table: Table, rows: DataFrame, load: str) -> int:
+        """Put ``rows`` in the place of the stored ones with their keys, and return their number.
+
+        There must be one row per key. A row with a true ``is_removed`` takes its key out.
+        """
+        if "is_removed" not in rows.columns:
+            rows = rows.withColumn("is_removed", F.lit(False))
+        return self.write(_changes_of(table), rows, load + CHANGES)
+
+    def compact(self, table: Table) -> None:
+        """Store the table whole again if enough loads of changes have piled up."""
+        complete = self._complete_folders(table)
+        if len(self._sort_out(table, complete.values())[0]) > CHANGES_PER_COMPACTION:
+            self.write(table, self.read(table), f"{list(complete)[-1]}.compacted")
+
     def merge(
         self,
         table: Table,
@@ -109,8 +158,18 @@ class Store:
             return 0
         # One value per partition folder, which reading the table lists anyway.
         touched = [value for (value,) in changes.select(table.partition_by).distinct().collect()]
-        stored = self.read(table).where(F.col(table.partition_by).isin(touched))
-        return self.write(table, combine(stored, changes), load)
+        return self.write(table, combine(self.read(table, partitions=touched), changes), load)
+
+    def pledge(self, topic: str, value: str) -> str:
+        """Record a short ``value`` for the topic unless it has one, and return the one it has."""
+        if not (recorded := self.pledged(topic)):
+            folders.touch(self.spark, f"{self.location}/_pledges/{quote(topic, safe='')}/{value}")
+        return recorded or value
+
+    def pledged(self, topic: str) -> str | None:
+        """The value that :meth:`pledge` recorded for the topic, if any."""
+        values = folders.names_in(self.spark, f"{self.location}/_pledges/{quote(topic, safe='')}")
+        return values[0] if values else None
 
     def create_database(self) -> None:
         """Create the store's database in the Spark catalog, unless it is there or unnamed."""
@@ -119,13 +178,18 @@ class Store:
             self.spark.sql(statement, [self.database, folders.absolute(self.spark, self.location)])
 
     def register(self, table: Table) -> None:
-        """Point the catalog's entry for a wholly replaced table at its newest load."""
-        if self.database:
-            path = folders.absolute(self.spark, [*self._complete_folders(table).values()][-1])
-            name = f"`{self.database}`.`{table.name}`"
-            create = f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet LOCATION ?"
-            self.spark.sql(create, [path])
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [path])
+        """Show a wholly replaced table in the catalog, as a view over its current loads."""
+        if not self.database:
+            return
+        parts = []
+        for folder in self._sort_out(table, self._complete_folders(table).values())[0]:
+            path = folders.absolute(self.spark, folder)
+            schema = (_changes_of(table) if parts else table).schema
+            parts.append(f"`{self.database}`.`_{table.name}_{crc32(path.encode()):08x}`")
+            source = "USING parquet OPTIONS (recursiveFileLookup true) LOCATION ?"
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {parts[-1]} ({schema}) {source}", [path])
+        view = f"`{self.database}`.`{table.name}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_overlay(table, parts)}")
 
     def superseded(self, table: Table) -> list[str]:
         """The folders that later loads have replaced, whose Parquet files may be expired.
@@ -138,6 +202,18 @@ class Store:
     def _path(self, table: Table) -> str:
         return f"{self.location.rstrip('/')}/{table.name}"
 
+    def _scan(
+        self, table: Table, paths: Sequence[str], partitions: Sequence[int] | None = None
+    ) -> DataFrame:
+        if not paths:
+            return table.empty(self.spark)
+        reader = self.spark.read.schema(table.schema).option("basePath", self._path(table))
+        rows = reader.parquet(*paths)
+        # A load without rows has no partition folders, and so no derived partition column.
+        if partitions is not None and table.partition_by in rows.columns:
+            rows = rows.where(F.col(table.partition_by).isin(*partitions))
+        return rows.select(*table.columns)
+
     def _load_folders(self, table: Table) -> list[re.Match]:
         names = folders.names_in(self.spark, self._path(table))
         return [folder for folder in map(_LOAD_FOLDER.fullmatch, names) if folder]
@@ -154,7 +230,8 @@ class Store:
         if table.each_load is EachLoad.APPENDS:
             return paths, []
         if table.each_load is EachLoad.REPLACES_TABLE:
-            return paths[-1:], paths[:-1]
+            whole = max((n for n, path in enumerate(paths) if not path.endswith(CHANGES)), default=0)
+            return paths[whole:], paths[:whole]
         partitions = [
             (name, f"{path}/{name}")
             for path in paths
@@ -163,3 +240,31 @@ class Store:
         ]
         newest = dict(partitions)
         return list(newest.values()), [path for name, path in partitions if path != newest[name]]
+
+
+def new_edition() -> str:
+    """A load name for a report that is made anew each time."""
+    return f"{datetime.now():%Y%m%dT%H%M%S.%f}"
+
+
+def _changes_of(table: Table) -> Table:
+    columns = {**table.columns, "is_removed": "boolean"}
+    return replace(table, columns=columns, partition_by=None, partition_value=None)
+
+
+def _overlay(table: Table, parts: Sequence[str]) -> str:
+    """SQL for a whole load of the table with the later loads of changes laid over it."""
+    whole, *changes = parts
+    columns = ", ".join(f"`{name}`" for name in table.columns)
+    if not changes:
+        return f"SELECT {columns} FROM {whole}"
+    stacked = " UNION ALL ".join(f"SELECT *, {n} AS turn FROM {p}" for n, p in enumerate(changes))
+    return f"""
+        SELECT {columns} FROM {whole} AS whole ANTI JOIN ({stacked}) AS changes USING ({table.key})
+        UNION ALL
+        SELECT {columns}
+        FROM (
+            SELECT *, row_number() OVER (PARTITION BY {table.key} ORDER BY turn DESC) AS newness
+            FROM ({stacked})
+        )
+        WHERE newness = 1 AND NOT is_removed"""

@@ -17,12 +17,18 @@ class EachLoad(Enum):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's name, its columns with their SQL types in order, and how it is stored."""
+    """A table's name, its columns with their SQL types in order, and how it is stored.
+
+    ``partition_by`` names a column, or else the value of the SQL in ``partition_value``. A table
+    with a ``key``, a column that is unique and never null, can be changed row by row.
+    """
 
     name: str
     columns: Mapping[str, str]
     each_load: EachLoad = EachLoad.REPLACES_TABLE
     partition_by: str | None = None
+    partition_value: str | None = None
+    key: str | None = None
 
     @property
     def schema(self) -> str:
