@@ -13,6 +13,7 @@ from tripmart.plans.dimensions import users_dimension
 from tripmart.plans.normalize import users_table
 from tripmart.plans.star import USERS_DIM
 from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, USER_UPDATES, USERS_FEED
+from tripmart.sources.store import ConflictingLoadError
 
 MARCH, APRIL, MAY = (datetime(2022, month, 7) for month in (3, 4, 5))
 
@@ -48,7 +49,7 @@ def test_a_delivery_rewrites_only_the_months_it_touches(spark, store):
 
 
 def test_a_later_flight_takes_over_a_trip_and_counts_once(spark, store):
-    far = 3 * trips.CODES_PER_RUN
+    far = 10**9
     stays = frame(spark, HOTELS_FEED, [stay(), stay(travel_code=far)])
     trips.merge_bookings(store, stay_bookings(stays), "stays")
     flights = frame(spark, FLIGHTS_FEED, [flight(user_code=9, price=70)])
@@ -57,7 +58,30 @@ def test_a_later_flight_takes_over_a_trip_and_counts_once(spark, store):
 
     totals = trips.read_totals(store).drop("start_date", "end_date")
     assert_rows(totals, [(1, 9, 1, 70, 1, 100), (far, 1, 0, 0, 1, 100)])
-    assert store.read(trips.TRIP_TOTALS, "flights").count() == 1
+    assert store.read_changes(trips.TRIP_TOTALS, "flights").count() == 1
+
+
+def test_a_small_delivery_writes_only_its_trips_wherever_their_codes_lie(spark, store):
+    def bookings(codes):
+        return stay_bookings(frame(spark, HOTELS_FEED, [stay(travel_code=code) for code in codes]))
+
+    trips.merge_bookings(store, bookings(range(0, 10**9, 10**5)), "history")
+    trips.merge_bookings(store, bookings([*range(0, 10**9, 10**7), -1]), "day")
+    assert store.read_changes(trips.TRIP_TOTALS, "day").count() == 101
+    assert rows(trips.read_totals(store), "hotels_count") == {(1,): 9901, (2,): 100}
+
+
+def test_other_rows_under_a_used_name_are_refused(spark, store):
+    def load(*flights):
+        tickets.load_delivery(store, frame(spark, FLIGHTS_FEED, flights), "monday")
+
+    one, other = flight(origin="Sul", destination=None), flight(price=5)
+    load(one, other)
+    load(other, one)
+    for changed in ([one], [one, one], [flight(origin=None, destination="Sul"), other]):
+        with pytest.raises(ConflictingLoadError, match="monday"):
+            load(*changed)
+    assert store.read(tickets.TICKETS).count() == 2
 
 
 def test_new_hotels_take_the_next_ids(spark, store):
@@ -94,7 +118,7 @@ def test_a_release_that_is_cut_short_moves_each_flight_once(spark, store, retry)
     assert_rows(backfill.holding_report(store), [(2, True, 2, 200), (3, False, 1, 100)])
 
 
-def test_the_deliver_command_applies_each_job_once(spark, store, awkward_dir):
+def test_the_deliver_command_applies_each_job_once(spark, store, awkward_dir, empty_dir):
     def deliver_all():
         for job in DELIVERIES:
             folders = ["--data", awkward_dir, "--store", store.location]
@@ -105,3 +129,7 @@ def test_the_deliver_command_applies_each_job_once(spark, store, awkward_dir):
     written = deliver_all()
     assert len(written) == 11
     assert deliver_all() == written
+    for job in DELIVERIES:
+        folders = ["--data", empty_dir, "--store", store.location]
+        with pytest.raises(ConflictingLoadError):
+            run_command(spark, "deliver", job, *folders, "--name", "monday")

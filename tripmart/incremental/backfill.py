@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import total
 from tripmart.functions.dates import parse_feed_date
+from tripmart.incremental.deliveries import claim_name
 from tripmart.operators.joins import join_spread, lookup
 from tripmart.plans.bookings import flight_bookings, per_trip
 from tripmart.session import materialize, run_together
@@ -23,6 +24,7 @@ def load_flights(store: Store, flights: DataFrame, travellers: DataFrame, delive
 
     A delivery must hold whole trips. Flights without a valid date or an owner are left out.
     """
+    claim_name(store, OWNED_FLIGHTS, delivery, flights)
     owners = materialize(per_trip(flight_bookings(flights)).dropna())
     trips = materialize(_mark_known(owners, travellers))
     dated = flights.select(
@@ -47,6 +49,7 @@ def release_flights(store: Store, travellers: DataFrame, delivery: str) -> None:
     """Move the held flights whose owner is in ``travellers`` to the facts; keep the rest held."""
     # One delivery can bring both flights and travellers, so the release has a name of its own.
     load = f"{delivery}.release"
+    claim_name(store, OWNED_FLIGHTS, load, travellers)
     released = _mark_known(_still_held(store), travellers).where("is_known")
     store.write(OWNED_FLIGHTS, released.withColumnRenamed("is_known", "was_held"), load)
     store.write(HELD_FLIGHTS, _still_held(store), load)

@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.incremental.deliveries import claim_name
 from tripmart.operators.ordering import next_key
 from tripmart.plans import normalize
 from tripmart.sources.store import Store
@@ -16,6 +17,7 @@ KEYED_STAYS = replace(normalize.HOTELS_STAYS, name="keyed_stays", each_load=Each
 
 def add_hotels(store: Store, hotels: DataFrame, delivery: str) -> None:
     """Append the delivery's unseen hotels, numbered on from the last id by name and place."""
+    claim_name(store, HOTEL_LIST, delivery, hotels)
     if not store.has_load(HOTEL_LIST, delivery):
         known = store.read(HOTEL_LIST)
         unseen = normalize.hotel_names(hotels).exceptAll(known.select("name_", "place"))

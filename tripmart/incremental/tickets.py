@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import total
 from tripmart.functions.dates import parse_feed_date, year_month
+from tripmart.incremental.deliveries import claim_name
 from tripmart.session import run_together
 from tripmart.sources.feeds import FLIGHTS_FEED, TICKET
 from tripmart.sources.store import Store
@@ -25,6 +26,7 @@ def load_delivery(store: Store, flights: DataFrame, delivery: str) -> None:
     Rows equal in all but ``received_at`` are one ticket, stored with its earliest. Copies share
     their departure month, so no other month need be read, however late a copy comes.
     """
+    claim_name(store, TICKETS, delivery, flights)
     run_together(
         store.spark,
         lambda: quarantine_undated(store, flights, delivery),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import total
 from tripmart.functions.dates import local_time, parse_feed_date
+from tripmart.incremental.deliveries import claim_name
 from tripmart.operators.ordering import (
     count_before,
     first_per_group,
@@ -22,6 +23,7 @@ from tripmart.operators.ordering import (
 from tripmart.plans.dimensions import users_dimension
 from tripmart.plans.normalize import users_table
 from tripmart.plans.star import USERS_DIM
+from tripmart.session import materialize
 from tripmart.sources.feeds import TRAVELLER, USER_UPDATES
 from tripmart.sources.store import Store
 from tripmart.sources.tables import Table
@@ -50,6 +52,7 @@ def merge_updates(store: Store, updates: DataFrame, delivery: str, load_time: da
     Each traveller's winning update is stored too, so an old change that arrives in a later
     delivery cannot undo a newer one.
     """
+    claim_name(store, USERS_DIM, delivery, updates)
     if store.has_load(USERS_DIM, delivery):
         return
     candidates = updates.unionByName(store.read_or_empty(LATEST_UPDATES))
@@ -99,10 +102,12 @@ def record_history(users: DataFrame, updates: DataFrame) -> DataFrame:
     record = F.struct(*ATTRIBUTES).alias("record")
     changes = first_per_group(updates, ["user_code", "changed_at"], [F.desc("update_id")])
     records = changes.select("user_code", record, F.col("changed_at").alias("valid_from"))
-    records = records.unionByName(users.select("user_code", record), allowMissingColumns=True)
+    records = materialize(
+        records.unionByName(users.select("user_code", record), allowMissingColumns=True)
+    )
 
     timeline = {"group": ["user_code"], "order": [F.asc_nulls_first("valid_from")]}
-    versions = (
+    versions = materialize(
         with_running(records, **timeline, previous=max_before(F.struct("valid_from", "record")))
         .where("NOT record <=> previous.record")
         .drop("previous")

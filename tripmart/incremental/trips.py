@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import TOTAL, tally, total
+from tripmart.incremental.deliveries import claim_name
+from tripmart.operators.joins import lookup
 from tripmart.plans.bookings import trip_owner
-from tripmart.sources.store import Store
-from tripmart.sources.tables import EachLoad, Table
-
-# Codes are issued in order, so a delivery's trips mostly lie in a few runs of neighbouring codes.
-# The runs are dealt over a fixed number of folders. A stored table depends on both numbers.
-CODES_PER_RUN = 1 << 16
-BUCKETS = 256
+from tripmart.session import materialize
+from tripmart.sources.store import CHANGES, Store
+from tripmart.sources.tables import Table
 
 TRIP_TOTALS = Table(
     "trip_totals",
@@ -24,19 +22,26 @@ TRIP_TOTALS = Table(
         "flights_cost": TOTAL,
         "hotels_count": "bigint",
         "hotels_cost": TOTAL,
-        "bucket": "int",
     },
-    EachLoad.REPLACES_PARTITIONS,
-    partition_by="bucket",
+    key="travel_code",
 )
 
 
 def merge_bookings(store: Store, bookings: DataFrame, delivery: str) -> None:
-    """Add a delivery of bookings to their trips' stored totals, rewriting only the touched buckets.
+    """Add a delivery to the stored totals. Sent again, it changes nothing; changed, it raises."""
+    claim_name(store, TRIP_TOTALS, delivery, bookings)
+    upsert_trips(store, bookings, delivery)
+
+
+def upsert_trips(store: Store, bookings: DataFrame, load: str) -> None:
+    """Add bookings to their trips' stored totals, and write those trips alone.
 
     Every row counts, repeated and undated ones too. All figures, the owner among them, can be
     combined from partial figures, so the order and size of deliveries make no difference.
     """
+    earlier = store.loads(TRIP_TOTALS)
+    if load in earlier or load + CHANGES in earlier:
+        return
     single_rows = bookings.where("travel_code IS NOT NULL").selectExpr(
         "travel_code",
         "user_code AS owner_code",
@@ -46,14 +51,19 @@ def merge_bookings(store: Store, bookings: DataFrame, delivery: str) -> None:
         "if(is_flight, amount, NULL) AS flights_cost",
         "int(NOT is_flight) AS hotels_count",
         "if(is_flight, NULL, amount) AS hotels_cost",
-        f"int(pmod(travel_code DIV {CODES_PER_RUN}, {BUCKETS})) AS bucket",
     )
-    store.merge(TRIP_TOTALS, single_rows, delivery, _combined)
+    if not earlier:
+        store.write(TRIP_TOTALS, _combined(single_rows), load)
+        return
+    added = materialize(_combined(single_rows))
+    stored = lookup(read_totals(store), added.select("travel_code"), ["travel_code"], "left_semi")
+    store.change(TRIP_TOTALS, _combined(stored.unionByName(added)), load)
+    store.compact(TRIP_TOTALS)
 
 
 def read_totals(store: Store) -> DataFrame:
     """The stored totals, one row per trip."""
-    return store.read(TRIP_TOTALS).drop("bucket")
+    return store.read_or_empty(TRIP_TOTALS)
 
 
 def total_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -69,11 +79,10 @@ def total_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return compared.select(*after.columns, outcome.alias("outcome"))
 
 
-def _combined(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def _combined(parts: DataFrame) -> DataFrame:
     return (
-        stored.unionByName(delivered)
-        .selectExpr("*", "flights_count > 0 AS is_flight", "owner_code AS user_code")
-        .groupBy("travel_code", "bucket")
+        parts.selectExpr("*", "flights_count > 0 AS is_flight", "owner_code AS user_code")
+        .groupBy("travel_code")
         .agg(
             trip_owner(),
             F.min("start_date").alias("start_date"),

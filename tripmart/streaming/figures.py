@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.functions.amounts import TOTAL, tally, total
 from tripmart.functions.dates import parse_feed_date, year_month
-from tripmart.incremental.trips import TRIP_TOTALS, merge_bookings
+from tripmart.incremental.trips import TRIP_TOTALS, upsert_trips
 from tripmart.plans.bookings import all_bookings
+from tripmart.session import materialize
 from tripmart.sources.store import Store
 from tripmart.sources.tables import EachLoad, Table
 from tripmart.streaming.runner import start
@@ -101,7 +102,7 @@ def track_client_spend(
 
     def add(batch: DataFrame, load: str) -> None:
         added = summed(summed(batch, "user_code").join(users, "user_code", "left"), "company")
-        store.merge(CLIENT_SPEND, added, load, add_up)
+        store.merge(CLIENT_SPEND, materialize(added), load, add_up)
 
     bookings = (
         all_bookings(flights, hotels)
@@ -126,5 +127,5 @@ def track_trips(
 
     A trip never closes, so the stored table is the state, and nothing piles up in memory.
     """
-    upsert = partial(merge_bookings, store)
+    upsert = partial(upsert_trips, store)
     return start(all_bookings(flights, hotels), store, TRIP_TOTALS, upsert, every)
