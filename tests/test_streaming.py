@@ -65,7 +65,7 @@ def test_each_ticket_lands_once_however_late_its_copy(store, deliver):
 
 
 def test_arrivals_count_very_late_rows_apart(store, deliver):
-    deliver(
+    query = deliver(
         figures.track_arrivals,
         [[flight(**after(days=8)), flight(destination="Ilha")]],
         [[flight(price=None), flight(destination=None)]],
@@ -73,6 +73,7 @@ def test_arrivals_count_very_late_rows_apart(store, deliver):
     )
     arrivals = store.read(figures.DAILY_ARRIVALS).drop("flight_year")
     assert_rows(arrivals, [("Sul", DAY, 2, 100, 1), ("Ilha", DAY, 1, 100, 0)])
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
 
 
 def test_client_spend_adds_up_both_feeds(spark, store, deliver):
@@ -106,12 +107,12 @@ def test_a_flight_that_comes_after_a_stay_changes_the_owner(store, deliver):
     )
 
 
-def test_stays_match_flights_received_within_a_week_and_are_then_forgotten(spark, store, deliver):
+def test_stays_match_flights_received_within_a_week(spark, store, deliver):
     week, too_late = after(hours=168), after(hours=168, microseconds=1)
     much_later = {"travel_code": 9, **after(days=30)}
     # Clocks there change within that week, which must not move the limit.
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        query = deliver(
+        deliver(
             matching.match_stays,
             [[flight(), flight(), flight(destination="Ilha")], [stay(travel_code=2)]],
             [[flight(travel_code=2, **week), flight(travel_code=2, **too_late)], [stay(**week)]],
@@ -120,7 +121,26 @@ def test_stays_match_flights_received_within_a_week_and_are_then_forgotten(spark
     stored = store.read(matching.STAY_ARRIVALS)
     pairs = stored.select("travel_code", "stay_received", "flight_received")
     assert_rows(pairs, [(1, week["received_at"], START)] * 2 + [(2, START, week["received_at"])])
-    assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
+
+
+@pytest.mark.parametrize("days_behind", [6, 400])
+def test_a_file_that_comes_out_of_order_loses_no_pair(store, deliver, days_behind):
+    ahead = {"travel_code": 2, **after(days=days_behind)}
+    deliver(
+        matching.match_stays,
+        [[flight(), flight(travel_code=3)], [stay()]],
+        [[flight(**ahead)], [stay(**ahead)]],
+        [[], [stay(travel_code=3)]],
+    )
+    assert_rows(store.read(matching.STAY_ARRIVALS).select("travel_code"), [(1,), (2,), (3,)])
+
+
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping(spark, store, deliver):
+    deliver(landing.land_flights, [[flight()]])
+    [checkpoint] = Path(store.location).glob("_checkpoints/*")
+    checkpoint.rename(checkpoint.with_name("mislaid"))
+    with pytest.raises(Exception, match="another checkpoint"):
+        deliver(landing.land_flights, [[flight(price=5)]])
 
 
 def test_rows_stamped_with_the_epoch_are_not_taken_for_late(store, deliver):

@@ -22,11 +22,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Isolating sessions' classes slows down every compilation, and a job has only one session.
     "spark.sql.artifact.isolation.enabled": "false",
-    # A week of flights waiting for their stays does not fit the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The month folders of a table are listed faster in place than by a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 # No other process knows this name, so all that bears it was made by this one.

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart.incremental.tickets import dated_flights, quarantine_undated
+from tripmart.operators.joins import join_on, lookup
+from tripmart.session import materialize
 from tripmart.sources.feeds import TICKET
 from tripmart.sources.store import Store
 from tripmart.sources.tables import EachLoad, Table
@@ -23,11 +25,12 @@ def land_flights(flights: DataFrame, store: Store, every: str | None = None) ->
 
     A copy can follow its ticket by months, too long to remember every ticket in streaming state.
     Each batch is therefore checked against the stored table, in the departure months it touches.
+    Those are only scanned: of the stored tickets, just the copies of the batch's are shuffled.
     """
 
     def append_new(batch: DataFrame, load: str) -> None:
         quarantine_undated(store, batch, load)
-        tickets = dated_flights(batch).select(*LANDED_FLIGHTS.columns)
+        tickets = materialize(dated_flights(batch).select(*LANDED_FLIGHTS.columns).distinct())
         store.merge(LANDED_FLIGHTS, tickets, load, _unseen)
 
     return start(flights, store, LANDED_FLIGHTS, append_new, every)
@@ -50,12 +53,6 @@ def read_landed(store: Store) -> DataFrame:
 
 
 def _unseen(stored: DataFrame, tickets: DataFrame) -> DataFrame:
-    # One aggregation removes both the batch's own copies and the tickets already stored.
-    return (
-        tickets.selectExpr("*", "false AS is_stored")
-        .unionByName(stored.selectExpr("*", "true AS is_stored"))
-        .groupBy(*tickets.columns)
-        .agg(F.bool_or("is_stored").alias("is_stored"))
-        .where("NOT is_stored")
-        .drop("is_stored")
-    )
+    digest = F.xxhash64(*TICKET).alias("digest")
+    alike = lookup(stored.select("*", digest), tickets.select(digest), ["digest"], "left_semi")
+    return join_on(tickets, alike.hint("merge"), list(TICKET), "left_anti", null_safe=True)

@@ -1,12 +1,12 @@
 """Pair each hotel check-in with the flight that brought the traveller, as both feeds stream in."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.dates import parse_feed_date
+from tripmart.functions.dates import parse_feed_date, year_month
+from tripmart.operators.joins import lookup
+from tripmart.session import materialize
 from tripmart.sources.store import Store
 from tripmart.sources.tables import EachLoad, Table
 from tripmart.streaming.runner import start
@@ -28,67 +28,63 @@ STAY_ARRIVALS = Table(
     },
     EachLoad.APPENDS,
 )
-
-_VISIT = ["travel_code", "place", "check_in"]
+_VISIT = {"travel_code": "bigint", "place": "string", "check_in": "date"}
+# The arrivals and check-ins seen so far, each with the batch that brought it.
+VISITS = Table(
+    "visits",
+    {
+        **_VISIT,
+        "is_flight": "boolean",
+        "hotel_name": "string",
+        "origin": "string",
+        "agency": "string",
+        "received_at": "timestamp_ntz",
+        "batch": "string",
+        "yearmo": "int",
+    },
+    EachLoad.APPENDS,
+    partition_by="yearmo",
+)
 
 
 def match_stays(
-    flights: DataFrame,
-    hotels: DataFrame,
-    store: Store,
-    every: str | None = None,
-    disorder: str = "1 day",
-    lanes: int = 4,
+    flights: DataFrame, hotels: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Append a row for every stay and flight of one trip that share the city and the day.
 
-    Each feed must arrive in ``received_at`` order, give or take ``disorder``. The bound on how
-    far apart a pair may be then lets Spark forget a row after about a week.
-
-    The flights of one trip, city and day are spread over ``lanes`` state partitions and each
-    stay is sent to all of them, so a flood of copies is not left to one task. A restarted job
-    must keep its number of lanes.
+    Files may arrive in any order. A join of the two streams would need a watermark and lose the
+    rows behind it, so the rows seen are kept in a table by month instead. Each batch picks the
+    rows of its own trips, cities and days from the months that it touches, and pairs them.
     """
-    flight_rows = flights.selectExpr(
-        "travel_code", "destination AS place", "date_text", "origin", "agency", "received_at"
-    )
-    lane = F.pmod(F.hash(F.spark_partition_id(), "origin", "agency", "received_at"), F.lit(lanes))
-    arrivals = _visits(flight_rows, disorder).withColumn("lane", lane).alias("flight")
-    stays = _visits(hotels, disorder).withColumn("lane", F.explode(F.lit(list(range(lanes)))))
-
-    conditions = [
-        *[F.col(f"stay.{name}") == F.col(f"flight.{name}") for name in (*_VISIT, "lane")],
-        _within("received_at", MATCH_HOURS),
-        # Only this bound lets Spark drop state. It has a day to spare for changes of the clock.
-        _within("event_time", MATCH_HOURS + 24),
-    ]
-    pairs = (
-        stays.alias("stay")
-        .join(arrivals, conditions)
-        .selectExpr(
-            *[f"stay.{name}" for name in (*_VISIT, "hotel_name")],
-            "origin",
-            "agency",
-            "stay.received_at AS stay_received",
-            "flight.received_at AS flight_received",
-        )
-    )
-    return start(pairs, store, STAY_ARRIVALS, partial(store.write, STAY_ARRIVALS), every)
 
+    def append_pairs(batch: DataFrame, load: str) -> None:
+        store.write(VISITS, batch.withColumn("batch", F.lit(load)), load)
+        new = store.read(VISITS, load)
+        months = [month for (month,) in new.select("yearmo").distinct().collect()]
+        earlier = store.read(VISITS, partitions=months).where(F.col("batch") != load)
+        # Stored, so that the joins below read plain shuffles, whose hot keys Spark can split.
+        earlier = materialize(lookup(earlier, new.select(*_VISIT).distinct(), _VISIT, "left_semi"))
+        pairs = _pairs(new, new.unionByName(earlier)).unionByName(_pairs(earlier, new))
+        store.write(STAY_ARRIVALS, pairs, load)
 
-def _visits(rows: DataFrame, disorder: str) -> DataFrame:
-    # A watermark needs an instant, which ``received_at`` is not, as it has no time zone.
-    # It starts at the epoch and would drop anything up to then, so such times are moved past it.
-    instant = F.greatest(F.col("received_at").cast("timestamp_ltz"), F.timestamp_seconds(F.lit(1)))
-    return (
-        rows.withColumn("check_in", parse_feed_date())
-        .dropna(subset=_VISIT)
-        .withColumn("event_time", instant)
-        .withWatermark("event_time", disorder)
+    arrivals = flights.withColumns({"is_flight": F.lit(True), "place": F.col("destination")})
+    visits = (
+        arrivals.unionByName(hotels.withColumn("is_flight", F.lit(False)), allowMissingColumns=True)
+        .withColumn("check_in", parse_feed_date())
+        .withColumn("yearmo", year_month("check_in"))
+        .dropna(subset=list(_VISIT))
+        .select(*[name for name in VISITS.columns if name != "batch"])
     )
+    return start(visits, store, STAY_ARRIVALS, append_pairs, every)
 
 
-def _within(time: str, hours: int) -> Column:
-    stay, flight = F.col(f"stay.{time}"), F.col(f"flight.{time}")
-    reach = F.expr(f"INTERVAL {hours} HOURS")
-    return stay.between(flight - reach, flight + reach)
+def _pairs(with_stays: DataFrame, with_flights: DataFrame) -> DataFrame:
+    stays = with_stays.where("NOT is_flight").selectExpr(
+        *_VISIT, "hotel_name", "received_at AS stay_received"
+    )
+    flights = with_flights.where("is_flight").selectExpr(
+        *_VISIT, "origin", "agency", "received_at AS flight_received"
+    )
+    return stays.join(flights, list(_VISIT)).where(
+        f"abs(stay_received - flight_received) <= INTERVAL {MATCH_HOURS} HOURS"
+    )

@@ -1,13 +1,22 @@
 """Open a feed as a stream, and apply each of its batches to a stored table exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.sources.store import Store
+from tripmart.sources.store import ConflictingLoadError, Store
 from tripmart.sources.tables import Table
 
+# Streaming state is kept off the heap, unless the session has chosen for itself.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(
     spark: SparkSession, folder: str, feed: Table, files_per_batch: int | None = None
@@ -31,10 +40,18 @@ def start(
 
     With an interval such as ``"5 minutes"`` in ``every``, the query runs until it is stopped.
     Without, it works off what has arrived and ends.
+
+    A load is named by the query's id and the batch's number. A query whose checkpoint was lost
+    has a new id and reads all files again, so it fails rather than add them to the table twice.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        load = f"{table.name}-batch-{number}"
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if store.pledge(f"{table.name}.stream", query_id) != query_id:
+            raise ConflictingLoadError(
+                f"{table.name} was filled from another checkpoint. Restore it, or use a new store."
+            )
+        load = f"batch-{number}-{query_id}"
         if store.has_load(table, load):
             # The job died between storing this batch and recording that. Spark must still run
             # the batch to bring its own state up to date.
@@ -42,10 +59,24 @@ def start(
         else:
             apply(batch, load)
 
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.location}/_checkpoints/{table.name}")
-        .trigger(**{"processingTime": every} if every else {"availableNow": True})
-        .foreachBatch(apply_once)
-        .start()
-    )
+    with _state_settings(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{store.location}/_checkpoints/{table.name}")
+            .trigger(**{"processingTime": every} if every else {"availableNow": True})
+            .foreachBatch(apply_once)
+            .start()
+        )
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they need not stay."""
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
