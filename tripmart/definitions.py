@@ -1,18 +1,23 @@
 """Each exact query stated once more in plain SQL, for DuckDB, to check the Spark job against.
 
 The statements lie in the ``sql`` folder of the query's package. They put clarity before speed
-and read the feed tables under their own names.
+and read the feed tables under their own names. One may use another's result as ``{name}``, or as
+``{name before cutoff}`` for its result on the flights and stays received before the cutoff.
 """
 
+import re
 from pathlib import Path
 
+from tripmart.sources.feeds import CUTOFF
+
 _PACKAGE = Path(__file__).parent
+_OTHER_QUERY = re.compile(r"\{(?P<name>[a-z]+(_[a-z]+)+)(?P<earlier> before cutoff)?\}")
 
 
 def sql_definition(name: str) -> str:
     """The self-contained statement for the named query; ``KeyError`` if it has none."""
     for path in _PACKAGE.glob(f"*/sql/{name}.sql"):
-        return with_shared_views(path.read_text(encoding="utf-8"))
+        return with_shared_views(_OTHER_QUERY.sub(_subquery, path.read_text(encoding="utf-8")))
     raise KeyError(name)
 
 
@@ -20,3 +25,14 @@ def with_shared_views(statement: str) -> str:
     """Put in front of a statement the views that state the rules common to many queries."""
     views = (_PACKAGE / "shared_views.sql").read_text(encoding="utf-8")
     return f"{views}SELECT * FROM (\n{statement}\n)"
+
+
+def _subquery(mention: re.Match) -> str:
+    statement = sql_definition(mention["name"])
+    if not mention["earlier"]:
+        return f"({statement})"
+    feeds = ", ".join(
+        f"{feed} AS (FROM main.{feed} WHERE received_at < '{CUTOFF}')"
+        for feed in ("flights_feed", "hotels_feed")
+    )
+    return f"(WITH {feeds} FROM ({statement}))"

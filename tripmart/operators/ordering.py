@@ -67,6 +67,23 @@ def assign_ids(
     return _numbered(ranges.withColumn("_row", in_range), sizes, name, start).drop("_hash")
 
 
+def number_by_period(rows: DataFrame, period: str, spread: Column, name: str) -> DataFrame:
+    """Add the column ``name``, which numbers the rows from 1, period after period.
+
+    ``period`` is an integer column with few values, such as a month. Within it, rows go by a hash
+    of ``spread``, which must have no hot value, and then by all their columns. A large period is
+    cut by that hash's leading bits, and a small one is not. So the one shuffle leaves each
+    period in few tasks, ready to be written as a partition.
+    """
+    pieces = pieces_per_key(rows, [period])
+    hashed = rows.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(spread), 33))
+    piece = F.lit(0) if pieces is None else F.shiftright(F.col("_hash") * pieces, 31)
+    ranges = hashed.withColumn("_range", F.shiftleft(F.col(period).cast("long"), 32) + piece)
+    order = Window.partitionBy("_range").orderBy("_hash", *nulls_last(*rows.columns))
+    in_range = ranges.withColumn("_row", F.row_number().over(order) - 1)
+    return _numbered(in_range, _range_sizes(ranges), name, 1).drop("_hash")
+
+
 def next_key(rows: DataFrame, key: str) -> int:
     """The number at which to go on numbering after the stored ``rows``."""
     [(highest,)] = rows.select(F.max(key)).collect()
@@ -81,7 +98,7 @@ def _numbered(ranges: DataFrame, sizes: dict[int, int], name: str, start: int) -
     """Turn ``_range`` and ``_row`` into one number, through a table with a row per range."""
     firsts = list(accumulate(sizes.values(), initial=start))[:-1]
     offsets = ranges.sparkSession.createDataFrame(
-        pa.table({"_range": pa.array(list(sizes), "int32"), "_first": pa.array(firsts, "int64")})
+        pa.table({"_range": pa.array(list(sizes), "int64"), "_first": pa.array(firsts, "int64")})
     )
     numbered = join_broadcast(ranges, offsets, ["_range"], "left")
     return numbered.withColumn(name, F.expr("_first + _row")).drop("_range", "_row", "_first")

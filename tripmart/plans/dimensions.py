@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import dates
-from tripmart.operators.ordering import nulls_last, number_rows
+from tripmart.operators.ordering import next_key, nulls_last, number_rows
 from tripmart.plans import star
 from tripmart.sources.tables import Table
 
@@ -63,26 +63,27 @@ def users_dimension(users: DataFrame, load_time: datetime, first_key: int = 1) -
     return stamped(star.USERS_DIM, number_rows(users, ["id"], "Users_SK", first_key), load_time)
 
 
-def airports_dimension(flights: DataFrame, load_time: datetime) -> DataFrame:
-    """One row per airport at either end of a row of FLIGHTS."""
-    ends = F.explode(F.array("origin", "destination"))
-    return _value_dimension(star.AIRPORTS_DIM, flights, ends, load_time)
+def flight_descriptions(flights: DataFrame) -> DataFrame:
+    """All that the calendar and the :func:`value_dimension` tables need of FLIGHTS, in one scan.
 
-
-def flight_type_dimension(flights: DataFrame, load_time: datetime) -> DataFrame:
-    """One row per fare class in FLIGHTS."""
-    return _value_dimension(star.FLIGHT_TYPE_DIM, flights, F.col("flight_type"), load_time)
-
-
-def agency_dimension(flights: DataFrame, load_time: datetime) -> DataFrame:
-    """One row per airline in FLIGHTS."""
-    return _value_dimension(star.AGENCY_DIM, flights, F.col("agency"), load_time)
+    That is each combination of airports, fare class and airline with its first and last day.
+    """
+    return flights.groupBy(*star.FLIGHT_ROLES).agg(
+        F.min("departure_date").alias("first_date"), F.max("departure_date").alias("last_date")
+    )
 
 
-def _value_dimension(
-    table: Table, flights: DataFrame, value: Column, load_time: datetime
+def value_dimension(
+    table: Table, flights: DataFrame, load_time: datetime, stored: DataFrame | None = None
 ) -> DataFrame:
-    # Null gets a row too, the last, so that a flight with a missing value still has a key.
+    """One row per airport, fare class or airline of the flights, whichever ``table`` holds.
+
+    Null gets a row too, the last, so that a flight with a missing value still has a key. Given the
+    ``stored`` dimension, only the values that it lacks are listed, with the next keys.
+    """
     name, _, key = table.columns
-    values = flights.select(value.alias(name)).distinct()
-    return stamped(table, number_rows(values, nulls_last(name), key), load_time)
+    roles = [role for role, (_, dimension) in star.FLIGHT_ROLES.items() if dimension is table]
+    values, first_key = flights.select(F.explode(F.array(*roles)).alias(name)).distinct(), 1
+    if stored is not None:
+        values, first_key = values.exceptAll(stored.select(name)), next_key(stored, key)
+    return stamped(table, number_rows(values, nulls_last(name), key, first_key), load_time)

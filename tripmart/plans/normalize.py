@@ -4,6 +4,9 @@ No feed row is dropped and no value is cleaned here. Ids depend on the rows' con
 the same feeds give the same ids in any row order.
 """
 
+from functools import reduce
+from itertools import starmap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +20,10 @@ from tripmart.sources.tables import Table
 USERS = Table(
     "USERS",
     {"id": "bigint", "name_": "string", "company": "string", "age": "int", "gender": "string"},
+    key="id",
 )
-HOTELS = Table("HOTELS", {"id": "bigint", "name_": "string", "place": "string"})
-TRAVELS = Table("TRAVELS", {"id": "bigint", "user_id": "bigint"})
+HOTELS = Table("HOTELS", {"id": "bigint", "name_": "string", "place": "string"}, key="id")
+TRAVELS = Table("TRAVELS", {"id": "bigint", "user_id": "bigint"}, key="id")
 FLIGHTS = Table(
     "FLIGHTS",
     {
@@ -34,6 +38,7 @@ FLIGHTS = Table(
         "time_": AMOUNT,
         "distance": AMOUNT,
     },
+    key="id",
 )
 HOTELS_STAYS = Table(
     "HOTELS_STAYS",
@@ -46,12 +51,21 @@ HOTELS_STAYS = Table(
         "price": AMOUNT,
         "total": AMOUNT,
     },
+    key="id",
 )
 NORMALIZED_TABLES = (USERS, HOTELS, TRAVELS, FLIGHTS, HOTELS_STAYS)
 
 UNREADABLE_DATES = Table(
     "unreadable_dates",
-    {"feed": "string", "travel_code": "bigint", "date_text": "string", "record": "string"},
+    {
+        "feed": "string",
+        "travel_code": "bigint",
+        "user_code": "bigint",
+        "date_text": "string",
+        "amount": AMOUNT,
+        "received_at": "timestamp_ntz",
+        "record": "string",
+    },
 )
 
 
@@ -90,9 +104,9 @@ def flight_rows(flights: DataFrame) -> DataFrame:
     )
 
 
-def flights_table(flights: DataFrame) -> DataFrame:
+def flights_table(flights: DataFrame, first_id: int = 1) -> DataFrame:
     """FLIGHTS: one row per feed row, with a null date where the text is unreadable."""
-    return FLIGHTS.conform(_with_ids(flight_rows(flights)))
+    return FLIGHTS.conform(_with_ids(flight_rows(flights), first_id))
 
 
 def stays_table(hotels: DataFrame, hotel_list: DataFrame, first_id: int = 1) -> DataFrame:
@@ -113,14 +127,25 @@ def stays_table(hotels: DataFrame, hotel_list: DataFrame, first_id: int = 1) ->
     return HOTELS_STAYS.conform(_with_ids(rows, first_id))
 
 
-def unreadable_dates(rows: DataFrame, feed: str) -> DataFrame:
-    """The feed rows whose date text is there but is no date, each in full as a JSON ``record``."""
-    return rows.where(F.isnotnull("date_text") & parse_feed_date().isNull()).select(
-        F.lit(feed).alias("feed"),
-        "travel_code",
-        "date_text",
-        F.to_json(F.struct(*rows.columns)).alias("record"),
-    )
+def unreadable_dates(**feeds: DataFrame) -> DataFrame:
+    """The rows of ``flights`` or ``hotels`` whose date text is there but is no date.
+
+    ``amount`` is the fare or the stay's total, and ``record`` the whole row as JSON. Rows that
+    came from text files have no ``received_at``.
+    """
+
+    def report(feed: str, rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnotnull("date_text") & parse_feed_date().isNull()).select(
+            F.lit(feed).alias("feed"),
+            "travel_code",
+            "user_code",
+            "date_text",
+            F.col({"flights": "price", "hotels": "total"}[feed]).alias("amount"),
+            "received_at" if "received_at" in rows.columns else F.lit(None).alias("received_at"),
+            F.to_json(F.struct(*rows.columns)).alias("record"),
+        )
+
+    return UNREADABLE_DATES.conform(reduce(DataFrame.unionByName, starmap(report, feeds.items())))
 
 
 def _with_ids(rows: DataFrame, first_id: int = 1) -> DataFrame:

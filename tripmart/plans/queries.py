@@ -1,21 +1,31 @@
 """Single tables of either layer, and whole loads, run on the feeds of a data folder.
 
-Whatever these store goes to new folders under ``spark.checkpoint.dir``. To load stores of your
-own, call :mod:`tripmart.plans.publish`.
+Unless they are given a target, these store to new folders under ``spark.checkpoint.dir``. To load
+stores of your own, call :mod:`tripmart.plans.publish`.
 """
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.plans import control, dimensions, events, facts, normalize, publish, star
 from tripmart.plans.bookings import all_bookings, flight_bookings, flight_period, with_defect
 from tripmart.plans.layers import Builders, Load
+from tripmart.plans.relational import export_layer
 from tripmart.plans.snapshot import snapshot_from_bookings
 from tripmart.session import materialize, run_together, scratch_path
+from tripmart.sources.database import Database
 from tripmart.sources.extracts import read_extract, write_extract
-from tripmart.sources.feeds import read_feeds, read_flights, read_hotels, read_users
-from tripmart.sources.store import Store
+from tripmart.sources.feeds import (
+    CUTOFF,
+    read_feeds,
+    read_flights,
+    read_hotels,
+    read_users,
+    split_feeds,
+)
+from tripmart.sources.store import Store, new_edition
 from tripmart.sources.tables import Table
 
 # A fixed default, so that the same feeds always give the same rows.
@@ -38,28 +48,34 @@ def normalize_travels(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.travels_table(bookings)
 
 
-def normalize_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The FLIGHTS table. Rows with unreadable dates also go to a side report."""
+def normalize_flights(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
+    """The FLIGHTS table. Rows with unreadable dates are also reported in the target store."""
     flights = read_flights(spark, data_dir)
     table, _ = run_together(
         spark,
         lambda: normalize.flights_table(flights),
-        lambda: _report_unreadable_dates(flights, "flights"),
+        lambda: _report_unreadable_dates(spark, target, flights=flights),
     )
     return table
 
 
-def normalize_stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The HOTELS_STAYS table. Rows with unreadable dates also go to a side report."""
+def normalize_stays(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
+    """The HOTELS_STAYS table. Rows with unreadable dates are also reported in the target store."""
     hotels = read_hotels(spark, data_dir)
     table, _ = run_together(
         spark,
         lambda: normalize.stays_table(hotels, normalize_hotels(spark, data_dir)),
-        lambda: _report_unreadable_dates(hotels, "hotels"),
+        lambda: _report_unreadable_dates(spark, target, hotels=hotels),
     )
     return table
 
 
+def unreadable_dates(spark: SparkSession, data_dir: str, target: Store | None = None) -> DataFrame:
+    """Report in the target store every flight and stay whose date text is not a date."""
+    _, flights, hotels = read_feeds(spark, data_dir)
+    return _report_unreadable_dates(spark, target, flights=flights, hotels=hotels).drop("record")
+
+
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period that the flights cover, and that the stays cover."""
     return events.feed_periods(read_flights(spark, data_dir), read_hotels(spark, data_dir))
@@ -87,19 +103,22 @@ def users_dim(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIM
 
 def airports_dim(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The airport dimension."""
-    return dimensions.airports_dimension(read_flights(spark, data_dir), load_time)
+    flights = read_flights(spark, data_dir)
+    return dimensions.value_dimension(star.AIRPORTS_DIM, flights, load_time)
 
 
 def flight_type_dim(
     spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
     """The fare class dimension."""
-    return dimensions.flight_type_dimension(read_flights(spark, data_dir), load_time)
+    flights = read_flights(spark, data_dir)
+    return dimensions.value_dimension(star.FLIGHT_TYPE_DIM, flights, load_time)
 
 
 def agency_dim(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
     """The airline dimension."""
-    return dimensions.agency_dimension(read_flights(spark, data_dir), load_time)
+    flights = read_flights(spark, data_dir)
+    return dimensions.value_dimension(star.AGENCY_DIM, flights, load_time)
 
 
 def stays_facts(spark: SparkSession, data_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -184,9 +203,28 @@ def export_flight_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_extract(spark, folder, extract.schema)
 
 
-def _report_unreadable_dates(rows: DataFrame, feed: str) -> None:
-    report = Store.scratch(rows.sparkSession, "reports")
-    report.write(normalize.UNREADABLE_DATES, normalize.unreadable_dates(rows, feed), feed)
+def warehouse_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Copy the warehouse of the earlier rows to a database, replace it, and total both copies."""
+    database, feeds = database or Database.of_session(spark), read_feeds(spark, data_dir)
+    loads = [split_feeds(feeds, cutoff)[0], feeds]
+    build = [partial(publish.scratch_warehouse, load, Load(LOAD_TIME)) for load in loads]
+    reports = []
+    for load_no, warehouse in enumerate(run_together(spark, *build), 1):
+        export_layer(warehouse, star.STAR_TABLES, database, replace=load_no > 1)
+        totals = control.totals_in_database(database, star.STAR_TABLES)
+        # Stored now, because the next load changes what the database would answer.
+        reports.append(materialize(totals.selectExpr(f"{load_no} AS load_no", "*")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _report_unreadable_dates(
+    spark: SparkSession, target: Store | None, **feeds: DataFrame
+) -> DataFrame:
+    target, edition = target or Store.scratch(spark, "reports"), new_edition()
+    target.write(normalize.UNREADABLE_DATES, normalize.unreadable_dates(**feeds), edition)
+    return target.read(normalize.UNREADABLE_DATES, edition)
 
 
 def _build_together(spark: SparkSession, builders: Builders) -> dict[Table, DataFrame]:
@@ -197,14 +235,16 @@ def _flight_dimensions(
     spark: SparkSession, data_dir: str, load_time: datetime
 ) -> tuple[dict[Table, DataFrame], DataFrame]:
     """The five dimensions of the flight facts, and the owner's key of every trip with a flight."""
-    travels = normalize.travels_table(flight_bookings(read_flights(spark, data_dir)))
+    flights = read_flights(spark, data_dir)
+    described = materialize(dimensions.flight_descriptions(normalize.flight_rows(flights)))
+    span = described.selectExpr("min(first_date) AS first_date", "max(last_date) AS last_date")
     builders = {
-        normalize.TRAVELS: lambda: materialize(travels),
-        star.TIME_DIM: lambda: materialize(time_dim(spark, data_dir, load_time)),
+        normalize.TRAVELS: lambda: materialize(normalize.travels_table(flight_bookings(flights))),
+        star.TIME_DIM: lambda: dimensions.time_dimension(span, load_time),
         star.USERS_DIM: lambda: users_dim(spark, data_dir, load_time),
-        star.AIRPORTS_DIM: lambda: airports_dim(spark, data_dir, load_time),
-        star.FLIGHT_TYPE_DIM: lambda: flight_type_dim(spark, data_dir, load_time),
-        star.AGENCY_DIM: lambda: agency_dim(spark, data_dir, load_time),
+    } | {
+        table: partial(dimensions.value_dimension, table, described, load_time)
+        for table in star.VALUE_DIMENSIONS
     }
     tables = _build_together(spark, builders)
     return tables, facts.trip_keys(tables)

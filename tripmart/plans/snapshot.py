@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import tally, total
 from tripmart.functions.dates import date_key
-from tripmart.operators.joins import lookup
+from tripmart.operators.joins import lookup, lookup_all
 from tripmart.plans import star
 from tripmart.plans.bookings import per_trip
 from tripmart.plans.dimensions import stamped
@@ -59,8 +59,10 @@ def snapshot_from_bookings(
 ) -> DataFrame:
     """Travels_snap from bookings with ``defect``, when the fact tables are not wanted."""
     keys = users_dim.selectExpr("id AS owner_code", "Users_SK")
-    trips = lookup(trip_measures(bookings), keys, ["owner_code"]).drop("owner_code")
-    return _snapshot(trips, load_time, keep_flightless)
+    # Whoever owns very many trips is named by very many bookings, which are cheaper to sample.
+    named = bookings.selectExpr("user_code AS owner_code")
+    trips = lookup_all(trip_measures(bookings), {"owner_code": keys}, like=named)
+    return _snapshot(trips.drop("owner_code"), load_time, keep_flightless)
 
 
 def snapshot_by_traveller_code(tables: Tables) -> DataFrame:

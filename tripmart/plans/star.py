@@ -1,7 +1,7 @@
 """The tables of the star schema: six dimensions, and facts at the grain of stay, flight and trip.
 
 Every table carries the time of its load in ``Timestamp``. Dates in the facts are ``Date_key``
-values of the calendar.
+values of the calendar, and the stay and flight facts are stored by their month, ``Yearmo``.
 """
 
 from tripmart.functions.amounts import AMOUNT, TOTAL
@@ -34,17 +34,22 @@ TIME_DIM = Table(
         "Same_day_year_ago": "date",
         **_STAMP,
     },
+    key="Date_key",
 )
 HOTELS_DIM = Table(
     "Hotels_dim",
     {"hotels_id": "bigint", "name_": "string", "Place": "string", **_STAMP, "Hotels_SK": "bigint"},
+    key="Hotels_SK",
 )
-USERS_DIM = Table("Users_dim", {**USERS.columns, **_STAMP, "Users_SK": "bigint"})
-AIRPORTS_DIM = Table("Airports_dim", {"airport": "string", **_STAMP, "Airport_SK": "bigint"})
-FLIGHT_TYPE_DIM = Table(
-    "Flight_type_dim", {"flight_type": "string", **_STAMP, "Flight_type_SK": "bigint"}
+USERS_DIM = Table("Users_dim", {**USERS.columns, **_STAMP, "Users_SK": "bigint"}, key="Users_SK")
+AIRPORTS_DIM, FLIGHT_TYPE_DIM, AGENCY_DIM = (
+    Table(name, {value: "string", **_STAMP, key: "bigint"}, key=key)
+    for name, value, key in [
+        ("Airports_dim", "airport", "Airport_SK"),
+        ("Flight_type_dim", "flight_type", "Flight_type_SK"),
+        ("Agency_dim", "agency", "Agency_SK"),
+    ]
 )
-AGENCY_DIM = Table("Agency_dim", {"agency": "string", **_STAMP, "Agency_SK": "bigint"})
 
 STAYS_FACTS = Table(
     "Stays_facts",
@@ -60,6 +65,9 @@ STAYS_FACTS = Table(
         **_STAMP,
         "Stays_SK": "bigint",
     },
+    partition_by="Yearmo",
+    partition_value="check_in DIV 100",
+    key="Stays_SK",
 )
 FLIGHTS_FACTS = Table(
     "Flights_facts",
@@ -78,6 +86,9 @@ FLIGHTS_FACTS = Table(
         **_STAMP,
         "Flights_SK": "bigint",
     },
+    partition_by="Yearmo",
+    partition_value="departure_date DIV 100",
+    key="Flights_SK",
 )
 TRAVELS_SNAP = Table(
     "Travels_snap",
@@ -95,9 +106,11 @@ TRAVELS_SNAP = Table(
         "Flights_count": "bigint",
         **_STAMP,
     },
+    key="Travels_ID",
 )
 
-DIMENSIONS = (TIME_DIM, HOTELS_DIM, USERS_DIM, AIRPORTS_DIM, FLIGHT_TYPE_DIM, AGENCY_DIM)
+VALUE_DIMENSIONS = (AIRPORTS_DIM, FLIGHT_TYPE_DIM, AGENCY_DIM)
+DIMENSIONS = (TIME_DIM, HOTELS_DIM, USERS_DIM, *VALUE_DIMENSIONS)
 STAR_TABLES = (*DIMENSIONS, STAYS_FACTS, FLIGHTS_FACTS, TRAVELS_SNAP)
 
 # Per descriptive column of a flight: its key in the facts, and the dimension that holds it.
@@ -108,17 +121,7 @@ FLIGHT_ROLES = {
     "agency": ("Agency_SK", AGENCY_DIM),
 }
 
-PRIMARY_KEYS = {
-    TIME_DIM: "Date_key",
-    HOTELS_DIM: "Hotels_SK",
-    USERS_DIM: "Users_SK",
-    AIRPORTS_DIM: "Airport_SK",
-    FLIGHT_TYPE_DIM: "Flight_type_SK",
-    AGENCY_DIM: "Agency_SK",
-    STAYS_FACTS: "Stays_SK",
-    FLIGHTS_FACTS: "Flights_SK",
-    TRAVELS_SNAP: "Travels_ID",
-}
+PRIMARY_KEYS = {table: table.key for table in STAR_TABLES}
 FOREIGN_KEYS = {
     STAYS_FACTS: {"Users_SK": USERS_DIM, "hotel_SK": HOTELS_DIM, "check_in": TIME_DIM},
     FLIGHTS_FACTS: {

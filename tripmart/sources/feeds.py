@@ -108,3 +108,9 @@ def deliveries(feed: DataFrame, *cutoffs: date) -> list[DataFrame]:
         parts.append(feed.where(is_earlier))
         feed = feed.where(~is_earlier)
     return [*parts, feed]
+
+
+def split_feeds(feeds: Feeds, cutoff: date) -> list[Feeds]:
+    """All travellers with the bookings received before the cutoff, and with the later ones."""
+    parts = zip(deliveries(feeds.flights, cutoff), deliveries(feeds.hotels, cutoff))
+    return [Feeds(feeds.users, flights, hotels) for flights, hotels in parts]

@@ -1,5 +1,8 @@
 """Read landed text files as numbered lines, splitting large files over many tasks."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,15 @@ from tripmart.session import materialize
 _BLOCK = ["file_id", "file_name", "part", "block_start"]
 
 
+def file_names(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the files that :func:`read_lines` would open, empty ones included."""
+    names = set()
+    for uri in spark.read.text(folder).inputFiles():
+        in_parts = re.search(r"/file_name=([^/]*)/(file_id=[^/]*/)?[^/]*$", uri)
+        names.add(unquote(in_parts[1] if in_parts else uri.rpartition("/")[2]))
+    return names
+
+
 def read_lines(
     spark: SparkSession, folder: str, file_name: str | None = None, line_break: str | None = None
 ) -> DataFrame:
