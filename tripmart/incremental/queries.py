@@ -8,17 +8,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.incremental import backfill, hotels, tickets, travellers, trips
+from tripmart.incremental import backfill, hotels, tickets, travellers, trips, warehouse
 from tripmart.plans.bookings import all_bookings
+from tripmart.plans.layers import Load
+from tripmart.plans.publish import load_feeds
 from tripmart.plans.queries import LOAD_TIME, users_dim
 from tripmart.plans.star import USERS_DIM
 from tripmart.sources.feeds import (
     CUTOFF,
     deliveries,
+    read_feeds,
     read_flights,
     read_hotels,
     read_user_updates,
     read_users,
+    split_feeds,
 )
 from tripmart.sources.store import Store
 
@@ -82,3 +86,14 @@ def backfill_late_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill.load_flights(store, flights, users, "flights")
     backfill.release_flights(store, read_user_updates(spark, data_dir), "updates")
     return backfill.holding_report(store)
+
+
+def incremental_warehouse_load(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
+    """Load the warehouse from the earlier rows, apply the later ones, and list the changed trips."""
+    earlier, later = split_feeds(read_feeds(spark, data_dir), cutoff)
+    stores = Store.scratch(spark, "normalized"), Store.scratch(spark, "warehouse")
+    load_feeds(earlier, *stores, Load(LOAD_TIME))
+    warehouse.apply_delivery(*stores, later.flights, later.hotels, "later", LOAD_TIME)
+    return warehouse.changed_trips(stores[1], "later")
