@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.analytics import (
+    answers,
     clients,
     demand,
     estimates,
@@ -20,6 +21,7 @@ from tripmart.plans.layers import Load
 from tripmart.plans.publish import scratch_warehouse
 from tripmart.plans.queries import LOAD_TIME
 from tripmart.sources.feeds import read_feeds, read_flights, read_hotels, read_users
+from tripmart.sources.store import Store, new_edition
 
 
 def dashboard_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +30,16 @@ def dashboard_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.write_dashboard(warehouse, edition="first")
 
 
+def warehouse_answer_tables(
+    spark: SparkSession, data_dir: str, target: Store | None = None
+) -> DataFrame:
+    """Publish a warehouse, store all eight answer tables from it, and list what they hold."""
+    warehouse = scratch_warehouse(read_feeds(spark, data_dir), Load(LOAD_TIME))
+    target, edition = target or Store.scratch(spark, "answers"), new_edition()
+    answers.publish_answers(warehouse, target, edition)
+    return answers.answer_overview(target, edition)
+
+
 def top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Client companies ranked by flight spend and, separately, by hotel spend."""
     return questions.rank_clients(_measures(spark, data_dir).client_spend())
