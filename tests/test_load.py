@@ -6,6 +6,7 @@ flight. Trip 13 has no flight, and its hotel's name is used in two cities. The o
 is unknown, but its flight still extends the calendar. All names are made up.
 """
 
+import re
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -13,7 +14,17 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, flight, frame, rows, run_command, stay, user
+from tests.support import (
+    assert_rows,
+    flight,
+    frame,
+    plan,
+    rows,
+    run_command,
+    stay,
+    user,
+    write_data_folder,
+)
 from tripmart.analytics.measures import FeedMeasures, WarehouseMeasures
 from tripmart.analytics.questions import answer_all
 from tripmart.plans import publish, star
@@ -21,11 +32,12 @@ from tripmart.plans.bookings import all_bookings, flight_period, with_defect
 from tripmart.plans.layers import Load, TableExistsError, read_layer
 from tripmart.plans.normalize import NORMALIZED_TABLES, UNREADABLE_DATES
 from tripmart.plans.relational import export_layer
+from tripmart.plans.reload import attempt_reload
 from tripmart.quality.integrity import check_keys
 from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, USERS_FEED, Feeds
 from tripmart.sources.ingest import ingest_feeds
 from tripmart.sources.landing import read_lines
-from tripmart.sources.store import MissingTableError, Store
+from tripmart.sources.store import ConflictingLoadError, MissingTableError, Store
 
 NOON = datetime(2025, 3, 1, 12)
 FILES = {
@@ -135,6 +147,26 @@ def test_another_load_is_refused_before_it_writes_anything(landed, loaded, store
     assert not Path(store.location).exists()
 
 
+def test_a_missing_feed_is_refused_unless_it_is_to_be_read_as_empty(loaded, stores, tmp_path):
+    (tmp_path / "users.csv").write_text(FILES["users.csv"])
+    (tmp_path / "hotels.csv").touch()
+    (tmp_path / "flight.csv").write_text(FILES["flights.csv"])
+    load, before = Load(NOON, replace=True), list(map(files_of, loaded))
+    with pytest.raises(publish.MissingFeedError, match="has no flights.csv"):
+        publish.load_files(str(tmp_path), *loaded, load)
+    assert_rows(attempt_reload(str(tmp_path), *loaded, load), [("refused", "flights.csv", 4, 4, 4, 3)])
+    assert list(map(files_of, loaded)) == before
+
+    report = attempt_reload(str(tmp_path), *stores, replace(load, missing_as_empty=True))
+    assert_rows(report, [("loaded", "flights.csv", 4, 0, 0, 0)])
+
+
+def test_reading_a_month_of_facts_opens_no_other(loaded):
+    february = loaded[1].read(star.FLIGHTS_FACTS, partitions=[202002])
+    assert_rows(february.select("departure_date"), [(20200229,)])
+    assert re.search(r"PartitionFilters: \[[^]]*Yearmo#\d+ = 202002", plan(february))
+
+
 def test_readers_see_the_old_warehouse_until_its_replacement_is_whole(spark, loaded, stores):
     warehouse, replacement = stores[1], Load(datetime(2025, 4, 1), replace=True)
     publish.load_warehouse(loaded[0], warehouse, Load(NOON))
@@ -159,6 +191,12 @@ def test_a_stopped_load_resumes_with_the_tables_it_lacks(feeds, loaded, stores):
         read_layer(warehouse, star.STAR_TABLES)
     kept = files_of(warehouse)
 
+    # Meanwhile another load stores its own normalized tables.
+    fewer = feeds._replace(flights=feeds.flights.where("price < 100"))
+    publish.load_normalized(fewer, stores[0], Load(NOON, replace=True))
+    with pytest.raises(ConflictingLoadError, match="options"):
+        publish.load_feeds(feeds, *stores, Load.resume(load.name, keep_flightless=True))
+
     resumed = Load.resume(load.name)
     assert publish.load_feeds(feeds, *stores, resumed) == {"Flights_facts": 4, "Travels_snap": 3}
     finished = files_of(warehouse)
@@ -181,7 +219,16 @@ def test_unreadable_dates_are_reported_or_stop_a_strict_load(spark, store):
     assert not Path(store.location).exists()
 
     publish.load_normalized(feeds, store, replace(load, strict_dates=False))
-    assert_rows(store.read(UNREADABLE_DATES).drop("record"), [("hotels", 1, "2/30/2022")])
+    report = store.read(UNREADABLE_DATES).drop("record")
+    assert_rows(report, [("hotels", 1, 1, "2/30/2022", 100, datetime(2022, 3, 7))])
+
+
+@pytest.mark.parametrize(("name", "feed"), [("normalize_flights", "flights"), ("normalize_stays", "hotels")])
+def test_a_query_leaves_its_report_in_the_target(spark, store, tmp_path, name, feed):
+    bookings = {FLIGHTS_FEED: [flight(), flight(date_text="")], HOTELS_FEED: [stay(date_text="")]}
+    data_dir = write_data_folder(tmp_path, bookings)
+    run_command(spark, "query", name, "--data", data_dir, "--target", store.location)
+    assert_rows(store.read(UNREADABLE_DATES).select("feed", "date_text"), [(feed, "")])
 
 
 def test_the_key_check_finds_repeated_and_dangling_keys(loaded):
@@ -225,5 +272,13 @@ def test_commands_load_check_report_and_export(spark, landed, database, tmp_path
     line = "10;0;Ana Lima;Alfa;Norte;Sul;economic;Sky;100.10;1.50;600.00;2019-12-30;4"
     assert exported.read_text().splitlines()[1:] == [line]
 
-    run_command(spark, "to-database", "warehouse", "--store", warehouse, "--url", database.url)
+    run_command(spark, "answers", "--warehouse", warehouse, "--target", tmp_path / "answers")
+    assert_rows(
+        spark.table("tripmart_answers.top_hotel_per_city"),
+        [("Sul", "Hotel A", 1), ("Ilha", "Hotel B", 2), ("Norte", "Hotel A", 1)],
+    )
+
+    copy = ["to-database", "warehouse", "--store", warehouse, "--url", database.url]
+    run_command(spark, *copy)
+    run_command(spark, *copy, "--replace", "--connections", 2)
     assert_rows(database.read("Travels_snap"), SNAPSHOT)

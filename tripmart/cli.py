@@ -6,13 +6,16 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.analytics.answers import publish_answers
 from tripmart.analytics.questions import write_dashboard
 from tripmart.catalog import QUERIES
 from tripmart.incremental import backfill, hotels, tickets, travellers, trips
+from tripmart.incremental.warehouse import apply_delivery, changed_trips
 from tripmart.plans import publish
 from tripmart.plans.bookings import all_bookings
 from tripmart.plans.facts import flights_spelled_out
@@ -33,7 +36,7 @@ from tripmart.sources.feeds import (
     read_user_updates,
     read_users,
 )
-from tripmart.sources.store import MissingTableError, Store
+from tripmart.sources.store import ConflictingLoadError, MissingTableError, Store, new_edition
 from tripmart.streaming import figures, landing, matching
 from tripmart.streaming.runner import read_stream
 
@@ -43,7 +46,15 @@ LOAD_OPTIONS = {
     "strict_dates": "stop if a feed holds an unreadable date",
     "calendar_covers_stays": "keep stays dated before the first or after the last flight",
     "keep_flightless": "keep trips without a flight in the snapshot",
+    "missing_as_empty": "read a feed that has no file as empty",
 }
+REFUSALS = (
+    ConflictingLoadError,
+    MissingTableError,
+    TableExistsError,
+    publish.MissingFeedError,
+    publish.UnreadableDateError,
+)
 DELIVERIES = ("tickets", "stays", "trip-totals", "travellers", "hold-flights", "release-flights")
 # Each streaming job with the feeds that it takes.
 STREAMS = {
@@ -63,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with build_session() as spark:
         try:
             options.run(spark, options)
-        except (MissingTableError, TableExistsError, publish.UnreadableDateError) as refusal:
+        except REFUSALS as refusal:
             raise SystemExit(refusal) from None
         finally:
             clear_scratch(spark)
@@ -78,8 +89,7 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
         run = Load(options.load_time or datetime.now(), **choices)
     print(f"If this load stops, run it again with --resume {run.name}")
 
-    normalized = Store(spark, options.normalized, database="tripmart_normalized")
-    warehouse = Store(spark, options.warehouse, database="tripmart_warehouse")
+    normalized, warehouse = _layers(spark, options)
     if options.files:
         written = publish.load_files(options.files, normalized, warehouse, run)
     elif options.data:
@@ -90,10 +100,24 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_counts(written)
 
 
+def update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring both layers up to date from a delivery of flights and stays, keeping their keys."""
+    normalized, warehouse = _layers(spark, options)
+    feeds = read_flights(spark, options.data), read_hotels(spark, options.data)
+    _print_counts(apply_delivery(normalized, warehouse, *feeds, options.name, datetime.now()))
+    _show(changed_trips(warehouse, options.name).groupBy("outcome").count())
+
+
 def dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer the five business questions from the warehouse, and store the answers in it."""
-    answers = write_dashboard(Store(spark, options.warehouse), f"{datetime.now():%Y%m%dT%H%M%S.%f}")
-    _show(answers.orderBy(["question", "measure"], ascending=[True, False]))
+    headlines = write_dashboard(Store(spark, options.warehouse), new_edition())
+    _show(headlines.orderBy(["question", "measure"], ascending=[True, False]))
+
+
+def answers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the eight complete tables behind the business questions, from the warehouse."""
+    target = Store(spark, options.target, database="tripmart_answers")
+    _print_counts(publish_answers(Store(spark, options.warehouse), target, new_edition()))
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -113,12 +137,18 @@ def export(spark: SparkSession, options: argparse.Namespace) -> None:
 def to_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy a stored layer into a relational database."""
     store, database = Store(spark, options.store), _database(spark, options)
-    _print_counts(export_layer(store, LAYERS[options.layer], database, options.resume))
+    tables = LAYERS[options.layer]
+    _print_counts(export_layer(store, tables, database, options.resume, options.replace))
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one query on a folder of feed tables."""
-    result = QUERIES[options.name](spark, options.data)
+    run = QUERIES[options.name]
+    if options.target:
+        if "target" not in inspect.signature(run).parameters:
+            raise SystemExit(f"{options.name} stores no report; use --out for its result.")
+        run = partial(run, target=Store(spark, options.target))
+    result = run(spark, options.data)
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -163,7 +193,6 @@ def build_parser() -> argparse.ArgumentParser:
     """The command line; parsed options carry their command as ``run(spark, options)``."""
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    jdbc_properties = {"type": Path, "help": "JSON file of JDBC properties, such as the user"}
 
     def command(run: Callable, *folders: str, **settings) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
@@ -173,27 +202,37 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{folder}", required=True, metavar="FOLDER")
         return sub
 
+    def with_connection(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--properties", type=Path, help="JSON file of JDBC properties")
+        sub.add_argument("--connections", type=int, default=8, help="the most to open at a time")
+
     sub = command(load, "normalized", "warehouse")
     source = sub.add_mutually_exclusive_group(required=True)
     source.add_argument("--files", metavar="FOLDER", help="users.csv, hotels.csv and flights.csv")
     source.add_argument("--data", metavar="FOLDER", help="the feeds as Parquet tables")
     source.add_argument("--url", help="JDBC URL of a database that holds the normalized tables")
-    sub.add_argument("--properties", **jdbc_properties)
+    with_connection(sub)
     start = sub.add_mutually_exclusive_group()
     start.add_argument("--load-time", type=datetime.fromisoformat, help="default: now")
     start.add_argument("--resume", metavar="LOAD", help="finish the load of this name")
     for name, effect in LOAD_OPTIONS.items():
         sub.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=effect)
 
+    sub = command(update, "data", "normalized", "warehouse")
+    sub.add_argument("--name", required=True, help="the name by which a repeat is recognized")
+
     command(dashboard, "warehouse")
+    command(answers, "warehouse", "target")
     command(check, "warehouse")
     command(export, "warehouse", "out")
 
     sub = command(to_database, "store")
     sub.add_argument("layer", choices=LAYERS)
-    sub.add_argument("--resume", action="store_true", help="finish a copy that stopped")
+    filled = sub.add_mutually_exclusive_group()
+    filled.add_argument("--resume", action="store_true", help="finish a copy that stopped")
+    filled.add_argument("--replace", action="store_true", help="replace an earlier copy")
     sub.add_argument("--url", required=True, help="JDBC URL")
-    sub.add_argument("--properties", **jdbc_properties)
+    with_connection(sub)
 
     listing = "\n".join(f"  {name:31} {inspect.getdoc(run)}" for name, run in QUERIES.items())
     sub = command(
@@ -201,6 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     sub.add_argument("name", choices=QUERIES, metavar="name")
     sub.add_argument("--out", metavar="FOLDER", help="write Parquet here instead of showing rows")
+    sub.add_argument("--target", metavar="FOLDER", help="keep the reports that the query stores")
 
     sub = command(deliver, "data", "store")
     sub.add_argument("job", choices=DELIVERIES)
@@ -213,9 +253,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _layers(spark: SparkSession, options: argparse.Namespace) -> list[Store]:
+    return [Store(spark, getattr(options, layer), f"tripmart_{layer}") for layer in LAYERS]
+
+
 def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    return Database(spark, options.url, properties)
+    return Database(spark, options.url, properties, options.connections)
 
 
 def _show(rows: DataFrame) -> None:
