@@ -18,7 +18,7 @@ from tripmart.models.queries import CUTOFF, FORECAST_MONDAY
 from tripmart.models.recommendations import (
     PRIOR_STAYS,
     RULE_CONFIDENCE,
-    RULE_GUESTS,
+    RULE_ERRORS,
     recommend_hotels,
 )
 from tripmart.models.segments import HABITS, segment_travellers
@@ -154,9 +154,9 @@ def test_recommendations_equal_scoring_every_hotel(spark, request, data):
         links.update([*pairwise(taken_up), *pairwise(reversed(taken_up))])
     all_links, votes = Counter(known for known, _ in links.elements()), Counter()
     for (known, other), count in links.items():
-        if count >= RULE_GUESTS and count / all_links[known] >= RULE_CONFIDENCE:
+        if (share := (count - RULE_ERRORS * count**0.5) / all_links[known]) >= RULE_CONFIDENCE:
             for code in (code for code in own if known in in_turn[code]):
-                votes[code, other] += count / all_links[known]
+                votes[code, other] += share
 
     def score(code, hotel):
         nearby = own_here[code, hotel[1]] / city_guests[hotel[1]]

@@ -23,9 +23,10 @@ _KNOWN = ["known_name", "known_place"]
 
 # The average taste weighs as much as this many of a traveller's own hotels.
 PRIOR_STAYS = 6
-# A link is a rule if this many guests share it and it has this share of the hotel's links.
-RULE_GUESTS = 3
-RULE_CONFIDENCE = 0.05
+# A link is a rule if it has this share of its hotel's links, even after its guests are reduced by
+# so many standard errors, as a few guests can share a link by chance.
+RULE_CONFIDENCE = 0.01
+RULE_ERRORS = 2
 
 
 def recommend_hotels(hotels: DataFrame, k: int = 5) -> DataFrame:
@@ -94,15 +95,16 @@ def recommend_hotels(hotels: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _rules(used: DataFrame) -> DataFrame:
-    """From a known hotel to another, with the ``confidence``: that link's share of the first's.
+    """From a known hotel to another, with the ``confidence``: that link's assured share.
 
-    Shares add up to 1, so a hotel cannot have more than ``1 / RULE_CONFIDENCE`` rules. They are
+    A hotel's shares add up to under 1, so it has fewer than ``1 / RULE_CONFIDENCE`` rules. They are
     decimals, whose sums do not depend on their order.
     """
     in_turn = Window.partitionBy("user_code").orderBy("first_stay", *HOTEL)
     hotel = F.struct(*HOTEL)
     beside = F.array_compact(F.array(F.lag(hotel).over(in_turn), F.lead(hotel).over(in_turn)))
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(*_KNOWN))
+    assured = F.col("count") - RULE_ERRORS * F.sqrt("count")
+    share = assured / F.sum("count").over(Window.partitionBy(*_KNOWN))
     return (
         used.select(*HOTEL, beside)
         .toDF(*_KNOWN, "beside")
@@ -110,7 +112,7 @@ def _rules(used: DataFrame) -> DataFrame:
         .groupBy(*_KNOWN, *HOTEL)
         .count()
         .withColumn("confidence", share.cast("decimal(13,12)"))
-        .where((F.col("count") >= RULE_GUESTS) & (F.col("confidence") >= RULE_CONFIDENCE))
+        .where(F.col("confidence") >= RULE_CONFIDENCE)
         .drop("count")
         .transform(materialize)
     )
