@@ -1,8 +1,11 @@
-"""Small corpora of made-up prose."""
+"""Small corpora of made-up prose, and a comparison with SQL."""
 
 import random
 import re
 import string
+from collections import Counter
+
+import duckdb
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for columns of their own.
@@ -38,6 +41,18 @@ def labels(spark, pairs):
     return spark.createDataFrame(list(pairs), "doc_id long, label int").coalesce(1)
 
 
+def assert_matches_sql(result, statement, data_dir):
+    with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
+        for table in ("documents", "pages"):
+            connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        tables = result.toArrow(), connection.sql(statement).to_arrow_table()
+    actual, expected = ([(field.name, field.type) for field in table.schema] for table in tables)
+    assert actual == expected
+    actual, expected = (Counter(zip(*table.to_pydict().values())) for table in tables)
+    assert actual == expected
+
+
 ODD_ROWS = [
     (1001, None, None, None),
     (1002, "", "en", "src0"),

@@ -30,11 +30,10 @@ def by_repeated_redistribution(leaves, budget, mixture, depth=0):
         for name in able:
             share = Fraction(left * weight[name], sum(map(weight.get, able)))
             given[name] = min(given[name] + share, room[name])
-    return {
-        path: share
-        for name, below in children.items()
-        for path, share in by_repeated_redistribution(below, given[name], mixture, depth + 1).items()
-    }
+    shares = {}
+    for name, below in children.items():
+        shares |= by_repeated_redistribution(below, given[name], mixture, depth + 1)
+    return shares
 
 
 def test_a_shortage_goes_to_siblings_before_it_leaves_the_subtree(spark):
@@ -101,7 +100,9 @@ def test_odd_rows_under_a_budget_beyond_all_capacity(spark):
     )
 
 
-def test_senseless_mixtures_are_refused():
-    for options in ({"weights": {"site": {}}}, {"weights": {"lang": {"en": -1}}}, {"max_epochs": 0}):
-        with pytest.raises(ValueError):
-            Mixture(**options)
+@pytest.mark.parametrize(
+    "options", [{"weights": {"site": {}}}, {"weights": {"lang": {"en": -1}}}, {"max_epochs": 0}]
+)
+def test_senseless_mixtures_are_refused(options):
+    with pytest.raises(ValueError):
+        Mixture(**options)

@@ -36,8 +36,8 @@ def near_pairs(values, distance):
 def corpus():
     words = prose("original", 400).split()
     edited = [" ".join(words[: 9 * n] + ["edit"] + words[9 * n + n % 7 :]) for n in range(40)]
-    texts = edited + [prose("copied", 30)] * 30 + [prose(n, n) for n in range(1, 30)] + ["A b", "a B"]
-    return [*enumerate(texts), *ODD_ROWS, (None, prose("copied", 30))]
+    texts = edited + [prose("copied", 30)] * 30 + [prose(n, n) for n in range(1, 30)]
+    return [*enumerate([*texts, "A b", "a B"]), *ODD_ROWS, (None, prose("copied", 30))]
 
 
 @pytest.mark.usefixtures("at_scale")

@@ -12,7 +12,9 @@ from tripmart.llm.substrings import count_min_estimates, remove_repeated_passage
 def by_brute_force(rows, window):
     split = [(row[0], split_words(row[1])) for row in rows]
     seen = Counter(
-        tuple(words[at : at + window]) for _, words in split for at in range(len(words) - window + 1)
+        tuple(words[at : at + window])
+        for _, words in split
+        for at in range(len(words) - window + 1)
     )
     result = Counter()
     for doc_id, words in split:

@@ -25,7 +25,8 @@ def examples(spark, given):
 
 
 def test_viterbi_finds_the_likeliest_of_all_splits():
-    segmenter, generator = Segmenter({"a": 9, "ab": 7, "bab": 3, "ba": 5, "cc": 1}), random.Random(0)
+    segmenter = Segmenter({"a": 9, "ab": 7, "bab": 3, "ba": 5, "cc": 1})
+    generator = random.Random(0)
     for _ in range(100):
         name = "".join(generator.choices("abc", k=generator.randint(1, 8)))
         cuts = [some for n in range(len(name)) for some in combinations(range(1, len(name)), n)]
@@ -43,7 +44,7 @@ def test_names_are_split_into_known_words_and_the_rest():
 
 
 def test_a_word_must_be_used_by_two_hosts(spark):
-    given = [("x://a/", "<p class=big>Garden winbig</p> winbig"), ("x://b/", "garden"), (None, None)]
+    given = [("x://a/", "<p id=big>Garden winbig</p> winbig"), ("x://b/", "garden"), (None, None)]
     fitted = url_filter.fit_segmenter(spark.createDataFrame(given, "url string, html string"), ())
     assert fitted.costs == {"garden": 0}
 

@@ -107,9 +107,10 @@ def test_odd_records_have_defined_outcomes(spark):
 @pytest.mark.usefixtures("at_scale")
 def test_the_as_of_join_equals_brute_force_with_a_hot_url(spark):
     generator = random.Random(0)
+    urls = [f"{URL}hot" if n % 3 else f"{URL}{n % 7}" for n in range(4000)]
     visits = [
-        (f"{n:04}", generator.randrange(900), 304 if n % 50 else 200, f"{URL}{n % 7 * (n % 3 // 2)}")
-        for n in range(4000)
+        (f"{n:04}", generator.randrange(900), 304 if n % 50 else 200, url)
+        for n, url in enumerate(urls)
     ]
     records = [record(name, *when, payload=name.encode(), url=url) for name, *when, url in visits]
     responses = sorted((day, name, url) for name, day, status, url in visits if status == 200)
@@ -118,7 +119,8 @@ def test_the_as_of_join_equals_brute_force_with_a_hot_url(spark):
         return [None, *(n.encode() for d, n, u in responses if u == url and d < day)][-1]
 
     expected = [(name, latest(day, url)) for name, day, status, url in visits if status == 304]
-    assert rows(resolve_revisits(parsed(spark, records)), "record_id", "payload") == Counter(expected)
+    resolved = resolve_revisits(parsed(spark, records))
+    assert rows(resolved, "record_id", "payload") == Counter(expected)
 
 
 def test_an_empty_archive_gives_no_rows(spark):

@@ -81,8 +81,8 @@ def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
         .withColumn("copy", F.row_number().over(same_document))
         .where("copy = 1")
     )
-    drawn = once.join(draws.hint("merge"), "key")
-    return drawn.select(F.col("doc").withField("epoch", F.col("epoch")).alias("doc")).select("doc.*")
+    with_epoch = F.col("doc").withField("epoch", F.col("epoch")).alias("doc")
+    return once.join(draws.hint("merge"), "key").select(with_epoch).select("doc.*")
 
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
@@ -103,8 +103,9 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     for level in LEVELS:
         nodes = rooted.groupBy(*path, level).agg(capacity).where("capacity > 0")
         spare = budgets.select(*path, F.expr("capacity - budget AS spare"))
-        nodes = join(nodes.withColumn("weight", _weight(mixture, level)), spare, path, "inner", True)
-        ranked = _mark_open_siblings(materialize(nodes), path, level)
+        nodes = nodes.withColumn("weight", _weight(mixture, level))
+        nodes = materialize(join(nodes, spare, path, null_safe=True))
+        ranked = _mark_open_siblings(nodes, path, level)
         pools = (
             ranked.where("open")
             .groupBy(*path)
@@ -112,7 +113,7 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
         )
         # Rounding the running total, not each share, makes the shares add up.
         share = "shared * weight_so_far DIV open_weight - shared * weight_before DIV open_weight"
-        budgets = join(ranked, pools, path, "left", True).select(
+        budgets = join(ranked, pools, path, "left", null_safe=True).select(
             *path, level, "capacity", F.expr(f"if(open, {share}, capacity) AS budget")
         )
         path.append(level)

@@ -115,7 +115,8 @@ def fit_quality_model(
         .select("doc.*", "label")
         .mapInArrow(
             describe_batches,
-            "doc_id long, label int, buckets array<int>, values array<float>, numbers array<double>",
+            "doc_id long, label int,"
+            " buckets array<int>, values array<float>, numbers array<double>",
         )
         .toArrow()
         .sort_by("doc_id")
@@ -192,7 +193,7 @@ def describe(text: bytes, metadata: Sequence[float | None], buckets: int) -> Fea
         math.log1p(len(text) / n_words),
         np.count_nonzero(hashes[1:] == hashes[:-1]) / n_words,
         (len(lines) - len(set(lines))) / max(len(lines), 1),
-        *(np.count_nonzero(np.diff(np.sort(run)) == 0) / n_words for run in (hashes, pairs, triples)),
+        *((np.diff(np.sort(run)) == 0).sum() / n_words for run in (hashes, pairs, triples)),
         *(byte_shares[members].sum() for members in _BYTE_CLASSES),
         *np.arcsinh(np.array(metadata, float)),
     ]

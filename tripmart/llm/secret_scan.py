@@ -29,7 +29,7 @@ _ACCESS_KEY = re.compile("AKIA[A-Z0-9]{12,}")
 _HEX = re.compile("[0-9a-f]{32,}")
 
 # Places where a credential stands; the group that matches is the value.
-_NAME = "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret)[_-]?key)"
+_NAME = "(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret).?key)"
 _VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']*[^\s"'.,;)]))"""
 _CONTEXT = re.compile(
     "|".join(
@@ -68,7 +68,8 @@ def find_secrets(
     """
     secrets = text_function(
         partial(scan, model=model, min_bits=min_bits),
-        "array<struct<kind: string, start: long, end: long, value_start: long, guess_bits: double>>",
+        "array<struct<kind: string, start: long, end: long,"
+        " value_start: long, guess_bits: double>>",
     )
     return docs.select("doc_id", secrets("text").alias("secrets"))
 

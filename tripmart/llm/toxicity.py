@@ -155,7 +155,7 @@ def learn_weights(
 
 
 def fold(text: str) -> str:
-    """The text's words in lower case, undisguised and joined by spaces. Accents and numbers stay."""
+    """A text's words, lower-cased, undisguised and joined by spaces. Accents and numbers stay."""
     text = _UNUSUAL.sub(_fold_character, unicodedata.normalize("NFKC", text).lower())
     text = _STAND_INS.sub(_fold_stand_ins, text)
     return b" ".join(text.encode().translate(_TO_SPACES).split()).decode()

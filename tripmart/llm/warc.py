@@ -90,7 +90,7 @@ def resolve_revisits(
     If both have an ETag, these must be equal but for the weak mark; otherwise Last-Modified must.
 
     The columns are record_id, url, captured_at, outcome, original_id, original_captured_at, headers
-    and payload. The ``outcome`` is ``resolved``, ``validator_mismatch``, ``no_validator`` if the two
+    and payload. The ``outcome`` is ``resolved``, ``validator_mismatch``, ``no_validator`` if they
     share none, or ``no_earlier_response``, which includes a null URL or time. Only a resolved row
     has a payload and headers: the original's, with the revisit's ``permitted_headers`` in place of
     those of the same name. A repeated revisit repeats its row, a repeated response counts once,
