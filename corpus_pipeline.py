@@ -2,7 +2,7 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, extra ones included; an empty table stays
-empty. Every result is stored as Parquet in the shared scratch folder before the next stage reads it.
+empty. Each result is stored as Parquet in the shared scratch folder for the next stage to read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
