@@ -13,7 +13,8 @@ def test_a_flight_fact_has_the_id_of_its_normalized_row(spark, awkward_dir):
     shared = ["travel_id", "price", "time_", "distance"]
     facts = rows(queries.flights_facts(spark, awkward_dir), "flights_id", "departure_date", *shared)
     day = F.date_format("departure_date", "yyyyMMdd").cast("int")
-    assert facts and facts <= rows(queries.normalize_flights(spark, awkward_dir), "id", day, *shared)
+    flights = queries.normalize_flights(spark, awkward_dir)
+    assert facts and facts <= rows(flights, "id", day, *shared)
 
 
 def test_a_stay_fact_has_the_id_of_its_normalized_row(spark, awkward_dir):

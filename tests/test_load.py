@@ -154,7 +154,8 @@ def test_a_missing_feed_is_refused_unless_it_is_to_be_read_as_empty(loaded, stor
     load, before = Load(NOON, replace=True), list(map(files_of, loaded))
     with pytest.raises(publish.MissingFeedError, match="has no flights.csv"):
         publish.load_files(str(tmp_path), *loaded, load)
-    assert_rows(attempt_reload(str(tmp_path), *loaded, load), [("refused", "flights.csv", 4, 4, 4, 3)])
+    report = attempt_reload(str(tmp_path), *loaded, load)
+    assert_rows(report, [("refused", "flights.csv", 4, 4, 4, 3)])
     assert list(map(files_of, loaded)) == before
 
     report = attempt_reload(str(tmp_path), *stores, replace(load, missing_as_empty=True))
@@ -223,7 +224,9 @@ def test_unreadable_dates_are_reported_or_stop_a_strict_load(spark, store):
     assert_rows(report, [("hotels", 1, 1, "2/30/2022", 100, datetime(2022, 3, 7))])
 
 
-@pytest.mark.parametrize(("name", "feed"), [("normalize_flights", "flights"), ("normalize_stays", "hotels")])
+@pytest.mark.parametrize(
+    ("name", "feed"), [("normalize_flights", "flights"), ("normalize_stays", "hotels")]
+)
 def test_a_query_leaves_its_report_in_the_target(spark, store, tmp_path, name, feed):
     bookings = {FLIGHTS_FEED: [flight(), flight(date_text="")], HOTELS_FEED: [stay(date_text="")]}
     data_dir = write_data_folder(tmp_path, bookings)

@@ -49,7 +49,8 @@ def test_changes_are_laid_over_a_table_until_it_is_compacted(spark, tmp_path, mo
     store, keyed = Store(spark, str(tmp_path), "keyed"), replace(WHOLE, key="item")
     store.create_database()
     store.write(keyed, sales(spark, "('a', 1), ('b', 1), ('c', 1)"), "first")
-    for load, values in (("second", "('a', 2), ('b', 0), ('d', 2)"), ("third", "('d', 0), ('b', 3)")):
+    changes = {"second": "('a', 2), ('b', 0), ('d', 2)", "third": "('d', 0), ('b', 3)"}
+    for load, values in changes.items():
         store.change(keyed, sales(spark, values).selectExpr("*", "month = 0 AS is_removed"), load)
         store.register(keyed)
         store.compact(keyed)

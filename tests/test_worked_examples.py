@@ -163,7 +163,11 @@ EXAMPLES = {
     ),
     "weekly_airline_demand": example(
         flights=[leg(1, 7), leg(1, 13), leg(1, 21)],
-        expected=[("Sky", march(7), 2, 1, 2), ("Sky", march(14), 0, 0, 1), ("Sky", march(21), 1, 0, 1)],
+        expected=[
+            ("Sky", march(7), 2, 1, 2),
+            ("Sky", march(14), 0, 0, 1),
+            ("Sky", march(21), 1, 0, 1),
+        ],
     ),
     "route_fare_statistics": example(
         flights=[*(flight(price=price) for price in (-1, 100, 200, 600)), flight(distance_km=0)],

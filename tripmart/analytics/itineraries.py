@@ -85,14 +85,14 @@ def _route_runs(steps: DataFrame) -> DataFrame:
         .agg(F.min("received_at").alias("received_at"), F.count("*").alias("count"))
         .groupBy("travel_code", "day")
         .agg(F.sort_array(F.collect_list(route)).alias("routes"))
-        .withColumn("end", _first_airport("dst", lambda at: _flights("dst", at) > _flights("src", at)))
     )
+    end = _first_airport("dst", lambda at: _flights("dst", at) > _flights("src", at))
     # A day that ends where it began shows no start of its own. It began where the traveller last
     # landed or, on a trip's first day, at an airport that is not passed through.
     so_far = Window.partitionBy("travel_code").orderBy("day")
     left_once = _first_airport("src", lambda at: _flights("src", at) == 1)
     return (
-        days.withColumn("start", F.coalesce(F.last("end", ignorenulls=True).over(so_far), left_once))
+        days.withColumn("start", F.coalesce(F.last(end, ignorenulls=True).over(so_far), left_once))
         .where("size(routes) > 1")
         .select("travel_code", "day", F.inline(trail_runs(F.col("routes"), F.col("start"))))
         .withColumnsRenamed({"src": "origin", "dst": "place"})

@@ -91,7 +91,7 @@ def backfill_late_travellers(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_warehouse_load(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Load the warehouse from the earlier rows, apply the later ones, and list the changed trips."""
+    """Load the warehouse from the earlier rows, apply the later ones, and list changed trips."""
     earlier, later = split_feeds(read_feeds(spark, data_dir), cutoff)
     stores = Store.scratch(spark, "normalized"), Store.scratch(spark, "warehouse")
     load_feeds(earlier, *stores, Load(LOAD_TIME))

@@ -30,7 +30,14 @@ from tripmart.plans.layers import (
     read_layer,
     spans_layer,
 )
-from tripmart.plans.normalize import FLIGHTS, HOTELS, HOTELS_STAYS, NORMALIZED_TABLES, TRAVELS, USERS
+from tripmart.plans.normalize import (
+    FLIGHTS,
+    HOTELS,
+    HOTELS_STAYS,
+    NORMALIZED_TABLES,
+    TRAVELS,
+    USERS,
+)
 from tripmart.plans.snapshot import snapshot_by_traveller_code, snapshot_from_facts
 from tripmart.session import materialize, run_together
 from tripmart.sources.store import CHANGES, ConflictingLoadError, Store
@@ -82,7 +89,8 @@ def changed_trips(warehouse: Store, delivery: str) -> DataFrame:
     def figures(load: str, when: str) -> DataFrame:
         tables = read_layer(warehouse, [star.USERS_DIM, star.TRAVELS_SNAP], load)
         trips = lookup(tables[star.TRAVELS_SNAP], changed, ["Travels_ID"], "left_semi")
-        return snapshot_by_traveller_code(tables | {star.TRAVELS_SNAP: materialize(trips)}).selectExpr(
+        tables[star.TRAVELS_SNAP] = materialize(trips)
+        return snapshot_by_traveller_code(tables).selectExpr(
             "Travels_ID",
             f"user_code AS owner_{when}",
             f"CAST(Flights_cost + Hotels_cost AS {TOTAL}) AS cost_{when}",
@@ -219,6 +227,7 @@ def _dimension_changes(stored: Tables, added: Tables, load: Load) -> Builders:
 def _affected_trips(tables: Tables, added: Tables, old_calendar: DataFrame) -> DataFrame:
     """The trips with a new booking, or with a stay on a day that the calendar has gained."""
     new_days = tables[star.TIME_DIM].select("Full_date").exceptAll(old_calendar.select("Full_date"))
+    # The calendar bounds what is broadcast.
     covered = join_broadcast(tables[HOTELS_STAYS], new_days.toDF("check_in"), ["check_in"])
     trips = [rows.select("travel_id") for rows in (added[FLIGHTS], added[HOTELS_STAYS], covered)]
     return reduce(DataFrame.union, trips).dropna().distinct()

@@ -34,8 +34,9 @@ def attempt_reload(
         tables = read_layer(warehouse, star.STAR_TABLES)
     except MissingTableError:
         tables = {table: table.empty(spark) for table in COUNTED.values()}
+    counts = {name: tables[table].select(F.count("*")) for name, table in COUNTED.items()}
     return spark.range(1).select(
         F.lit(outcome).alias("outcome"),
         F.lit(",".join(missing_feeds(spark, folder)) or None).cast("string").alias("missing_files"),
-        *[tables[table].select(F.count("*")).scalar().alias(name) for name, table in COUNTED.items()],
+        *[count.scalar().alias(name) for name, count in counts.items()],
     )

@@ -230,7 +230,7 @@ class Store:
         if table.each_load is EachLoad.APPENDS:
             return paths, []
         if table.each_load is EachLoad.REPLACES_TABLE:
-            whole = max((n for n, path in enumerate(paths) if not path.endswith(CHANGES)), default=0)
+            whole = max((n for n, p in enumerate(paths) if not p.endswith(CHANGES)), default=0)
             return paths[whole:], paths[:whole]
         partitions = [
             (name, f"{path}/{name}")
