@@ -12,7 +12,7 @@ from tripmart.sources.ingest import (
     ingest_feed,
     ingest_feeds,
 )
-from tripmart.sources.landing import read_lines
+from tripmart.sources.landing import LandedFiles, read_lines
 
 
 def write(path, content):
@@ -72,6 +72,21 @@ def test_lines_are_typed_by_their_own_header_or_quarantined(spark, store):
     assert_rows(store.read(FILE_REPORT), [(1, "hotels.csv", 1, 4), (2, "hotels.csv", 0, 2)])
 
 
+def test_only_the_very_first_line_of_a_landed_file_is_its_header(spark, store, tmp_path):
+    header, folder = "code;company;name;gender;age", tmp_path / "in" / "file_name=users.csv"
+    many = [f"{code};Alfa;Ana;;" for code in range(300)]
+    write(folder / "file_id=1" / "part-9", "\n".join([header, *many, "", "x;;;;"]).encode())
+    write(folder / "file_id=1" / "part-10", header.encode())
+    write(folder / "file_id=2" / "part-0", f"\n{header}\n900;Alfa;Ana;;".encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        feeds = ingest_feeds(LandedFiles(spark, str(tmp_path / "in")), store, "today")
+    assert_rows(feeds.users.select("user_code"), [(code,) for code in range(300)])
+    assert_rows(
+        store.read(REJECTED_LINES).select("file_id", "line_no", "reason"),
+        [(1, n, "bad_number") for n in (303, 304)] + [(2, n, "bad_header") for n in (2, 3)],
+    )
+
+
 def test_the_first_line_of_a_repeated_traveller_wins(spark, store):
     header = "code;company;name;gender;age"
     lines = file_lines(2, "users.csv", header, "1;Late;Ana;;", ";Nobody;Rui;;")

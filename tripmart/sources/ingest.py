@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import AMOUNT
 from tripmart.functions.text import null_if_missing, split_fields, unquote
-from tripmart.operators.joins import lookup
+from tripmart.operators.joins import choose_join
 from tripmart.operators.ordering import first_per_group
 from tripmart.session import materialize, run_together
 from tripmart.sources.feeds import FEED_LINES, STAY, TICKET, TRAVELLER, Feeds
+from tripmart.sources.landing import LandedFiles, NumberedLines
 from tripmart.sources.store import Store
 from tripmart.sources.tables import EachLoad, Table
 
@@ -62,48 +63,66 @@ _FILE = ["file_id", "file_name"]
 _ACCEPTED = "reason IS NULL AND line_no > 1"
 
 
-def ingest_feed(lines: DataFrame, feed: FeedFile, store: Store, load: str) -> DataFrame:
+def ingest_feed(
+    lines: LandedFiles | DataFrame, feed: FeedFile, store: Store, load: str
+) -> DataFrame:
     """The typed rows of one feed's files, led by ``file_id`` and ``line_no``.
 
     Its rejected lines and a count per file go to ``store``.
     """
-    checked = materialize(check_lines(lines, feed))
+    checked = check_lines(lines, [feed])
     _record(checked, store, load)
     return checked.where(_ACCEPTED).select("file_id", "line_no", *feed.columns)
 
 
-def ingest_feeds(lines: DataFrame, store: Store, load: str) -> Feeds:
+def ingest_feeds(lines: LandedFiles | DataFrame, store: Store, load: str) -> Feeds:
     """The three feeds from the lines of all landed files.
 
     Rejected lines, those of files with any other name among them, and a count per file go to
     ``store``. Flights and stays keep their repeats. A traveller needs a code, and of several
     lines with one code the first, by file and line, is kept.
     """
+    checked = check_lines(lines, FEED_FILES, reject_others=True)
+    _record(checked, store, load)
 
-    def check(feed: FeedFile) -> DataFrame:
-        return materialize(check_lines(lines, feed))
-
-    checked = run_together(store.spark, *[partial(check, feed) for feed in FEED_FILES])
-    strays = lines.where(
-        ~F.col("file_name").isin([feed.name for feed in FEED_FILES]) & (F.col("line_text") != "")
-    ).withColumn("reason", F.lit("bad_header"))
-    verdicts = [rows.select(*REJECTED_LINES.columns) for rows in (*checked, strays)]
-    _record(reduce(DataFrame.unionByName, verdicts), store, load)
-
-    users, flights, hotels = (rows.where(_ACCEPTED) for rows in checked)
+    accepted = checked.where(_ACCEPTED)
+    users, flights, hotels = (accepted.where(_is_of([feed])) for feed in FEED_FILES)
     users = first_per_group(users.dropna(subset="user_code"), ["user_code"], ["file_id", "line_no"])
     return Feeds(users.select(*TRAVELLER), flights.select(*TICKET), hotels.select(*STAY))
 
 
-def check_lines(lines: DataFrame, feed: FeedFile) -> DataFrame:
-    """Parse the non-empty lines of one feed's files, and give each rejected line a ``reason``.
+def check_lines(
+    lines: LandedFiles | DataFrame, feeds: Sequence[FeedFile], reject_others: bool = False
+) -> DataFrame:
+    """Parse the non-empty lines of the feeds' files as they are read, and store them once.
 
-    The reason is the first that applies of ``bad_header`` (the file's first line is not the
-    feed's names in some order), ``bad_layout`` (broken quoting or a wrong field count) and
-    ``bad_number``. Only rejected lines keep their ``line_text``. Dates stay text.
+    A rejected line has the first ``reason`` that applies of ``bad_header`` (the file's first line
+    is not the feed's names in some order), ``bad_layout`` (broken quoting or a wrong field count)
+    and ``bad_number``. Accepted rows do not keep their ``line_text``. Dates stay text.
     """
-    lines = lines.where((F.col("file_name") == feed.name) & (F.col("line_text") != ""))
-    laid_out = lookup(lines, _header_positions(lines, feed), _FILE, "left")
+    source = lines if isinstance(lines, LandedFiles) else NumberedLines(lines)
+    headers = materialize(source.first_lines(_is_of(feeds), [feed.headers[1] for feed in feeds]))
+    join = choose_join(headers)
+    parts = [
+        _parse(join(source.scan(_is_of([feed])), _positions(headers, feed), _FILE, "left"), feed)
+        for feed in feeds
+    ]
+    if reject_others:
+        reason = F.expr("if(line_text = '', 'empty', 'bad_header')")
+        parts.append(source.scan(~_is_of(feeds)).withColumn("reason", reason))
+    # Only its number tells a file's header from a later line that has names in place of numbers.
+    return (
+        source.store(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
+        .where("NOT reason <=> 'empty'")
+        .withColumn("reason", F.expr("if(line_no = 1 AND reason = 'bad_number', NULL, reason)"))
+    )
+
+
+def _is_of(feeds: Sequence[FeedFile]) -> Column:
+    return F.col("file_name").isin([feed.name for feed in feeds])
+
+
+def _parse(laid_out: DataFrame, feed: FeedFile) -> DataFrame:
     fields = laid_out.withColumn("fields", split_fields(F.col("line_text")))
     texts = (
         fields.withColumns(
@@ -118,25 +137,25 @@ def check_lines(lines: DataFrame, feed: FeedFile) -> DataFrame:
     )
     unreadable = " OR ".join(f"{n} IS NOT NULL AND {v} IS NULL" for n, v in numbers.items())
     reason = f"""CASE
+        WHEN line_text = '' THEN 'empty'
         WHEN positions IS NULL THEN 'bad_header'
         WHEN fields IS NULL OR size(fields) != {len(feed.headers)} THEN 'bad_layout'
-        WHEN line_no > 1 AND ({unreadable}) THEN 'bad_number'
+        WHEN {unreadable} THEN 'bad_number'
     END"""
     return parsed.withColumn("reason", F.expr(reason)).selectExpr(
-        *_FILE,
-        "line_no",
+        *laid_out.drop("line_text", "positions").columns,
         "if(reason IS NULL, NULL, line_text) AS line_text",
         "reason",
         *[f"{numbers.get(name, name)} AS {name}" for name in feed.columns],
     )
 
 
-def _header_positions(lines: DataFrame, feed: FeedFile) -> DataFrame:
+def _positions(headers: DataFrame, feed: FeedFile) -> DataFrame:
     """Per file with a good header, the ``positions`` of the feed's columns among its fields."""
     names = F.col("names")
     positions = F.transform(F.lit(list(feed.headers)), lambda h: F.array_position(names, h) - 1)
     return (
-        materialize(lines.where("line_no = 1"))
+        headers.where(_is_of([feed]))
         .withColumn("names", F.transform(split_fields(F.col("line_text")), unquote))
         .where(F.sort_array(names) == F.lit(sorted(feed.headers)))
         .select(*_FILE, positions.cast("array<int>").alias("positions"))

@@ -1,67 +1,115 @@
 """Read landed text files as numbered lines, splitting large files over many tasks."""
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import lookup
 from tripmart.session import materialize
 
-_BLOCK = ["file_id", "file_name", "part", "block_start"]
+_FILE = ["file_id", "file_name"]
+_BLOCK = [*_FILE, "part", "block_start"]
 
 
-def file_names(spark: SparkSession, folder: str) -> set[str]:
-    """The names of the files that :func:`read_lines` would open, empty ones included."""
-    names = set()
-    for uri in spark.read.text(folder).inputFiles():
-        in_parts = re.search(r"/file_name=([^/]*)/(file_id=[^/]*/)?[^/]*$", uri)
-        names.add(unquote(in_parts[1] if in_parts else uri.rpartition("/")[2]))
-    return names
-
-
-def read_lines(
-    spark: SparkSession, folder: str, file_name: str | None = None, line_break: str | None = None
-) -> DataFrame:
-    """One row (file_id, file_name, line_no, line_text) per line of the files in ``folder``.
-
-    The folder has one of three layouts:
+class LandedFiles:
+    """The lines of the text files in a folder, which has one of three layouts:
 
     * ``users.csv``: one file per feed, whose ``file_id`` is 0;
     * ``file_id=17/users.csv``: many numbered files per feed;
     * ``file_name=users.csv/file_id=17/<parts>``: files uploaded in parts that follow in name order.
 
-    With ``file_name``, only the files of that name are opened. Any kind of line break ends a
-    line, unless ``line_break`` names one.
+    Any kind of line break ends a line, unless ``line_break`` names one.
 
     A task that reads a block from the middle of a file cannot know its line numbers. So each
-    numbers its own lines, and a running count over the file's blocks supplies the offsets.
+    numbers its own lines, and a running count over the file's blocks supplies the offsets. Lines
+    can be parsed in between, which spares storing them twice.
     """
-    text = spark.read.text(folder, lineSep=line_break)
-    number = F.col("file_id") if "file_id" in text.columns else F.lit(0)
-    name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
-    if file_name:
-        text = text.where(name.cast("string") == file_name)
-    # Stored, because a second scan may cut the files into other blocks.
-    lines = materialize(
-        text.select(
+
+    def __init__(self, spark: SparkSession, folder: str, line_break: str | None = None):
+        text = spark.read.text(folder, lineSep=line_break)
+        number = F.col("file_id") if "file_id" in text.columns else F.lit(0)
+        name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
+        self._lines = text.select(
             number.cast("bigint").alias("file_id"),
             F.coalesce(name.cast("string"), F.lit("")).alias("file_name"),
             F.col("_metadata.file_name").alias("part"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").alias("line_text"),
-        ).withColumn("position", F.monotonically_increasing_id())
-    )
-
-    in_file = Window.partitionBy("file_id", "file_name").orderBy(
-        F.length("part"), "part", "block_start"
-    )
-    offsets = (
-        lines.groupBy(*_BLOCK)
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .select(*_BLOCK, (F.sum("lines").over(in_file) - F.col("last_position")).alias("offset"))
-    )
-    return lookup(lines, materialize(offsets), _BLOCK).selectExpr(
-        "file_id", "file_name", "CAST(position + offset AS int) AS line_no", "line_text"
-    )
+        )
+
+    def names(self) -> set[str]:
+        """The names of the files, empty ones included."""
+        names = set()
+        for uri in self._lines.inputFiles():
+            in_parts = re.search(r"/file_name=([^/]*)/(file_id=[^/]*/)?[^/]*$", uri)
+            names.add(unquote(in_parts[1] if in_parts else uri.rpartition("/")[2]))
+        return names
+
+    def scan(self, files: Column) -> DataFrame:
+        """The lines of the files that meet a condition on ``file_name``; no others are opened."""
+        return self._lines.where(files).withColumn("position", F.monotonically_increasing_id())
+
+    def first_lines(self, files: Column, cues: Sequence[str]) -> DataFrame:
+        """Each file's first ``line_text`` if it holds one of the ``cues``, and null otherwise."""
+        text = F.col("line_text")
+        # The cues leave few distinct lines to compare.
+        candidate = F.when(reduce(or_, map(text.contains, cues)), text).alias("line_text")
+        return (
+            self.scan(files & (F.col("block_start") == 0))
+            .groupBy(*_FILE, "part", candidate)
+            .agg(F.min("position").alias("position"))
+            .groupBy(*_FILE)
+            .agg(F.expr("min_by(line_text, struct(length(part), part, position)) AS line_text"))
+        )
+
+    def store(self, scanned: DataFrame) -> DataFrame:
+        """Store a row for every line of a :meth:`scan`, and give each its ``line_no``."""
+        lines = materialize(scanned)
+        in_file = Window.partitionBy(*_FILE).orderBy(F.length("part"), "part", "block_start")
+        offsets = (
+            lines.groupBy(*_BLOCK)
+            .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+            .select(*_BLOCK, (F.sum("lines").over(in_file) - F.col("last")).alias("offset"))
+        )
+        return (
+            lookup(lines, materialize(offsets), _BLOCK)
+            .withColumn("line_no", F.expr("CAST(position + offset AS int)"))
+            .drop("part", "block_start", "position", "offset")
+        )
+
+
+@dataclass(frozen=True)
+class NumberedLines:
+    """A table of lines that have their numbers already, to be used like :class:`LandedFiles`."""
+
+    lines: DataFrame
+
+    def scan(self, files: Column) -> DataFrame:
+        """The lines of the files that meet the condition."""
+        return self.lines.where(files)
+
+    def first_lines(self, files: Column, cues: Sequence[str]) -> DataFrame:
+        """Each file's first line, which takes no cues to find."""
+        return self.scan(files).where("line_no = 1")
+
+    def store(self, scanned: DataFrame) -> DataFrame:
+        """Store a row for every line."""
+        return materialize(scanned)
+
+
+def read_lines(
+    spark: SparkSession, folder: str, file_name: str | None = None, line_break: str | None = None
+) -> DataFrame:
+    """One row (file_id, file_name, line_no, line_text) per line of the :class:`LandedFiles`.
+
+    With ``file_name``, only the files of that name are opened.
+    """
+    files = LandedFiles(spark, folder, line_break)
+    chosen = F.col("file_name") == file_name if file_name else F.lit(True)
+    return files.store(files.scan(chosen)).select(*_FILE, "line_no", "line_text")
