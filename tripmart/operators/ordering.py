@@ -237,6 +237,11 @@ def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).select(ranking, *rows.columns)
 
 
+def first_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
+    """The first ``k`` rows in ``order``, for a ``k`` too large to gather from every task."""
+    return number_rows(rows, order, "_position").where(F.col("_position") <= k).drop("_position")
+
+
 def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group in ``order``.
 
