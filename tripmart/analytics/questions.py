@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.analytics.measures import FeedMeasures, WarehouseMeasures
 from tripmart.functions.amounts import TOTAL
 from tripmart.functions.dates import quarter_label
-from tripmart.operators.joins import join_spread
+from tripmart.operators.joins import choose_join
 from tripmart.operators.ordering import descending_ranks, first_per_group, top_rows
 from tripmart.plans.layers import read_layer
 from tripmart.plans.star import STAR_TABLES
@@ -28,9 +28,10 @@ def rank_clients(spend: DataFrame) -> DataFrame:
     spend = materialize(spend)
     ranks = {"flight_spend": "flight_rank", "hotel_spend": "hotel_rank"}
     steps = [partial(descending_ranks, spend, measure, name) for measure, name in ranks.items()]
+    join, *tables = run_together(spend.sparkSession, partial(choose_join, spend), *steps)
     ranked = spend
-    for measure, table in zip(ranks, run_together(spend.sparkSession, *steps)):
-        ranked = join_spread(ranked, table, [measure])
+    for measure, table in zip(ranks, tables):
+        ranked = join(ranked, table, [measure])
     return ranked.select(*spend.columns, *ranks.values())
 
 

@@ -5,6 +5,7 @@ operators range-partition the rows instead, work inside each range, and correct
 with a summary of the other ranges that has a row or two per range.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -75,13 +76,24 @@ def number_by_period(rows: DataFrame, period: str, spread: Column, name: str) ->
     cut by that hash's leading bits, and a small one is not. So the one shuffle leaves each
     period in few tasks, ready to be written as a partition.
     """
-    pieces = pieces_per_key(rows, [period])
-    hashed = rows.withColumn("_hash", F.shiftrightunsigned(F.xxhash64(spread), 33))
-    piece = F.lit(0) if pieces is None else F.shiftright(F.col("_hash") * pieces, 31)
-    ranges = hashed.withColumn("_range", F.shiftleft(F.col(period).cast("long"), 32) + piece)
+    ranges = rows.withColumns(
+        {
+            "_hash": F.shiftrightunsigned(F.xxhash64(spread), 33),
+            "_range": F.shiftleft(F.col(period).cast("long"), 32),
+        }
+    )
+    sizes, partitions = _range_sizes(ranges), shuffle_partitions(rows.sparkSession)
+    fair = max(sum(sizes.values()) / partitions / 2, SMALL_RANGE_ROWS)
+    if large := {start: math.ceil(size / fair) for start, size in sizes.items() if size > fair}:
+        pieces = F.map_from_arrays(F.lit(list(large)), F.lit(list(large.values())))[F.col("_range")]
+        piece = F.shiftright(F.col("_hash") * F.coalesce(pieces, F.lit(1)), 31)
+        ranges = ranges.withColumn("_range", F.col("_range") + piece)
+        sizes = _range_sizes(ranges)
     order = Window.partitionBy("_range").orderBy("_hash", *nulls_last(*rows.columns))
-    in_range = ranges.withColumn("_row", F.row_number().over(order) - 1)
-    return _numbered(in_range, _range_sizes(ranges), name, 1).drop("_hash")
+    # Each range becomes a file, so even few rows are worth a task for each.
+    dealt = ranges.repartition(min(len(sizes) or 1, partitions), "_range")
+    in_range = dealt.withColumn("_row", F.row_number().over(order) - 1)
+    return _numbered(in_range, sizes, name, 1).drop("_hash")
 
 
 def next_key(rows: DataFrame, key: str) -> int:

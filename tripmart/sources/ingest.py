@@ -103,10 +103,12 @@ def check_lines(
     source = lines if isinstance(lines, LandedFiles) else NumberedLines(lines)
     headers = materialize(source.first_lines(_is_of(feeds), [feed.headers[1] for feed in feeds]))
     join = choose_join(headers)
-    parts = [
-        _parse(join(source.scan(_is_of([feed])), _positions(headers, feed), _FILE, "left"), feed)
-        for feed in feeds
-    ]
+
+    def parse(feed: FeedFile) -> DataFrame:
+        positions = _positions(headers, feed)
+        return _parse(join(source.scan(_is_of([feed])), positions, _FILE, "left"), feed)
+
+    parts = run_together(headers.sparkSession, *[partial(parse, feed) for feed in feeds])
     if reject_others:
         reason = F.expr("if(line_text = '', 'empty', 'bad_header')")
         parts.append(source.scan(~_is_of(feeds)).withColumn("reason", reason))
