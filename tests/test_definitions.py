@@ -1,8 +1,10 @@
 """Every exact query returns what its SQL definition does, on ordinary, awkward and empty feeds."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     AT_SCALE,
@@ -39,10 +41,15 @@ NUMBERED = {
 }
 
 
+def assert_plan_scales(result):
+    steps = plan(result)
+    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert operator not in steps
+
+
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
-    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan(result)
+    assert_plan_scales(result)
     if name in NUMBERED:
         dense, *unique = result.select(*NUMBERED[name]).toArrow().to_pydict().values()
         assert sorted(dense) == list(range(1, len(dense) + 1))
@@ -54,15 +61,26 @@ def check(spark, name, data_dir):
 def checks(request, spark):
     """The selected cases, checked side by side because each mostly waits for small jobs.
 
-    The awkward feeds are planned as if they were large.
+    The awkward feeds are planned as if they were large, and the plans of all that is stored on
+    the way are checked too.
     """
-    at_scale = spark.newSession()
+    at_scale, write = spark.newSession(), DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        if writer._df.sparkSession is at_scale:
+            assert_plan_scales(writer._df)
+        write(writer, *arguments, **options)
+
     cases = [
         (test.callspec.params["name"], test.callspec.params["data"])
         for test in request.session.items
         if "checks" in test.fixturenames
     ]
-    with settings(at_scale, AT_SCALE), ThreadPoolExecutor(max_workers=6) as pool:
+    with (
+        settings(at_scale, AT_SCALE),
+        patch.object(DataFrameWriter, "parquet", checked_write),
+        ThreadPoolExecutor(max_workers=6) as pool,
+    ):
         return {
             (name, data): pool.submit(
                 check,
