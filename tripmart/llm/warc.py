@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.corpus import let
+from tripmart.llm.corpus import let, or_empty
 from tripmart.operators.joins import join_spread
 from tripmart.operators.ordering import max_before, with_running
 from tripmart.session import materialize
@@ -98,7 +98,9 @@ def resolve_revisits(
     """
     is_revisit = F.expr("warc_type = 'revisit' AND profile LIKE '%/server-not-modified'")
     is_full = F.expr("warc_type = 'response' AND status = 200 AND NOT truncated <=> true")
-    version = F.struct("captured_at", "record_id", F.xxhash64("headers").alias("headers_hash"))
+    # Copies of a response share this number, which only has to tell apart those of one URL.
+    identity = F.xxhash64("captured_at", "record_id", "headers").alias("identity")
+    version = F.struct("captured_at", "record_id", identity)
     captures = captures.withColumn("url", canonical_url("target_uri"))
 
     timeline = materialize(
@@ -116,34 +118,33 @@ def resolve_revisits(
     revisits = with_running(timeline, ["url"], order, latest=max_before("version"))
     revisits = materialize(
         revisits.where("is_revisit").select(
-            "record_id",
-            "url",
-            "captured_at",
-            "fresh",
-            F.struct("url", F.col("latest").alias("version")).alias("original"),
+            "record_id", "url", "captured_at", "fresh", "latest", "latest.identity"
         )
     )
+    # A filter would be pushed below the parsing and repeat it, and a key that can be null implies
+    # one. So the other records fold into one group, which no revisit names.
     originals = (
         captures.select(
-            F.when(is_full, F.struct("url", version.alias("version"))).alias("original"),
+            or_empty(F.when(is_full, F.col("url"))).alias("url"),
+            F.when(is_full, identity).otherwise(0).alias("identity"),
             F.when(is_full, F.struct("payload", "headers")).alias("stored"),
         )
-        .groupBy("original")
+        .groupBy("url", "identity")
         .agg(F.max("stored").alias("stored"))
     )
 
     fresh, stored = F.col("fresh"), F.col("stored.headers")
     resolved = F.col("outcome") == "resolved"
     return (
-        join_spread(revisits, originals, ["original"], "left")
+        join_spread(revisits, originals, ["url", "identity"], "left")
         .withColumn("outcome", _outcome(fresh, stored, F.col("stored").isNotNull()))
         .select(
             "record_id",
             "url",
             "captured_at",
             "outcome",
-            F.col("original.version.record_id").alias("original_id"),
-            F.col("original.version.captured_at").alias("original_captured_at"),
+            F.col("latest.record_id").alias("original_id"),
+            F.col("latest.captured_at").alias("original_captured_at"),
             F.when(resolved, _merge_headers(stored, fresh, permitted_headers)).alias("headers"),
             F.when(resolved, F.col("stored.payload")).alias("payload"),
         )
