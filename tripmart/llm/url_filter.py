@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.corpus import or_empty
+from tripmart.operators.ordering import first_rows
 from tripmart.session import materialize
 
 # Words that give away gambling, adult, pill, piracy and advertising sites.
@@ -146,10 +147,9 @@ def fit_segmenter(
         .groupBy("word")
         .agg(F.count("*").alias("uses"), (F.min("host") < F.max("host")).alias("shared"))
         .where("shared")
-        .orderBy(F.desc("uses"), "word")
-        .limit(max_words)
     )
-    return Segmenter(dict(counts.select("word", "uses").collect()), listed)
+    commonest = first_rows(counts.drop("shared"), [F.desc("uses"), "word"], max_words)
+    return Segmenter(dict(commonest.collect()), listed)
 
 
 def label_by_host_words(
@@ -178,8 +178,8 @@ def fit_url_model(examples: DataFrame, segmenter: Segmenter, max_tokens: int = 2
         .groupBy("token")
         .agg(F.expr("count_if(blocked) AS bad"), F.expr("count_if(NOT blocked) AS good"))
     )
-    commonest = counts.where("token != '' AND bad + good > 0")
-    known = commonest.orderBy(F.expr("-(bad + good)"), "token").limit(max_tokens).collect()
+    seen = counts.where("token != '' AND bad + good > 0")
+    known = first_rows(seen, [F.expr("-(bad + good)"), "token"], max_tokens).collect()
     bad_total, good_total = sum(row.bad for row in known), sum(row.good for row in known)
     if not bad_total or not good_total:
         return UrlModel(segmenter, -math.inf, {})
