@@ -158,13 +158,16 @@ def _draws(docs: DataFrame, mixture: Mixture) -> DataFrame:
         F.expr(f"capacity DIV {mixture.max_epochs} AS leaf_tokens"),
     )
 
-    # The leading bits of the seeded order cut each epoch of a leaf into even ranges.
-    bits = (shuffle_partitions(docs.sparkSession) * _RANGES_PER_PARTITION).bit_length()
+    # The leading bits of the seeded order cut each epoch of a leaf into ranges, the more the larger
+    # its share of all tokens.
+    all_ranges = shuffle_partitions(docs.sparkSession) * _RANGES_PER_PARTITION
+    share = F.col("leaf_tokens") / budgets.select(F.sum("leaf_tokens")).scalar()
+    range_no = F.shiftright(F.shiftright("turn", 33) * F.ceil(share * all_ranges), 31)
     stream = (
         lookup(sized, budgets, LEVELS, null_safe=True)
         .withColumn("epoch", F.expr("explode(sequence(0, int((leaf_budget - 1) DIV leaf_tokens)))"))
         .withColumn("turn", F.xxhash64(F.lit(mixture.seed), "epoch", "key"))
-        .withColumn("range", F.struct(*LEVELS, "epoch", F.shiftright("turn", 64 - bits).alias("n")))
+        .withColumn("range", F.struct(*LEVELS, "epoch", range_no.alias("n")))
     )
     earlier_ranges = Window.partitionBy(F.col("range").dropFields("n")).orderBy("range.n")
     range_offsets = (
