@@ -53,6 +53,13 @@ def test_odd_rows_and_a_passage_in_every_third_document(spark):
     assert summary(result) == by_brute_force(rows, 35)
 
 
+def test_a_flood_of_one_row_is_counted_before_it_is_dealt_out(spark):
+    rows = [(None, prose("flood", 8))] * 3000 + [(1, "a b")] * 5 + [(2, prose("flood", 12))]
+    result = remove_repeated_passages(documents(spark, rows), window=5, block_bytes=20_000)
+    assert summary(result) == by_brute_force(rows, 5)
+    assert "partial_count" in plan(result)
+
+
 def test_kept_text_keeps_its_layout_and_texts_are_shuffled_once(spark):
     docs = documents(spark, ["One\ntwo  x y z\tthree", "x\ny z", " alone\n"])
     result = remove_repeated_passages(docs, window=3)

@@ -54,12 +54,9 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    texts = docs.select(
-        F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("text")
-    )
-    [(size,)] = texts.select(F.sum(F.octet_length("text") + 8)).collect()
+    texts, size = _measured(docs, block_bytes)
     partitions = shuffle_partitions(docs.sparkSession)
-    shards = max(math.ceil((size or 0) / block_bytes), partitions)
+    shards = max(math.ceil(size / block_bytes), partitions)
     blocks = (
         texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
         .repartition(partitions, "block")
@@ -83,10 +80,16 @@ def remove_repeated_passages(
         .groupBy("shard")
         .applyInArrow(_confirm, "block long, starts binary")
     )
-    return blocks.cogroup(repeats.groupBy("block")).applyInArrow(
+    cut = blocks.cogroup(repeats.groupBy("block")).applyInArrow(
         lambda rows, answers: _cut(read(rows), answers),
         "doc_id long, text string, n_words long, n_removed long,"
-        " removed array<struct<start: long, end: long>>",
+        " removed array<struct<start: long, end: long>>, copies long",
+    )
+    # Rows are repeated in two steps, so that no array is as long as their number.
+    return (
+        cut.withColumn("copies", F.expr("explode(sequence(copies, 1, -100000))"))
+        .withColumn("copies", F.expr("explode(sequence(1, least(copies, 100000)))"))
+        .drop("copies")
     )
 
 
@@ -101,13 +104,34 @@ def count_min_estimates(codes: np.ndarray, counts: np.ndarray, width: int) -> np
     return estimates
 
 
+def _measured(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows as (doc_id, text, copies), and their size in bytes.
+
+    Rows that repeat both id and text fall into one block. If that would overfill it, they are
+    counted first, and two rows, which are enough to repeat each other, stand for all ``copies``.
+    """
+    texts = docs.select(
+        F.col("doc_id").cast("bigint"), or_empty("text").cast("binary").alias("text")
+    )
+    [(size, largest_pile)] = (
+        texts.groupBy(F.xxhash64("doc_id", "text"))
+        .agg(F.sum(F.octet_length("text") + 8).alias("bytes"), F.count("*").alias("copies"))
+        .selectExpr("sum(bytes)", "max(bytes) FILTER (WHERE copies > 2)")
+        .collect()
+    )
+    if (largest_pile or 0) <= block_bytes:
+        return texts.withColumn("copies", F.lit(1).cast("long")), size or 0
+    two_rows = "explode(array_remove(array(1, count - 1), 0)) AS copies"
+    return texts.groupBy("doc_id", "text").count().selectExpr("doc_id", "text", two_rows), size
+
+
 class _Block:
     """A block's words in one list, numbered alike in every pass and every attempt of a task."""
 
     def __init__(self, rows: pa.Table, window: int, shards: int):
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number, self.window, self.shards = rows["block"][0].as_py(), window, shards
-        self.doc_ids, self.texts = rows["doc_id"], rows["text"].to_pylist()
+        self.rows, self.texts = rows.drop_columns("text"), rows["text"].to_pylist()
         by_document = [text.split() for text in self.texts]
         self.sizes = np.array([len(words) for words in by_document], np.int64)
         self.words = list(chain.from_iterable(by_document))
@@ -208,11 +232,12 @@ def _cut(block: _Block, repeats: pa.Table) -> pa.Table:
         spans.append(list(zip(edges[::2], edges[1::2])))
     return pa.table(
         {
-            "doc_id": block.doc_ids,
+            "doc_id": block.rows["doc_id"],
             "text": pa.array(texts, pa.string()),
             "n_words": block.sizes,
             "n_removed": pa.array(map(np.count_nonzero, by_document), pa.int64()),
             "removed": pa.array(spans, _SPANS),
+            "copies": block.rows["copies"],
         }
     )
 
