@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tripmart.operators.joins import join_broadcast
+from tripmart.operators.ordering import first_rows
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,13 +74,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int) -> DataF
     is repeatable and small enough to broadcast. Null ids and labels are ignored, an id with both
     labels has 1, and of the documents that share an id one is taken.
     """
-    chosen = (
+    labelled = (
         labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.max(F.col("label").cast("int")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most_rows)
     )
+    chosen = first_rows(labelled, [F.xxhash64("doc_id"), "doc_id"], most_rows)
     return (
         join_broadcast(docs.select("doc_id", F.struct("*").alias("doc")), chosen, ["doc_id"])
         .groupBy("doc_id", "label")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.corpus import labelled_sample, text_function
+from tripmart.operators.ordering import first_rows
 from tripmart.session import materialize
 
 # Everyday English insults. Those that also have a harmless sense weigh less.
@@ -145,12 +146,9 @@ def learn_weights(
         + F.col("toxic") * math.log(precision / chance)
         + F.col("clean") * math.log((1 - precision) / (1 - chance))
     )
-    strongest = (
-        counts.withColumns({"log_odds": log_odds, "weight": (1 + F.tanh(log_odds / 2)) / 2})
-        .where((F.col("toxic") > 1) & (F.col("weight") >= _LEAST_WEIGHT))
-        .orderBy(F.desc("log_odds"), "term")
-        .limit(max_terms)
-    )
+    weighed = counts.withColumns({"log_odds": log_odds, "weight": (1 + F.tanh(log_odds / 2)) / 2})
+    likely = weighed.where((F.col("toxic") > 1) & (F.col("weight") >= _LEAST_WEIGHT))
+    strongest = first_rows(likely, [F.desc("log_odds"), "term"], max_terms)
     return dict(strongest.select("term", "weight").collect())
 
 
