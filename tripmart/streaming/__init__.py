@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as the feeds arrive.
 
-A job's checkpoint lies in the store beside its table, and every batch is stored under its batch
-number, so a job that is stopped or dies resumes without losing or doubling rows.
+A job's checkpoint lies in the store beside its table, and every batch is stored under its own
+name, so a job that is stopped or dies resumes without losing or doubling rows.
 """
