@@ -7,6 +7,7 @@ import pytest
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import rows
 from tripmart.llm.decontamination import Matching, QGramIndex, drop_contaminated, find_leaks
+from tripmart.llm.queries import BENCHMARK_MATCHING
 
 
 def fewest_edits(passage, text):
@@ -49,6 +50,46 @@ def test_the_filter_loses_no_match_of_a_full_alignment(alphabet, matching):
     assert any(expected) and not all(expected)
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "abcdefgh"])
+def test_the_filter_loses_no_excerpt_of_a_full_alignment(alphabet):
+    generator, matching = random.Random(1), BENCHMARK_MATCHING
+    passages = ["".join(generator.choices(alphabet, k=size)) for size in (45, 60, 61, 130, 255)]
+    quotes = [generator.choice(passages)[n % 4 * 17 :][: 55 + n] for n in range(60)]
+    texts = ["z" * n + edited(generator, quote + "z" * 9, n % 8) for n, quote in enumerate(quotes)]
+
+    def matches(text):
+        found = {}
+        for number, passage in enumerate(passages):
+            for start, length in matching.spans(len(passage)):
+                edits = fewest_edits(passage[start : start + length], text)
+                if edits <= length * matching.edit_rate:
+                    found[number] = min(edits, found.get(number, edits))
+        return found
+
+    expected = list(map(matches, texts))
+    assert QGramIndex(passages, matching).search(texts) == expected
+    assert any(expected) and not all(expected)
+
+
+def test_a_quote_of_79_characters_is_found_wherever_it_begins_and_one_of_50_is_not():
+    item = prose("item", 90)
+    index = QGramIndex(BENCHMARK_MATCHING.passages(item), BENCHMARK_MATCHING)
+
+    def quotes(length):
+        return [f"{'#' * 30}{item[at : at + length]}#" for at in range(len(item) - length + 1)]
+
+    assert all(index.search(quotes(79)))
+    assert not any(index.search(quotes(50)))
+
+
+def test_partial_quotes_are_dropped_from_among_odd_rows(spark):
+    item = prose("item", 38)
+    docs = documents(spark, [(1, f"{prose(1, 50)} {item[70:150]} {prose(2, 50)}"), *ODD_ROWS])
+    kept = drop_contaminated(docs, benchmark(spark, [(1, item)]), BENCHMARK_MATCHING)
+    assert rows(kept) == rows(documents(spark, ODD_ROWS))
+    assert rows(drop_contaminated(docs, benchmark(spark, []), BENCHMARK_MATCHING)) == rows(docs)
+
+
 def test_a_passage_split_over_two_documents_is_in_neither():
     passage = prose(0, 20)
     assert QGramIndex([passage], Matching()).search([passage[:60], passage[60:]]) == [{}, {}]
@@ -87,3 +128,5 @@ def test_empty_tables_hold_no_leaks(spark):
 def test_parameters_that_could_lose_matches_are_refused():
     with pytest.raises(ValueError, match="lower q"):
         Matching(edit_rate=0.2, q=10)
+    with pytest.raises(ValueError, match="excerpt"):
+        Matching(excerpt_chars=20)

@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,10 @@ class Matching:
     a shorter item is one passage. A passage matches with up to ``edit_rate`` edits per character.
     An item under ``min_chars`` cannot be told from chance and matches nothing.
 
+    With ``excerpt_chars``, a passage also matches if an excerpt of that length does. Excerpts start
+    a third of their length apart, and a short further passage lies across each cut. So every quote
+    a third longer than an excerpt is found, wherever in the item it begins.
+
     ``q`` and ``block_chars``, the size of one block of the benchmark, change no result.
     """
 
@@ -51,11 +56,14 @@ class Matching:
     min_chars: int = 40
     q: int = 10
     block_chars: int = 2_000_000
+    excerpt_chars: int | None = None
 
     def __post_init__(self) -> None:
         lengths = np.arange(self.min_chars, 2 * self.passage_chars)
         if self.min_chars > self.passage_chars or self.least_shared(lengths).min() < 1:
             raise ValueError("These passages may share no q-gram with a match; choose a lower q.")
+        if self.excerpt_chars and not self.min_chars <= self.excerpt_chars <= self.passage_chars:
+            raise ValueError("An excerpt must have from min_chars to passage_chars characters.")
 
     def edit_budget(self, lengths: np.ndarray) -> np.ndarray:
         """The edits allowed in passages of these lengths."""
@@ -66,12 +74,29 @@ class Matching:
         return lengths + 1 - self.q * (self.edit_budget(lengths) + 1)
 
     def passages(self, item: str) -> list[str]:
-        """The normalized passages of a benchmark item."""
+        """The normalized passages of a benchmark item in order, and then those across the cuts."""
         item = normalize(item)
         if len(item) < self.min_chars:
             return []
         parts = max(len(item) // self.passage_chars, 1)
-        return [item[len(item) * n // parts : len(item) * (n + 1) // parts] for n in range(parts)]
+        cuts = [len(item) * n // parts for n in range(parts + 1)]
+        bounds = list(pairwise(cuts))
+        if self.excerpt_chars:
+            reach = self.excerpt_chars - self._excerpt_step
+            bounds += [(cut - reach, cut + reach) for cut in cuts[1:-1]]
+        return [item[start:end] for start, end in bounds]
+
+    def spans(self, length: int) -> list[tuple[int, int]]:
+        """The start and length of all that is searched of a passage: itself and its excerpts."""
+        if not self.excerpt_chars or length <= self.excerpt_chars:
+            return [(0, length)]
+        last = length - self.excerpt_chars
+        starts = [*range(0, last, self._excerpt_step), last]
+        return [(0, length), *((start, self.excerpt_chars) for start in starts)]
+
+    @property
+    def _excerpt_step(self) -> int:
+        return math.ceil(self.excerpt_chars / 3)
 
 
 def normalize(text: str) -> str:
@@ -82,9 +107,10 @@ def normalize(text: str) -> str:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The passages of ``benchmark`` (item_id, text) that each row of ``docs`` holds anywhere.
 
-    The columns are doc_id, item_id, ``passage_no`` from 0, and the fewest ``edits``. Null and empty
-    texts on either side match nothing, null ids pass through, and a repeated document repeats its
-    rows while a repeated item does not. Other columns are ignored.
+    The columns are doc_id, item_id, ``passage_no`` from 0, and the fewest ``edits`` of the passage
+    or an excerpt of it. Null and empty texts on either side match nothing, long ones are searched
+    to their end, null ids pass through, and a repeated document repeats its rows while a repeated
+    item does not. Other columns are ignored.
     """
     found = [
         materialize(docs.select("doc_id", F.inline(_matcher(block, matching)("text"))))
@@ -151,21 +177,30 @@ def _normalized_chunks(texts: pa.Array) -> Iterator[list[str]]:
 
 
 class QGramIndex:
-    """Where each q-gram lies in the passages. Hash collisions only add hits, so they lose none."""
+    """Where each q-gram lies in the passages. Hash collisions only add hits, so they lose none.
+
+    A q-gram is indexed once, however many of a passage's spans overlap on it.
+    """
 
     def __init__(self, passages: list[str], matching: Matching):
         self.q = matching.q
         self.characters = _code_points("".join(passages))
-        self.lengths = np.array([len(passage) for passage in passages], np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
+        sizes = np.array([len(passage) for passage in passages], np.int64)
+        origins = np.cumsum(sizes) - sizes
+        spans = [(n, *span) for n, size in enumerate(sizes) for span in matching.spans(size)]
+        self.owners, self.insets, self.lengths = np.array(spans, np.int64).reshape(-1, 3).T
+        self.starts = origins[self.owners] + self.insets
         self.budgets = matching.edit_budget(self.lengths)
         self.least_shared = matching.least_shared(self.lengths)
+        self.span_counts = np.bincount(self.owners)
+        self.first_spans = np.cumsum(self.span_counts) - self.span_counts
+        self.lowest_bounds = np.minimum.reduceat(self.least_shared, self.first_spans)
         # A band is two strips of diagonals, and the q-grams of a match span at most one's width.
         self.strip = int(self.budgets.max(initial=0)) + 1
         self.longest_match = int(self.lengths.max(initial=0)) + self.strip
 
-        passage, offset = _expand(self.lengths - self.q + 1)
-        grams = _gram_hashes(self.characters, self.q)[self.starts[passage] + offset]
+        passage, offset = _expand(sizes - self.q + 1)
+        grams = _gram_hashes(self.characters, self.q)[origins[passage] + offset]
         order = np.argsort(grams)
         self.passage, self.offset = passage[order].astype(np.int32), offset[order].astype(np.int32)
         self.grams, firsts = np.unique(grams[order], return_index=True)
@@ -195,11 +230,12 @@ class QGramIndex:
             yield from self._matches(text[: half + self.longest_match], shift)
             yield from self._matches(text[half:], shift + half)
             return
-        passages, diagonals = self._bands_reaching_bound(*hits)
-        for at in range(0, len(passages), _BANDS_AT_ONCE):
-            some = passages[at : at + _BANDS_AT_ONCE]
+        spans, diagonals = self._bands_reaching_bound(*hits)
+        for at in range(0, len(spans), _BANDS_AT_ONCE):
+            some = spans[at : at + _BANDS_AT_ONCE]
             edits, ends = self._align(text, some, diagonals[at : at + _BANDS_AT_ONCE])
-            verified = np.stack([some, edits, shift + ends - self.lengths[some] // 2], axis=1)
+            middles = shift + ends - self.lengths[some] // 2
+            verified = np.stack([self.owners[some], edits, middles], axis=1)
             yield from verified[edits <= self.budgets[some]].tolist()
 
     def _shared_grams(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -214,34 +250,49 @@ class QGramIndex:
     def _bands_reaching_bound(
         self, positions: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and lowest diagonal of each band with enough shared q-grams."""
+        """The span and lowest diagonal of each band with enough shared q-grams.
+
+        Bands are counted by passage first. Only those that could serve the least demanding of its
+        spans are counted again for each span.
+        """
         hit, nth = _expand(sizes)
         postings = firsts[hit] + nth
-        strips = (positions[hit] - self.offset[postings] + self.longest_match) // self.strip
+        offsets = self.offset[postings]
+        strips = (positions[hit] - offsets + self.longest_match) // self.strip
         keys = self.passage[postings].astype(np.int64) << 32 | strips
+        along_strips = np.sort(keys * self.longest_match + offsets)
         keys, shared = np.unique(keys, return_counts=True)
         shared[:-1] += np.where(np.diff(keys) == 1, shared[1:], 0)
-        keys = keys[shared >= self.least_shared[keys >> 32]]
-        return keys >> 32, (keys & 0xFFFFFFFF) * self.strip - self.longest_match
+        keys = keys[shared >= self.lowest_bounds[keys >> 32]]
+
+        band, nth = _expand(self.span_counts[keys >> 32])
+        keys = keys[band]
+        spans = self.first_spans[keys >> 32] + nth
+        begins = np.stack([keys, keys + 1]) * self.longest_match + self.insets[spans]
+        ends = begins + self.lengths[spans] - self.q + 1
+        shared = (along_strips.searchsorted(ends) - along_strips.searchsorted(begins)).sum(axis=0)
+        diagonals = (keys & 0xFFFFFFFF) * self.strip - self.longest_match + self.insets[spans]
+        reached = shared >= self.least_shared[spans]
+        return spans[reached], diagonals[reached]
 
     def _align(
-        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self, text: np.ndarray, spans: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits of each passage within its band, and where in the text it then ends.
+        """The fewest edits of each span within its band, and where in the text it then ends.
 
-        All bands advance together, one character of their passages at a time. A strip is added on
+        All bands advance together, one character of their spans at a time. A strip is added on
         each side, as far as edits before the first shared q-gram or after the last can lead.
         """
-        lengths, width, lowest = self.lengths[passages], 4 * self.strip, diagonals - self.strip
+        lengths, width, lowest = self.lengths[spans], 4 * self.strip, diagonals - self.strip
         positions = lowest + np.arange(lengths.max() + width)[:, None]
         inside = (positions >= 0) & (positions < len(text))
         region = np.where(inside, text.take(positions, mode="clip"), ord(_GAP))
 
         steps = np.arange(width, dtype=np.int32)[:, None]
-        costs = np.zeros((width, len(passages)), np.int32)
+        costs = np.zeros((width, len(spans)), np.int32)
         final = np.empty_like(costs)
         for row in range(lengths.max()):
-            wanted = self.characters.take(self.starts[passages] + row, mode="clip")
+            wanted = self.characters.take(self.starts[spans] + row, mode="clip")
             moved = costs + (region[row : row + width] != wanted)
             np.minimum(moved[:-1], costs[1:] + 1, out=moved[:-1])
             costs = np.minimum.accumulate(moved - steps) + steps

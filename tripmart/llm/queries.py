@@ -19,6 +19,8 @@ from tripmart.operators.joins import lookup
 
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
+# Finds every quote of 79 characters, or about 13 words, from anywhere in a benchmark item.
+BENCHMARK_MATCHING = decontamination.Matching(excerpt_chars=60)
 MIXTURE = mixing.Mixture(
     weights={
         "domain": {"web": 5, "books": 3, "news": 2},
@@ -90,7 +92,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it quotes the benchmark, and how many items and passages of it."""
     docs = read_table(spark, data_dir, "documents")
-    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    leaks = decontamination.find_leaks(docs, benchmark, BENCHMARK_MATCHING)
     counts = leaks.groupBy("doc_id").agg(
         F.count_distinct(F.struct("item_id")).alias("n_items"), F.count("*").alias("n_passages")
     )
