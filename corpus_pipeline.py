@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm import decontamination, mixing, quality_rules, secret_scan, simhash
 from tripmart.llm.corpus import read_table
-from tripmart.llm.queries import MAX_BIT_DISTANCE, MIXTURE, SHINGLE_WORDS
+from tripmart.llm.queries import BENCHMARK_MATCHING, MAX_BIT_DISTANCE, MIXTURE, SHINGLE_WORDS
 from tripmart.session import materialize
 
 
@@ -25,7 +25,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the folder's benchmark. Null and empty texts quote nothing."""
-    return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return decontamination.drop_contaminated(docs, benchmark, BENCHMARK_MATCHING)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
