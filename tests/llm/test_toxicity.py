@@ -66,6 +66,27 @@ def test_a_learned_lexicon_finds_held_out_toxic_documents(spark):
     assert all((row.score >= 0.7) == (row.doc_id % 5 == 0) for row in scored)
 
 
+def test_a_stem_matches_the_start_of_a_word_and_the_heaviest_term_counts_once():
+    lexicon = Lexicon({"idiot*": 0.5, "idiots": 1, "idio*": 0.2, "*": 1}, ["idiomatic"])
+    assert lexicon.assess("1d10tic idiots, idiot")[1:] == (3, ["idiot*", "idiots"])
+    assert lexicon.assess("idiomatic, unidiotic ldiot idi")[1:] == (0, [])
+
+
+def test_a_stem_is_learned_from_several_forms_but_not_from_one(spark):
+    toxic = [f"snarv grolk{ending}" for ending in ("a", "en", "ig", "os", "um", "y")]
+    texts = [*toxic, "snarvel", *[""] * 53]
+    docs = documents(spark, [f"{prose(n, 40)} {text}" for n, text in enumerate(texts)])
+    weights = learn_weights(docs, labels(spark, [(n, int(n < 6)) for n in range(60)]))
+    assert weights.keys() == {"snarv", "grolk*"}
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    copies = [f"{prose('copied', 100)} grolk {prose(-n, 2)}" for n in range(1, 21)]
+    others = [f"{prose(100 + n, 100)} {'grolk' * (n < 4)}" for n in range(40)]
+    marks = labels(spark, [(n, int(n < 24)) for n in range(60)])
+    assert learn_weights(documents(spark, copies + others), marks).keys() == {"grolk"}
+
+
 def test_odd_rows_are_clean_and_length_dilutes_a_match(spark):
     given = [*ODD_ROWS, (1, "idiot"), (2, f"{prose('long', 70_000)} imbecile")]
     docs = with_clashing_columns(documents(spark, given))

@@ -69,16 +69,20 @@ def drop_near_duplicates(
     return once.join(staying.hint("merge"), "key", "left_semi").select("doc.*")
 
 
+def shingle_hashes(text: str, shingle_words: int) -> np.ndarray:
+    """The XXH64 of each shingle, with A-Z lower-cased. A shorter text is one shingle."""
+    words = text.encode().lower().split()
+    width = min(shingle_words, len(words))
+    shingles = map(b" ".join, zip(*(words[offset:] for offset in range(width))))
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64)
+
+
 def fingerprint(text: str, shingle_words: int = 4) -> int:
     """The SimHash of a text as a signed 64-bit number.
 
-    A-Z are lower-cased, and a text shorter than a shingle is one shingle. A bit is set if more
-    than half of the shingles' XXH64 hashes have it.
+    A bit is set if more than half of the :func:`shingle_hashes` have it.
     """
-    words = text.encode().lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(words[offset:] for offset in range(width))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SHINGLE_SEED)), np.uint64)
+    hashes = shingle_hashes(text, shingle_words)
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))

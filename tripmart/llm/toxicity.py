@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick on folded text.
 
 Folding undoes the usual disguises: look-alike letters of other scripts, invisible characters, and
-digits or signs in the place of letters. Terms match whole words only, and not inside an exception
-phrase. The lexicon can be written by hand, or learned for any language from labelled documents.
+digits or signs in the place of letters. Terms match whole words, stems match the start of a word,
+and neither matches inside an exception phrase. The lexicon can be written by hand, or learned for
+any language from labelled documents.
 """
 
 import math
@@ -13,11 +14,14 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.corpus import labelled_sample, text_function
+from tripmart.llm.simhash import shingle_hashes
+from tripmart.operators.joins import join_broadcast
 from tripmart.operators.ordering import first_rows
 from tripmart.session import materialize
 
@@ -56,6 +60,9 @@ _PRIOR_ODDS = 0.003
 _TERM_PRECISION = 0.95
 _LEAST_WEIGHT = 0.1
 _ROWS_AT_ONCE = 2000
+_SHORTEST_STEM, _LONGEST_STEM = 4, 12
+# Near copies in the sample are told by the lowest hashes of their shingles.
+_SHINGLE_WORDS, _SKETCH_SIZE = 5, 16
 
 
 class Lexicon:
@@ -64,6 +71,9 @@ class Lexicon:
     The score of a text is ``1 - exp(-weight * words_per_hit / (words + padding))``, with the summed
     weight of its matches. So one full hit in ``words_per_hit`` words scores about 0.63, and
     ``padding`` keeps a mild word in a very short text from deciding alone.
+
+    A term that ends in ``*`` is a stem, whose last word may go on. Where several terms match the
+    very same words, the heaviest counts.
     """
 
     def __init__(
@@ -73,36 +83,39 @@ class Lexicon:
         words_per_hit: float = 250,
         padding: float = 100,
     ):
-        self.weights = {fold(term): weight for term, weight in weights.items() if weight > 0}
+        self.weights = {_fold_term(term): weight for term, weight in weights.items() if weight > 0}
         self.exceptions = set(map(fold, exceptions))
         self.words_per_hit, self.padding = words_per_hit, padding
         by_outline = defaultdict(list)
-        for phrase in sorted({*self.weights, *self.exceptions} - {""}):
-            by_outline[_outline(phrase)].append(phrase)
+        for phrase in sorted({*self.weights, *self.exceptions} - {"", "*"}):
+            by_outline[_outline(phrase).removesuffix("* ")].append(phrase)
         self._automaton = ahocorasick.Automaton()
         for outline, phrases in by_outline.items():
-            self._automaton.add_word(outline, phrases)
+            self._automaton.add_word(outline, (len(outline), phrases))
         self._automaton.make_automaton()
 
     def assess(self, text: str) -> tuple[float, int, list[str]]:
         """The score of a text, its number of matches, and the distinct terms matched."""
         folded = fold(text)
-        terms, excepted_until = [], 0
-        for _, is_term, end, phrase in sorted(self._matches(folded)):
+        by_span, excepted_until = defaultdict(list), 0
+        for start, is_term, end, phrase in sorted(self._matches(folded)):
             if not is_term:
                 excepted_until = max(excepted_until, end)
             elif end > excepted_until:
-                terms.append(phrase)
+                by_span[start, end].append(phrase)
+        terms = [max(rivals, key=self.weights.get) for rivals in by_span.values()]
         density = sum(map(self.weights.get, terms)) / (folded.count(" ") + 1 + self.padding)
         return 1 - math.exp(-density * self.words_per_hit), len(terms), sorted(set(terms))
 
     def _matches(self, folded: str) -> Iterator[tuple[int, bool, int, str]]:
         if not len(self._automaton):
             return
-        for last, phrases in self._automaton.iter(_outline(folded)):
-            start, end = last - 1 - len(phrases[0]), last - 1
+        outline = _outline(folded)
+        for last, (length, phrases) in self._automaton.iter(outline):
+            start, end = last + 1 - length, outline.index(" ", last) - 1
             for phrase in phrases:
-                if all(seen in (wanted, "1") for seen, wanted in zip(folded[start:end], phrase)):
+                letters = zip(folded[start:end], phrase.removesuffix("*"))
+                if all(seen in (wanted, "1") for seen, wanted in letters):
                     yield start, phrase not in self.exceptions, end, phrase
                     break
 
@@ -122,16 +135,16 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 def learn_weights(
     docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000, max_terms: int = 2_000
 ) -> dict[str, float]:
-    """Learn up to ``max_terms`` toxic words from ``labels`` (doc_id, label) on a bounded sample.
+    """Learn up to ``max_terms`` words and stems from ``labels`` (doc_id, label) on a sample.
 
-    A word's weight is the probability that it marks toxic documents, rather than falling into them
-    by chance as any word does. Null labels and texts teach nothing, copies of a text count once,
-    and nothing is learned unless both labels occur among the ``sample_rows`` documents.
+    A term's weight is the probability that it marks toxic documents, rather than falling into them
+    by chance as any word does. Null labels and texts teach nothing, copies and near copies of a
+    text count once, and nothing is learned unless both labels occur among the at most
+    ``sample_rows`` documents.
     """
-    texts = labelled_sample(docs.select("doc_id", "text"), labels, sample_rows)
+    sample = labelled_sample(docs.select("doc_id", "text"), labels, sample_rows)
     counts = materialize(
-        texts.select("doc.text", "label")
-        .distinct()
+        _without_near_copies(materialize(sample.select("doc_id", "doc.text", "label")))
         .mapInArrow(_count_words, "term string, clean long, toxic long")
         .groupBy("term")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
@@ -146,7 +159,8 @@ def learn_weights(
         + F.col("toxic") * math.log(precision / chance)
         + F.col("clean") * math.log((1 - precision) / (1 - chance))
     )
-    weighed = counts.withColumns({"log_odds": log_odds, "weight": (1 + F.tanh(log_odds / 2)) / 2})
+    terms = counts.unionByName(_stem_counts(counts))
+    weighed = terms.withColumns({"log_odds": log_odds, "weight": (1 + F.tanh(log_odds / 2)) / 2})
     likely = weighed.where((F.col("toxic") > 1) & (F.col("weight") >= _LEAST_WEIGHT))
     strongest = first_rows(likely, [F.desc("log_odds"), "term"], max_terms)
     return dict(strongest.select("term", "weight").collect())
@@ -159,6 +173,10 @@ def fold(text: str) -> str:
     return b" ".join(text.encode().translate(_TO_SPACES).split()).decode()
 
 
+def _fold_term(term: str) -> str:
+    return f"{fold(term)}*" if term.endswith("*") else fold(term)
+
+
 def _fold_character(match: re.Match) -> str:
     category = unicodedata.category(match[0])
     if category[0] in "LMN":
@@ -179,6 +197,44 @@ def _outline(folded: str) -> str:
     return f" {folded} ".replace("l", "i").replace("1", "i")
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """The documents that are the first of their label to hold most of their sketched shingles.
+
+    Otherwise each rare word of a much copied toxic text would look like a toxic term.
+    """
+
+    def sketch(text: str) -> np.ndarray:
+        return np.unique(shingle_hashes(text, _SHINGLE_WORDS))[:_SKETCH_SIZE].astype(np.int64)
+
+    originals = (
+        sample.select("doc_id", "label", text_function(sketch, "array<long>")("text").alias("all"))
+        .selectExpr("label", "struct(doc_id, size(all) AS size) AS doc", "explode(all) AS shingle")
+        .groupBy("label", "shingle")
+        .agg(F.min("doc").alias("doc"))
+        .groupBy("doc")
+        .count()
+        .where("2 * count > doc.size")
+    )
+    return join_broadcast(sample, originals.select("doc.doc_id"), ["doc_id"])
+
+
+def _stem_counts(counts: DataFrame) -> DataFrame:
+    """Add up the counts of words by their first letters.
+
+    A stem gets no credit for the most toxic letter to follow it, or one insult would taint all the
+    words that begin like it.
+    """
+    lengths = f"sequence({_SHORTEST_STEM}, least(length(term), {_LONGEST_STEM}))"
+    return (
+        counts.where(F.length("term") >= _SHORTEST_STEM)
+        .withColumn("letters", F.expr(f"explode({lengths})"))
+        .groupBy(F.expr("left(term, letters) || '*' AS stem"), F.expr("left(term, letters + 1)"))
+        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        .groupBy(F.col("stem").alias("term"))
+        .agg(F.sum("clean").alias("clean"), F.expr("sum(toxic) - max(toxic) AS toxic"))
+    )
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For some documents at a time, how many of each label hold each folded word."""
     for batch in batches:
