@@ -105,11 +105,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How toxic each document is, by common insults and terms from two thirds of the labels."""
+    """How toxic each document is, by a lexicon learned from two thirds of the labels."""
     docs = read_table(spark, data_dir, "documents")
     learned = toxicity.learn_weights(docs, _training_labels(spark, data_dir, "toxic"))
-    listed = {term: max(weight, learned.get(term, 0)) for term, weight in toxicity.INSULTS.items()}
-    scored = toxicity.score_toxicity(docs, toxicity.Lexicon(learned | listed))
+    scored = toxicity.score_toxicity(docs, toxicity.Lexicon(learned, words_per_hit=300))
     return _predictions(scored, threshold=0.7)
 
 
