@@ -205,6 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
     def with_connection(sub: argparse.ArgumentParser) -> None:
         sub.add_argument("--properties", type=Path, help="JSON file of JDBC properties")
         sub.add_argument("--connections", type=int, default=8, help="the most to open at a time")
+        sub.add_argument("--rows-per-commit", type=int, default=Database.rows_per_commit)
 
     sub = command(load, "normalized", "warehouse")
     source = sub.add_mutually_exclusive_group(required=True)
@@ -259,7 +260,7 @@ def _layers(spark: SparkSession, options: argparse.Namespace) -> list[Store]:
 
 def _database(spark: SparkSession, options: argparse.Namespace) -> Database:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
-    return Database(spark, options.url, properties, options.connections)
+    return Database(spark, options.url, properties, options.connections, options.rows_per_commit)
 
 
 def _show(rows: DataFrame) -> None:

@@ -1,8 +1,8 @@
 """Tell a delivery that is sent again from a new one that bears a used name."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tripmart.sources.fingerprints import fingerprint
 from tripmart.sources.store import ConflictingLoadError, Store
 from tripmart.sources.tables import Table
 
@@ -10,15 +10,11 @@ from tripmart.sources.tables import Table
 def claim_name(store: Store, table: Table, delivery: str, rows: DataFrame) -> None:
     """Tie the name of a delivery for ``table`` to its rows, and raise if it is tied to others.
 
-    A job skips a delivery that it has stored, so new rows under an old name would be lost. The
-    rows are known by their number and the sum of their hashes, which no order of rows changes.
+    A job skips a delivery that it has stored, so new rows under an old name would be lost.
     """
-    # A hash passes over nulls, so it is also told where they are.
-    content = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(19,0)")
-    [(count, checksum)] = rows.select(F.count("*"), F.sum(content)).collect()
-    fingerprint = f"{count}-rows-{int(checksum or 0) % 2**64:016x}"
-    if (first := store.pledge(f"{table.name}.{delivery}", fingerprint)) != fingerprint:
+    content = str(fingerprint(rows))
+    if (first := store.pledge(f"{table.name}.{delivery}", content)) != content:
         raise ConflictingLoadError(
             f"{table.name} has had another delivery named {delivery!r} ({first}, now "
-            f"{fingerprint}). Give this one a name of its own."
+            f"{content}). Give this one a name of its own."
         )

@@ -35,13 +35,17 @@ def database_append(
     table_name: str | None = None,
     cutoff: date = CUTOFF,
 ) -> DataFrame:
-    """Append the earlier and then the later stays to a database table, and report both loads."""
+    """Append the earlier and then the later stays to a database table, and report both loads.
+
+    Run again on the same table and ``cutoff``, it inserts only what a stopped run left out.
+    """
     database = database or Database.of_session(spark)
     columns = dict(sorted(HOTELS_FEED.columns.items()))
     table = Table(table_name or f"STAYS_{uuid4().hex[:12]}", columns)
     database.create(table)
-    stays = deliveries(read_hotels(spark, data_dir), cutoff)
-    return append_in_turn(database, table.name, stays, amount="total")
+    earlier, later = deliveries(read_hotels(spark, data_dir), cutoff)
+    loads = {f"before-{cutoff}": earlier, f"since-{cutoff}": later}
+    return append_in_turn(database, table.name, loads, amount="total")
 
 
 def _validate_files(spark: SparkSession, data_dir: str) -> Store:
