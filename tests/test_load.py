@@ -208,6 +208,20 @@ def test_a_stopped_load_resumes_with_the_tables_it_lacks(feeds, loaded, stores):
     assert files_of(warehouse) == finished
 
 
+def test_half_a_normalized_store_is_finished_only_from_the_same_feeds(feeds, store):
+    load = Load(NOON)
+    publish.load_normalized(feeds, store, load)
+    # As if the job had died while it wrote the trips.
+    next(Path(store.location).glob("TRAVELS/*/_SUCCESS")).unlink()
+    before = files_of(store)
+
+    dearer = feeds._replace(flights=feeds.flights.withColumn("price", feeds.flights["price"] + 1))
+    with pytest.raises(ConflictingLoadError, match="other FLIGHTS rows"):
+        publish.load_normalized(dearer, store, load)
+    assert files_of(store) == before
+    assert publish.load_normalized(feeds, store, load) == {"TRAVELS": 5}
+
+
 def test_unreadable_dates_are_reported_or_stop_a_strict_load(spark, store):
     feeds = Feeds(
         frame(spark, USERS_FEED, [user(1)]),
@@ -260,6 +274,15 @@ def test_the_warehouse_can_be_built_from_a_relational_database(spark, loaded, st
     assert contents(stores[1]) == contents(loaded[1])
 
 
+def test_a_stopped_export_is_not_finished_from_another_load(feeds, loaded, store, database):
+    export_layer(loaded[0], NORMALIZED_TABLES[:1], replace(database, rows_per_commit=3))
+    older = feeds._replace(users=feeds.users.withColumn("age", feeds.users["age"] + 1))
+    publish.load_normalized(older, store, Load(NOON))
+    with pytest.raises(ConflictingLoadError, match="USERS"):
+        export_layer(store, NORMALIZED_TABLES, database, resume=True)
+    assert [database.count(table.name) for table in NORMALIZED_TABLES] == [4, 0, 0, 0, 0]
+
+
 def test_commands_load_check_report_and_export(spark, landed, database, tmp_path, capsys):
     warehouse = tmp_path / "warehouse"
     folders = ["--normalized", tmp_path / "normalized", "--warehouse", warehouse]
