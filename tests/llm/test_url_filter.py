@@ -11,9 +11,19 @@ from tests.llm.support import with_clashing_columns
 from tests.support import rows
 from tripmart.llm import url_filter
 from tripmart.llm.queries import URL_RULES
-from tripmart.llm.url_filter import SITE_WORDS, UNWANTED_WORDS, Segmenter
+from tripmart.llm.url_filter import SITE_WORDS, UNWANTED_WORDS, Segmenter, Vocabulary
+from tripmart.session import materialize
 
-SEGMENTER = Segmenter({"garden": 50, "alphabets": 5, "alpha": 5}, UNWANTED_WORDS + SITE_WORDS)
+COUNTS = {"garden": 50, "alphabets": 5, "alpha": 5}
+SEGMENTER = Segmenter(COUNTS, UNWANTED_WORDS + SITE_WORDS)
+# A different made-up word for each id.
+WORD_OF_ID = "translate(string(id), '0123456789', 'bcdfghjklm')"
+
+
+@pytest.fixture
+def vocabulary(spark):
+    counts = spark.createDataFrame(list(COUNTS.items()), "word string, uses long").coalesce(1)
+    return Vocabulary(materialize(counts), sum(COUNTS.values()), UNWANTED_WORDS + SITE_WORDS)
 
 
 def pages(spark, given):
@@ -46,27 +56,45 @@ def test_names_are_split_into_known_words_and_the_rest():
 def test_a_word_must_be_used_by_two_hosts(spark):
     given = [("x://a/", "<p id=big>Garden winbig</p> winbig"), ("x://b/", "garden"), (None, None)]
     fitted = url_filter.fit_segmenter(spark.createDataFrame(given, "url string, html string"), ())
-    assert fitted.costs == {"garden": 0}
+    assert Segmenter(dict(fitted.counts.collect()), (), fitted.total).costs == {"garden": 0}
+
+
+def test_the_rarest_word_of_a_large_vocabulary_keeps_a_host_whole(spark):
+    common = spark.range(100_001).selectExpr(f"repeat({WORD_OF_ID} || ' ', 2) AS html")
+    texts = common.union(spark.sql("VALUES ('alpha alpha alphabets')"))
+    crawl = texts.selectExpr("explode(array('x://a/', 'x://b/')) AS url", "html")
+    fitted = url_filter.fit_segmenter(crawl)
+    given = pages(spark, enumerate(["x://alphabets/", "x://alphapoker/", None]))
+    labelled = dict(url_filter.label_by_host_words(given, fitted).collect())
+    assert labelled == {"x://alphabets/": False, "x://alphapoker/": True, None: False}
+
+
+def test_joined_counts_split_names_as_the_whole_model_does(spark, vocabulary, at_scale):
+    generator, pieces = random.Random(0), [*COUNTS, "bets", "win", "z", "é", "𐐨"]
+    names = ["".join(generator.choices(pieces, k=n % 12 + 1)) for n in range(300)]
+    given = spark.createDataFrame([(name,) for name in names], "name string").coalesce(1)
+    splits = url_filter.split_names(given, vocabulary)
+    assert dict(splits.collect()) == {name: SEGMENTER.split(name) for name in names}
 
 
-def test_naive_bayes_equals_the_sums_by_hand(spark):
+def test_naive_bayes_equals_the_sums_by_hand(spark, vocabulary):
     known = [("x://freecasino/win", True), ("x://freenews", False), ("x://news", False), ("", None)]
-    model = url_filter.fit_url_model(examples(spark, known), SEGMENTER)
+    model = url_filter.fit_url_model(examples(spark, known), vocabulary)
     [row] = url_filter.judge_urls(pages(spark, [(1, "x://casinocasino.zorq/win")]), model).collect()
     blocked, allowed = 1 / 3 * (2 / 7) ** 3, 2 / 3 * (1 / 7) ** 3
     assert row.block_probability == pytest.approx(blocked / (blocked + allowed))
 
 
-def test_words_that_keep_bad_company_block_held_out_hosts(spark):
+def test_words_that_keep_bad_company_block_held_out_hosts(spark, vocabulary):
     hosts = ["winbigcasino", "pokerwin", "win-slots", "gardennews", "dailybook", "homegarden"]
     seen = pages(spark, enumerate(f"https://{host}.example/" for host in hosts * 10))
-    model = url_filter.fit_url_model(url_filter.label_by_host_words(seen, SEGMENTER), SEGMENTER)
+    model = url_filter.fit_url_model(url_filter.label_by_host_words(seen, vocabulary), vocabulary)
     unseen = ["slotspoker", "winwin", "bookgarden", "alphabetsnews"]
     judged = url_filter.judge_urls(pages(spark, enumerate(f"x://{h}/" for h in unseen)), model)
     assert [row.verdict for row in judged.collect()] == ["block", "block", "allow", "allow"]
 
 
-def test_rules_and_odd_urls(spark):
+def test_rules_and_odd_urls(spark, vocabulary):
     long_host = "z" * 20_000
     cases = [
         ("http://A.Example.NET/en/1?q#f", "a.example.net", "/en/1", "example.net/en/", "allow"),
@@ -81,7 +109,7 @@ def test_rules_and_odd_urls(spark):
         ("", "", "", None, "allow"),
         *[(None, "", "", None, "allow")] * 2,
     ]
-    model = url_filter.fit_url_model(examples(spark, []), SEGMENTER)
+    model = url_filter.fit_url_model(examples(spark, []), vocabulary)
     assert model.prior == -math.inf
     given = with_clashing_columns(pages(spark, [(None, case[0]) for case in cases]))
     judged = url_filter.judge_urls(given, model, URL_RULES)

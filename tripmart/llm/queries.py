@@ -124,8 +124,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page, by ``URL_RULES`` or else by the words of its URL."""
     pages = read_table(spark, data_dir, "pages")
-    segmenter = url_filter.fit_segmenter(pages)
-    model = url_filter.fit_url_model(url_filter.label_by_host_words(pages, segmenter), segmenter)
+    vocabulary = url_filter.fit_segmenter(pages)
+    model = url_filter.fit_url_model(url_filter.label_by_host_words(pages, vocabulary), vocabulary)
     return url_filter.judge_urls(pages, model, URL_RULES)
 
 

@@ -2,22 +2,22 @@
 
 Host names run words together. A unigram model, counted from the text of the pages, splits them by
 Viterbi search, and multinomial naive Bayes scores the words of host and path. Spark counts both
-models over all rows, and each keeps a fixed number of its commonest words. Judging is then one
-pass without a shuffle, however many URLs one host has.
+models over all rows and keeps them whole, as stored tables. Each distinct name is split with the
+counts joined to its substrings, and URLs are scored by joining their words to the evidence.
 """
 
 import math
-import re
 import string
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cache, reduce
-from typing import Any, NamedTuple
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.corpus import or_empty
+from tripmart.llm.corpus import or_empty, text_function
+from tripmart.operators.joins import lookup
 from tripmart.operators.ordering import first_rows
 from tripmart.session import materialize
 
@@ -38,12 +38,14 @@ SITE_WORDS = tuple(
 LONGEST_WORD = 24
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = r"[\p{L}\p{Nl}\p{No}]+"
 _MARKUP = r"<[^<>]*>|&#?\w+;"
 # Listed words are taken to be at least this frequent.
 _LISTED_COST = -math.log(1e-4)
 # An unknown word is as unlikely as a very rare one, and less likely with each letter.
 _UNKNOWN_COST, _LETTER_COST = -math.log(1e-6), math.log(10)
+# Decimals add up to the same sum in any order, so a verdict does not depend on the partitions.
+_EVIDENCE = "decimal(18, 15)"
 
 
 class UrlRule(NamedTuple):
@@ -55,10 +57,15 @@ class UrlRule(NamedTuple):
 
 
 class Segmenter:
-    """A unigram model of words with these ``counts``, which also knows the ``listed`` ones."""
+    """A unigram model of words with these ``counts``, which also knows the ``listed`` ones.
 
-    def __init__(self, counts: Mapping[str, int], listed: Iterable[str] = ()):
-        total = sum(counts.values())
+    If the counts are only a part of the model, ``total`` is the sum of them all.
+    """
+
+    def __init__(
+        self, counts: Mapping[str, int], listed: Iterable[str] = (), total: int | None = None
+    ):
+        total = total or sum(counts.values())
         self.costs = {word: math.log(total / count) for word, count in counts.items()}
         for word in listed:
             self.costs[word] = min(self.costs.get(word, math.inf), _LISTED_COST)
@@ -80,17 +87,20 @@ class Segmenter:
         return words[::-1]
 
 
+class Vocabulary(NamedTuple):
+    """A stored table of ``counts`` (word, uses), their ``total``, and the ``listed`` words."""
+
+    counts: DataFrame
+    total: int
+    listed: tuple[str, ...] = ()
+
+
 class UrlModel(NamedTuple):
-    """Naive Bayes as log odds for blocking: those of the prior, and what each token adds."""
+    """Naive Bayes as log odds for blocking: those of the prior, and a table (token, evidence)."""
 
-    segmenter: Segmenter
+    vocabulary: Vocabulary
     prior: float
-    evidence: Mapping[str, float]
-
-    def block_probability(self, tokens: Sequence[str]) -> float:
-        """Unknown tokens say nothing, and a URL without tokens scores 0."""
-        log_odds = self.prior + sum(self.evidence.get(token, 0) for token in tokens)
-        return (1 + math.tanh(log_odds / 2)) / 2 if tokens else 0.0
+    evidence: DataFrame
 
 
 def host_of(url: Column | str) -> Column:
@@ -110,8 +120,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ())
     The columns are page_id, host, path, ``rule``, ``verdict`` (allow or block) and the model's
     ``block_probability``. The longest fitting rule decides, the first listed on a tie; without one,
     a probability above a half blocks. A URL that is null or lacks ``://`` has an empty host and
-    path and is allowed. Null ids, repeated rows and long URLs are nothing special, and other
-    columns are ignored.
+    path and is allowed. Unknown tokens say nothing, and a URL without tokens scores 0. Null ids,
+    repeated rows and long URLs are nothing special, and other columns are ignored.
     """
     host, path = F.col("host"), F.col("path")
 
@@ -121,87 +131,135 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ())
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ruled = reduce(or_else, longest_first, F.when(F.lit(False), F.lit(None).cast("array<string>")))
-    score = _over_tokens(model.segmenter, model.block_probability, "double", pa.float64())
+    urls = _numbered_urls(pages, "page_id")
+    tokens = _tokens(urls, "row", ["host", "path"], model.vocabulary)
+    log_odds = F.coalesce(F.sum("evidence").cast("double"), F.lit(0.0)) + model.prior
+    scores = (
+        lookup(tokens, model.evidence, ["token"], "left")
+        .groupBy("row")
+        .agg(((1 + F.tanh(log_odds / 2)) / 2).alias("block_probability"))
+    )
     guess = F.when(F.col("block_probability") > 0.5, "block").otherwise("allow")
     return (
-        pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
-        .withColumn("block_probability", score(host, path))
+        urls.join(scores.hint("merge"), "row", "left")
+        .fillna({"block_probability": 0.0})
         .withColumns({"rule": ruled[0], "verdict": F.coalesce(ruled[1], guess)})
         .select("page_id", "host", "path", "rule", "verdict", "block_probability")
     )
 
 
 def fit_segmenter(
-    pages: DataFrame, listed: Iterable[str] = UNWANTED_WORDS + SITE_WORDS, max_words: int = 100_000
-) -> Segmenter:
-    """Count the words of all ``pages`` (url, html), and keep the ``max_words`` commonest.
+    pages: DataFrame, listed: Iterable[str] = UNWANTED_WORDS + SITE_WORDS
+) -> Vocabulary:
+    """Count the words of all ``pages`` (url, html), by which names are then split.
 
     A word that only one host uses is left out, or a site that spells out its own name on every
     page would make that name a word.
     """
     text = F.lower(F.regexp_replace("html", _MARKUP, " "))
-    counts = (
+    counts = materialize(
         pages.select(F.hash(host_of("url")).alias("host"), "html")
         .select("host", F.explode(F.split(text, r"\P{L}+")).alias("word"))
         .where(F.length("word").between(1, LONGEST_WORD))
         .groupBy("word")
         .agg(F.count("*").alias("uses"), (F.min("host") < F.max("host")).alias("shared"))
         .where("shared")
+        .drop("shared")
     )
-    commonest = first_rows(counts.drop("shared"), [F.desc("uses"), "word"], max_words)
-    return Segmenter(dict(commonest.collect()), listed)
+    [(total,)] = counts.select(F.sum("uses")).collect()
+    return Vocabulary(counts, total or 0, tuple(listed))
+
+
+def split_names(names: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A stored table of each distinct ``name`` among ``names`` and its likeliest ``words``."""
+    counts, total, listed = vocabulary
+
+    def stretches(name: str) -> list[str]:
+        return sorted({name[at : at + LONGEST_WORD] for at in range(len(name))})
+
+    def split_batch(letters: pa.Array, known: pa.Array) -> pa.Array:
+        words = [
+            Segmenter(dict(uses.as_py() or ()), listed, total).split(name.as_py())
+            for name, uses in zip(letters, known)
+        ]
+        return pa.array(words, pa.list_(pa.string()))
+
+    # A long name has very many substrings, so they carry its number instead of its letters.
+    distinct = _numbered(names.select("name").distinct())
+    substrings = (
+        distinct.select("row", F.explode(text_function(stretches, "array<string>")("name")))
+        .selectExpr("row", "col AS stretch", "explode(sequence(1, length(col))) AS letters")
+        .selectExpr("row", "left(stretch, letters) AS word")
+    )
+    spelled = (
+        lookup(substrings, counts, ["word"])
+        .groupBy("row")
+        .agg(F.map_from_entries(F.collect_set(F.struct("word", "uses"))).alias("known"))
+    )
+    words = F.arrow_udf(split_batch, "array<string>")("name", "known").alias("words")
+    return materialize(distinct.join(spelled.hint("merge"), "row", "left").select("name", words))
 
 
 def label_by_host_words(
-    pages: DataFrame, segmenter: Segmenter, unwanted: Iterable[str] = UNWANTED_WORDS
+    pages: DataFrame, vocabulary: Vocabulary, unwanted: Iterable[str] = UNWANTED_WORDS
 ) -> DataFrame:
     """Examples (url, blocked) for want of reviewed ones: blocked if the host has an unwanted word.
 
     A model fitted on them also learns the words of hosts and paths that keep such company.
     """
-    marks = frozenset(f"host:{word}" for word in unwanted)
-    is_clean = _over_tokens(segmenter, marks.isdisjoint, "boolean", pa.bool_())
-    return pages.select("url", (~is_clean(host_of("url"), path_of("url"))).alias("blocked"))
+    urls = pages.select("url", host_of("url").alias("host"))
+    hosts = _numbered(urls.select("host").distinct())
+    marks = [f"host:{word}" for word in unwanted]
+    marked = _tokens(hosts, "row", ["host"], vocabulary).where(F.col("token").isin(marks))
+    blocked = materialize(
+        hosts.join(marked.hint("merge"), "row", "left_semi").selectExpr("host", "true AS blocked")
+    )
+    return lookup(urls, blocked, ["host"], "left").select("url", "blocked").fillna(False)
 
 
-def fit_url_model(examples: DataFrame, segmenter: Segmenter, max_tokens: int = 200_000) -> UrlModel:
-    """Fit naive Bayes with add-one smoothing on all ``examples`` (url, blocked).
+def fit_url_model(
+    examples: DataFrame, vocabulary: Vocabulary, max_tokens: int = 200_000
+) -> UrlModel:
+    """Fit naive Bayes with add-one smoothing on the commonest tokens of ``examples`` (url, blocked).
 
-    It knows the ``max_tokens`` commonest tokens. Rows with a null label are ignored. Unless both
-    labels occur with some token, the model has no evidence and blocks nothing.
+    Rows with a null label are ignored. Unless both labels occur with some token, the model has no
+    evidence and blocks nothing.
     """
-    tokens = _over_tokens(segmenter, list, "array<string>", pa.list_(pa.string()))
-    # Every example also gives the empty token, whose counts are those of the two classes.
-    counted = F.array_append(tokens(host_of("url"), path_of("url")), "")
-    counts = materialize(
-        examples.select("blocked", F.explode(counted).alias("token"))
-        .groupBy("token")
-        .agg(F.expr("count_if(blocked) AS bad"), F.expr("count_if(NOT blocked) AS good"))
-    )
-    seen = counts.where("token != '' AND bad + good > 0")
-    known = first_rows(seen, [F.expr("-(bad + good)"), "token"], max_tokens).collect()
-    bad_total, good_total = sum(row.bad for row in known), sum(row.good for row in known)
+    urls = _numbered_urls(examples.where("blocked IS NOT NULL"), "blocked")
+    by_label = F.expr("count_if(blocked) AS bad"), F.expr("count_if(NOT blocked) AS good")
+    tokens = _tokens(urls, "blocked", ["host", "path"], vocabulary)
+    counts = materialize(tokens.groupBy("token").agg(*by_label))
+    counts = materialize(first_rows(counts, [F.expr("-(bad + good)"), "token"], max_tokens))
+    totals = counts.select(F.sum("bad"), F.sum("good"), F.count("*"))
+    [(bad_total, good_total, size)] = totals.collect()
     if not bad_total or not good_total:
-        return UrlModel(segmenter, -math.inf, {})
-    [classes] = counts.where("token = ''").collect()
-    scale = (good_total + len(known)) / (bad_total + len(known))
-    evidence = {token: math.log(scale * (bad + 1) / (good + 1)) for token, bad, good in known}
-    return UrlModel(segmenter, math.log(classes.bad / classes.good), evidence)
+        nothing = counts.select("token", F.lit(0).cast(_EVIDENCE).alias("evidence")).limit(0)
+        return UrlModel(vocabulary, -math.inf, nothing)
+    [classes] = urls.select(*by_label).collect()
+    scale = (good_total + size) / (bad_total + size)
+    log_ratio = F.log(scale * (F.col("bad") + 1) / (F.col("good") + 1))
+    evidence = counts.select("token", log_ratio.cast(_EVIDENCE).alias("evidence"))
+    return UrlModel(vocabulary, math.log(classes.bad / classes.good), evidence)
 
 
-def _over_tokens(
-    segmenter: Segmenter, function: Callable[[list[str]], Any], returns: str, arrow: pa.DataType
-) -> Callable[[Column, Column], Column]:
-    """A column function of host and path, which gives ``function`` their words as ``host:word``."""
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Give each row a unique number, ``row``, and store them so that every reader sees the same."""
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
-    def over_batch(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        split = cache(segmenter.split)
 
-        def tokens(part: str, text: str) -> list[str]:
-            names = _LETTERS.findall(text.lower())
-            return [f"{part}:{word}" for name in names for word in split(name)]
+def _numbered_urls(rows: DataFrame, kept: str) -> DataFrame:
+    return _numbered(rows.select(kept, host_of("url").alias("host"), path_of("url").alias("path")))
 
-        urls = zip(hosts.to_pylist(), paths.to_pylist())
-        return pa.array([function(tokens("host", h) + tokens("path", p)) for h, p in urls], arrow)
 
-    return F.arrow_udf(over_batch, returns)
+def _tokens(urls: DataFrame, kept: str, parts: Sequence[str], vocabulary: Vocabulary) -> DataFrame:
+    """The column ``kept`` beside each word of the columns ``parts``, as a ``host:word`` token."""
+    texts = F.map_from_arrays(F.lit(list(parts)), F.array(*parts))
+    letters = F.regexp_extract_all(F.lower("text"), F.lit(_LETTERS), 0)
+    names = urls.select(kept, F.explode(texts).alias("part", "text")).select(
+        kept, "part", F.explode(letters).alias("name")
+    )
+    return (
+        lookup(names, split_names(names, vocabulary), ["name"])
+        .select(kept, "part", F.explode("words").alias("word"))
+        .select(kept, F.concat_ws(":", "part", "word").alias("token"))
+    )
