@@ -85,6 +85,17 @@ def test_naive_bayes_equals_the_sums_by_hand(spark, vocabulary):
     assert row.block_probability == pytest.approx(blocked / (blocked + allowed))
 
 
+def test_the_rarest_of_very_many_tokens_is_evidence(spark):
+    size = 200_001
+    allowed = spark.range(size).selectExpr(f"'x:///' || {WORD_OF_ID} AS url", "false AS blocked")
+    known = allowed.union(examples(spark, [("x:///zorq", True)]))
+    no_words = url_filter.fit_segmenter(spark.createDataFrame([], "url string, html string"), ())
+    model = url_filter.fit_url_model(known, no_words)
+    [row] = url_filter.judge_urls(pages(spark, [(1, "x:///zorq")]), model).collect()
+    bad, good = 2 / (size + 2), size / (2 * size + 1)
+    assert row.block_probability == pytest.approx(bad / (bad + good))
+
+
 def test_words_that_keep_bad_company_block_held_out_hosts(spark, vocabulary):
     hosts = ["winbigcasino", "pokerwin", "win-slots", "gardennews", "dailybook", "homegarden"]
     seen = pages(spark, enumerate(f"https://{host}.example/" for host in hosts * 10))

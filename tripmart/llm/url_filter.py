@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.corpus import or_empty, text_function
 from tripmart.operators.joins import lookup
-from tripmart.operators.ordering import first_rows
 from tripmart.session import materialize
 
 # Words that give away gambling, adult, pill, piracy and advertising sites.
@@ -217,10 +216,8 @@ def label_by_host_words(
     return lookup(urls, blocked, ["host"], "left").select("url", "blocked").fillna(False)
 
 
-def fit_url_model(
-    examples: DataFrame, vocabulary: Vocabulary, max_tokens: int = 200_000
-) -> UrlModel:
-    """Fit naive Bayes with add-one smoothing on the commonest tokens of ``examples`` (url, blocked).
+def fit_url_model(examples: DataFrame, vocabulary: Vocabulary) -> UrlModel:
+    """Fit naive Bayes with add-one smoothing on all tokens of all ``examples`` (url, blocked).
 
     Rows with a null label are ignored. Unless both labels occur with some token, the model has no
     evidence and blocks nothing.
@@ -229,7 +226,6 @@ def fit_url_model(
     by_label = F.expr("count_if(blocked) AS bad"), F.expr("count_if(NOT blocked) AS good")
     tokens = _tokens(urls, "blocked", ["host", "path"], vocabulary)
     counts = materialize(tokens.groupBy("token").agg(*by_label))
-    counts = materialize(first_rows(counts, [F.expr("-(bad + good)"), "token"], max_tokens))
     totals = counts.select(F.sum("bad"), F.sum("good"), F.count("*"))
     [(bad_total, good_total, size)] = totals.collect()
     if not bad_total or not good_total:
