@@ -82,6 +82,25 @@ def test_a_quote_of_79_characters_is_found_wherever_it_begins_and_one_of_50_is_n
     assert not any(index.search(quotes(50)))
 
 
+@pytest.mark.parametrize("edits", [0, 4])
+def test_every_stretch_of_60_characters_is_found(edits):
+    generator, item = random.Random(2), prose("item", 90)
+    index = QGramIndex(BENCHMARK_MATCHING.passages(item), BENCHMARK_MATCHING)
+    quotes = [edited(generator, item[at : at + 60], edits) for at in range(len(item) - 59)]
+    assert all(found and min(found.values()) <= edits for found in index.search(quotes))
+
+
+def test_short_items_match_only_whole_and_exactly(spark):
+    # The items, and the altered quotes of them, are made up for the test.
+    items = [(1, "Who rules Zorq?"), (2, "who rules zorq?"), (3, "grolk"), (4, "天地"), (5, " ")]
+    quoting = ["So WHO rules\nZorq? Nobody.", "grolk", "大天地人"]
+    clean = ["who rules zorx?", "who rules", "grolks ungrolk", "", None]
+    arguments = documents(spark, quoting + clean), benchmark(spark, items), BENCHMARK_MATCHING
+    expected = [(0, 1, 0, 0), (0, 2, 0, 0), (1, 3, 0, 0), (2, 4, 0, 0)]
+    assert rows(find_leaks(*arguments)) == Counter(expected)
+    assert rows(drop_contaminated(*arguments), "text") == Counter((text,) for text in clean)
+
+
 def test_partial_quotes_are_dropped_from_among_odd_rows(spark):
     item = prose("item", 38)
     docs = documents(spark, [(1, f"{prose(1, 50)} {item[70:150]} {prose(2, 50)}"), *ODD_ROWS])

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,11 +43,12 @@ class Matching:
     Texts are compared in lower case, with each run of white space as one space. An item is cut
     into equal passages of at least ``passage_chars``, so that a partly quoted item is found too;
     a shorter item is one passage. A passage matches with up to ``edit_rate`` edits per character.
-    An item under ``min_chars`` cannot be told from chance and matches nothing.
 
-    With ``excerpt_chars``, a passage also matches if an excerpt of that length does. Excerpts start
-    a third of their length apart, and a short further passage lies across each cut. So every quote
-    a third longer than an excerpt is found, wherever in the item it begins.
+    With ``excerpt_chars``, a passage also matches if any stretch of that length does. A further
+    passage lies across each cut, so every such stretch of the item counts, wherever it begins.
+
+    An edited item under ``min_chars`` cannot be told from chance. With ``short_items`` it matches
+    only whole and exactly, and not as part of a longer word; without, it matches nothing.
 
     ``q`` and ``block_chars``, the size of one block of the benchmark, change no result.
     """
@@ -57,6 +59,7 @@ class Matching:
     q: int = 10
     block_chars: int = 2_000_000
     excerpt_chars: int | None = None
+    short_items: bool = False
 
     def __post_init__(self) -> None:
         lengths = np.arange(self.min_chars, 2 * self.passage_chars)
@@ -77,12 +80,12 @@ class Matching:
         """The normalized passages of a benchmark item in order, and then those across the cuts."""
         item = normalize(item)
         if len(item) < self.min_chars:
-            return []
+            return [item] if item and self.short_items else []
         parts = max(len(item) // self.passage_chars, 1)
         cuts = [len(item) * n // parts for n in range(parts + 1)]
         bounds = list(pairwise(cuts))
         if self.excerpt_chars:
-            reach = self.excerpt_chars - self._excerpt_step
+            reach = self.excerpt_chars - 1
             bounds += [(cut - reach, cut + reach) for cut in cuts[1:-1]]
         return [item[start:end] for start, end in bounds]
 
@@ -90,14 +93,9 @@ class Matching:
         """The start and length of all that is searched of a passage: itself and its excerpts."""
         if not self.excerpt_chars or length <= self.excerpt_chars:
             return [(0, length)]
-        last = length - self.excerpt_chars
-        starts = [*range(0, last, self._excerpt_step), last]
+        starts = range(length - self.excerpt_chars + 1)
         return [(0, length), *((start, self.excerpt_chars) for start in starts)]
 
-    @property
-    def _excerpt_step(self) -> int:
-        return math.ceil(self.excerpt_chars / 3)
-
 
 def normalize(text: str) -> str:
     """The text as it is compared."""
@@ -179,7 +177,8 @@ def _normalized_chunks(texts: pa.Array) -> Iterator[list[str]]:
 class QGramIndex:
     """Where each q-gram lies in the passages. Hash collisions only add hits, so they lose none.
 
-    A q-gram is indexed once, however many of a passage's spans overlap on it.
+    A q-gram is indexed once, however many of a passage's spans overlap on it. Passages under
+    ``min_chars`` allow no edits, and are found by Aho-Corasick instead.
     """
 
     def __init__(self, passages: list[str], matching: Matching):
@@ -187,19 +186,29 @@ class QGramIndex:
         self.characters = _code_points("".join(passages))
         sizes = np.array([len(passage) for passage in passages], np.int64)
         origins = np.cumsum(sizes) - sizes
-        spans = [(n, *span) for n, size in enumerate(sizes) for span in matching.spans(size)]
-        self.owners, self.insets, self.lengths = np.array(spans, np.int64).reshape(-1, 3).T
-        self.starts = origins[self.owners] + self.insets
-        self.budgets = matching.edit_budget(self.lengths)
-        self.least_shared = matching.least_shared(self.lengths)
-        self.span_counts = np.bincount(self.owners)
+        by_size = {size: np.array(matching.spans(size), np.int32) for size in set(sizes.tolist())}
+        spans = [by_size[size] for size in sizes.tolist()]
+        self.span_counts = np.array(list(map(len, spans)), np.int64)
+        self.owners = np.repeat(np.arange(len(sizes), dtype=np.int32), self.span_counts)
+        self.insets, self.lengths = np.concatenate([np.empty((0, 2), np.int32), *spans]).T
+        self.starts = origins.astype(np.int32)[self.owners] + self.insets
+        self.budgets = matching.edit_budget(self.lengths).astype(np.int32)
+        self.least_shared = matching.least_shared(self.lengths).astype(np.int32)
         self.first_spans = np.cumsum(self.span_counts) - self.span_counts
         self.lowest_bounds = np.minimum.reduceat(self.least_shared, self.first_spans)
         # A band is two strips of diagonals, and the q-grams of a match span at most one's width.
         self.strip = int(self.budgets.max(initial=0)) + 1
         self.longest_match = int(self.lengths.max(initial=0)) + self.strip
 
-        passage, offset = _expand(sizes - self.q + 1)
+        is_short = sizes < matching.min_chars
+        self.short = ahocorasick.Automaton()
+        for number in np.flatnonzero(is_short).tolist():
+            if passages[number] not in self.short:
+                self.short.add_word(passages[number], (len(passages[number]), []))
+            self.short.get(passages[number])[1].append(number)
+        self.short.make_automaton()
+
+        passage, offset = _expand(np.where(is_short, 0, sizes - self.q + 1))
         grams = _gram_hashes(self.characters, self.q)[origins[passage] + offset]
         order = np.argsort(grams)
         self.passage, self.offset = passage[order].astype(np.int32), offset[order].astype(np.int32)
@@ -210,16 +219,25 @@ class QGramIndex:
 
     def search(self, texts: list[str]) -> list[dict[int, int]]:
         """For each normalized text, the fewest edits of every passage that matches in it."""
-        gap = _GAP * self.strip
-        text_ends = np.cumsum([len(text) + len(gap) for text in texts])
-        found: list[dict[int, int]] = [{} for _ in texts]
-        for passage, edits, middle in self._matches(_code_points(gap.join(texts)), 0):
-            matches = found[np.searchsorted(text_ends, middle, side="right")]
-            matches[passage] = min(edits, matches.get(passage, edits))
+        # No alignment is wide enough to reach across a gap.
+        gap = _GAP * 4 * self.strip
+        borders = np.cumsum([len(text) + len(gap) for text in texts]) - len(gap) // 2
+        joined = _code_points(gap.join(texts))
+        found = [self._short_matches(text) for text in texts]
+        for candidates in self._candidates(joined, 0):
+            for text_no, passage, edits in self._verified(joined, borders, *candidates):
+                found[text_no][passage] = min(edits, found[text_no].get(passage, edits))
         return found
 
-    def _matches(self, text: np.ndarray, shift: int) -> Iterator[tuple[int, int, int]]:
-        """Yield the passage, the edits and the middle of each match.
+    def _short_matches(self, text: str) -> dict[int, int]:
+        found = {}
+        for last, (length, passages) in self.short.iter(text) if len(self.short) else ():
+            if not _cuts_word(text, last + 1 - length) and not _cuts_word(text, last + 1):
+                found.update(dict.fromkeys(passages, 0))
+        return found
+
+    def _candidates(self, text: np.ndarray, shift: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield, some at a time, the spans that may match, their diagonals and shared q-grams.
 
         A text that is long, or shares very many q-grams, is searched as two overlapping halves.
         """
@@ -227,16 +245,45 @@ class QGramIndex:
         hits = None if can_halve and len(text) > 4 * _CHARS_AT_ONCE else self._shared_grams(text)
         if hits is None or can_halve and hits[2].sum() > _HITS_AT_ONCE:
             half = len(text) // 2
-            yield from self._matches(text[: half + self.longest_match], shift)
-            yield from self._matches(text[half:], shift + half)
+            yield from self._candidates(text[: half + self.longest_match], shift)
+            yield from self._candidates(text[half:], shift + half)
             return
-        spans, diagonals = self._bands_reaching_bound(*hits)
-        for at in range(0, len(spans), _BANDS_AT_ONCE):
-            some = spans[at : at + _BANDS_AT_ONCE]
-            edits, ends = self._align(text, some, diagonals[at : at + _BANDS_AT_ONCE])
-            middles = shift + ends - self.lengths[some] // 2
-            verified = np.stack([self.owners[some], edits, middles], axis=1)
-            yield from verified[edits <= self.budgets[some]].tolist()
+        for spans, diagonals, shared in self._bands_reaching_bound(*hits):
+            yield spans, diagonals + shift, shared
+
+    def _verified(
+        self,
+        text: np.ndarray,
+        borders: np.ndarray,
+        spans: np.ndarray,
+        diagonals: np.ndarray,
+        shared: np.ndarray,
+    ) -> list[list[int]]:
+        """The number of the text, the passage and the fewest edits of each match among the spans.
+
+        An edit spoils at most q q-grams, which puts a floor under a span's edits. For each text and
+        passage the span with the lowest floor is aligned first, then all that could still beat it.
+        """
+        lengths = self.lengths[spans]
+        text_nos = borders[:-1].searchsorted(diagonals + self.strip + lengths // 2)
+        floors = np.maximum((lengths - shared) // self.q, 0)
+        pairs, pair = np.unique(text_nos << 32 | self.owners[spans], return_inverse=True)
+        order = np.lexsort((-shared, lengths, floors))
+        is_first = np.zeros(len(spans), bool)
+        is_first[order[np.unique(pair[order], return_index=True)[1]]] = True
+
+        fewest = np.full(len(pairs), self.strip)
+        # A batch takes as long as its longest span, so the many excerpts go by themselves.
+        is_whole = spans == self.first_spans[self.owners[spans]]
+        for turn in (is_first, ~is_first & ~is_whole, ~is_first & is_whole):
+            waiting = np.flatnonzero(turn & (floors < fewest[pair]))
+            for at in range(0, len(waiting), _BANDS_AT_ONCE):
+                some = waiting[at : at + _BANDS_AT_ONCE]
+                edits = self._align(text, spans[some], diagonals[some])
+                within = edits <= self.budgets[spans[some]]
+                np.minimum.at(fewest, pair[some[within]], edits[within])
+        matches = np.stack([pairs >> 32, pairs & 0xFFFFFFFF, fewest], axis=1)
+        return matches[fewest < self.strip].tolist()
 
     def _shared_grams(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions of indexed q-grams, with the start and the length of their postings."""
@@ -249,8 +296,8 @@ class QGramIndex:
 
     def _bands_reaching_bound(
         self, positions: np.ndarray, firsts: np.ndarray, sizes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The span and lowest diagonal of each band with enough shared q-grams.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The span, lowest diagonal and shared q-grams of each band that has enough of them.
 
         Bands are counted by passage first. Only those that could serve the least demanding of its
         spans are counted again for each span.
@@ -265,39 +312,48 @@ class QGramIndex:
         shared[:-1] += np.where(np.diff(keys) == 1, shared[1:], 0)
         keys = keys[shared >= self.lowest_bounds[keys >> 32]]
 
-        band, nth = _expand(self.span_counts[keys >> 32])
-        keys = keys[band]
-        spans = self.first_spans[keys >> 32] + nth
-        begins = np.stack([keys, keys + 1]) * self.longest_match + self.insets[spans]
-        ends = begins + self.lengths[spans] - self.q + 1
-        shared = (along_strips.searchsorted(ends) - along_strips.searchsorted(begins)).sum(axis=0)
-        diagonals = (keys & 0xFFFFFFFF) * self.strip - self.longest_match + self.insets[spans]
-        reached = shared >= self.least_shared[spans]
-        return spans[reached], diagonals[reached]
-
-    def _align(
-        self, text: np.ndarray, spans: np.ndarray, diagonals: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits of each span within its band, and where in the text it then ends.
-
-        All bands advance together, one character of their spans at a time. A strip is added on
-        each side, as far as edits before the first shared q-gram or after the last can lead.
+        for at in range(0, len(keys), _BANDS_AT_ONCE):
+            band, nth = _expand(self.span_counts[keys[at : at + _BANDS_AT_ONCE] >> 32])
+            some = keys[at + band]
+            spans = self.first_spans[some >> 32] + nth
+            begins = np.stack([some, some + 1]) * self.longest_match + self.insets[spans]
+            ends = begins + self.lengths[spans] - self.q + 1
+            shared = (along_strips.searchsorted(ends) - along_strips.searchsorted(begins)).sum(0)
+            diagonals = (some & 0xFFFFFFFF) * self.strip - self.longest_match + self.insets[spans]
+            reached = shared >= self.least_shared[spans]
+            yield spans[reached], diagonals[reached], shared[reached]
+
+    def _align(self, text: np.ndarray, spans: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """The fewest edits of each span within its band, or any number beyond its budget.
+
+        All bands advance together, one character of their spans at a time. They are widened on
+        each side as far as edits before the first shared q-gram or after the last can lead.
         """
-        lengths, width, lowest = self.lengths[spans], 4 * self.strip, diagonals - self.strip
-        positions = lowest + np.arange(lengths.max() + width)[:, None]
-        inside = (positions >= 0) & (positions < len(text))
-        region = np.where(inside, text.take(positions, mode="clip"), ord(_GAP))
-
-        steps = np.arange(width, dtype=np.int32)[:, None]
-        costs = np.zeros((width, len(spans)), np.int32)
-        final = np.empty_like(costs)
-        for row in range(lengths.max()):
-            wanted = self.characters.take(self.starts[spans] + row, mode="clip")
-            moved = costs + (region[row : row + width] != wanted)
-            np.minimum(moved[:-1], costs[1:] + 1, out=moved[:-1])
-            costs = np.minimum.accumulate(moved - steps) + steps
-            final[:, lengths == row + 1] = costs[:, lengths == row + 1]
-        return final.min(axis=0), lowest + lengths + final.argmin(axis=0)
+        lengths, budget = self.lengths[spans], int(self.budgets[spans].max())
+        width, last_rows = 2 * (self.strip + budget), set((lengths - 1).tolist())
+        positions = diagonals - budget + np.arange(lengths.max() + width)[:, None]
+        region = text.take(positions, mode="clip")
+        region[(positions < 0) | (positions >= len(text))] = ord(_GAP)
+        rows = self.starts[spans] + np.arange(lengths.max())[:, None]
+
+        costs = np.zeros((width, len(spans)), np.min_scalar_type(len(rows) + budget + 1))
+        fewest = np.empty(len(spans), np.int64)
+        # Any run of insertions within the budget is a sum of these.
+        jumps = [1 << bit for bit in range(budget.bit_length())]
+        for row, wanted in enumerate(self.characters.take(rows, mode="clip")):
+            deleted = costs[1:] + 1
+            costs += region[row : row + width] != wanted
+            np.minimum(costs[:-1], deleted, out=costs[:-1])
+            for jump in jumps:
+                np.minimum(costs[jump:], costs[:-jump] + jump, out=costs[jump:])
+            if row in last_rows:
+                np.copyto(fewest, costs.min(axis=0), where=lengths == row + 1)
+        return fewest
+
+
+def _cuts_word(text: str, at: int) -> bool:
+    """Whether cased letters or digits lie on both sides. Other scripts may use no spaces."""
+    return 0 < at < len(text) and all(c.islower() or c.isdigit() for c in text[at - 1 : at + 1])
 
 
 def _code_points(text: str) -> np.ndarray:

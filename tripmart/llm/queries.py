@@ -19,8 +19,8 @@ from tripmart.operators.joins import lookup
 
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
-# Finds every quote of 79 characters, or about 13 words, from anywhere in a benchmark item.
-BENCHMARK_MATCHING = decontamination.Matching(excerpt_chars=60)
+# Finds every quote of 60 characters from anywhere in a benchmark item, and shorter items whole.
+BENCHMARK_MATCHING = decontamination.Matching(excerpt_chars=60, short_items=True)
 MIXTURE = mixing.Mixture(
     weights={
         "domain": {"web": 5, "books": 3, "news": 2},
