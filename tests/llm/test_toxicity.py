@@ -66,6 +66,16 @@ def test_a_learned_lexicon_finds_held_out_toxic_documents(spark):
     assert all((row.score >= 0.7) == (row.doc_id % 5 == 0) for row in scored)
 
 
+def test_every_term_of_a_large_lexicon_is_kept(spark):
+    generator = random.Random(0)
+    slurs = sorted({f"ê{word}" for word in prose("slurs", 2_500).split()})
+    toxic = [" ".join(generator.sample(slurs, len(slurs))) for _ in range(5)]
+    docs = documents(spark, toxic + [prose(n, 2_500) for n in range(25)])
+    weights = learn_weights(docs, labels(spark, [(n, int(n < 5)) for n in range(30)]))
+    assert weights.keys() >= set(slurs)
+    assert Lexicon(weights).assess(" ".join(slurs))[1] == len(slurs)
+
+
 def test_a_stem_matches_the_start_of_a_word_and_the_heaviest_term_counts_once():
     lexicon = Lexicon({"idiot*": 0.5, "idiots": 1, "idio*": 0.2, "*": 1}, ["idiomatic"])
     assert lexicon.assess("1d10tic idiots, idiot")[1:] == (3, ["idiot*", "idiots"])

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from tripmart.llm.corpus import labelled_sample, text_function
 from tripmart.llm.simhash import shingle_hashes
 from tripmart.operators.joins import join_broadcast
-from tripmart.operators.ordering import first_rows
 from tripmart.session import materialize
 
 # Everyday English insults. Those that also have a harmless sense weigh less.
@@ -133,14 +132,14 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def learn_weights(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000, max_terms: int = 2_000
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 50_000
 ) -> dict[str, float]:
-    """Learn up to ``max_terms`` words and stems from ``labels`` (doc_id, label) on a sample.
+    """Learn all the likely toxic words and stems from ``labels`` (doc_id, label) on a sample.
 
     A term's weight is the probability that it marks toxic documents, rather than falling into them
     by chance as any word does. Null labels and texts teach nothing, copies and near copies of a
     text count once, and nothing is learned unless both labels occur among the at most
-    ``sample_rows`` documents.
+    ``sample_rows`` documents. The sample alone limits the size of the lexicon.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels, sample_rows)
     counts = materialize(
@@ -162,8 +161,7 @@ def learn_weights(
     terms = counts.unionByName(_stem_counts(counts))
     weighed = terms.withColumns({"log_odds": log_odds, "weight": (1 + F.tanh(log_odds / 2)) / 2})
     likely = weighed.where((F.col("toxic") > 1) & (F.col("weight") >= _LEAST_WEIGHT))
-    strongest = first_rows(likely, [F.desc("log_odds"), "term"], max_terms)
-    return dict(strongest.select("term", "weight").collect())
+    return dict(sorted(likely.select("term", "weight").collect()))
 
 
 def fold(text: str) -> str:
