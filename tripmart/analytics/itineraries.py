@@ -1,13 +1,20 @@
 """Rebuild the order in which each trip's flights and stays took place."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import parse_feed_date
-from tripmart.operators.joins import lookup
-from tripmart.operators.ordering import count_before, nulls_last, with_running
+from tripmart.operators.ordering import (
+    count_before,
+    max_before,
+    nulls_last,
+    running_in_windows,
+    with_running,
+)
+from tripmart.operators.skew import key_by_key
 from tripmart.operators.trails import trail_runs
 from tripmart.session import materialize
 from tripmart.sources.feeds import STAY, TICKET
@@ -49,28 +56,46 @@ def itineraries(flights: DataFrame, hotels: DataFrame) -> DataFrame:
         "copies",
         "received_at",
     )
-    steps = materialize(legs.unionByName(stays, allowMissingColumns=True))
-    by_arrival = list(dict.fromkeys(["received_at", *steps.columns]))
-    uses = materialize(with_running(steps, _ROUTE, nulls_last(*by_arrival), use=count_before()))
-    run = F.array_max(F.filter("runs", lambda run: run.first_use <= F.col("use")))
-    numbered = with_running(
-        lookup(uses, materialize(_route_runs(steps)), _ROUTE, "left")
+    steps = legs.unionByName(stays, allowMissingColumns=True)
+    # A trip's steps resemble each other, so side by side they compress well, also in shuffles.
+    steps = materialize(steps.sortWithinPartitions("travel_code", "day"))
+    runs = materialize(key_by_key(steps.dropna(subset=_ROUTE), ["travel_code"], _route_runs))
+    return key_by_key(
+        steps.unionByName(runs, allowMissingColumns=True),
+        ["travel_code"],
+        partial(_numbered, running=running_in_windows),
+        hot_job=partial(_numbered, running=with_running),
+    )
+
+
+def _numbered(rows: DataFrame, running: Callable[..., DataFrame]) -> DataFrame:
+    """Number the steps, which come stacked with one row for each route that has ``runs``.
+
+    That row goes ahead of the route's flights and hands its runs on to them, which spares a join.
+    """
+    step = rows.drop("runs").columns
+    by_arrival = list(dict.fromkeys(["received_at", *step]))
+    runs_first = [F.isnull("runs"), *nulls_last(*by_arrival)]
+    run = F.array_max(F.filter("route_runs", lambda run: run.first_use <= F.col("use")))
+    placed = (
+        running(rows, _ROUTE, runs_first, ahead=count_before(), route_runs=max_before("runs"))
+        .where("runs IS NULL")
+        .withColumn("use", F.col("ahead") - 1)
         .withColumn("run", run)
-        .selectExpr(*steps.columns, "run.position + (use - run.first_use) * run.stride AS leg_no"),
-        group=["travel_code"],
-        order=nulls_last(*dict.fromkeys(["day", "kind", "leg_no", *by_arrival])),
-        earlier=count_before(),
+        .selectExpr(*step, "run.position + (use - run.first_use) * run.stride AS leg_no")
     )
-    return numbered.selectExpr("travel_code", "earlier + 1 AS step_no", *steps.columns[1:-1])
+    travelled = nulls_last(*dict.fromkeys(["day", "kind", "leg_no", *by_arrival]))
+    numbered = running(placed, ["travel_code"], travelled, earlier=count_before())
+    return numbered.selectExpr("travel_code", "earlier + 1 AS step_no", *step[1:-1])
 
 
 def _distinct(feed: DataFrame, content: list[str]) -> DataFrame:
-    return (
-        feed.where("travel_code IS NOT NULL")
-        .groupBy(*content)
-        .agg(F.count("*").alias("copies"), F.min("received_at").alias("received_at"))
-        .withColumn("day", parse_feed_date())
-    )
+    def fold_copies(rows: DataFrame) -> DataFrame:
+        first = F.min("received_at").alias("received_at")
+        return rows.groupBy(*content).agg(F.count("*").alias("copies"), first)
+
+    distinct = key_by_key(feed.where("travel_code IS NOT NULL"), ["travel_code"], fold_copies)
+    return distinct.withColumn("day", parse_feed_date())
 
 
 def _route_runs(steps: DataFrame) -> DataFrame:
@@ -80,8 +105,7 @@ def _route_runs(steps: DataFrame) -> DataFrame:
     """
     route = F.expr("struct(received_at, origin AS src, place AS dst, count)")
     days = (
-        steps.dropna(subset=_ROUTE)
-        .groupBy(*_ROUTE)
+        steps.groupBy(*_ROUTE)
         .agg(F.min("received_at").alias("received_at"), F.count("*").alias("count"))
         .groupBy("travel_code", "day")
         .agg(F.sort_array(F.collect_list(route)).alias("routes"))

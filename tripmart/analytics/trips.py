@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.dates import parse_feed_date
-from tripmart.session import materialize
+from tripmart.operators.skew import key_by_key
 
 
 def shapes(flights: DataFrame) -> DataFrame:
     """Each trip as ``round`` (all balances 0), ``one_way`` (one start, one end) or ``broken``."""
+    return key_by_key(_legs(flights), ["travel_code"], _shapes)
+
+
+def _shapes(legs: DataFrame) -> DataFrame:
     balance = F.col("balance")
     one_way = F.sum(F.abs(balance)) == 2
     shape = F.when(F.max(balance) == 0, "round").when(one_way, "one_way").otherwise("broken")
     return (
-        _leg_ends(flights)
+        _leg_ends(legs)
         .groupBy("travel_code", "airport")
         .agg(F.expr("count_if(move = 1) AS departures"), F.sum("move").alias("balance"))
         .groupBy("travel_code")
@@ -37,36 +41,40 @@ def overnight_visits(flights: DataFrame) -> DataFrame:
     A visit begins on a day when more of a trip's legs reach an airport than leave it, and lasts
     until the trip next flies.
     """
-    balances = materialize(
-        _leg_ends(flights)
-        .groupBy("travel_code", "day", "airport")
-        .agg(F.sum("move").alias("balance"))
-    )
-    # Taken over distinct days, so that the window of the longest trip is as short as the calendar.
-    next_day = F.lead("day").over(Window.partitionBy("travel_code").orderBy("day"))
-    pauses = (
-        balances.select("travel_code", "day")
-        .distinct()
-        .withColumn("nights", F.datediff(next_day, "day"))
-        .where("nights IS NOT NULL")
-    )
     return (
-        balances.where("balance < 0")
-        .join(pauses.hint("merge"), ["travel_code", "day"])
+        key_by_key(_legs(flights), ["travel_code"], _visits_per_trip)
         .groupBy("airport")
         .agg(
-            F.count("*").alias("visits"),
-            F.count_distinct("travel_code").alias("trips"),
+            F.sum("visits").alias("visits"),
+            F.count("*").alias("trips"),
             F.sum("nights").alias("nights"),
         )
     )
 
 
-def _leg_ends(flights: DataFrame) -> DataFrame:
-    """Two rows per distinct leg: its origin with the ``move`` 1, its destination with -1."""
+def _visits_per_trip(legs: DataFrame) -> DataFrame:
+    # Taken over distinct days, so that the window of the longest trip is as short as the calendar.
+    next_day = F.lead("day").over(Window.partitionBy("travel_code").orderBy("day"))
     return (
-        flights.select("travel_code", parse_feed_date().alias("day"), "origin", "destination")
-        .dropna()
-        .distinct()
-        .selectExpr("travel_code", "day", "stack(2, origin, 1, destination, -1) AS (airport, move)")
+        _leg_ends(legs)
+        .groupBy("travel_code", "day", "airport")
+        .agg(F.sum("move").alias("balance"))
+        .groupBy("travel_code", "day")
+        .agg(F.expr("collect_list(if(balance < 0, airport, NULL)) AS reached"))
+        .withColumn("nights", F.datediff(next_day, "day"))
+        .where("nights IS NOT NULL")
+        .withColumn("airport", F.explode("reached"))
+        .groupBy("travel_code", "airport")
+        .agg(F.count("*").alias("visits"), F.sum("nights").alias("nights"))
     )
+
+
+def _legs(flights: DataFrame) -> DataFrame:
+    day = parse_feed_date().alias("day")
+    return flights.select("travel_code", day, "origin", "destination").dropna()
+
+
+def _leg_ends(legs: DataFrame) -> DataFrame:
+    """Two rows per distinct leg: its origin with the ``move`` 1, its destination with -1."""
+    ends = "stack(2, origin, 1, destination, -1) AS (airport, move)"
+    return legs.distinct().selectExpr("travel_code", "day", ends)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.amounts import total
 from tripmart.functions.dates import parse_feed_date, year_month
 from tripmart.incremental.deliveries import claim_name
+from tripmart.operators.skew import key_by_key
 from tripmart.session import run_together
 from tripmart.sources.feeds import FLIGHTS_FEED, TICKET
 from tripmart.sources.store import Store
@@ -62,8 +63,8 @@ def monthly_summary(store: Store) -> DataFrame:
 
 
 def _first_copies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(delivered)
-        .groupBy(*TICKET, "departure_date", "yearmo")
-        .agg(F.min("received_at").alias("received_at"))
-    )
+    def earliest(rows: DataFrame) -> DataFrame:
+        tickets = rows.groupBy(*TICKET, "departure_date", "yearmo")
+        return tickets.agg(F.min("received_at").alias("received_at"))
+
+    return key_by_key(stored.unionByName(delivered), list(TICKET), earliest)

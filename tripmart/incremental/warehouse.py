@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.amounts import TOTAL
 from tripmart.functions.dates import date_span, local_time
 from tripmart.incremental.deliveries import claim_name
-from tripmart.operators.joins import choose_join, join_broadcast, lookup
+from tripmart.operators.joins import join_broadcast, key_filter, lookup
 from tripmart.operators.ordering import assign_ids, next_key
 from tripmart.plans import dimensions, facts, normalize, star
 from tripmart.plans.bookings import all_bookings
@@ -84,12 +84,12 @@ def changed_trips(warehouse: Store, delivery: str) -> DataFrame:
     """
     history = finished_loads(warehouse, star.STAR_TABLES)
     turn = history.index(delivery + CHANGES)
-    changed = warehouse.read_changes(star.TRAVELS_SNAP, delivery).select("Travels_ID")
+    changed = warehouse.read_changes(star.TRAVELS_SNAP, delivery)
+    earlier = read_layer(warehouse, [star.TRAVELS_SNAP], history[turn - 1])[star.TRAVELS_SNAP]
+    replaced = materialize(key_filter(changed.select("Travels_ID"))(earlier, "Travels_ID"))
 
-    def figures(load: str, when: str) -> DataFrame:
-        tables = read_layer(warehouse, [star.USERS_DIM, star.TRAVELS_SNAP], load)
-        trips = lookup(tables[star.TRAVELS_SNAP], changed, ["Travels_ID"], "left_semi")
-        tables[star.TRAVELS_SNAP] = materialize(trips)
+    def figures(trips: DataFrame, load: str, when: str) -> DataFrame:
+        tables = read_layer(warehouse, [star.USERS_DIM], load) | {star.TRAVELS_SNAP: trips}
         return snapshot_by_traveller_code(tables).selectExpr(
             "Travels_ID",
             f"user_code AS owner_{when}",
@@ -97,7 +97,8 @@ def changed_trips(warehouse: Store, delivery: str) -> DataFrame:
             f"Flights_count + Hotels_count AS bookings_{when}",
         )
 
-    before, after = figures(history[turn - 1], "before"), figures(history[turn], "after")
+    before = figures(replaced, history[turn - 1], "before")
+    after = figures(changed.where("NOT is_removed"), history[turn], "after")
     outcome = (
         F.when(F.isnull("bookings_before"), "inserted")
         .when(F.isnull("bookings_after"), "deleted")
@@ -145,9 +146,8 @@ def _update_normalized(
 def _changed_owners(stored: Tables, bookings: DataFrame) -> DataFrame:
     """The new and altered rows of TRAVELS. A stored owner competes as one more of the bookings."""
     trips = materialize(bookings.selectExpr("travel_code AS id").distinct())
-    join = choose_join(trips)
-    known = materialize(join(stored[TRAVELS], trips, ["id"], "left_semi"))
-    flown = join(stored[FLIGHTS].selectExpr("travel_id AS id"), trips, ["id"], "left_semi")
+    known = materialize(key_filter(trips)(stored[TRAVELS], "id"))
+    flown = key_filter(known.select("id"))(stored[FLIGHTS].selectExpr("travel_id AS id"), "id")
     claims = known.join(flown.distinct().withColumn("flown", F.lit(True)), "id", "left").selectExpr(
         "id AS travel_code", "user_id AS user_code", "flown IS NOT NULL AS is_flight"
     )
@@ -163,17 +163,23 @@ def _update_warehouse(
     stored = read_layer(warehouse, star.STAR_TABLES)
     written = _store_changes(warehouse, _dimension_changes(stored, added, load), delivery)
 
-    tables = read_layer(normalized, NORMALIZED_TABLES, name)
+    history = finished_loads(normalized, NORMALIZED_TABLES)
+    previous = history[history.index(name) - 1]
+    tables = read_layer(normalized, [TRAVELS, FLIGHTS, HOTELS_STAYS], previous)
     tables |= read_layer(warehouse, star.DIMENSIONS, name)
     trips = materialize(_affected_trips(tables, added, stored[star.TIME_DIM]))
-    join = choose_join(trips)
+    # A new trip has no stored rows, so the large tables are searched for the others alone.
+    known = materialize(key_filter(trips)(tables[TRAVELS], "id"))
+    of_known = key_filter(known.select("id"))
 
     def of_trips(rows: DataFrame, trip: str) -> DataFrame:
-        return materialize(join(rows, trips.toDF(trip), [trip], "left_semi"))
+        return materialize(of_known(rows, trip))
 
-    by_trip = {TRAVELS: "id", FLIGHTS: "travel_id", HOTELS_STAYS: "travel_id"}
-    steps = [partial(of_trips, tables[table], trip) for table, trip in by_trip.items()]
-    tables |= dict(zip(by_trip, run_together(warehouse.spark, *steps)))
+    # A delivery only ever adds flights and stays, but it may replace a trip's owner.
+    steps = [partial(of_trips, tables[table], "travel_id") for table in (FLIGHTS, HOTELS_STAYS)]
+    steps.append(partial(lookup, known, added[TRAVELS].select("id"), ["id"], "left_anti"))
+    for table, kept in zip((FLIGHTS, HOTELS_STAYS, TRAVELS), run_together(warehouse.spark, *steps)):
+        tables[table] = kept.unionByName(added[table].drop("is_removed"))
     owners = facts.trip_keys(tables)
     stays, flights = run_together(
         warehouse.spark,
@@ -185,12 +191,16 @@ def _update_warehouse(
     snapshot = snapshot_from_facts(flights, stays, load.time, load.keep_flightless)
 
     def changes(table: Table, trip: str, wanted: DataFrame, identity: str) -> DataFrame:
-        rows = _differences(table, of_trips(stored[table], trip), wanted, identity, load)
+        old = of_trips(stored[table], trip)
         if identity == table.key:
-            return rows
-        rows, is_new = materialize(rows), F.isnull(table.key)
-        first_key = next_key(stored[table], table.key)
-        keyed = assign_ids(rows.where(is_new).drop(table.key), [identity], table.key, first_key)
+            return _differences(table, old, wanted, identity, load)
+        # A row numbered after all the stored ones has none to be compared with.
+        is_later, is_new = F.col(identity) >= next_key(old, identity), F.isnull(table.key)
+        rows = materialize(_differences(table, old, wanted.where(~is_later), identity, load))
+        stamp = {"Timestamp": local_time(load.time), "is_removed": F.lit(False)}
+        later = wanted.where(is_later).withColumns(stamp)
+        new = rows.where(is_new).drop(table.key).unionByName(later)
+        keyed = assign_ids(new, [identity], table.key, next_key(stored[table], table.key))
         return rows.where(~is_new).unionByName(keyed)
 
     builders = {

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.amounts import TOTAL, tally
 from tripmart.functions.dates import parse_feed_date
 from tripmart.operators.joins import join_spread
+from tripmart.operators.skew import key_by_key
 from tripmart.session import materialize
 from tripmart.sources.feeds import TICKET
 
@@ -15,6 +16,10 @@ def repeated_tickets(flights: DataFrame) -> DataFrame:
 
     Rows are one ticket if they are equal in all but ``received_at``.
     """
+    return key_by_key(flights, list(TICKET), _repeats)
+
+
+def _repeats(flights: DataFrame) -> DataFrame:
     return (
         flights.groupBy(*TICKET)
         .agg(
