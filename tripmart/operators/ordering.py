@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import join_broadcast, lookup_all
-from tripmart.operators.skew import pieces_per_key
+from tripmart.operators.shuffles import repartition_coded, text_columns
+from tripmart.operators.skew import pieces_per_key, tasks_for
 from tripmart.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
@@ -45,7 +46,11 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
 
 
 def assign_ids(
-    rows: DataFrame, cluster_by: Sequence[Column | str], name: str, start: int = 1
+    rows: DataFrame,
+    cluster_by: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    texts: Sequence[str] = (),
 ) -> DataFrame:
     """Add the column ``name``, which numbers the rows without gaps in an order of their content.
 
@@ -53,7 +58,8 @@ def assign_ids(
     by a hash of ``cluster_by`` and then by all their columns, so the hash's leading bits cut
     them into ranges without sampling. One scan of ``cluster_by`` alone counts the ranges, and
     the rows are shuffled once and never stored. If a hot value overfills a range,
-    :func:`number_rows` gives the same numbers instead.
+    :func:`number_rows` gives the same numbers instead. ``texts`` names columns outside
+    ``cluster_by`` whose values recur, for :func:`repartition_coded`.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     bits = min((partitions * _RANGES_PER_PARTITION - 1).bit_length(), _MOST_RANGE_BITS)
@@ -61,13 +67,16 @@ def assign_ids(
     hashed = rows.withColumn("_hash", content_hash)
     order = ["_hash", *nulls_last(*rows.columns)]
 
-    ranges = hashed.withColumn("_range", F.shiftright("_hash", 63 - bits).cast("int"))
-    sizes = _range_sizes(ranges)
-    if max(sizes.values(), default=0) > max(sum(sizes.values()) / partitions, SMALL_RANGE_ROWS):
+    leading_bits = F.shiftright(content_hash, 63 - bits).cast("int")
+    sizes = _range_sizes(rows.withColumn("_range", leading_bits))
+    total = sum(sizes.values())
+    if max(sizes.values(), default=0) > max(total / partitions, SMALL_RANGE_ROWS):
         return number_rows(hashed, order, name, start).drop("_hash")
     in_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    more_tasks = [tasks_for(total)] if tasks_for(total) > partitions else []
     # A hash does not compress, so it is worked out again rather than shuffled.
-    dealt = ranges.drop("_hash").repartition("_range").withColumn("_hash", content_hash)
+    dealt = repartition_coded(rows, [*more_tasks, leading_bits], texts, total)
+    dealt = dealt.withColumns({"_range": leading_bits, "_hash": content_hash})
     return _numbered(dealt.withColumn("_row", in_range), sizes, name, start).drop("_hash")
 
 
@@ -92,7 +101,8 @@ def join_and_number_by_period(
     Only the keys go through the join. Each match is then sent to where its rows are numbered, so
     that these are shuffled once and never stored.
     """
-    ranges, place = _period_ranges(rows.dropna(subset=on), period, spread), ["_range", "_hash", on]
+    ranges = _period_ranges(rows.dropna(subset=on), period, spread)
+    place = ["_range", "_spread", on]
     places = ranges.groupBy(*place).agg(F.count("*").alias("_rows"))
     matches = materialize(lookup_all(places, {on: table}, like=ranges))
     stacked = ranges.unionByName(matches, allowMissingColumns=True)
@@ -104,41 +114,45 @@ def join_and_number_by_period(
     joined = (
         dealt.withColumns(found | {"_matched": F.max("_rows").over(same_place)})
         .where("_rows IS NULL AND _matched IS NOT NULL")
-        .select(*columns, "_hash", "_range")
+        .select(*columns, "_spread", "_range")
     )
     return _number_periods(joined, sizes, columns, name)
 
 
 def _period_ranges(rows: DataFrame, period: str, spread: Column) -> DataFrame:
-    return rows.withColumns(
-        {
-            "_hash": F.shiftrightunsigned(F.xxhash64(spread), 33),
-            "_range": F.shiftleft(F.col(period).cast("long"), 32),
-        }
-    )
+    start = F.shiftleft(F.col(period).cast("long"), 32)
+    return rows.select(spread.alias("_spread"), "*", start.alias("_range"))
+
+
+def _spread_hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("_spread"), 33)
 
 
 def _deal_periods(
     ranges: DataFrame, counted: DataFrame, size: Column
 ) -> tuple[DataFrame, dict[int, int]]:
     """Cut the large periods and shuffle. Their sizes are the aggregate ``size`` of ``counted``."""
-    sizes, partitions = _range_sizes(counted, size), shuffle_partitions(ranges.sparkSession)
-    fair = max(sum(sizes.values()) / partitions / 2, SMALL_RANGE_ROWS)
+    sizes = _range_sizes(counted, size)
+    total = sum(sizes.values())
+    partitions = max(shuffle_partitions(ranges.sparkSession), tasks_for(total))
+    fair = max(total / partitions / 2, SMALL_RANGE_ROWS)
     if large := {start: math.ceil(rows / fair) for start, rows in sizes.items() if rows > fair}:
-        pieces = F.map_from_arrays(F.lit(list(large)), F.lit(list(large.values())))[F.col("_range")]
-        cut = F.col("_range") + F.shiftright(F.col("_hash") * F.coalesce(pieces, F.lit(1)), 31)
+        starts = F.lit(list(large)).cast("array<bigint>")
+        pieces = F.map_from_arrays(starts, F.lit(list(large.values())))[F.col("_range")]
+        cut = F.col("_range") + F.shiftright(_spread_hash() * F.coalesce(pieces, F.lit(1)), 31)
         ranges = ranges.withColumn("_range", cut)
         sizes = _range_sizes(counted.withColumn("_range", cut), size)
     # Each range becomes a file, so even few rows are worth a task for each.
-    return ranges.repartition(min(len(sizes) or 1, partitions), "_range"), sizes
+    tasks = min(len(sizes) or 1, partitions)
+    return repartition_coded(ranges, [tasks, "_range"], text_columns(ranges), total), sizes
 
 
 def _number_periods(
     dealt: DataFrame, sizes: dict[int, int], columns: Sequence[str], name: str
 ) -> DataFrame:
-    order = Window.partitionBy("_range").orderBy("_hash", *nulls_last(*columns))
+    order = Window.partitionBy("_range").orderBy(_spread_hash(), *nulls_last(*columns))
     in_range = dealt.withColumn("_row", F.row_number().over(order) - 1)
-    return _numbered(in_range, sizes, name, 1).drop("_hash")
+    return _numbered(in_range, sizes, name, 1).drop("_spread")
 
 
 def next_key(rows: DataFrame, key: str) -> int:

@@ -14,6 +14,7 @@ from tripmart.functions.amounts import AMOUNT
 from tripmart.functions.dates import parse_feed_date
 from tripmart.operators.joins import lookup
 from tripmart.operators.ordering import assign_ids, number_rows
+from tripmart.operators.shuffles import text_columns
 from tripmart.plans.bookings import per_trip
 from tripmart.sources.tables import Table
 
@@ -151,4 +152,4 @@ def unreadable_dates(**feeds: DataFrame) -> DataFrame:
 def _with_ids(rows: DataFrame, first_id: int = 1) -> DataFrame:
     # A trip's rows get neighbouring ids. Rows without a trip are many, so their price spreads them.
     loose_price = F.when(F.isnull("travel_id"), F.col("price"))
-    return assign_ids(rows, ["travel_id", loose_price], "id", first_id)
+    return assign_ids(rows, ["travel_id", loose_price], "id", first_id, text_columns(rows))
