@@ -15,6 +15,7 @@ from tripmart.analytics.estimates import trip_cost_quantiles
 from tripmart.analytics.itineraries import itineraries
 from tripmart.catalog import QUERIES
 from tripmart.definitions import with_shared_views
+from tripmart.operators import shuffles
 from tripmart.operators.trails import walk
 from tripmart.quality.names import duplicate_registrations
 from tripmart.sources.feeds import FLIGHTS_FEED, HOTELS_FEED, USERS_FEED
@@ -74,6 +75,20 @@ def test_itineraries_chain_the_legs_of_each_day(spark):
     }
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_many_itineraries_are_numbered_in_one_shuffle_of_coded_rows(spark, monkeypatch):
+    monkeypatch.setattr(shuffles, "MIN_CODED_ROWS", 0)
+    flights = [leg for trip in range(200) for leg in legs(trip, 7, "CD AB BC")]
+    steps = itineraries(frame(spark, FLIGHTS_FEED, flights), frame(spark, HOTELS_FEED, []))
+    _, before_the_only_shuffle = plan(steps).split("Exchange hashpartitioning")
+    assert "_code_place" in before_the_only_shuffle
+    route = list(enumerate(["AB", "BC", "CD"], 1))
+    assert_rows(
+        steps.select("travel_code", "step_no", "origin", "place", "supplier"),
+        [(trip, number, *leg, "Sky") for trip in range(200) for number, leg in route],
+    )
+
+
 def test_a_walk_has_no_more_breaks_than_the_best_of_all_orders():
     def breaks(order):
         return sum(one[1] != other[0] for one, other in pairwise(order))

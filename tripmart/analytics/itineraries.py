@@ -14,6 +14,7 @@ from tripmart.operators.ordering import (
     running_in_windows,
     with_running,
 )
+from tripmart.operators.shuffles import text_columns
 from tripmart.operators.skew import key_by_key
 from tripmart.operators.trails import trail_runs
 from tripmart.session import materialize
@@ -59,12 +60,14 @@ def itineraries(flights: DataFrame, hotels: DataFrame) -> DataFrame:
     steps = legs.unionByName(stays, allowMissingColumns=True)
     # A trip's steps resemble each other, so side by side they compress well, also in shuffles.
     steps = materialize(steps.sortWithinPartitions("travel_code", "day"))
-    runs = materialize(key_by_key(steps.dropna(subset=_ROUTE), ["travel_code"], _route_runs))
+    routed = steps.dropna(subset=_ROUTE)
+    runs = materialize(key_by_key(routed, ["travel_code"], _route_runs, texts=["origin", "place"]))
     return key_by_key(
         steps.unionByName(runs, allowMissingColumns=True),
         ["travel_code"],
         partial(_numbered, running=running_in_windows),
         hot_job=partial(_numbered, running=with_running),
+        texts=text_columns(steps),
     )
 
 
@@ -94,7 +97,8 @@ def _distinct(feed: DataFrame, content: list[str]) -> DataFrame:
         first = F.min("received_at").alias("received_at")
         return rows.groupBy(*content).agg(F.count("*").alias("copies"), first)
 
-    distinct = key_by_key(feed.where("travel_code IS NOT NULL"), ["travel_code"], fold_copies)
+    of_trips = feed.where("travel_code IS NOT NULL")
+    distinct = key_by_key(of_trips, ["travel_code"], fold_copies, texts=text_columns(feed))
     return distinct.withColumn("day", parse_feed_date())
 
 
@@ -120,8 +124,6 @@ def _route_runs(steps: DataFrame) -> DataFrame:
         .where("size(routes) > 1")
         .select("travel_code", "day", F.inline(trail_runs(F.col("routes"), F.col("start"))))
         .withColumnsRenamed({"src": "origin", "dst": "place"})
-        .groupBy(*_ROUTE)
-        .agg(F.collect_list(F.struct("first_use", "position", "stride")).alias("runs"))
     )
 
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.shuffles import repartition_coded
 from tripmart.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -34,7 +35,11 @@ def pieces_per_key(rows: DataFrame, on: Sequence[str]) -> Column | None:
 
 
 def key_by_key(
-    rows: DataFrame, on: Sequence[str], job: Job, hot_job: Job | None = None
+    rows: DataFrame,
+    on: Sequence[str],
+    job: Job,
+    hot_job: Job | None = None,
+    texts: Sequence[str] = (),
 ) -> DataFrame:
     """Run a ``job`` whose every grouping and window includes ``on``, in tasks of bounded size.
 
@@ -42,14 +47,15 @@ def key_by_key(
     that table holds nearly the whole split and saves nothing. Here the rows are first dealt by key
     to as many tasks as their number calls for, and all steps of the job share that one shuffle.
     Hot keys are not dealt: the job, or else ``hot_job``, spreads them by its own finer groups.
+    ``texts`` names columns outside ``on`` whose values recur, for :func:`repartition_coded`.
     """
     total, pieces = _sample_keys(rows, on)
     spark = rows.sparkSession
     fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     tasks = max(tasks_for(total), fewest)
     if pieces is None:
-        return job(rows.repartition(tasks, *on))
-    ordinary = job(rows.where(pieces == 1).repartition(tasks, *on))
+        return job(repartition_coded(rows, [tasks, *on], texts, total))
+    ordinary = job(repartition_coded(rows.where(pieces == 1), [tasks, *on], texts, total))
     return ordinary.unionByName((hot_job or job)(rows.where(pieces > 1)))
 
 

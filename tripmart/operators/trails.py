@@ -18,29 +18,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Edge = tuple[str | None, str | None]
 
-_RUN = pa.struct(
-    [(name, pa.string()) for name in ("src", "dst")]
-    + [(name, pa.int64()) for name in ("first_use", "position", "stride")]
-)
+_RUN = pa.struct([(name, pa.int64()) for name in ("first_use", "position", "stride")])
+_EDGE_RUNS = pa.struct([("src", pa.string()), ("dst", pa.string()), ("runs", pa.list_(_RUN))])
 
 
 def trail_runs(edges: Column, start: Column) -> Column:
     """Walk over an array of distinct ``edges`` (src, dst, count) with as few jumps as possible.
 
     Where there is a choice, earlier edges go first, and a closed walk begins at ``start``. The
-    result is an array of runs (src, dst, first_use, position, stride): from its use number
-    ``first_use`` on, the edge is taken at ``position`` and then every ``stride`` steps.
+    result is an array of the edges (src, dst, runs). In a run (first_use, position, stride), the
+    edge's use number ``first_use`` comes at ``position`` and the next ones every ``stride`` steps.
     """
 
+    def runs_by_edge(graph: list[dict], first: str | None) -> list[tuple]:
+        runs = defaultdict(list)
+        for run in walk({(e["src"], e["dst"]): e["count"] for e in graph}, first):
+            runs[run[:2]].append(run[2:])
+        return [(*edge, its_runs) for edge, its_runs in runs.items()]
+
     def walk_batch(graphs: pa.Array, starts: pa.Array) -> pa.Array:
-        walks = [
-            list(walk({(e["src"], e["dst"]): e["count"] for e in graph.as_py()}, first.as_py()))
-            for graph, first in zip(graphs, starts)
-        ]
-        return pa.array(walks, pa.list_(_RUN))
-
-    run = "struct<src: string, dst: string, first_use: long, position: long, stride: long>"
-    return F.arrow_udf(walk_batch, f"array<{run}>")(edges, start)
+        walks = [runs_by_edge(graph.as_py(), first.as_py()) for graph, first in zip(graphs, starts)]
+        return pa.array(walks, pa.list_(_EDGE_RUNS))
+
+    run = "struct<first_use: long, position: long, stride: long>"
+    edge_runs = f"struct<src: string, dst: string, runs: array<{run}>>"
+    return F.arrow_udf(walk_batch, f"array<{edge_runs}>")(edges, start)
 
 
 def walk(counts: dict[Edge, int], start: str | None) -> Iterator[tuple[str, str, int, int, int]]:
