@@ -61,3 +61,7 @@ def assert_bounded_tasks(spark, many_trips, monkeypatch):
 
 def test_spend_is_rolled_up_in_bounded_tasks(assert_bounded_tasks):
     assert_bounded_tasks("client_spend_rollup")
+
+
+def test_trips_are_classified_in_bounded_tasks(assert_bounded_tasks):
+    assert_bounded_tasks("trip_shapes")
