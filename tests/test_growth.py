@@ -65,3 +65,7 @@ def test_spend_is_rolled_up_in_bounded_tasks(assert_bounded_tasks):
 
 def test_trips_are_classified_in_bounded_tasks(assert_bounded_tasks):
     assert_bounded_tasks("trip_shapes")
+
+
+def test_overnight_visits_are_found_in_bounded_tasks(assert_bounded_tasks):
+    assert_bounded_tasks("overnight_destinations")
