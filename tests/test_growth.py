@@ -69,3 +69,7 @@ def test_trips_are_classified_in_bounded_tasks(assert_bounded_tasks):
 
 def test_overnight_visits_are_found_in_bounded_tasks(assert_bounded_tasks):
     assert_bounded_tasks("overnight_destinations")
+
+
+def test_deliveries_are_merged_in_bounded_tasks(assert_bounded_tasks):
+    assert_bounded_tasks("incremental_flight_load")
