@@ -73,3 +73,7 @@ def test_overnight_visits_are_found_in_bounded_tasks(assert_bounded_tasks):
 
 def test_deliveries_are_merged_in_bounded_tasks(assert_bounded_tasks):
     assert_bounded_tasks("incremental_flight_load")
+
+
+def test_repeated_tickets_are_found_in_bounded_tasks(assert_bounded_tasks):
+    assert_bounded_tasks("repeated_tickets")
