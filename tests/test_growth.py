@@ -36,6 +36,25 @@ def many_trips(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("trips"), feeds)
 
 
+@pytest.fixture(scope="module")
+def many_owners(tmp_path_factory):
+    """Made-up trips across quarters and years; a pooled account owns every fourth."""
+    flights = [
+        flight(
+            travel_code=n // 4,
+            user_code=n // 8 if n // 4 % 4 else 0,
+            date_text=f"{1 + n % 7}/1/{2021 + n % 3}",
+        )
+        for n in range(8000)
+    ]
+    feeds = {
+        USERS_FEED: [user(code, company=["X", "Y", None][code % 3]) for code in range(990)],
+        FLIGHTS_FEED: flights,
+        HOTELS_FEED: [stay(travel_code=trip) for trip in range(0, 2100, 5)],
+    }
+    return write_data_folder(tmp_path_factory.mktemp("owners"), feeds)
+
+
 @pytest.fixture
 def assert_bounded_tasks(spark, many_trips, monkeypatch):
     """Check a query's rows, and that they are dealt out by their number before any aggregation."""
@@ -63,6 +82,17 @@ def test_spend_is_rolled_up_in_bounded_tasks(assert_bounded_tasks):
     assert_bounded_tasks("client_spend_rollup")
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("name", ["client_spend_rollup", "client_monthly_statement"])
+def test_owners_are_folded_and_joined_in_bounded_tasks(spark, many_owners, monkeypatch, name):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 300)
+    result = QUERIES[name](spark, many_owners)
+    deals = re.findall(r"hashpartitioning\(owner_code#\w+, (\d+)\), REPARTITION", plan(result))
+    assert deals and int(deals[0]) >= 16
+    assert re.search(rf"hashpartitioning\(owner_code#\w+, {deals[0]}\), ENSURE", plan(result))
+    assert_matches_sql(result, sql_definition(name), many_owners)
+
+
 def test_trips_are_classified_in_bounded_tasks(assert_bounded_tasks):
     assert_bounded_tasks("trip_shapes")
 

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import TOTAL, total
 from tripmart.functions.dates import year_month
+from tripmart.operators.skew import Job, key_by_key
 from tripmart.plans.bookings import join_owners, per_trip
+from tripmart.session import materialize
 
 
 def spend_rollup(users: DataFrame, bookings: DataFrame) -> DataFrame:
@@ -21,24 +23,29 @@ def spend_rollup(users: DataFrame, bookings: DataFrame) -> DataFrame:
     """
     period = ["Year_", "Quarter_"]
     spend = [total(name).alias(name) for name in ("flight_spend", "hotel_spend")]
-    trips = (
-        _trip_spend(bookings, "quarter")
-        .selectExpr(
-            "*",
-            """stack(3, year(period), quarter(period), year(period), NULL, NULL, NULL)
-               AS (Year_, Quarter_)""",
+    earlier = F.lag("period").over(Window.partitionBy("travel_code").orderBy("period"))
+    quarters = _trip_spend(bookings, "quarter").withColumn("earlier", earlier)
+
+    def per_period(rows: DataFrame) -> DataFrame:
+        # In a year, and over all years, a trip is counted with its first quarter there.
+        periods = """stack(3,
+            year(period), quarter(period), true,
+            year(period), NULL, earlier IS NULL OR year(earlier) < year(period),
+            NULL, NULL, earlier IS NULL
+        ) AS (Year_, Quarter_, is_first)"""
+        return (
+            rows.selectExpr("*", periods)
+            .groupBy("owner_code", *period)
+            .agg(*spend, F.count_if("is_first").alias("trips"))
         )
-        .groupBy("travel_code", "owner_code", *period)
-        .agg(*spend)
-    )
-    owners = trips.groupBy("owner_code", *period).agg(*spend, F.count("*").alias("trips"))
+
     grains = F.expr("""CASE
         WHEN Quarter_ IS NOT NULL THEN array('quarter')
         WHEN Year_ IS NOT NULL THEN array('year')
         ELSE array('company', 'total')
     END""")
     return (
-        join_owners(owners, users, "company")
+        _fold_owners(quarters, users, per_period)
         .withColumn("grain", F.explode(grains))
         .withColumn("company", F.when(F.col("grain") != "total", F.col("company")))
         .groupBy("grain", "company", *period)
@@ -48,13 +55,13 @@ def spend_rollup(users: DataFrame, bookings: DataFrame) -> DataFrame:
 
 def monthly_statement(users: DataFrame, bookings: DataFrame) -> DataFrame:
     """Every month from each client's first to its last, with year-to-date spend and the change."""
-    owners = (
-        _trip_spend(bookings, "month")
-        .groupBy("owner_code", "period")
-        .agg(total(F.expr("flight_spend + hotel_spend")).alias("spend"))
-    )
+
+    def per_month(rows: DataFrame) -> DataFrame:
+        spend = total(F.expr("flight_spend + hotel_spend")).alias("spend")
+        return rows.groupBy("owner_code", "period").agg(spend)
+
     active = (
-        join_owners(owners, users, "company")
+        _fold_owners(_trip_spend(bookings, "month"), users, per_month)
         .groupBy("company", "period")
         .agg(total("spend").alias("spend"))
     )
@@ -80,6 +87,16 @@ def monthly_statement(users: DataFrame, bookings: DataFrame) -> DataFrame:
     )
 
 
+def _fold_owners(trips: DataFrame, users: DataFrame, fold: Job) -> DataFrame:
+    """Aggregate the trips of each known owner by ``fold``, and add the owner's ``company``.
+
+    Owners grow in number with the trips, so they too are dealt to tasks of bounded size. The
+    trips are stored first, because dealing them reads them more than once.
+    """
+    owned = materialize(trips.dropna(subset="owner_code").drop("travel_code"))
+    return key_by_key(owned, ["owner_code"], lambda rows: join_owners(fold(rows), users, "company"))
+
+
 def _trip_spend(bookings: DataFrame, unit: str) -> DataFrame:
     """Counted spend per trip and ``period``, which is the first day of a month or quarter."""
     is_flight = F.col("is_flight")
