@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_rows
+from tests.support import assert_rows, rows, settings
 from tripmart.session import clear_scratch, materialize, run_together, scratch_path
 from tripmart.sources.store import MissingTableError, Store
 from tripmart.sources.tables import EachLoad, Table
@@ -62,6 +62,15 @@ def test_changes_are_laid_over_a_table_until_it_is_compacted(spark, tmp_path, mo
     assert len(store.superseded(keyed)) == 3
 
 
+def test_a_merge_is_written_in_bounded_tasks_however_well_it_compresses(spark, store, monkeypatch):
+    monkeypatch.setattr("tripmart.operators.skew.ROWS_PER_TASK", 100)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    sold = spark.range(100 * tasks, numPartitions=tasks).selectExpr("'a' AS item", "1 AS month")
+    with settings(spark, {"spark.sql.shuffle.partitions": str(2 * tasks)}):
+        assert store.merge(BY_MONTH, sold, "first", lambda _, new: new) == 100 * tasks
+    assert max(rows(store.read(BY_MONTH).selectExpr("input_file_name()")).values()) <= 200
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     store.write(WHOLE, sales(spark, "('a', 1)"), "first")
     item = "if(id < 99, 'b', raise_error('lost')) AS item"

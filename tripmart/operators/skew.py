@@ -8,7 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators.shuffles import repartition_coded
@@ -50,9 +50,7 @@ def key_by_key(
     ``texts`` names columns outside ``on`` whose values recur, for :func:`repartition_coded`.
     """
     total, pieces = _sample_keys(rows, on)
-    spark = rows.sparkSession
-    fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    tasks = max(tasks_for(total), fewest)
+    tasks = max(tasks_for(total), fewest_tasks(rows.sparkSession))
     if pieces is None:
         return job(repartition_coded(rows, [tasks, *on], texts, total))
     ordinary = job(repartition_coded(rows.where(pieces == 1), [tasks, *on], texts, total))
@@ -64,6 +62,11 @@ def tasks_for(rows: float) -> int:
     return math.ceil(rows / ROWS_PER_TASK)
 
 
+def fewest_tasks(spark: SparkSession) -> int:
+    """The number of tasks down to which Spark may merge a shuffle that keeps all cores busy."""
+    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def _sample_keys(rows: DataFrame, on: Sequence[str]) -> tuple[float, Column | None]:
     """The estimated number of rows, and their :func:`pieces_per_key`."""
     # Equal numbers of different widths hash differently, so the types of ``rows`` are pinned.

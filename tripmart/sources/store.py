@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart import folders
-from tripmart.operators.skew import tasks_for
-from tripmart.session import COMPRESSION, scratch_database, scratch_path, shuffle_partitions
+from tripmart.operators.skew import fewest_tasks, tasks_for
+from tripmart.session import COMPRESSION, scratch_database, scratch_path
 from tripmart.sources.tables import EachLoad, Table
 
 log = logging.getLogger(__name__)
@@ -123,8 +123,9 @@ class Store:
         if table.partition_by and not gathered:
             # Ranges gather a small partition in one file and spread a large one over many tasks.
             rows = rows.withColumn("_source", F.spark_partition_id())
+            # Unless given their number, Spark merges tasks by compressed size, to many more rows.
             tasks = tasks_for(expected)
-            more_tasks = [tasks] if tasks > shuffle_partitions(self.spark) else []
+            more_tasks = [tasks] if tasks > fewest_tasks(self.spark) else []
             rows = rows.repartitionByRange(*more_tasks, table.partition_by, "_source")
             rows = rows.drop("_source")
         written = Observation()
